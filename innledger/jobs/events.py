@@ -31,20 +31,22 @@ def book_hall_events(hotel: Hotel, requests: DataFrame) -> Changes:
 def assign_event_staff(hotel: Hotel, requests: DataFrame) -> Changes:
     """Assign staff to events. The first valid request for a pair counts; later ones are repeats."""
     forms = refuse_orphans(hotel, read_crew_forms(requests), STAFF_EVENT)
-    forms = checkpointed(flag_known(forms, hotel["staff_event"].select(*STAFF_EVENT.key), "stored"))
-    crew = (
-        forms.where(f"{ACCEPTED} AND NOT stored")
-        .groupBy(*STAFF_EVENT.key)
-        .agg(F.min_by("role_on_event", "seq").alias("role_on_event"), F.min("seq").alias("seq"))
-    )
-    reason = F.coalesce("reason", first_reason(duplicate_key=~F.col("first_of_pair")))
-    judged = flag_known(forms, crew.select("seq"), "first_of_pair").withColumn("reason", reason)
+    judged = refuse_repeated_duties(hotel, forms)
+    duties = judged.where(ACCEPTED).select(*STAFF_EVENT.columns, "seq")
     return Changes(
-        outputs={"results": crew, "refused": refusals(judged, "add_crew")},
-        appended={"staff_event": crew.drop("seq")},
+        outputs={"results": duties, "refused": refusals(judged, "add_crew")},
+        appended={"staff_event": duties.drop("seq")},
     )
 
 
+def refuse_repeated_duties(hotel: Hotel, forms: DataFrame) -> DataFrame:
+    """Refuse the valid forms whose pair of staff member and event is stored or came earlier."""
+    forms = checkpointed(flag_known(forms, hotel["staff_event"].select(*STAFF_EVENT.key), "stored"))
+    firsts = forms.where(f"{ACCEPTED} AND NOT stored").groupBy(*STAFF_EVENT.key).agg(F.min("seq").alias("seq"))
+    reason = F.coalesce("reason", first_reason(duplicate_key=~F.col("first_of_pair")))
+    return flag_known(forms, firsts.select("seq"), "first_of_pair").withColumn("reason", reason)
+
+
 def read_event_forms(requests: DataFrame) -> DataFrame:
     """The event calls as rows without an id, with the ``reason`` that their form alone gives."""
     asked = desk_calls(requests, "add_event").withColumn("hall_id", F.col("entry_id"))

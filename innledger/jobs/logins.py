@@ -24,7 +24,7 @@ def create_logins(hotel: Hotel, requests: DataFrame) -> Changes:
 
     Password hashes go into the login table only. Neither results nor refusals show them.
     """
-    forms = checkpointed(refuse_orphans(hotel, read_login_forms(requests), APP_USER))
+    forms = refuse_orphans(hotel, read_login_forms(requests), APP_USER)
     judged = with_new_ids(
         refuse_duplicate_logins(hotel, forms), "user_id", hotel["app_user"], F.expr(ACCEPTED)
     )
@@ -48,6 +48,7 @@ def read_login_forms(requests: DataFrame) -> DataFrame:
 def refuse_duplicate_logins(hotel: Hotel, forms: DataFrame) -> DataFrame:
     """Refuse the valid forms whose username or staff member a stored or earlier login has."""
     values = [unique_value(APP_USER[name]) for name in APP_USER.unique]
+    forms = checkpointed(forms)
     contenders = forms.where(ACCEPTED)
     for value in values:
         taken = hotel["app_user"].select(value.alias("_value"))

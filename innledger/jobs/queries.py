@@ -24,6 +24,7 @@ from innledger.jobs import (
     publishing,
     rates,
     rejects,
+    replay,
     statuses,
 )
 from innledger.jobs.desk import ENVELOPE, run_job
@@ -172,6 +173,13 @@ def delete_staff(spark: SparkSession, folder: str, output: str | None = None) ->
     return _run(staff_then_delete, spark, folder, output).results
 
 
+def replay_desk_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Apply the whole log, with calls of all kinds affecting each other; list each call's outcome."""
+    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "replay")
+    version = replay.replay_desk_requests(hotel, hotel["desk_request"], output)
+    return version.hotel[replay.OUTCOME_TABLE]
+
+
 def refresh_guest_bills(
     spark: SparkSession,
     folder: str,

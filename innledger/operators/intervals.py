@@ -16,6 +16,10 @@ from innledger.operators.joins import lookup, stack
 
 SPAN = ("room_id", "check_in", "check_out")
 
+# Days beyond any real date, for ranges that are open at one end.
+DISTANT_PAST = f"date_from_unix_date({-(2**30)})"
+DISTANT_FUTURE = f"date_from_unix_date({2**30})"
+
 # Range joins meet in cells of 8 days. A range of more than 64 cells isn't copied into each, but
 # goes to one extra cell that every day visits too.
 _CELL_BITS = 3
@@ -29,37 +33,40 @@ def overlaps(a: str, b: str) -> Column:
 
 
 def flag_clashes(asks: DataFrame, holds: DataFrame) -> DataFrame:
-    """Add ``clashes``: whether a hold other than the ask's own reservation_id overlaps it.
+    """Add ``clashes``: whether a hold other than the ask's own reservation_id overlaps it."""
+    blocked_until = "IF(latest_holder = reservation_id, second_end, latest_end)"
+    return lookup(asks, latest_ends(asks, holds), ["room_id", "check_out"]).selectExpr(
+        *asks.columns, f"coalesce({blocked_until} > check_in, false) AS clashes"
+    )
+
+
+def latest_ends(departures: DataFrame, holds: DataFrame) -> DataFrame:
+    """For each distinct (room_id, check_out): how late the holds that begin before that day end.
 
-    Of the holds that begin before an ask ends, only the one that ends last matters, or the
-    runner-up if that one is the ask's own. One sweep over each room's spans finds both.
+    The one that ends last (``latest_end``, ``latest_holder``) decides whether a stay clashes, or
+    the runner-up (``second_end``) if that one is the stay itself. One sweep over each room's spans
+    finds both.
     """
     arrivals = holds.selectExpr("room_id", "check_in AS day", "check_out AS ends", "reservation_id")
-    departures = asks.selectExpr("room_id", "check_out AS day").dropna()
     marks = (
-        stack([arrivals, departures])
+        stack([arrivals, departures.selectExpr("room_id", "check_out AS day").dropna()])
         .groupBy("room_id", "day", "ends")
         .agg(F.min("reservation_id").alias("holder"), F.count("reservation_id").alias("holders"))
     )
-
-    # Asks have no ``ends`` and sort first, so they don't see holds that begin on the day they end.
+    # Departures have no ``ends`` and sort first, so they don't see the arrivals of their own day.
     sweep = Window.partitionBy("room_id").orderBy("day", "ends")
     earlier = sweep.rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.expr("IF(holders > 1 OR ends <= _latest_end, ends, IF(holders = 1, _latest_end, NULL))")
-    outlook = (
+    beaten = F.expr("IF(holders > 1 OR ends <= latest_end, ends, IF(holders = 1, latest_end, NULL))")
+    return (
         marks.withColumns(
             {
-                "_latest_end": F.max("ends").over(earlier),
-                "_latest_holder": F.max_by("holder", "ends").over(earlier),
+                "latest_end": F.max("ends").over(earlier),
+                "latest_holder": F.max_by("holder", "ends").over(earlier),
             }
         )
-        .withColumn("_second_end", F.max(beaten).over(earlier))
+        .withColumn("second_end", F.max(beaten).over(earlier))
         .where("holders = 0")
-        .selectExpr("room_id", "day AS check_out", "_latest_end", "_latest_holder", "_second_end")
-    )
-    blocked_until = "IF(_latest_holder = reservation_id, _second_end, _latest_end)"
-    return lookup(asks, outlook, ["room_id", "check_out"]).selectExpr(
-        *asks.columns, f"coalesce({blocked_until} > check_in, false) AS clashes"
+        .selectExpr("room_id", "day AS check_out", "latest_end", "latest_holder", "second_end")
     )
 
 
@@ -128,8 +135,8 @@ def free_periods(
     ``ends_after < check_out <= free_until``. ``ends_after`` is later than ``free_from`` only
     behind a hold with reversed dates.
     """
-    start = F.expr(f"date_from_unix_date({-(2**30)})") if start is None else start
-    end = F.expr(f"date_from_unix_date({2**30})") if end is None else end
+    start = F.expr(DISTANT_PAST) if start is None else start
+    end = F.expr(DISTANT_FUTURE) if end is None else end
     inside = holds.where((F.col("check_in") < end) & (F.col("check_out") > start)).select(*SPAN)
     closing = rooms.select("room_id", end.alias("check_in"), end.alias("check_out"))
     arrivals = (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.operators.joins import lookup
+from innledger.operators.joins import lookup, stack
 from innledger.sources.scratch import checkpointed
 
 _SLICE = "_slice"
@@ -62,6 +62,18 @@ def with_running(
     return sliced.join(carry, _SLICE, "left").withColumns(columns).drop(_SLICE, "_carry")
 
 
+def with_earlier(
+    rows: DataFrame, history: DataFrame, keys: Sequence[str], **measures: Running
+) -> DataFrame:
+    """An as-of join: add aggregates over the ``history`` rows with equal keys and a lower seq.
+
+    The measures must be null for ``rows`` themselves, which lack the history's other columns.
+    """
+    both = stack([rows.withColumn("_asks", F.lit(True)), history])
+    running = with_running(both, keys, ["seq", F.desc("_asks")], **measures)
+    return running.where("_asks").select(*rows.columns, *measures)
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each row's rank in its group, largest ``value`` first; ties share it and leave a gap."""
     tied = rows.withColumn("_tie", F.struct(*keys, value))

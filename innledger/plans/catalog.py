@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.money import TOTAL
+from innledger.operators.intervals import DISTANT_FUTURE, DISTANT_PAST, latest_ends
 from innledger.plans.availability import holds, room_availability, sellable_rooms
 from innledger.plans.billing import event_bill, guest_bill, stay_totals
 from innledger.plans.occupancy import room_type_performance
@@ -29,26 +30,20 @@ _RESERVATION_TOTAL = """
     RETURN SELECT max(total) FROM innledger_stay_totals WHERE reservation_id = stay_id
 """
 
-# A function of its own, because Spark allows no subquery inside the argument of ``exists``.
-_DIARY_IS_FREE = """
-    CREATE OR REPLACE TEMPORARY FUNCTION innledger_diary_is_free(
-        diary ARRAY<STRUCT<check_in: DATE, check_out: DATE, reservation_id: BIGINT>>,
-        arrival DATE, departure DATE, own_stay BIGINT)
-    RETURNS BOOLEAN
-    RETURN diary IS NOT NULL AND exists(
-        diary,
-        hold -> hold.check_in < departure
-            AND hold.check_out > arrival
-            AND hold.reservation_id IS DISTINCT FROM own_stay) IS NOT TRUE
-"""
-
-_ROOM_IS_AVAILABLE = """
+# Calls meet a room's steps by the month of their departure too, which spreads a busy room's calls
+# over several tasks. A null departure falls into the first step, where nothing is in the way.
+_ROOM_IS_AVAILABLE = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION room_is_available(
         wanted_room BIGINT, arrival DATE, departure DATE, own_stay BIGINT DEFAULT NULL)
     RETURNS BOOLEAN
-    RETURN innledger_diary_is_free(
-        (SELECT first(diary) FROM innledger_room_diaries WHERE room_id = wanted_room),
-        arrival, departure, own_stay)
+    RETURN EXISTS (
+        SELECT 1
+        FROM innledger_room_steps
+        WHERE room_id = wanted_room
+          AND month = coalesce(month(departure), 1)
+          AND first_day <= coalesce(departure, {DISTANT_PAST})
+          AND last_day >= coalesce(departure, {DISTANT_PAST})
+          AND (IF(latest_holder = own_stay, second_end, latest_end) > arrival) IS NOT TRUE)
 """
 
 _ASSIGNMENTS_PRICED_AND_CHECKED = """
@@ -91,9 +86,9 @@ def register_functions(hotel: Hotel) -> None:
     are SQL functions, which Spark inlines and turns into joins. Nothing is looked up per call.
     """
     stay_totals(hotel).createOrReplaceTempView("innledger_stay_totals")
-    _room_diaries(hotel).createOrReplaceTempView("innledger_room_diaries")
-    for definition in (_RESERVATION_TOTAL, _DIARY_IS_FREE, _ROOM_IS_AVAILABLE):
-        hotel.spark.sql(definition)
+    _room_steps(hotel).createOrReplaceTempView("innledger_room_steps")
+    hotel.spark.sql(_RESERVATION_TOTAL)
+    hotel.spark.sql(_ROOM_IS_AVAILABLE)
 
 
 def publish_views(hotel: Hotel, today: date) -> DataFrame:
@@ -117,22 +112,22 @@ def sql_functions(hotel: Hotel) -> DataFrame:
     )
 
 
-def _room_diaries(hotel: Hotel) -> DataFrame:
-    """Each sellable room with the holds that can decide a search.
+def _room_steps(hotel: Hotel) -> DataFrame:
+    """Each sellable room's calendar, cut at its arrivals, once per month of the year in a step.
 
-    Of the holds that begin on one day those are the two that end last, as a search leaves out at
-    most one. So the calendar limits the length of a diary.
+    All departures from ``first_day`` to ``last_day`` have the same holds beginning before them.
     """
-    same_arrival = Window.partitionBy("room_id", "check_in").orderBy(F.desc("check_out"))
-    deciding = (
-        holds(hotel)
-        .withColumn("place", F.row_number().over(same_arrival))
-        .where("place <= 2")
-        .select("room_id", F.struct("check_in", "check_out", "reservation_id").alias("hold"))
+    held, rooms = holds(hotel), sellable_rooms(hotel)
+    last_days = held.selectExpr("room_id", "check_in AS check_out").union(
+        rooms.selectExpr("room_id", DISTANT_FUTURE)
     )
+    day_after_last = F.lag("check_out").over(Window.partitionBy("room_id").orderBy("check_out")) + 1
+    months_on = "(year(last_day) - year(first_day)) * 12 + month(last_day) - month(first_day)"
     return (
-        sellable_rooms(hotel)
-        .join(deciding, "room_id", "left")
-        .groupBy("room_id")
-        .agg(F.collect_list("hold").alias("diary"))
+        latest_ends(last_days, held)
+        .withColumn("first_day", F.coalesce(day_after_last, F.expr(DISTANT_PAST)))
+        .withColumnRenamed("check_out", "last_day")
+        .join(rooms, "room_id")
+        .withColumn("months_on", F.expr(f"explode(sequence(0, least({months_on}, 11)))"))
+        .withColumn("month", F.expr("(month(first_day) + months_on - 1) % 12 + 1"))
     )

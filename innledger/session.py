@@ -48,3 +48,8 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
     return {item: future.result() for item, future in futures.items()}
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """The results of several different actions, run concurrently."""
+    return list(concurrently(spark, lambda action: action(), actions).values())
