@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams checkpoint in every micro-batch; let Spark drop what is no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Micro-batches and passes repeat their plans; the default cache would compile them each time.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
