@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from innledger.operators.joins import flag_known, lookup, stack
 from innledger.schema import TABLES, ForeignKey, OnDelete, Table
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import checkpointed, written
 
 _ROW_IDS = ("row_id", "second_id")
 
@@ -123,7 +123,8 @@ def _roots(requests: DataFrame, kind: str, column: str) -> DataFrame:
 def _cascade(hotel: Hotel, start: Table, roots: DataFrame, kind: str | None) -> dict[str, DataFrame]:
     """Per table, the keys of the rows that each root would take with it."""
     [key] = start.key
-    doomed = {start.name: hotel.ids(start.name, kind).join(roots, F.col(key) == F.col("root"))}
+    found = hotel.ids(start.name, kind).join(roots, F.col(key) == F.col("root"))
+    doomed = {start.name: written(found)}
     for table in TABLES.values():
         paths = [
             _children(hotel, table, link, doomed)
@@ -150,19 +151,28 @@ def _children(
     hotel: Hotel, table: Table, link: ForeignKey, doomed: dict[str, DataFrame]
 ) -> DataFrame:
     """The root and key of each row that points to a doomed parent."""
+    rows = lookup(hotel[table.name], _parents(link, doomed), link.column, "inner")
+    keys = rows.select("root", *table.key)
+    return keys.distinct() if table.feed else keys
+
+
+def _parents(link: ForeignKey, doomed: dict[str, DataFrame]) -> DataFrame:
     [parent_key] = TABLES[link.parent].key
-    parents = doomed[link.parent].selectExpr("root", f"{parent_key} AS {link.column}")
-    rows = lookup(hotel[table.name], parents, link.column, "inner").select("root", *table.key)
-    return rows.distinct() if table.feed else rows
+    return doomed[link.parent].selectExpr("root", f"{parent_key} AS {link.column}")
 
 
 def _blockers(
     hotel: Hotel, table: Table, link: ForeignKey, doomed: dict[str, DataFrame]
 ) -> DataFrame:
-    rows = _children(hotel, table, link, doomed)
+    """Per root, the rows that point into its cascade without being part of it."""
     if table.name in doomed:
-        rows = rows.join(doomed[table.name], rows.columns, "left_anti")
-    return rows.groupBy("root").agg(F.count("*").alias("blocking_rows"))
+        pointing = _children(hotel, table, link, doomed)
+        outside = pointing.join(doomed[table.name], pointing.columns, "left_anti")
+        counts = outside.withColumn("count", F.lit(1))
+    else:
+        per_parent = hotel.distinct(table.name, link.column).groupBy(link.column).count()
+        counts = per_parent.join(_parents(link, doomed), link.column)
+    return counts.groupBy("root").agg(F.sum("count").alias("blocking_rows"))
 
 
 def _as_effects(rows: DataFrame, table: str, effect: str) -> DataFrame:

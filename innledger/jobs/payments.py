@@ -35,10 +35,9 @@ def record_payments(hotel: Hotel, requests: DataFrame) -> Changes:
 def judge_payments(hotel: Hotel, requests: DataFrame) -> DataFrame:
     """The payment calls with the ``reason`` for refusing them, if any. Exact settlement passes."""
     asked = desk_calls(requests, "pay")
-    balances = invoice_balances(hotel.narrowed(asked, "invoice_id", "invoice", "payment"))
-    offers = lookup(
-        asked, balances.selectExpr("invoice_id", "balance_due AS balance"), "invoice_id"
-    ).withColumn("draws", ~breaks_column_rule(PAYMENT, "method"))
+    balances = invoice_balances(hotel, asked).selectExpr("invoice_id", "balance_due AS balance")
+    storable = ~breaks_column_rule(PAYMENT, "method")
+    offers = lookup(asked, balances, "invoice_id").withColumn("draws", storable)
     reason = first_reason(
         invoice_not_found=F.isnull("balance"),
         non_positive_amount=F.expr("amount <= 0"),
@@ -66,7 +65,7 @@ def restated_invoices(hotel: Hotel, touching: DataFrame) -> DataFrame:
     Summing the ledger again corrects any drift and makes a repeat harmless. amount_paid comes out
     as a wide total, as overpayments can add up to more than a single amount holds.
     """
-    balances = invoice_balances(hotel.narrowed(touching, "invoice_id", "invoice", "payment"))
+    balances = invoice_balances(hotel, touching)
     restated = {"amount_paid": F.col("amount_received"), "status": F.col("live_status")}
     return balances.withColumns(restated).select(*hotel["invoice"].columns)
 

@@ -32,7 +32,7 @@ from innledger.plans.access import Policy
 from innledger.session import concurrently
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import new_folder
-from innledger.sources.versions import Store, Version
+from innledger.sources.versions import Store, Version, open_tables
 
 
 def load_database(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -71,8 +71,8 @@ def check_out(spark: SparkSession, folder: str, output: str | None = None) -> Da
 
 def check_out_snapshot(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Process the logged check-outs, and list how the committed tables differ from the delivery."""
+    before = open_tables(spark, folder)
     after = _run(checkouts.check_out, spark, folder, output).hotel
-    before = Hotel.from_folder(spark, folder)
     return checkouts.status_differences(before, after, checkouts.CHECK_OUT_TABLES)
 
 
@@ -99,7 +99,7 @@ def sync_invoice_status(
         return payments.sync_invoice_status(hotel, recent)
 
     store = Store(spark, output or new_folder(spark, "invoices"))
-    return payments.synced_invoices(store.run(None, Hotel.from_folder(spark, folder), sync))
+    return payments.synced_invoices(store.run(None, open_tables(spark, folder), sync))
 
 
 def sync_room_status(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -112,7 +112,7 @@ def repair_stored_statuses(
 ) -> DataFrame:
     """Correct stale room statuses and invoice balances, and list the corrections."""
     store = Store(spark, output or new_folder(spark, "repair"))
-    hotel = Hotel.from_folder(spark, folder)
+    hotel = open_tables(spark, folder)
     return store.run(None, hotel, lambda h: statuses.repair_stored_statuses(h, today)).results
 
 
@@ -175,7 +175,7 @@ def delete_staff(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def replay_desk_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Apply the whole log, with calls of all kinds affecting each other; list each call's outcome."""
-    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "replay")
+    hotel, output = open_tables(spark, folder), output or new_folder(spark, "replay")
     version = replay.replay_desk_requests(hotel, hotel["desk_request"], output)
     return version.hotel[replay.OUTCOME_TABLE]
 
@@ -188,7 +188,7 @@ def refresh_guest_bills(
 ) -> DataFrame:
     """Store the bills as of ``since``, then merge in the restaurant orders placed from then on."""
     store = Store(spark, output or new_folder(spark, "bills"))
-    hotel = Hotel.from_folder(spark, folder)
+    hotel = open_tables(spark, folder)
     orders, later = hotel["dining_order"], F.to_date("order_time") >= since
 
     def first_bills(hotel: Hotel) -> Changes:
@@ -205,7 +205,7 @@ def report_pack(
     spark: SparkSession, folder: str, output: str | None = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """Write the ten management reports, and count the rows of each."""
-    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "reports")
+    hotel, output = open_tables(spark, folder), output or new_folder(spark, "reports")
     version = publishing.report_pack(hotel, output, *defaults.month_of(today))
     return publishing.output_sizes(version, "report_name")
 
@@ -214,7 +214,7 @@ def verification_run(
     spark: SparkSession, folder: str, output: str | None = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """Run the consistency checks, and tell which pass."""
-    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "verification")
+    hotel, output = open_tables(spark, folder), output or new_folder(spark, "verification")
     return publishing.verification_run(hotel, output, today).results
 
 
@@ -222,7 +222,7 @@ def role_extract(
     spark: SparkSession, folder: str, output: str | None = None, today: date = defaults.TODAY
 ) -> DataFrame:
     """Write each standard role's extract, and count the rows of its data sets."""
-    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "extracts")
+    hotel, output = open_tables(spark, folder), output or new_folder(spark, "extracts")
     version = publishing.role_extract(hotel, output, today, Policy.standard(spark))
     return publishing.output_sizes(version, "name").selectExpr(
         "split_part(name, '/', 1) AS role_name", "split_part(name, '/', 2) AS data_set", "row_count"
@@ -232,7 +232,7 @@ def role_extract(
 def _run(
     job: Callable[[Hotel, DataFrame], Changes], spark: SparkSession, folder: str, output: str | None
 ) -> Version:
-    hotel = Hotel.from_folder(spark, folder)
+    hotel = open_tables(spark, folder)
     if output:
         return run_job(job, hotel, hotel["desk_request"], output)
     # A new folder holds no earlier run to recognise, so the requests needn't be digested.

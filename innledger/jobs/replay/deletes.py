@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.jobs.replay.common import AFTER_LOG, BEFORE_LOG
+from innledger.jobs.replay.common import AFTER_LOG, BEFORE_LOG, NOT_BLOCKED, as_assumptions
 from innledger.jobs.replay.guests import owned_by_first_life
 from innledger.operators.joins import lookup, named_by, stack
 from innledger.operators.ordering import preceding_max, with_earlier
@@ -11,6 +11,8 @@ from innledger.sources.hotel import Hotel
 
 _ALWAYS = (f"{BEFORE_LOG} AS since", f"{AFTER_LOG} AS until")
 _WHILE_ALIVE = ("born_at AS since", "died_at AS until")
+_STAY = ("true AS is_stay", "reservation_id AS target")
+_EVENT = ("false AS is_stay", "event_id AS target")
 
 
 def delete_calls(log: DataFrame) -> DataFrame:
@@ -44,12 +46,9 @@ def unblocked_deletes(
     events: DataFrame,
     assignments: DataFrame,
 ) -> DataFrame:
-    """The delete calls that fall into no period during which a row restricts their target."""
+    """As assumptions, the deletes that fall into no period in which a row restricts them."""
     deletes = delete_calls(log)
-    guests = deletes.where("kind = 'guest'").selectExpr("id AS customer_id")
-    on_guests = _guest_restrictions(
-        hotel, lives, named_by(stays, guests, "customer_id"), named_by(events, guests, "customer_id"), assignments
-    )
+    on_guests = _guest_restrictions(hotel, lives, stays, events, assignments, deletes)
     on_staff = stack(
         [
             stays.selectExpr("staff_id AS id", *_WHILE_ALIVE),
@@ -57,35 +56,47 @@ def unblocked_deletes(
         ]
     )
     on_types = assignments.join(hotel["room"], "room_id").withColumnRenamed("room_type_id", "id")
+    restrictions = {"guest": on_guests, "staff": on_staff, "room_type": on_types}
     periods = (
         stack(
             rows.selectExpr(f"'{kind}' AS kind", "id", "since AS seq", "until")
-            for kind, rows in {"guest": on_guests, "staff": on_staff, "room_type": on_types}.items()
+            for kind, rows in restrictions.items()
         )
         .groupBy("kind", "id", "seq")
         .agg(F.max("until").alias("until"))
     )
-    judged = with_earlier(deletes, periods, ["kind", "id"], restricted=preceding_max(F.col("until")))
+    judged = with_earlier(deletes, periods, ["kind", "id"], last_end=preceding_max(F.col("until")))
     # A period that ends at the delete's own seq was cut short by assuming that very delete.
-    return judged.where("restricted IS NULL OR restricted < seq")
+    free = judged.where("last_end IS NULL OR last_end < seq")
+    return as_assumptions(free, NOT_BLOCKED, "id")
 
 
 def _guest_restrictions(
-    hotel: Hotel, lives: DataFrame, stays: DataFrame, events: DataFrame, assignments: DataFrame
+    hotel: Hotel,
+    lives: DataFrame,
+    stays: DataFrame,
+    events: DataFrame,
+    assignments: DataFrame,
+    deletes: DataFrame,
 ) -> DataFrame:
     """The periods in which a row that wouldn't go with a guest names their stay or event."""
-    invoices, reviews = (
-        owned_by_first_life(hotel[name], lives).selectExpr("customer_id AS author", *keys, *_WHILE_ALIVE)
-        for name, keys in (("invoice", ("reservation_id", "event_id")), ("guest_feedback", ("reservation_id",)))
+    owner = ("customer_id AS id", "born_at", "died_at")
+    owned = stays.selectExpr(*_STAY, *owner).union(events.selectExpr(*_EVENT, *owner))
+    at_stake = named_by(owned, deletes.where("kind = 'guest'"), "id")
+
+    authored = stack(
+        hotel[name].selectExpr(*target, "customer_id")
+        for name, target in (("invoice", _STAY), ("invoice", _EVENT), ("guest_feedback", _STAY))
     )
-    orders = hotel["dining_order"].selectExpr("reservation_id", *_ALWAYS)
-    owner = ("customer_id", "born_at", "died_at")
     naming = [
-        lookup(stack([assignments, orders, invoices, reviews]), stays.select("reservation_id", *owner), "reservation_id", "inner"),
-        lookup(invoices, events.select("event_id", *owner), "event_id", "inner"),
+        assignments.selectExpr(*_STAY, "since", "until"),
+        hotel["dining_order"].selectExpr(*_STAY, *_ALWAYS),
+        owned_by_first_life(authored, lives).selectExpr(
+            "is_stay", "target", "customer_id AS author", *_WHILE_ALIVE
+        ),
     ]
     return (
-        stack(naming)
-        .where("author IS DISTINCT FROM customer_id")
-        .selectExpr("customer_id AS id", "greatest(since, born_at) AS since", "least(until, died_at) AS until")
+        lookup(stack(naming), at_stake, ["is_stay", "target"], "inner")
+        .where("author IS DISTINCT FROM id")
+        .selectExpr("id", "greatest(since, born_at) AS since", "least(until, died_at) AS until")
     )

@@ -7,7 +7,7 @@ must respect lengths and the unique email here, as it would on the live database
 from collections import Counter
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions import rules
@@ -66,12 +66,19 @@ def judge_guest_calls(queues: DataFrame, unblocked: DataFrame) -> DataFrame:
 
 
 def guest_lives(hotel: Hotel, verdicts: DataFrame) -> DataFrame:
-    """All lives (customer_id, born_at, died_at)."""
+    """All lives (customer_id, born_at, died_at), and whether each is its id's ``first_life``."""
     stored = hotel["guest"].selectExpr(
         "customer_id", f"{BEFORE_LOG} AS born_at", f"{AFTER_LOG} AS died_at"
     )
-    lives = stack([stored, verdicts.where(ACCEPTED)]).groupBy("customer_id", "born_at")
-    return written(lives.agg(F.min("died_at").alias("died_at")))
+    # An id's verdicts are part of its family's queue, whose length has been checked.
+    first_birth = F.min("born_at").over(Window.partitionBy("customer_id"))
+    return written(
+        stack([stored, verdicts.where(ACCEPTED)])
+        .repartition("customer_id")
+        .groupBy("customer_id", "born_at")
+        .agg(F.min("died_at").alias("died_at"))
+        .withColumn("first_life", F.col("born_at") == first_birth)
+    )
 
 
 def owned_by_first_life(stored: DataFrame, lives: DataFrame) -> DataFrame:
@@ -79,9 +86,7 @@ def owned_by_first_life(stored: DataFrame, lives: DataFrame) -> DataFrame:
 
     ``guest_from`` is when that guest came to exist, and null if they never do.
     """
-    first = lives.groupBy("customer_id").agg(
-        F.min("born_at").alias("guest_from"), F.min("died_at").alias("died_at")
-    )
+    first = lives.where("first_life").selectExpr("customer_id", "born_at AS guest_from", "died_at")
     return lookup(stored, first, "customer_id").withColumns(
         {"born_at": F.lit(BEFORE_LOG), "died_at": F.coalesce("died_at", F.lit(AFTER_LOG))}
     )

@@ -27,7 +27,7 @@ class Calls:
     log: DataFrame
     guest_calls: DataFrame
     guest_queues: DataFrame
-    lasting_holds: DataFrame
+    stored_assignments: DataFrame
     room_asks: DataFrame
     event_forms: DataFrame
     dining_charges: DataFrame
@@ -62,10 +62,11 @@ def settle(hotel: Hotel, log: DataFrame) -> History:
     assumptions = Stored(StructType.fromDDL(common.ASSUMPTIONS)).read(hotel.spark)
     while True:
         history = _run_pass(hotel, calls, assumptions)
-        both = assumptions.unionByName(history.findings)
+        found = written(history.findings)
+        both = assumptions.unionByName(found)
         if both.groupBy(*both.columns).count().where("count = 1").isEmpty():
             return history
-        assumptions = history.findings
+        assumptions = found
 
 
 def flag_staff_known(calls: DataFrame, removals: DataFrame) -> DataFrame:
@@ -81,8 +82,8 @@ def _prepare(hotel: Hotel, log: DataFrame) -> Calls:
         return calls, guests.guest_queues(hotel, calls)
 
     def for_rooms() -> tuple[DataFrame, DataFrame]:
-        lasting = rooms.lasting_holds(hotel, log)
-        return lasting, rooms.room_asks(hotel, log, lasting)
+        stored = rooms.stored_assignments(hotel, log)
+        return stored, rooms.room_asks(hotel, log, stored)
 
     def for_the_rest() -> tuple[DataFrame, DataFrame]:
         forms = flag_known(read_event_forms(log), hotel.halls.select("hall_id"), "hall_known")
@@ -112,22 +113,16 @@ def _run_pass(hotel: Hotel, calls: Calls, assumptions: DataFrame) -> History:
     all_stays = _all_stays(hotel, lives, booked)
     stored_events = guests.owned_by_first_life(hotel["hall_event"], lives)
     events = stored_events.unionByName(event_calls.where(ACCEPTED).select(*stored_events.columns))
-    assignments = rooms.assignment_periods(hotel, booked, moves)
-    priced = stay_calls.where("kind IN ('check_out', 'quote') AND check_in IS NOT NULL")
-    totals, free = side_by_side(
+    assignments = rooms.assignment_periods(calls.stored_assignments, booked, moves)
+    totals, *findings = side_by_side(
         spark,
-        lambda: written(stays.stay_totals_at(priced, assignments, calls.dining_charges)),
+        lambda: written(stays.stay_totals_at(stay_calls, assignments, calls.dining_charges)),
         lambda: deletes.unblocked_deletes(hotel, log, lives, all_stays, events, assignments),
+        lambda: _named_new_stays(calls, booked),
+        lambda: _room_openings(hotel, stay_calls, assignments),
     )
-
-    # A new stay's id matters to other calls only if one of them, or a stored assignment, names it.
-    named = stack(rows.select("reservation_id") for rows in (log, hotel["reservation_room"]))
-    findings = [
-        as_assumptions(free, common.NOT_BLOCKED, "id"),
-        as_assumptions(named_by(booked, named, "reservation_id"), common.CREATES_STAY, "reservation_id"),
-        as_assumptions(totals.where("kind = 'check_out' AND total IS NULL"), common.TOO_LARGE, "reservation_id"),
-        as_assumptions(_room_openings(hotel, stay_calls, assignments), common.OPENS_ROOM, "room_id"),
-    ]
+    too_large = totals.where("kind = 'check_out' AND total IS NULL")
+    findings.append(as_assumptions(too_large, common.TOO_LARGE, "reservation_id"))
     return History(
         calls=calls,
         guest_verdicts=verdicts,
@@ -141,27 +136,33 @@ def _run_pass(hotel: Hotel, calls: Calls, assumptions: DataFrame) -> History:
         events=events,
         assignments=assignments,
         totals=totals,
-        findings=written(stack(findings)),
+        findings=stack(findings),
     )
 
 
 def _judge_stays_and_rooms(
     hotel: Hotel, calls: Calls, assumptions: DataFrame, lives: DataFrame, removals: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    asks = flag_staff_known(guests.owned_by_current_life(calls.room_asks, lives), removals)
-    asks = asks.withColumn("people_known", F.expr("staff_known AND died_at IS NOT NULL")).join(
-        assumed(assumptions, common.CREATES_STAY, "new_id"), "seq", "left"
-    )
-    new_stays = asks.where("new_id IS NOT NULL").withColumn("reservation_id", F.col("new_id"))
-    stay_calls = stays.judge_stay_calls(
-        calls.log, _all_stays(hotel, lives, new_stays), assumed(assumptions, common.TOO_LARGE)
-    )
-
     sellable = rooms.sellable_periods(hotel, assumed(assumptions, common.OPENS_ROOM), removals)
-    events = rooms.room_events(hotel, calls.log, stay_calls, new_stays, calls.lasting_holds, sellable)
-    asks, moves = rooms.judge_rooms(asks, events, sellable)
+    new_ids = assumed(assumptions, common.CREATES_STAY, "new_id")
+    owned = guests.owned_by_current_life(calls.room_asks.join(new_ids, "seq", "left"), lives)
+
+    def follow_stays() -> tuple[DataFrame, DataFrame]:
+        named = owned.where("new_id IS NOT NULL").withColumn("reservation_id", F.col("new_id"))
+        new_stays, too_large = written(named), assumed(assumptions, common.TOO_LARGE)
+        judged = stays.judge_stay_calls(calls.log, _all_stays(hotel, lives, new_stays), too_large)
+        stored = calls.stored_assignments
+        return judged, rooms.room_events(calls.log, stored, judged, new_stays, sellable)
+
+    (stay_calls, events), screened = side_by_side(
+        hotel.spark,
+        follow_stays,
+        lambda: written(rooms.screen_asks(flag_staff_known(owned, removals), sellable)),
+    )
+    asks, moves = rooms.judge_rooms(screened, events)
     booked = F.expr(f"kind = 'book' AND {ACCEPTED}")
-    return stay_calls, with_new_ids(asks, "reservation_id", used_ids(hotel, "reservation"), booked), moves
+    asks = with_new_ids(asks, "reservation_id", used_ids(hotel, "reservation"), booked)
+    return stay_calls, asks, moves
 
 
 def _judge_events(hotel: Hotel, calls: Calls, lives: DataFrame) -> DataFrame:
@@ -180,13 +181,21 @@ def _all_stays(hotel: Hotel, lives: DataFrame, booked: DataFrame) -> DataFrame:
     return stored.unionByName(new.select(*stored.columns))
 
 
+def _named_new_stays(calls: Calls, booked: DataFrame) -> DataFrame:
+    """A new stay's id matters to other calls only if one of them, or a stored pair, names it."""
+    naming = stack(rows.select("reservation_id") for rows in (calls.log, calls.stored_assignments))
+    named = named_by(booked, naming, "reservation_id")
+    return written(as_assumptions(named, common.CREATES_STAY, "reservation_id"))
+
+
 def _room_openings(hotel: Hotel, stay_calls: DataFrame, assignments: DataFrame) -> DataFrame:
     """The first check-out from each room that has no status, which makes it Available."""
     closed = stay_calls.where(f"kind = 'check_out' AND {ACCEPTED}").select("reservation_id", "seq")
-    return (
+    first = (
         assignments.join(hotel["room"].where("status IS NULL"), "room_id")
         .join(closed, "reservation_id")
         .where("since < seq AND seq < until")
         .groupBy("room_id")
         .agg(F.min("seq").alias("seq"))
     )
+    return written(as_assumptions(first, common.OPENS_ROOM, "room_id"))

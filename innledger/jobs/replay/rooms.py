@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from innledger.functions.statuses import first_reason, is_live, is_sellable
 from innledger.jobs.desk import ACCEPTED
-from innledger.jobs.replay.common import AFTER_LOG, BEFORE_LOG, bounded_scan
+from innledger.jobs.replay.common import AFTER_LOG, BEFORE_LOG, bounded_scan, used_ids
 from innledger.operators.diary import Diary
 from innledger.operators.intervals import flag_clashes
-from innledger.operators.joins import lookup, named_by, not_named_by, stack
+from innledger.operators.joins import flag_known, lookup, stack
 from innledger.operators.ordering import preceding_max, with_earlier
 from innledger.operators.swaps import NOT_HELD, PAIR, UNAVAILABLE, VIOLATION
-from innledger.plans.availability import holds
 from innledger.sources.hotel import Hotel
 from innledger.sources.scratch import written
 
@@ -30,13 +29,36 @@ _ANSWERS = (
 )
 
 
-def lasting_holds(hotel: Hotel, log: DataFrame) -> DataFrame:
-    """The stored holds that no call can change."""
-    unchanged = not_named_by(holds(hotel), _releasing_calls(log), "reservation_id")
-    return written(not_named_by(unchanged, log.where("kind = 'unassign'"), *PAIR))
+def stored_assignments(hotel: Hotel, log: DataFrame) -> DataFrame:
+    """The stored pairs with their dates, and whether they are ``lasting``: no call affects them."""
+    stays = flag_known(
+        hotel["reservation"],
+        log.where("kind IN ('status', 'redate')").select("reservation_id").distinct(),
+        "stay_named",
+    )
+    pairs = flag_known(
+        hotel["reservation_room"],
+        log.where("kind IN ('assign', 'unassign')").select(*PAIR).distinct(),
+        "pair_named",
+    )
+    # The pair of an unknown stay comes to life if a booking is given that id.
+    highest = used_ids(hotel, "reservation").agg(F.zeroifnull(F.max("reservation_id"))).scalar()
+    bookings = log.where("kind = 'book'").agg(F.count("*")).scalar()
+    pairs = pairs.withColumns({"highest": highest, "bookings": bookings})
+    unborn = "reservation_id > highest AND reservation_id <= highest + bookings"
+    return written(
+        lookup(pairs, stays, "reservation_id").select(
+            *PAIR,
+            "rate_applied",
+            F.col("check_in_date").alias("check_in"),
+            F.col("check_out_date").alias("check_out"),
+            is_live().alias("live"),
+            F.expr(f"NOT pair_named AND NOT coalesce(stay_named, {unborn}) AS lasting"),
+        )
+    )
 
 
-def room_asks(hotel: Hotel, log: DataFrame, lasting: DataFrame) -> DataFrame:
+def room_asks(hotel: Hotel, log: DataFrame, stored: DataFrame) -> DataFrame:
     """The bookings and searches, with all about them that no other call's outcome affects."""
     asks = log.where("kind IN ('book', 'probe')").selectExpr(
         "seq",
@@ -51,22 +73,22 @@ def room_asks(hotel: Hotel, log: DataFrame, lasting: DataFrame) -> DataFrame:
     )
     types = hotel["room"].join(hotel.room_types, "room_type_id")
     asks = lookup(
-        flag_clashes(asks, lasting),
+        flag_clashes(asks, stored.where("lasting AND live")),
         types.select("room_id", "room_type_id", "base_rate", "max_occupancy"),
         "room_id",
     )
-    prices = log.where("kind = 'reprice' AND amount IS NOT NULL AND entry_id IS NOT NULL").selectExpr(
-        "entry_id AS room_type_id", "seq", "struct(seq, amount) AS price"
-    )
+    prices = log.where("kind = 'reprice'").dropna(subset=["entry_id", "amount"])
+    prices = prices.selectExpr("entry_id AS room_type_id", "seq", "struct(seq, amount) AS price")
     priced = with_earlier(asks, prices, ["room_type_id"], repriced=preceding_max(F.col("price")))
     rate = F.coalesce("repriced.amount", "base_rate")
     return written(priced.withColumn("rate_applied", rate).drop("repriced", "base_rate"))
 
 
-def sellable_periods(hotel: Hotel, opened: DataFrame, removed: DataFrame) -> DataFrame:
+def sellable_periods(hotel: Hotel, opened: DataFrame, removals: DataFrame) -> DataFrame:
     """When each room can be sold: from having a status until its type is deleted."""
     opened = opened.selectExpr("id AS room_id", "seq AS opened_at")
-    rooms = lookup(hotel["room"], removed.withColumnRenamed("entry_id", "room_type_id").where("kind = 'room_type'"), "room_type_id")
+    types = removals.where("kind = 'room_type'").withColumnRenamed("entry_id", "room_type_id")
+    rooms = lookup(hotel["room"], types, "room_type_id")
     return rooms.join(opened, "room_id", "left").select(
         "room_id",
         F.when(is_sellable(), BEFORE_LOG).otherwise(F.col("opened_at")).alias("sellable_from"),
@@ -75,68 +97,66 @@ def sellable_periods(hotel: Hotel, opened: DataFrame, removed: DataFrame) -> Dat
 
 
 def room_events(
-    hotel: Hotel,
     log: DataFrame,
+    stored: DataFrame,
     stay_calls: DataFrame,
     new_stays: DataFrame,
-    lasting: DataFrame,
     sellable: DataFrame,
 ) -> DataFrame:
     """The events of all rooms, after a row of kind 'hold' for each stored pair that may change."""
     hold = ("reservation_id", "check_in", "check_out", "live")
-    assigns = lookup(flag_clashes(stay_calls.where("kind = 'assign'"), lasting), sellable, "room_id")
+    opening = stored.where("NOT lasting").selectExpr(
+        f"{BEFORE_LOG} AS seq", "'hold' AS kind", "room_id", *hold
+    )
+
+    assigns = flag_clashes(stay_calls.where("kind = 'assign'"), stored.where("lasting AND live"))
     refusal = first_reason(
         room_unavailable=F.expr(f"clashes OR NOT {_SELLABLE}"),
         constraint_violation=F.isnull("check_in"),
     )
-    assigns = assigns.select("seq", "kind", "room_id", "amount", refusal.alias("reason"), *hold)
-    unassigns = log.where("kind = 'unassign'").select(
-        "seq", "kind", *PAIR, first_reason(not_held=F.isnull("room_id") | F.isnull("reservation_id")).alias("reason")
+    assigns = lookup(assigns, sellable, "room_id").select(
+        "seq", "kind", "room_id", "amount", refusal.alias("reason"), *hold
     )
+    no_pair = first_reason(not_held=F.isnull("room_id") | F.isnull("reservation_id"))
+    unassigns = log.where("kind = 'unassign'").select("seq", "kind", *PAIR, no_pair.alias("reason"))
 
     # A change goes to every room that its stay may hold at some time.
-    possible = stack(
-        rows.select(*PAIR) for rows in (hotel["reservation_room"], new_stays, assigns.where(ACCEPTED))
-    )
+    possible = stack([opening, new_stays, log.where("kind = 'assign'")]).select(*PAIR).distinct()
     changed = stay_calls.where(f"{ACCEPTED} AND (kind = 'redate' OR live <> was_live)")
-    changes = stack(rows.select("seq", *hold) for rows in (changed, new_stays.withColumn("live", F.lit(True))))
-    changes = changes.join(named_by(possible, changes, "reservation_id").distinct(), "reservation_id")
-    events = written(stack([assigns, unassigns, changes.withColumn("kind", F.lit("change"))]))
-
-    stored = hotel["reservation_room"]
-    at_risk = named_by(stored, _releasing_calls(log), "reservation_id")
-    named = named_by(stored, stack([events.where(ACCEPTED), at_risk]), *PAIR)
-    opening = lookup(named, hotel["reservation"], "reservation_id").select(
-        *PAIR,
-        F.lit(BEFORE_LOG).alias("seq"),
-        F.lit("hold").alias("kind"),
-        F.col("check_in_date").alias("check_in"),
-        F.col("check_out_date").alias("check_out"),
-        is_live().alias("live"),
+    changes = (
+        stack([changed, new_stays.withColumn("live", F.lit(True))])
+        .selectExpr("seq", "'change' AS kind", *hold)
+        .join(possible.dropna(), "reservation_id")
     )
-    return stack([events, opening])
-
+    return written(stack([opening, assigns, unassigns, changes]))
 
-def judge_rooms(asks: DataFrame, events: DataFrame, sellable: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The bookings and searches, and the assignments and removals, each with their ``reason``.
 
-    ``asks`` tell whether their ``people_known``, and the ``new_id`` that a booking is assumed to get.
-    """
+def screen_asks(asks: DataFrame, sellable: DataFrame) -> DataFrame:
+    """Add whether an ask is ``hopeless`` whoever holds the room, and a booking's other ``fault``."""
+    storable = (
+        "staff_known AND guest_from IS NOT NULL"
+        " AND check_out > check_in AND num_guests <= max_occupancy"
+    )
     fault = first_reason(
         over_capacity=F.expr("num_guests > max_occupancy"),
-        constraint_violation=F.expr(
-            "(people_known AND check_out > check_in AND num_guests <= max_occupancy) IS NOT TRUE"
-        ),
+        constraint_violation=F.expr(f"({storable}) IS NOT TRUE"),
     )
-    asks = lookup(asks, sellable, "room_id").withColumns(
+    return lookup(asks, sellable, "room_id").withColumns(
         {
             "hopeless": F.expr(f"clashes OR NOT {_SELLABLE}"),
             "fault": F.when(F.col("kind") == "book", fault),
         }
     )
+
+
+def judge_rooms(asks: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The screened asks, and the assignments and removals, each with their ``reason``.
+
+    A booking that other calls name carries the ``new_id`` that it is assumed to get.
+    """
     queued = events.where(ACCEPTED).withColumn("epoch", F.col("seq"))
     starts = queued.selectExpr("room_id", "seq", "seq AS starts")
-    asks = written(with_earlier(asks, starts, ["room_id"], epoch=preceding_max(F.col("starts"))))
+    asks = with_earlier(asks, starts, ["room_id"], epoch=preceding_max(F.col("starts")))
 
     taker = F.expr("IF(kind = 'book' AND fault IS NULL, seq, NULL)")
     questions = (
@@ -144,10 +164,10 @@ def judge_rooms(asks: DataFrame, events: DataFrame, sellable: DataFrame) -> tupl
         .groupBy(*_QUESTION)
         .agg(F.min(taker).alias("seq"), F.min_by("new_id", taker).alias("new_id"))
     )
-    rows = stack([queued, questions]).withColumns(
-        {day: F.unix_date(day) for day in ("check_in", "check_out")} | {"amount": F.isnotnull("amount")}
-    )
-    answers = bounded_scan(rows, "room_id", ["epoch", F.asc_nulls_last("seq")], _walk_room, _ANSWERS)
+    days = {day: F.unix_date(day) for day in ("check_in", "check_out")}
+    rows = stack([queued, questions]).withColumns(days)
+    order = ["epoch", F.asc_nulls_last("seq")]
+    answers = bounded_scan(rows, "room_id", order, _walk_room, _ANSWERS)
 
     question = F.struct(*_QUESTION).alias("question")
     taken = answers.where("taken_at IS NOT NULL").select(question, "taken_at")
@@ -159,24 +179,21 @@ def judge_rooms(asks: DataFrame, events: DataFrame, sellable: DataFrame) -> tupl
     return asks.drop("question"), moves.withColumn("reason", F.coalesce("reason", "refusal"))
 
 
-def assignment_periods(hotel: Hotel, booked: DataFrame, moves: DataFrame) -> DataFrame:
+def assignment_periods(stored: DataFrame, booked: DataFrame, moves: DataFrame) -> DataFrame:
     """Every assignment that exists at some time, ``since`` one call and ``until`` another."""
+    opening = stored.selectExpr(*PAIR, "rate_applied", f"{BEFORE_LOG} AS since", "lasting")
     steps = stack(
         [
-            hotel["reservation_room"].withColumn("since", F.lit(BEFORE_LOG)),
+            opening.where("NOT lasting"),
             booked.selectExpr(*PAIR, "rate_applied", "seq AS since"),
             moves.where(ACCEPTED).selectExpr(*PAIR, "amount AS rate_applied", "seq AS since"),
         ]
     )
     # A pair's steps are part of its room's queue, whose length has been checked.
     until = F.lead("since", 1, AFTER_LOG).over(Window.partitionBy(*PAIR).orderBy("since"))
-    return written(steps.withColumn("until", until).where("rate_applied IS NOT NULL"))
-
-
-def _releasing_calls(log: DataFrame) -> DataFrame:
-    """The calls that can make a stay give up its dates."""
-    cancels = (F.col("kind") == "status") & ~is_live("new_status")
-    return log.where(cancels | (F.col("kind") == "redate"))
+    changing = written(steps.withColumn("until", until).where("rate_applied IS NOT NULL"))
+    lasting = opening.where("lasting").withColumn("until", F.lit(AFTER_LOG))
+    return lasting.unionByName(changing).drop("lasting")
 
 
 class _Room:
@@ -219,7 +236,7 @@ def _walk_room(rows: Iterator) -> Iterator[tuple]:
             room.release(stay)
         elif row.kind == "assign" and room.taken_at(row) is not None:
             reason = UNAVAILABLE
-        elif row.kind == "assign" and (stay in room.holders or not row.amount):
+        elif row.kind == "assign" and (stay in room.holders or row.amount is None):
             reason = VIOLATION
         elif row.kind != "change" or stay in room.holders:
             room.hold(stay, row, row.live)

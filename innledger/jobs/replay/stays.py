@@ -61,10 +61,12 @@ def judge_stay_calls(log: DataFrame, stays: DataFrame, too_large: DataFrame) ->
 
 
 def stay_totals_at(calls: DataFrame, assignments: DataFrame, dining: DataFrame) -> DataFrame:
-    """Add to judged calls their stay's ``total`` at that moment; null if it is too large."""
+    """The ``total`` of the stay at each judged check-out and quote; null if it is too large."""
+    calls = calls.where("kind IN ('check_out', 'quote') AND check_in IS NOT NULL")
+    steps = "stack(2, since, rate_applied, until, -rate_applied) AS (seq, step)"
     rate_changes = (
         named_by(assignments, calls, "reservation_id")
-        .selectExpr("reservation_id", "stack(2, since, rate_applied, until, -rate_applied) AS (seq, step)")
+        .selectExpr("reservation_id", steps)
         .where(F.col("seq") < AFTER_LOG)
     )
     priced = with_earlier(calls, rate_changes, ["reservation_id"], rate=running_sum(F.col("step")))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger import defaults
 from innledger.models import cancellations, forecast, reviews, segments
-from innledger.sources.hotel import Hotel
 from innledger.sources.scratch import new_folder
+from innledger.sources.versions import open_tables
 
 
 def cancellation_risk(
@@ -20,7 +20,7 @@ def cancellation_risk(
     since: date = defaults.RISK_SCORED_FROM,
 ) -> DataFrame:
     """Learn from the stays before ``since`` how likely each later one is to be cancelled."""
-    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "cancellations")
+    hotel, output = open_tables(spark, folder), output or new_folder(spark, "cancellations")
     cancellations.train(hotel, since, output)
     return cancellations.score(hotel, since, output)
 
@@ -32,7 +32,7 @@ def review_rating_model(
     since: date = defaults.REVIEWS_SCORED_FROM,
 ) -> DataFrame:
     """Learn from the reviews before ``since`` which rating each later comment suggests."""
-    hotel, output = Hotel.from_folder(spark, folder), output or new_folder(spark, "reviews")
+    hotel, output = open_tables(spark, folder), output or new_folder(spark, "reviews")
     reviews.train(hotel, since, output)
     return reviews.score(hotel, since, output)
 
@@ -41,9 +41,9 @@ def occupancy_forecast(
     spark: SparkSession, folder: str, since: date = defaults.FORECAST_FROM
 ) -> DataFrame:
     """Forecast the four weeks from ``since`` on, beside what happened."""
-    return forecast.occupancy_forecast(Hotel.from_folder(spark, folder), defaults.HISTORY_FROM, since)
+    return forecast.occupancy_forecast(open_tables(spark, folder), defaults.HISTORY_FROM, since)
 
 
 def guest_segments(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """Divide the guests into five segments."""
-    return segments.guest_segments(Hotel.from_folder(spark, folder), today)
+    return segments.guest_segments(open_tables(spark, folder), today)

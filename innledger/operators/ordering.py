@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.operators.joins import lookup, stack
+from innledger.session import side_by_side
 from innledger.sources.scratch import checkpointed
 
 _SLICE = "_slice"
@@ -48,18 +49,22 @@ def with_running(
     """Add running aggregates within each group. ``order`` must be unique in a group."""
     ranged = rows.repartitionByRange(*keys, *order)
     sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    continues = F.expr(" AND ".join(["true", *(f"_carry.{key} <=> {key}" for key in keys)]))
+
+    if sliced.rdd.getNumPartitions() <= 1:
+        # Adaptive execution has found the rows few enough for one slice, so nothing carries over.
+        sliced, carried = sliced.coalesce(1), dict.fromkeys(measures, F.lit(None))
+    else:
+        # At most one group runs on into a slice, so the broadcast has at most a row per partition.
+        sliced = sliced.join(F.broadcast(_carry_over(sliced, keys, measures)), _SLICE, "left")
+        continues = " AND ".join(["true", *(f"_carry.{key} <=> {key}" for key in keys)])
+        carried = {name: F.expr(f"IF({continues}, _carry.{name}, NULL)") for name in measures}
+
     columns = {}
     for name, measure in measures.items():
         frame = in_slice.rowsBetween(Window.unboundedPreceding, 0 if measure.including_self else -1)
-        carried = F.when(continues, F.col(f"_carry.{name}"))
-        columns[name] = measure.merge(measure.aggregate(measure.value).over(frame), carried)
-
-    # At most one group runs on into a slice, so the broadcast has a row per partition at most.
-    carry = F.broadcast(_carry_over(sliced, keys, measures))
-    return sliced.join(carry, _SLICE, "left").withColumns(columns).drop(_SLICE, "_carry")
+        columns[name] = measure.merge(measure.aggregate(measure.value).over(frame), carried[name])
+    return sliced.withColumns(columns).drop(_SLICE, "_carry")
 
 
 def with_earlier(
@@ -92,10 +97,15 @@ def with_new_ids(rows: DataFrame, name: str, existing: DataFrame, chosen: Column
     """
     ranged = rows.repartitionByRange("seq").sortWithinPartitions(chosen.desc(), "seq")
     positions = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    sliced = checkpointed(ranged.withColumns(positions))
+    sliced, highest = side_by_side(
+        rows.sparkSession,
+        lambda: checkpointed(ranged.withColumns(positions)),
+        lambda: existing.agg(F.max(name)).first()[0],
+    )
 
+    # Only one row per slice leaves the executors.
     per_slice = sliced.where(chosen).groupBy(_SLICE).agg(F.count("*"), F.min("_position"))
-    next_id = (existing.agg(F.max(name)).first()[0] or 0) + 1
+    next_id = (highest or 0) + 1
     shifts = {0: 0}
     for number, count, first_position in sorted(per_slice.collect()):
         shifts[number] = next_id - first_position

@@ -2,14 +2,16 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.money import count_or_zero
 from innledger.functions.statuses import first_reason, is_live, is_sellable, status_in
 from innledger.operators.intervals import flag_clashes, free_periods, join_days_to_ranges
-from innledger.operators.joins import flag_known, lookup
+from innledger.operators.joins import flag_known, lookup, not_named_by, stack
+from innledger.session import side_by_side
 from innledger.sources.hotel import Hotel
+from innledger.sources.scratch import written
 
 
 def holds(hotel: Hotel) -> DataFrame:
@@ -56,19 +58,17 @@ def room_availability(hotel: Hotel, today: date, per_assignment: bool = False) -
         "reservation_id",
         "left" if per_assignment else "inner",
     )
-    if not per_assignment:
-        current = current.groupBy("room_id").agg(F.min("stay").alias("stay"))
+    if per_assignment:
+        # An inner join, unlike the many-rows side of an outer one, can be split on a hot room.
+        unassigned = not_named_by(hotel.ids("room"), hotel["reservation_room"], "room_id")
+        rooms = stack([current, unassigned]).join(hotel["room"], "room_id")
+    else:
+        lowest = current.groupBy("room_id").agg(F.min("stay").alias("stay"))
+        rooms = hotel["room"].join(lowest, "room_id", "left")
 
-    live_status = (
-        F.when(status_in("status", "Maintenance"), "Maintenance")
-        .when(F.isnotnull("stay"), "Occupied")
-        .otherwise("Available")
-    )
     return (
-        hotel["room"]
-        .join(current, "room_id", "left")
-        .join(hotel.room_types, "room_type_id")
-        .withColumn("live_status", live_status)
+        rooms.join(hotel.room_types, "room_type_id")
+        .withColumn("live_status", _live_status(in_use=F.isnotnull("stay")))
         .selectExpr(
             "room_id",
             "room_number",
@@ -88,13 +88,8 @@ def room_availability(hotel: Hotel, today: date, per_assignment: bool = False) -
 def live_room_statuses(hotel: Hotel, today: date) -> DataFrame:
     """Every room with the ``live_status`` that today's reservations imply."""
     assigned = hotel["reservation_room"].join(stays_in_house(hotel, today), "reservation_id")
-    live_status = (
-        F.when(status_in("status", "Maintenance"), "Maintenance")
-        .when(F.col("in_use"), "Occupied")
-        .otherwise("Available")
-    )
     rooms = flag_known(hotel["room"], assigned.select("room_id").distinct(), "in_use")
-    return rooms.withColumn("live_status", live_status).drop("in_use")
+    return rooms.withColumn("live_status", _live_status(F.col("in_use"))).drop("in_use")
 
 
 def room_status_drift(hotel: Hotel, today: date, per_assignment: bool = False) -> DataFrame:
@@ -152,26 +147,25 @@ def alternative_rooms(hotel: Hotel, searches: DataFrame) -> DataFrame:
 
     The offer is the requested room if that is free, else the lowest free room_id.
     """
-    types = hotel["room"].select("room_id", "room_type_id")
-    searches = searches.where("check_out > check_in").join(types, "room_id")
+    rooms = hotel["room"].select("room_id", "room_type_id", is_sellable().alias("sellable"))
+    sellable = sellable_rooms(hotel, "room_type_id")
+    asked, held = side_by_side(
+        hotel.spark,
+        lambda: written(searches.where("check_out > check_in").join(rooms, "room_id")),
+        lambda: written(holds(hotel).drop("rate_applied").join(sellable, "room_id")),
+    )
     question = ["room_type_id", "check_in", "check_out"]
     own_question = ["reservation_id", *question]
+    free = _free_rooms_of_type(asked.select(*question).distinct(), sellable, held)
+    freed = _rooms_freed_by_own_stay(asked.select(*own_question).distinct(), held)
 
-    answered = lookup(
-        room_is_available(hotel, searches),
-        _free_rooms_of_type(hotel, searches.select(*question).distinct()),
-        question,
-    )
-    answered = lookup(
-        answered,
-        _rooms_freed_by_own_stay(hotel, searches.select(*own_question).distinct()),
-        own_question,
-    )
+    answered = lookup(lookup(flag_clashes(asked, held), free, question), freed, own_question)
     return answered.selectExpr(
         "seq",
         "room_id",
         "coalesce(free, 0) + coalesce(freed, 0) AS free_rooms",
-        "IF(available, room_id, least(lowest_free, lowest_freed)) AS offered_room_id",
+        "IF(sellable AND NOT clashes, room_id, least(lowest_free, lowest_freed))"
+        " AS offered_room_id",
     )
 
 
@@ -184,10 +178,15 @@ def vacant_periods(hotel: Hotel, first_night: date, last_night: date) -> DataFra
     )
 
 
-def _free_rooms_of_type(hotel: Hotel, questions: DataFrame) -> DataFrame:
+def _live_status(in_use: Column) -> Column:
+    in_maintenance = status_in("status", "Maintenance")
+    return F.when(in_maintenance, "Maintenance").when(in_use, "Occupied").otherwise("Available")
+
+
+def _free_rooms_of_type(questions: DataFrame, rooms: DataFrame, held: DataFrame) -> DataFrame:
     """Count free rooms by gap, not by room: rooms of a type with the same gap are one row."""
     gaps = (
-        free_periods(sellable_rooms(hotel, "room_type_id"), holds(hotel))
+        free_periods(rooms, held)
         .groupBy("room_type_id", "free_from", "ends_after", "free_until")
         .agg(F.count("*").alias("rooms"), F.min("room_id").alias("lowest"))
     )
@@ -201,20 +200,16 @@ def _free_rooms_of_type(hotel: Hotel, questions: DataFrame) -> DataFrame:
     )
 
 
-def _rooms_freed_by_own_stay(hotel: Hotel, questions: DataFrame) -> DataFrame:
+def _rooms_freed_by_own_stay(questions: DataFrame, held: DataFrame) -> DataFrame:
     """Count the rooms in which the stay that a search leaves out is the only one in the way."""
-    own_holds = (
-        holds(hotel)
-        .join(sellable_rooms(hotel, "room_type_id"), "room_id")
-        .withColumnsRenamed({"check_in": "own_in", "check_out": "own_out"})
-    )
+    own_holds = held.withColumnsRenamed({"check_in": "own_in", "check_out": "own_out"})
     in_own_way = (
         questions.join(own_holds, ["reservation_id", "room_type_id"])
         .where("own_in < check_out AND check_in < own_out")
         .select(*questions.columns, "room_id")
     )
     return (
-        flag_clashes(in_own_way, holds(hotel))
+        flag_clashes(in_own_way, held)
         .where("NOT clashes")
         .groupBy(*questions.columns)
         .agg(F.count("*").alias("freed"), F.min("room_id").alias("lowest_freed"))

@@ -2,38 +2,43 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions import rules
-from innledger.functions.money import TOTAL
+from innledger.functions.money import TOTAL, count_or_zero
 from innledger.operators.joins import lookup, stack
 from innledger.plans.billing import stay_charges
-from innledger.schema import DELIVERED, EXPORTED, TABLES, ForeignKey
+from innledger.schema import DELIVERED, EXPORTED, TABLES
 from innledger.sources.hotel import Hotel
 
 
 def table_row_counts(hotel: Hotel, tables: Sequence[str] = DELIVERED) -> DataFrame:
     """Each table's rows, and its rows with identical ones counted once."""
-    names = hotel.spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
+    every_table = hotel.spark.range(0, len(tables), numPartitions=1).selectExpr("int(id) AS source")
     return (
-        stack([_row_versions(hotel, tables), names])
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(copies), 0) AS row_count"), F.count("copies").alias("distinct_rows")
+        stack([_row_versions(hotel, tables), every_table])
+        .groupBy("source")
+        .agg(F.sum("copies").alias("row_count"), F.count("copies").alias("distinct_rows"))
+        .select(
+            _nth(tables, "source").alias("table_name"),
+            count_or_zero("row_count").alias("row_count"),
+            "distinct_rows",
         )
     )
 
 
 def check_primary_key(hotel: Hotel, tables: Sequence[str] = DELIVERED) -> DataFrame:
     """The keys that are repeated or hold a null, with their rows and how many of those differ."""
-    composite = [name for name in tables if len(TABLES[name].key) > 1]
-    incomplete = F.isnull("row_id") | (F.col("table_name").isin(composite) & F.isnull("second_id"))
+    composite = _nth([len(TABLES[name].key) > 1 for name in tables], "source")
+    incomplete = F.isnull("row_id") | (composite & F.isnull("second_id"))
     return (
         _row_versions(hotel, tables)
-        .groupBy("table_name", "row_id", "second_id")
+        .groupBy("source", "row_id", "second_id")
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("versions"))
         .where((F.col("copies") > 1) | incomplete)
+        .withColumn("source", _nth(tables, "source"))
+        .withColumnRenamed("source", "table_name")
     )
 
 
@@ -55,20 +60,32 @@ def check_foreign_key(hotel: Hotel, tables: Sequence[str] = EXPORTED) -> DataFra
 
     All foreign keys are checked together, with one scan per table and a single anti-join.
     """
-    children = [TABLES[name] for name in tables if TABLES[name].foreign_keys]
-    parents = {_parent_label(link): link for table in children for link in table.foreign_keys}
+    links = [(name, link) for name in tables for link in TABLES[name].foreign_keys]
+    targets = [(link.parent, link.kind) for _, link in links]
     present = stack(
-        hotel.ids(link.parent, link.kind, "missing_id").withColumn("parent", F.lit(label))
-        for label, link in parents.items()
+        hotel.ids(*target, alias="missing_id").withColumn("parent", F.lit(targets.index(target)))
+        for target in dict.fromkeys(targets)
     )
-    named = (
-        stack(_ids_named(hotel, table.name) for table in children)
+
+    def ids_named(name: str) -> DataFrame:
+        own = {n: link.column for n, (child, link) in enumerate(links) if child == name}
+        values = ", ".join(f"{n}, {targets.index(targets[n])}, {own[n]}" for n in own)
+        rows = hotel.distinct(name, *own.values())
+        return rows.selectExpr(f"stack({len(own)}, {values}) AS (link, parent, missing_id)")
+
+    return (
+        stack(ids_named(name) for name in tables if TABLES[name].foreign_keys)
         .where("missing_id IS NOT NULL")
-        .groupBy("table_name", "column_name", "parent", "missing_id")
+        .groupBy("link", "parent", "missing_id")
         .agg(F.count("*").alias("orphan_rows"))
+        .join(present, ["missing_id", "parent"], "left_anti")
+        .select(
+            _nth([name for name, _ in links], "link").alias("table_name"),
+            _nth([link.column for _, link in links], "link").alias("column_name"),
+            "missing_id",
+            "orphan_rows",
+        )
     )
-    orphans = named.join(present, ["missing_id", "parent"], "left_anti")
-    return orphans.select("table_name", "column_name", "missing_id", "orphan_rows")
 
 
 def check_not_null(hotel: Hotel, tables: Sequence[str] = EXPORTED) -> DataFrame:
@@ -123,29 +140,21 @@ def _violations(hotel: Hotel, tables: Sequence[str], fault: str, found: str = "N
 
 
 def _row_versions(hotel: Hotel, tables: Sequence[str]) -> DataFrame:
-    """Count the copies of each distinct row. Only its key and a digest are shuffled."""
+    """Count the copies of each distinct row. Only its table's number, key and digest are shuffled."""
 
-    def digests(name: str) -> DataFrame:
+    def digests(source: int, name: str) -> DataFrame:
         first, second, *_ = *TABLES[name].key, "CAST(NULL AS BIGINT)"
         return hotel[name].select(
-            F.lit(name).alias("table_name"),
+            F.lit(source).alias("source"),
             F.col(first).alias("row_id"),
             F.expr(second).alias("second_id"),
             rules.row_fingerprint(TABLES[name].columns).alias("digest"),
         )
 
-    rows = stack(digests(name) for name in tables)
+    rows = stack(digests(source, name) for source, name in enumerate(tables))
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def _ids_named(hotel: Hotel, name: str) -> DataFrame:
-    links = TABLES[name].foreign_keys
-    values = ", ".join(f"'{link.column}', '{_parent_label(link)}', {link.column}" for link in links)
-    return hotel.distinct(name, *(link.column for link in links)).selectExpr(
-        f"'{name}' AS table_name",
-        f"stack({len(links)}, {values}) AS (column_name, parent, missing_id)",
-    )
-
-
-def _parent_label(link: ForeignKey) -> str:
-    return link.kind or link.parent
+def _nth(values: Sequence, number: str) -> Column:
+    """Turn back a number that stood for one of ``values`` to keep shuffled rows narrow."""
+    return F.lit(list(values))[F.col(number)]

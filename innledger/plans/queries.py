@@ -18,215 +18,216 @@ from innledger.plans import (
     receivables,
     revenue,
 )
-from innledger.sources.hotel import Hotel, calls, read_requests
+from innledger.sources.hotel import calls
+from innledger.sources.versions import open_tables, read_requests
 
 _SEARCH = ("room_id", "check_in", "check_out", "reservation_id")
 
 
 def guest_bill(spark: SparkSession, folder: str) -> DataFrame:
     """Bill each stay: room charges plus restaurant charges."""
-    return billing.guest_bill(Hotel.from_folder(spark, folder))
+    return billing.guest_bill(open_tables(spark, folder))
 
 
 def event_bill(spark: SparkSession, folder: str) -> DataFrame:
     """Price each hall event by its whole hours."""
-    return billing.event_bill(Hotel.from_folder(spark, folder))
+    return billing.event_bill(open_tables(spark, folder))
 
 
 def reservation_total(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the logged price enquiries."""
     enquiries = calls(read_requests(spark, folder), "quote", "reservation_id")
-    return billing.reservation_total(Hotel.from_folder(spark, folder), enquiries)
+    return billing.reservation_total(open_tables(spark, folder), enquiries)
 
 
 def zero_dining_bills(spark: SparkSession, folder: str) -> DataFrame:
     """List the bills with nothing from the restaurant."""
-    return billing.zero_dining_bills(Hotel.from_folder(spark, folder))
+    return billing.zero_dining_bills(open_tables(spark, folder))
 
 
 def invoice_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Set each invoice's total beside its calculated charges."""
-    return billing.invoice_reconciliation(Hotel.from_folder(spark, folder))
+    return billing.invoice_reconciliation(open_tables(spark, folder))
 
 
 def uninvoiced_business(spark: SparkSession, folder: str) -> DataFrame:
     """List finished stays and events that have no invoice."""
-    return billing.uninvoiced_business(Hotel.from_folder(spark, folder))
+    return billing.uninvoiced_business(open_tables(spark, folder))
 
 
 def outstanding_invoices(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
     """Show each invoice's receipts, balance, age and status by the ledger."""
-    return receivables.outstanding_invoices(Hotel.from_folder(spark, folder), today)
+    return receivables.outstanding_invoices(open_tables(spark, folder), today)
 
 
 def collections_worklist(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
     """List the invoices to chase, largest balance first."""
-    return receivables.collections_worklist(Hotel.from_folder(spark, folder), today)
+    return receivables.collections_worklist(open_tables(spark, folder), today)
 
 
 def invoice_status_drift(spark: SparkSession, folder: str) -> DataFrame:
     """List invoices whose stored status the ledger contradicts."""
-    return receivables.invoice_status_drift(Hotel.from_folder(spark, folder))
+    return receivables.invoice_status_drift(open_tables(spark, folder))
 
 
 def receivables_aging(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """Split each customer's debt by age."""
-    return receivables.receivables_aging(Hotel.from_folder(spark, folder), today)
+    return receivables.receivables_aging(open_tables(spark, folder), today)
 
 
 def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Build every customer's statement with a running balance."""
-    return receivables.customer_statements(Hotel.from_folder(spark, folder))
+    return receivables.customer_statements(open_tables(spark, folder))
 
 
 def room_availability(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """Show each room, its rate and who is in it today."""
-    return availability.room_availability(Hotel.from_folder(spark, folder), today)
+    return availability.room_availability(open_tables(spark, folder), today)
 
 
 def room_availability_per_assignment(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
     """Show each room once per assignment, so that every party in a double-booked room appears."""
-    hotel = Hotel.from_folder(spark, folder)
+    hotel = open_tables(spark, folder)
     return availability.room_availability(hotel, today, per_assignment=True)
 
 
 def room_status_drift(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """List rooms whose stored status today's stays contradict."""
-    return availability.room_status_drift(Hotel.from_folder(spark, folder), today)
+    return availability.room_status_drift(open_tables(spark, folder), today)
 
 
 def room_is_available(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the logged availability searches."""
     searches = calls(read_requests(spark, folder), "probe", *_SEARCH)
-    answers = availability.room_is_available(Hotel.from_folder(spark, folder), searches)
+    answers = availability.room_is_available(open_tables(spark, folder), searches)
     return answers.select("seq", "room_id", "available")
 
 
 def alternative_rooms(spark: SparkSession, folder: str) -> DataFrame:
     """Offer a free room of the same type for each logged search."""
     searches = calls(read_requests(spark, folder), "probe", *_SEARCH)
-    return availability.alternative_rooms(Hotel.from_folder(spark, folder), searches)
+    return availability.alternative_rooms(open_tables(spark, folder), searches)
 
 
 def screen_date_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each logged date change whether the stay could keep its rooms."""
     requests = read_requests(spark, folder)
     changes = calls(requests, "redate", "reservation_id", "check_in", "check_out")
-    return availability.screen_date_changes(Hotel.from_folder(spark, folder), changes)
+    return availability.screen_date_changes(open_tables(spark, folder), changes)
 
 
 def vacant_periods(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """List each room's unsold runs of nights from today to the end of the year."""
     year_end = date(today.year, 12, 31)
-    return availability.vacant_periods(Hotel.from_folder(spark, folder), today, year_end)
+    return availability.vacant_periods(open_tables(spark, folder), today, year_end)
 
 
 def never_booked_rooms(spark: SparkSession, folder: str) -> DataFrame:
     """List rooms that have only cancelled bookings, or none."""
-    return occupancy.never_booked_rooms(Hotel.from_folder(spark, folder))
+    return occupancy.never_booked_rooms(open_tables(spark, folder))
 
 
 def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """List the pairs of stays that overlap in one room."""
-    return clashes.double_bookings(Hotel.from_folder(spark, folder))
+    return clashes.double_bookings(open_tables(spark, folder))
 
 
 def double_booking_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group double bookings into cases that must be solved together."""
-    return clashes.double_booking_groups(Hotel.from_folder(spark, folder))
+    return clashes.double_booking_groups(open_tables(spark, folder))
 
 
 def rehouse_double_bookings(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
     """Propose other rooms for double-booked stays that aren't over yet."""
-    return clashes.rehouse_double_bookings(Hotel.from_folder(spark, folder), today)
+    return clashes.rehouse_double_bookings(open_tables(spark, folder), today)
 
 
 def daily_occupancy(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """Show the occupancy of each day of the current month."""
-    return occupancy.daily_occupancy(Hotel.from_folder(spark, folder), *defaults.month_of(today))
+    return occupancy.daily_occupancy(open_tables(spark, folder), *defaults.month_of(today))
 
 
 def room_type_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Compare room types by stock, bookings, revenue and rating."""
-    return occupancy.room_type_performance(Hotel.from_folder(spark, folder))
+    return occupancy.room_type_performance(open_tables(spark, folder))
 
 
 def rating_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Count excellent, good and poor reviews per room type."""
-    return occupancy.rating_breakdown(Hotel.from_folder(spark, folder))
+    return occupancy.rating_breakdown(open_tables(spark, folder))
 
 
 def room_night_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Show occupancy, average rate and revenue per room by type and month."""
-    return occupancy.room_night_revenue(Hotel.from_folder(spark, folder))
+    return occupancy.room_night_revenue(open_tables(spark, folder))
 
 
 def hall_utilisation(spark: SparkSession, folder: str) -> DataFrame:
     """Show each hall's attendance, busy time and peak of simultaneous events."""
-    return occupancy.hall_utilisation(Hotel.from_folder(spark, folder))
+    return occupancy.hall_utilisation(open_tables(spark, folder))
 
 
 def monthly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Show invoiced revenue month by month."""
-    return revenue.monthly_revenue_trend(Hotel.from_folder(spark, folder))
+    return revenue.monthly_revenue_trend(open_tables(spark, folder))
 
 
 def revenue_by_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Add up the revenue of rooms, dining and events."""
-    return revenue.revenue_by_stream(Hotel.from_folder(spark, folder))
+    return revenue.revenue_by_stream(open_tables(spark, folder))
 
 
 def hall_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Rank halls by what their events bring in."""
-    return revenue.hall_revenue_rank(Hotel.from_folder(spark, folder))
+    return revenue.hall_revenue_rank(open_tables(spark, folder))
 
 
 def menu_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Show each menu item's sales, discounts and rank."""
-    return revenue.menu_sales(Hotel.from_folder(spark, folder))
+    return revenue.menu_sales(open_tables(spark, folder))
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     """List the most valuable customers."""
-    return guests.customer_lifetime_value(Hotel.from_folder(spark, folder))
+    return guests.customer_lifetime_value(open_tables(spark, folder))
 
 
 def above_average_spenders(spark: SparkSession, folder: str) -> DataFrame:
     """List customers who have spent more than the mean invoice."""
-    return guests.above_average_spenders(Hotel.from_folder(spark, folder))
+    return guests.above_average_spenders(open_tables(spark, folder))
 
 
 def stays_without_dining(spark: SparkSession, folder: str) -> DataFrame:
     """Count each customer's stays without a visit to the restaurant."""
-    return guests.stays_without_dining(Hotel.from_folder(spark, folder))
+    return guests.stays_without_dining(open_tables(spark, folder))
 
 
 def guest_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up each guest's history in one row."""
-    return guests.guest_profile(Hotel.from_folder(spark, folder))
+    return guests.guest_profile(open_tables(spark, folder))
 
 
 def duplicate_guest_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the guest records that belong to one person."""
-    return guests.duplicate_guest_groups(Hotel.from_folder(spark, folder))
+    return guests.duplicate_guest_groups(open_tables(spark, folder))
 
 
 def approx_monthly_guests(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate distinct arriving customers per month and to date."""
-    return estimates.approx_monthly_guests(Hotel.from_folder(spark, folder))
+    return estimates.approx_monthly_guests(open_tables(spark, folder))
 
 
 def approx_invoice_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate percentiles of invoice totals per month."""
-    return estimates.approx_invoice_quantiles(Hotel.from_folder(spark, folder))
+    return estimates.approx_invoice_quantiles(open_tables(spark, folder))
 
 
 def approx_most_wanted_rooms(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,42 +237,42 @@ def approx_most_wanted_rooms(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows of each delivered table."""
-    return quality.table_row_counts(Hotel.from_folder(spark, folder))
+    return quality.table_row_counts(open_tables(spark, folder))
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
     """List repeated and missing keys."""
-    return quality.check_primary_key(Hotel.from_folder(spark, folder))
+    return quality.check_primary_key(open_tables(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """List guests with the same email address."""
-    return quality.check_unique(Hotel.from_folder(spark, folder))
+    return quality.check_unique(open_tables(spark, folder))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """List ids that point to no parent row."""
-    return quality.check_foreign_key(Hotel.from_folder(spark, folder))
+    return quality.check_foreign_key(open_tables(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """List required values that are missing."""
-    return quality.check_not_null(Hotel.from_folder(spark, folder))
+    return quality.check_not_null(open_tables(spark, folder))
 
 
 def check_predicate(spark: SparkSession, folder: str) -> DataFrame:
     """List impossible dates, times and ratings."""
-    return quality.check_predicate(Hotel.from_folder(spark, folder))
+    return quality.check_predicate(open_tables(spark, folder))
 
 
 def check_enum(spark: SparkSession, folder: str) -> DataFrame:
     """List unknown statuses."""
-    return quality.check_enum(Hotel.from_folder(spark, folder))
+    return quality.check_enum(open_tables(spark, folder))
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """List text and totals that don't fit their columns."""
-    return quality.check_type_bounds(Hotel.from_folder(spark, folder))
+    return quality.check_type_bounds(open_tables(spark, folder))
 
 
 def access_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,9 +292,9 @@ def credential_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_views(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
     """Register the business views for SQL and return their control totals."""
-    return catalog.publish_views(Hotel.from_folder(spark, folder), today)
+    return catalog.publish_views(open_tables(spark, folder), today)
 
 
 def sql_functions(spark: SparkSession, folder: str) -> DataFrame:
     """Register the SQL functions and apply them to every room assignment."""
-    return catalog.sql_functions(Hotel.from_folder(spark, folder))
+    return catalog.sql_functions(open_tables(spark, folder))

@@ -32,19 +32,22 @@ def receipts(payments: DataFrame) -> DataFrame:
     )
 
 
-def invoice_balances(hotel: Hotel) -> DataFrame:
-    """Every invoice with its receipts, ``balance_due`` and the ``live_status`` that they imply."""
+def invoice_balances(hotel: Hotel, named_in: DataFrame | None = None) -> DataFrame:
+    """Invoices with their receipts, ``balance_due`` and the ``live_status`` that these imply.
+
+    That is all invoices, or only those whose invoice_id is ``named_in`` some rows.
+    """
+    invoices, ledger = hotel["invoice"], receipts(hotel["payment"])
+    if named_in is not None:
+        wanted = named_in.select("invoice_id").distinct()
+        invoices, ledger = (rows.join(wanted, "invoice_id", "semi") for rows in (invoices, ledger))
     received, total = total_or_zero("amount_received"), F.col("total_amount")
-    return (
-        hotel["invoice"]
-        .join(receipts(hotel["payment"]), "invoice_id", "left")
-        .withColumns(
-            {
-                "amount_received": received,
-                "balance_due": (total - received).cast(TOTAL),
-                "live_status": payment_status(received, total),
-            }
-        )
+    return invoices.join(ledger, "invoice_id", "left").withColumns(
+        {
+            "amount_received": received,
+            "balance_due": (total - received).cast(TOTAL),
+            "live_status": payment_status(received, total),
+        }
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from innledger.operators.joins import named_by
 from innledger.operators.mutations import upsert
 from innledger.schema import BUILT, DELIVERED, TABLES
+from innledger.sources import files
 from innledger.sources.stored import Stored
 
 
@@ -58,6 +59,7 @@ class Hotel:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Hotel":
         """A delivery: one ``<table>.parquet`` file or folder each, under its declared schema."""
+        folder = files.qualified(spark, folder)
         return cls(
             spark,
             {name: Stored(TABLES[name].struct, (table_path(folder, name),)) for name in DELIVERED},
@@ -68,8 +70,9 @@ class Hotel:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            starts_empty = name in BUILT and name not in self
-            source = Stored(TABLES[name].struct) if starts_empty else self._sources[name]
+            if name not in self and name not in BUILT:
+                raise KeyError(f"There is no table {name}, only {', '.join(self._sources)}")
+            source = self._sources.get(name) or Stored(TABLES[name].struct)
             self._frames.setdefault(name, source.read(self.spark))
         return self._frames[name]
 
@@ -154,11 +157,6 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def read_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """A delivery's log of desk requests, repeats included."""
-    return Hotel.from_folder(spark, folder)["desk_request"]
-
-
 def calls(requests: DataFrame, kind: str, *columns: str) -> DataFrame:
     """The desk requests of one kind, each once, with ``seq`` and ``columns`` (all by default)."""
     of_kind = requests.where(F.col("kind") == kind)

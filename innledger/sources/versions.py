@@ -175,5 +175,16 @@ class Draft:
         return self.write(name, table)
 
 
+def open_tables(spark: SparkSession, folder: str) -> Hotel:
+    """The latest version of the tables if ``folder`` is a store, else the delivery in it."""
+    latest = Store(spark, folder).latest()
+    return latest.hotel if latest else Hotel.from_folder(spark, folder)
+
+
+def read_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of desk requests that belongs to the tables in ``folder``, repeats included."""
+    return open_tables(spark, folder)["desk_request"]
+
+
 def _can_append(table: Stored) -> bool:
     return not table.patches and not table.partitioned and len(table.paths) < MAX_FOLDERS

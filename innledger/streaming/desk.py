@@ -32,7 +32,7 @@ Handler = Callable[[Hotel, DataFrame], tuple[DataFrame, Changes]]
 
 
 def stream_booking_guard(
-    hotel: Hotel, requests: DataFrame, output: str, interval: str | None = None
+    hotel: Hotel, feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Admit or refuse room assignments as they arrive. Earlier acceptances keep blocking."""
 
@@ -44,11 +44,11 @@ def stream_booking_guard(
         judged = bookings.judge_assignments(nearby.narrowed(stays, "reservation_id", "reservation"), calls)
         return judged, bookings.add_assignments(judged)
 
-    return _handle_calls(hotel, requests, "assign", guard, output, interval)
+    return _handle_calls(hotel, feed, "assign", guard, output, interval)
 
 
 def stream_record_payments(
-    hotel: Hotel, requests: DataFrame, output: str, interval: str | None = None
+    hotel: Hotel, feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Admit payments against what is left of each balance, and keep the invoices in step."""
 
@@ -56,11 +56,11 @@ def stream_record_payments(
         judged = payments.number_payments(hotel, payments.judge_payments(hotel, calls))
         return judged, payments.add_payments(hotel, judged)
 
-    return _handle_calls(hotel, requests, "pay", pay, output, interval)
+    return _handle_calls(hotel, feed, "pay", pay, output, interval)
 
 
 def stream_room_status(
-    hotel: Hotel, requests: DataFrame, output: str, interval: str | None = None
+    hotel: Hotel, feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Apply status changes of stays as they arrive, and keep their rooms' statuses current."""
 
@@ -78,7 +78,7 @@ def stream_room_status(
 
     no_settings = Stored(StructType.fromDDL("room_id bigint, last_seq bigint, status string"))
     start = hotel.with_tables(**{ROOM_SETTING_TABLE: no_settings})
-    return _handle_calls(start, requests, "status", change, output, interval)
+    return _handle_calls(start, feed, "status", change, output, interval)
 
 
 def assignment_decisions(hotel: Hotel) -> DataFrame:
@@ -106,7 +106,7 @@ def room_statuses(hotel: Hotel) -> DataFrame:
 
 
 def _handle_calls(
-    hotel: Hotel, requests: DataFrame, kind: str, handle: Handler, output: str, interval: str | None
+    hotel: Hotel, feed: DataFrame, kind: str, handle: Handler, output: str, interval: str | None
 ) -> StreamingQuery:
     columns = call_columns(kind)
 
@@ -120,5 +120,5 @@ def _handle_calls(
     request = TABLES["desk_request"].struct
     no_decisions = Stored(StructType([request[name] for name in columns]).add("reason", TEXT))
     start = hotel.with_tables(**{DECISION_TABLE: no_decisions})
-    calls = requests.where(F.col("kind") == kind).select(*columns)
+    calls = feed.where(F.col("kind") == kind).select(*columns)
     return commit_batches(calls, start, output, step, interval)

@@ -22,7 +22,7 @@ ORPHAN_LINE_TABLE = "orphan_order_item"
 
 
 def stream_invoice_status(
-    hotel: Hotel, payments: DataFrame, output: str, interval: str | None = None
+    hotel: Hotel, feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append arriving payments to the ledger of ``hotel`` and restate the invoices they name.
 
@@ -38,7 +38,7 @@ def stream_invoice_status(
             appended={"payment": new}, upserted={"invoice": restated_invoices(with_batch, batch)}
         )
 
-    return commit_batches(payments, hotel, output, record, interval)
+    return commit_batches(feed, hotel, output, record, interval)
 
 
 def invoices_with_payment_counts(hotel: Hotel) -> DataFrame:
@@ -58,11 +58,11 @@ def invoices_with_payment_counts(hotel: Hotel) -> DataFrame:
 
 
 def stream_daily_takings(
-    payments: DataFrame, output: str, interval: str | None = None
+    feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the receipts and refunds per day and method. A late payment corrects its own day."""
     takings = (
-        payments.dropDuplicates(["payment_id"])
+        feed.dropDuplicates(["payment_id"])
         .selectExpr(
             "to_date(payment_date) AS payment_day",
             "coalesce(lower(method), 'unknown') AS method",
@@ -79,7 +79,7 @@ def stream_daily_takings(
 
 
 def stream_dining_tabs(
-    hotel: Hotel, lines: DataFrame, output: str, interval: str | None = None
+    hotel: Hotel, feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep each stay's restaurant tab as order lines arrive; set lines of unknown orders aside."""
 
@@ -96,7 +96,7 @@ def stream_dining_tabs(
     no_lines = Stored(TABLES["order_item"].struct)
     no_tabs = Stored(_tabs(_tab_entries(hotel["dining_order"], no_lines.read(hotel.spark))).schema)
     start = hotel.with_tables(**{TAB_TABLE: no_tabs, ORPHAN_LINE_TABLE: no_lines})
-    return commit_batches(lines, start, output, add_lines, interval)
+    return commit_batches(feed, start, output, add_lines, interval)
 
 
 def _tab_entries(orders: DataFrame, lines: DataFrame) -> DataFrame:

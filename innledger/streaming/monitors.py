@@ -16,10 +16,10 @@ _CONVERSION = "book_seq bigint, probe_seq bigint, room_id bigint, seconds_betwee
 
 
 def stream_access_denials(
-    requests: DataFrame, policy: Policy, output: str, interval: str | None = None
+    feed: DataFrame, policy: Policy, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the calls and denials of each account and hour that has a denial. No call is too late."""
-    log = requests.select("seq", "requested_at", "db_account", "db_action", "db_object")
+    log = feed.select("seq", "requested_at", "db_account", "db_action", "db_object")
     counts = (
         flag_allowed(log, policy)
         .select(
@@ -41,7 +41,7 @@ def stream_access_denials(
 
 
 def stream_search_conversion(
-    requests: DataFrame, output: str, lateness: str = "1 hour", interval: str | None = None
+    feed: DataFrame, output: str, lateness: str = "1 hour", interval: str | None = None
 ) -> StreamingQuery:
     """Pair each booking with the same customer's identical searches of the half hour before it.
 
@@ -53,7 +53,7 @@ def stream_search_conversion(
 
     def calls(kind: str) -> DataFrame:
         return (
-            requests.where(F.col("kind") == kind)
+            feed.where(F.col("kind") == kind)
             .select("seq", *_SEARCH, clock_micros("requested_at").alias("micros"))
             .dropna()
             .withColumn(f"{kind}_time", F.timestamp_micros("micros"))

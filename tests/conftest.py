@@ -1,6 +1,8 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from innledger import build_session
 from innledger.session import TASK_ROWS_SETTING
@@ -12,6 +14,7 @@ def spark():
     # A zone with daylight saving shows up any arithmetic that depends on the session's zone.
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
@@ -45,6 +48,30 @@ def tiny_tasks(configure):
     configure({TASK_ROWS_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def with_other_cases(spark, request, finished_cases):
+    """Run ``check(**parameters)`` for all selected cases of a test at once, and report this one's.
+
+    Small Spark jobs leave most cores idle, so running the cases side by side saves much time.
+    """
+
+    def run(check):
+        if request.node not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                for case in cases:
+                    in_session = inheritable_thread_target(spark)(check)
+                    finished_cases[case] = pool.submit(in_session, **case.callspec.params)
+        finished_cases[request.node].result()
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]

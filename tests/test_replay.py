@@ -8,8 +8,7 @@ from innledger.jobs.replay import OUTCOME_TABLE, replay_desk_requests
 from innledger.schema import BUILT, DELIVERED, EXPORTED, TABLES
 from innledger.session import TASK_ROWS_SETTING
 from innledger.sources.hotel import table_path
-from innledger.sources.versions import Draft
-from tests.support import assert_same_rows, by_seq, tuples, write_delivery
+from tests.support import assert_same_rows, by_seq, stopping_before_commit, tuples, write_delivery
 from tests.support.serial import SerialDesk
 
 RESULTS = ("reason", "new_id", "payment_id", "available", "total")
@@ -74,15 +73,7 @@ def test_empty_log(spark, empty_folder, tmp_path):
 
 def test_restart_goes_on_after_the_last_commit(spark, story, tmp_path, monkeypatch):
     folder, output = write_delivery(tmp_path, **story), tmp_path / "out"
-    publish = Draft.publish
-
-    def stop_before_second_commit(draft, tables, outputs):
-        if draft.number == 2:
-            raise InterruptedError
-        return publish(draft, tables, outputs)
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Draft, "publish", stop_before_second_commit)
+    with stopping_before_commit(monkeypatch, number=2):
         replay(spark, folder, output, calls_per_commit=6)
     assert Store(spark, str(output)).latest().hotel[OUTCOME_TABLE].count() == 6
 

@@ -30,13 +30,25 @@ SPLITTING = (
 )
 
 
+def comparison(spark, folder):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, folder), folder, DEFINITIONS[name])
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_messy_tables(spark, messy_folder, with_other_cases, name):
+    with_other_cases(comparison(spark, messy_folder))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_sample_tables(spark, sample_folder, with_other_cases, name):
+    with_other_cases(comparison(spark, sample_folder))
+
+
 @pytest.mark.parametrize("name", QUERIES)
-@pytest.mark.parametrize("delivery", ["messy", "sample", "empty"])
-def test_query_matches_its_definition(spark, request, delivery, name):
-    folder = request.getfixturevalue(f"{delivery}_folder")
-    assert_matches_sql(QUERIES[name](spark, folder), folder, DEFINITIONS[name])
+def test_empty_tables(spark, empty_folder, with_other_cases, name):
+    with_other_cases(comparison(spark, empty_folder))
 
 
 @pytest.mark.parametrize("name", SPLITTING)
-def test_splitting_hot_groups_changes_no_result(spark, messy_folder, tiny_tasks, name):
-    assert_matches_sql(QUERIES[name](spark, messy_folder), messy_folder, DEFINITIONS[name])
+def test_splitting_hot_groups(spark, messy_folder, tiny_tasks, with_other_cases, name):
+    with_other_cases(comparison(spark, messy_folder))
