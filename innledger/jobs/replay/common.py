@@ -5,7 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from innledger.jobs.desk import ACCEPTED
 from innledger.operators.joins import stack
+from innledger.operators.ordering import with_new_ids
 from innledger.operators.scan import scan_groups
 from innledger.schema import TABLES
 from innledger.session import task_rows
@@ -61,3 +63,9 @@ def used_ids(hotel: Hotel, table: str) -> DataFrame:
     """Ids of a table among which is the highest one ever used."""
     counter = [hotel[COUNTER_TABLE].select(*TABLES[table].key)] if COUNTER_TABLE in hotel else []
     return stack([hotel.ids(table), *counter])
+
+
+def number_accepted(hotel: Hotel, calls: DataFrame, table: str, only: str = "true") -> DataFrame:
+    """Give the accepted calls that meet the condition ``only`` the next ids of a table."""
+    [key] = TABLES[table].key
+    return with_new_ids(calls, key, used_ids(hotel, table), F.expr(f"{ACCEPTED} AND {only}"))

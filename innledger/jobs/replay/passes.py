@@ -10,9 +10,8 @@ from innledger.jobs.desk import ACCEPTED
 from innledger.jobs.events import read_event_forms
 from innledger.jobs.intake import UNKNOWN_PARENT
 from innledger.jobs.replay import common, deletes, guests, rooms, stays
-from innledger.jobs.replay.common import as_assumptions, assumed, used_ids
+from innledger.jobs.replay.common import as_assumptions, assumed, number_accepted
 from innledger.operators.joins import flag_known, lookup, named_by, stack
-from innledger.operators.ordering import with_new_ids
 from innledger.plans.billing import dining_charges
 from innledger.session import side_by_side
 from innledger.sources.hotel import Hotel
@@ -160,9 +159,7 @@ def _judge_stays_and_rooms(
         lambda: written(rooms.screen_asks(flag_staff_known(owned, removals), sellable)),
     )
     asks, moves = rooms.judge_rooms(screened, events)
-    booked = F.expr(f"kind = 'book' AND {ACCEPTED}")
-    asks = with_new_ids(asks, "reservation_id", used_ids(hotel, "reservation"), booked)
-    return stay_calls, asks, moves
+    return stay_calls, number_accepted(hotel, asks, "reservation", only="kind = 'book'"), moves
 
 
 def _judge_events(hotel: Hotel, calls: Calls, lives: DataFrame) -> DataFrame:
@@ -170,7 +167,7 @@ def _judge_events(hotel: Hotel, calls: Calls, lives: DataFrame) -> DataFrame:
     judged = guests.owned_by_current_life(calls.event_forms, lives).withColumn(
         "reason", F.coalesce("reason", orphaned)
     )
-    return with_new_ids(judged, "event_id", used_ids(hotel, "hall_event"), F.expr(ACCEPTED))
+    return number_accepted(hotel, judged, "hall_event")
 
 
 def _all_stays(hotel: Hotel, lives: DataFrame, booked: DataFrame) -> DataFrame:

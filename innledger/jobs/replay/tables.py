@@ -10,25 +10,32 @@ from pyspark.sql import functions as F
 from innledger.functions.statuses import first_reason, status_in
 from innledger.jobs import payments
 from innledger.jobs.desk import ACCEPTED, call_columns
-from innledger.jobs.events import read_crew_forms, refuse_repeated_duties
+from innledger.jobs.events import STAFF_EVENT, read_crew_forms, refuse_repeated_duties
 from innledger.jobs.intake import UNKNOWN_PARENT
-from innledger.jobs.logins import read_login_forms, refuse_duplicate_logins
+from innledger.jobs.logins import APP_USER, read_login_forms, refuse_duplicate_logins
 from innledger.jobs.rates import PRICED_KINDS
 from innledger.jobs.replay import common, deletes, guests, rooms
-from innledger.jobs.replay.common import AFTER_LOG, ALIVE, SURVIVES, used_ids
+from innledger.jobs.replay.common import AFTER_LOG, ALIVE, SURVIVES, number_accepted, used_ids
 from innledger.jobs.replay.passes import History, flag_staff_known
 from innledger.operators.joins import flag_known, lookup, named_by, not_named_by, stack
 from innledger.operators.mutations import new_rows, update_from, update_where, upsert
-from innledger.operators.ordering import preceding_max, with_earlier, with_new_ids
+from innledger.operators.ordering import preceding_max, with_earlier
 from innledger.schema import TABLES
 from innledger.session import concurrently
 from innledger.sources.hotel import Changes, Hotel
+from innledger.sources.scratch import written
 
 # One row per call: seq, kind, accepted, reason, and where the kind has them: new_id (of the stay,
 # invoice, event or login it made), payment_id, available and total.
 OUTCOME_TABLE = "call_outcome"
 
-_COUNTED = {"book": "reservation", "check_out": "invoice", "add_event": "hall_event", "add_login": "app_user"}
+# The table that each kind's new_id belongs to.
+_NUMBERED_BY = {
+    "book": "reservation",
+    "check_out": "invoice",
+    "add_event": "hall_event",
+    "add_login": "app_user",
+}
 
 # The verdicts (seq, reason, ...) on some calls, and the tables that result from them.
 Part = tuple[list[DataFrame], dict[str, DataFrame]]
@@ -36,11 +43,11 @@ Part = tuple[list[DataFrame], dict[str, DataFrame]]
 
 def resulting_changes(hotel: Hotel, history: History) -> Changes:
     """Replace every table that a call can change, and append the calls' outcomes."""
-    steps = (_money, _staff, _rooms, _stays, _guests, _entries)
+    steps = (_money, _logins, _duties, _rooms, _stays, _guests, _entries)
     parts = concurrently(hotel.spark, lambda step: step(hotel, history), steps).values()
     verdicts = stack(verdict for some, _ in parts for verdict in some)
     tables = {name: hotel.conform(name, rows) for _, some in parts for name, rows in some.items()}
-    outcomes = (
+    outcomes = written(
         history.calls.log.select("seq", "kind")
         .join(verdicts, "seq", "left")
         .join(history.totals.select("seq", "total"), "seq", "left")
@@ -76,59 +83,74 @@ def _guests(hotel: Hotel, history: History) -> Part:
 
 def _stays(hotel: Hotel, history: History) -> Part:
     applied = history.stay_calls.where(ACCEPTED)
-    last = F.expr("max_by(struct(status, check_in AS check_in_date, check_out AS check_out_date), seq)")
-    latest = applied.groupBy("reservation_id").agg(last.alias("last")).select("reservation_id", "last.*")
-    stays = history.stays.where(SURVIVES)
-
+    state = "struct(status, check_in AS check_in_date, check_out AS check_out_date)"
+    latest = (
+        applied.groupBy("reservation_id")
+        .agg(F.expr(f"max_by({state}, seq) AS state"))
+        .select("reservation_id", "state.*")
+    )
     orders = hotel["dining_order"]
     closed = named_by(orders, applied.where("kind = 'check_out'"), "reservation_id")
     billed = update_where(closed, status_in("order_status", "Open"), order_status=F.lit("Billed"))
     return [history.stay_calls.where("kind IN ('status', 'redate')").select("seq", "reason")], {
-        "reservation": upsert(stays, update_from(stays, latest, "reservation_id"), ["reservation_id"]),
+        "reservation": _updated(history.stays.where(SURVIVES), latest, "reservation_id"),
         "dining_order": upsert(orders, billed, ["order_id"]),
     }
 
 
 def _rooms(hotel: Hotel, history: History) -> Part:
-    """A room keeps the last status that a stay gave it while holding it."""
-    settings = history.stay_calls.where("room_status IS NOT NULL").selectExpr(
-        "reservation_id", "seq", "struct(seq, room_status AS status) AS setting"
-    )
-    held = named_by(history.assignments, settings, "reservation_id").withColumnRenamed("until", "seq")
-    opened = common.assumed(history.findings, common.OPENS_ROOM)
-    statuses = (
-        with_earlier(held, settings, ["reservation_id"], last=preceding_max(F.col("setting")))
-        .where("last.seq > since")
-        .groupBy("room_id")
-        .agg(F.max("last").alias("last"))
-        .join(rooms.sellable_periods(hotel, opened, history.removals), "room_id")
-        .where("last.seq >= sellable_from")
-        .select("room_id", "last.status")
-    )
-    kept = not_named_by(hotel["room"], _removed(history, "room_type", "room_type_id"), "room_type_id")
     asks = history.room_asks
     verdicts = [
         asks.where("kind = 'book'").selectExpr("seq", "reason", "reservation_id AS new_id"),
         asks.where("kind = 'probe'").selectExpr("seq", f"{ACCEPTED} AS available"),
         history.room_moves.select("seq", "reason"),
     ]
+    retired = _removed(history, "room_type", "room_type_id")
+    kept = not_named_by(hotel["room"], retired, "room_type_id")
     return verdicts, {
-        "room": upsert(kept, update_from(kept, statuses, "room_id"), ["room_id"]),
+        "room": _updated(kept, _room_statuses(hotel, history), "room_id"),
         "reservation_room": history.assignments.where(F.col("until") == AFTER_LOG),
     }
 
 
+def _room_statuses(hotel: Hotel, history: History) -> DataFrame:
+    """The last status that a stay gave each room while holding it."""
+    settings = history.stay_calls.where("room_status IS NOT NULL").selectExpr(
+        "reservation_id",
+        "seq",
+        "struct(seq, room_status AS status) AS setting",
+        "IF(kind = 'status', seq, NULL) AS by_hand",
+    )
+    held = named_by(history.assignments, settings, "reservation_id")
+    latest = {name: preceding_max(F.col(name)) for name in ("setting", "by_hand")}
+    opened = common.assumed(history.findings, common.OPENS_ROOM)
+    # A check-out doesn't touch a room that is available, however that is spelled.
+    touched = F.col("by_hand") | ~status_in("status", "Available")
+    return (
+        with_earlier(held.withColumnRenamed("until", "seq"), settings, ["reservation_id"], **latest)
+        .where("setting.seq > since")
+        .groupBy("room_id")
+        .agg(F.max("setting").alias("setting"), F.expr("bool_or(by_hand > since) AS by_hand"))
+        .join(rooms.sellable_periods(hotel, opened, history.removals), "room_id")
+        .join(hotel["room"], "room_id")
+        .where(F.expr("setting.seq >= sellable_from") & touched)
+        .select("room_id", "setting.status")
+    )
+
+
 def _money(hotel: Hotel, history: History) -> Part:
     """Raise the invoices, then take the payments, those offered at check-out included."""
-    log = history.calls.log
-    check_outs = history.stay_calls.where("kind = 'check_out'").select(
-        "seq", "reservation_id", "customer_id", "died_at", "reason"
+    log = history.calls.log.select(*call_columns("pay"))
+    check_outs = (
+        history.stay_calls.where("kind = 'check_out'")
+        .select("seq", "reservation_id", "customer_id", "died_at", "reason")
+        .join(history.totals.selectExpr("seq", "total AS total_amount"), "seq", "left")
+        .join(log.where("kind = 'check_out'"), "seq")
     )
-    totals = history.totals.selectExpr("seq", "total AS total_amount")
-    check_outs = check_outs.join(totals, "seq", "left").join(log.select(*call_columns("pay")), "seq")
-    check_outs = with_new_ids(check_outs, "invoice_id", used_ids(hotel, "invoice"), F.expr(ACCEPTED))
+    check_outs = number_accepted(hotel, check_outs, "invoice")
     closed = check_outs.where(ACCEPTED).withColumn("born_at", F.col("seq"))
     raised = new_rows(TABLES["invoice"], closed, issue_date=F.col("requested_at"))
+    invoiced = hotel.apply(Changes(appended={"invoice": raised}))
     lifetimes = stack(
         rows.select("invoice_id", "born_at", "died_at")
         for rows in (guests.owned_by_first_life(hotel["invoice"], history.lives), closed)
@@ -138,11 +160,8 @@ def _money(hotel: Hotel, history: History) -> Part:
     later = lookup(log.where("kind = 'pay'"), lifetimes, "invoice_id").withColumn(
         "invoice_id", F.expr(f"IF({ALIVE}, invoice_id, NULL)")
     )
-    offers = stack(rows.select(*call_columns("pay")) for rows in (at_desk, later))
-    invoiced = hotel.apply(Changes(appended={"invoice": raised}))
-    offers = with_new_ids(
-        payments.judge_payments(invoiced, offers), "payment_id", used_ids(hotel, "payment"), F.expr(ACCEPTED)
-    )
+    offers = written(stack(rows.select(*log.columns) for rows in (at_desk, later)))
+    offers = number_accepted(hotel, payments.judge_payments(invoiced, offers), "payment")
     paid = invoiced.apply(payments.add_payments(invoiced, offers))
 
     verdicts = [
@@ -152,36 +171,34 @@ def _money(hotel: Hotel, history: History) -> Part:
         offers.join(check_outs, "seq", "left_anti").select("seq", "reason", "payment_id"),
     ]
     deleted = lifetimes.where(f"NOT {SURVIVES}")
-    return verdicts, {name: not_named_by(paid[name], deleted, "invoice_id") for name in ("invoice", "payment")}
+    return verdicts, {
+        name: not_named_by(paid[name], deleted, "invoice_id") for name in ("invoice", "payment")
+    }
 
 
-def _staff(hotel: Hotel, history: History) -> Part:
-    """Event duties and logins. A duty goes with its person or event; a login is only unlinked."""
+def _duties(hotel: Hotel, history: History) -> Part:
+    """A duty goes with its staff member or its event."""
+    lifetimes = history.events.select("event_id", "born_at", "died_at")
+    forms = lookup(read_crew_forms(history.calls.log), lifetimes, "event_id")
+    forms = _refuse_orphans(history, forms, parents_known=f"staff_known AND {ALIVE}")
+    judged = refuse_repeated_duties(hotel, forms)
 
-    def refuse_unless(forms: DataFrame, parents_known: str) -> DataFrame:
-        orphaned = F.when(F.expr(f"NOT ({parents_known})"), UNKNOWN_PARENT)
-        return flag_staff_known(forms, history.removals).withColumn("reason", F.coalesce("reason", orphaned))
+    duties = hotel["staff_event"].unionByName(new_rows(STAFF_EVENT, judged.where(ACCEPTED)))
+    duties = not_named_by(duties, _removed(history, "staff", "staff_id"), "staff_id")
+    duties = not_named_by(duties, lifetimes.where(f"NOT {SURVIVES}"), "event_id")
+    return [judged.select("seq", "reason")], {"staff_event": duties}
 
-    log = history.calls.log
-    lifetimes = history.events.select("event_id", "born_at", "died_at")
-    duties = refuse_unless(lookup(read_crew_forms(log), lifetimes, "event_id"), f"staff_known AND {ALIVE}")
-    duties = refuse_repeated_duties(hotel, duties)
-    logins = refuse_duplicate_logins(hotel, refuse_unless(read_login_forms(log), "staff_known OR staff_id IS NULL"))
-    logins = with_new_ids(logins, "user_id", used_ids(hotel, "app_user"), F.expr(ACCEPTED))
-    added = {"staff_event": duties, "app_user": logins}
-    staffed = hotel.apply(
-        Changes(appended={name: new_rows(TABLES[name], rows.where(ACCEPTED)) for name, rows in added.items()})
-    )
 
-    departed = _removed(history, "staff", "staff_id")
-    remaining = not_named_by(staffed["staff_event"], departed, "staff_id")
-    verdicts = [duties.select("seq", "reason"), logins.selectExpr("seq", "reason", "user_id AS new_id")]
-    return verdicts, {
-        "staff_event": not_named_by(remaining, lifetimes.where(f"NOT {SURVIVES}"), "event_id"),
-        "app_user": flag_known(staffed["app_user"], departed, "departed").withColumn(
-            "staff_id", F.expr("IF(departed, NULL, staff_id)")
-        ),
-    }
+def _logins(hotel: Hotel, history: History) -> Part:
+    """A login outlives its staff member, unlinked."""
+    forms = read_login_forms(history.calls.log)
+    forms = _refuse_orphans(history, forms, parents_known="staff_known OR staff_id IS NULL")
+    judged = number_accepted(hotel, refuse_duplicate_logins(hotel, forms), "app_user")
+
+    logins = hotel["app_user"].unionByName(new_rows(APP_USER, judged.where(ACCEPTED)))
+    logins = flag_known(logins, _removed(history, "staff", "staff_id"), "departed")
+    logins = logins.withColumn("staff_id", F.expr("IF(departed, NULL, staff_id)"))
+    return [judged.selectExpr("seq", "reason", "user_id AS new_id")], {"app_user": logins}
 
 
 def _entries(hotel: Hotel, history: History) -> Part:
@@ -199,9 +216,19 @@ def _entries(hotel: Hotel, history: History) -> Part:
     )
 
     rates = prices.where(ACCEPTED).groupBy("entry_id").agg(F.max_by("rate", "seq").alias("rate"))
-    kept = hotel["master_list"].join(removals.where(F.col("removed_at") < AFTER_LOG), "entry_id", "left_anti")
+    removed = removals.where(F.col("removed_at") < AFTER_LOG)
+    kept = hotel["master_list"].join(removed, "entry_id", "left_anti")
     verdicts = [rows.select("seq", "reason") for rows in (prices, dropped)]
-    return verdicts, {"master_list": upsert(kept, update_from(kept, rates, "entry_id"), ["entry_id"])}
+    return verdicts, {"master_list": _updated(kept, rates, "entry_id")}
+
+
+def _refuse_orphans(history: History, forms: DataFrame, parents_known: str) -> DataFrame:
+    reason = F.coalesce("reason", F.when(F.expr(f"NOT ({parents_known})"), UNKNOWN_PARENT))
+    return flag_staff_known(forms, history.removals).withColumn("reason", reason)
+
+
+def _updated(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    return upsert(rows, update_from(rows, written(values), key), [key])
 
 
 def _removed(history: History, kind: str, id_column: str) -> DataFrame:
@@ -210,9 +237,10 @@ def _removed(history: History, kind: str, id_column: str) -> DataFrame:
 
 
 def _highest_ids(hotel: Hotel, outcomes: DataFrame) -> DataFrame:
-    given_out = outcomes.selectExpr(
-        "payment_id",
-        *(f"IF(kind = '{kind}', new_id, NULL) AS {TABLES[name].key[0]}" for kind, name in _COUNTED.items()),
+    new_ids = (
+        f"IF(kind = '{kind}', new_id, NULL) AS {TABLES[name].key[0]}"
+        for kind, name in _NUMBERED_BY.items()
     )
-    ids = stack([given_out, *(used_ids(hotel, name) for name in ("payment", *_COUNTED.values()))])
+    used = (used_ids(hotel, name) for name in ("payment", *_NUMBERED_BY.values()))
+    ids = stack([outcomes.selectExpr("payment_id", *new_ids), *used])
     return ids.agg(*(F.max(name).alias(name) for name in ids.columns))

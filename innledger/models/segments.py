@@ -18,10 +18,14 @@ SEGMENTS = 5
 _MEASURES = ("stays", "nights", "days_since")
 # k-means finds a local optimum only, so it starts several times and the best fit is kept.
 _SEEDS = (1, 2, 3)
+_ROUNDING_NOISE = 1e-12
 
 
 def guest_segments(hotel: Hotel, today: date, segments: int = SEGMENTS) -> DataFrame:
-    """Each known guest with a completed stay: their three measures and their ``segment``."""
+    """Each known guest with a completed stay: their three measures and their ``segment``.
+
+    Guests are compared by ln(1 + x) of each measure that varies, scaled to mean 0 and variance 1.
+    """
     over = (nights() > 0) & (F.col("check_out_date") <= today)
     guests = checkpointed(
         hotel["reservation"]
@@ -34,10 +38,17 @@ def guest_segments(hotel: Hotel, today: date, segments: int = SEGMENTS) -> DataF
         )
         .join(hotel.ids("guest"), "customer_id")
     )
-    if guests.isEmpty():
+    logs = [F.log1p(name) for name in _MEASURES]
+    scales = guests.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    coordinates = [
+        (log - mean) / deviation
+        for log, (mean, deviation) in zip(logs, scales)
+        if deviation and deviation > _ROUNDING_NOISE
+    ]
+    if not coordinates:
         return guests.withColumn("segment", F.lit(0))
 
-    point = _standardised_point(guests).alias("features")
+    point = array_to_vector(F.array(*coordinates)).alias("features")
     # The measures are small whole numbers, so there are far fewer distinct points than guests.
     points = checkpointed(guests.groupBy(*_MEASURES).count().select(point, "count"))
 
@@ -50,14 +61,3 @@ def guest_segments(hotel: Hotel, today: date, segments: int = SEGMENTS) -> DataF
     fits = concurrently(hotel.spark, fit, _SEEDS).values()
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(guests.select("*", point)).drop("features")
-
-
-def _standardised_point(guests: DataFrame) -> Column:
-    """ln(1 + x) of each measure, scaled to mean 0 and variance 1; 0 if it is constant."""
-    logs = [F.log1p(name) for name in _MEASURES]
-    scales = guests.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    coordinates = (
-        (log - mean) / deviation if deviation > 1e-12 else F.lit(0.0)
-        for log, (mean, deviation) in zip(logs, scales)
-    )
-    return array_to_vector(F.array(*coordinates))

@@ -28,8 +28,8 @@ _CALLS = {
     "add_guest": 90,
     "edit_guest": 90,
     "add_login": 90,
-    "drop_staff": 10,
-    "drop_type": 8,
+    "drop_staff": 20,
+    "drop_type": 14,
 }
 
 
@@ -141,7 +141,7 @@ class _Maker(Random):
         return self.stay_dates(first, (last - first).days) | {
             "reservation_id": n,
             "customer_id": self.often(n // 3, 999),
-            "staff_id": self.ref(STAFF[:5]) if n < 84 else STAFF[n - 79],
+            "staff_id": self.ref(STAFF[:5]) if n < 86 else STAFF[n - 80],
             "status": self.status(schema.STAY_STATUSES),
         }
 
@@ -226,7 +226,7 @@ class _Maker(Random):
             "db_action": self.status(["select", "insert", "update", "delete", "execute", "*"]),
             "db_object": self.status(["room", "guest", "app_user", "invoice", "check_out", "*"]),
             "customer_id": self.argument(range(80) if kind[-6:] == "_guest" else range(46)),
-            "staff_id": self.argument(STAFF),
+            "staff_id": self.argument(STAFF[:8] if kind == "book" else STAFF),
             "room_id": room,
             "reservation_id": stay,
             "invoice_id": self.argument([*range(48), *[0] * 24]),

@@ -192,7 +192,7 @@ class SerialDesk:
             "invoice", payer, stay["reservation_id"], None, call["requested_at"], total, 0, "Unpaid"
         )
         stay["status"] = "Completed"
-        self.set_rooms(stay, "Available", spared=("maintenance",))
+        self.set_rooms(stay, "Available", spared=("maintenance", "available"))
         for order in self.rows("dining_order", reservation_id=stay["reservation_id"]):
             if lower(order["order_status"]) == "open":
                 order["order_status"] = "Billed"
