@@ -9,7 +9,6 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innledger import defaults
 from innledger.jobs import (
     bookings,
     checkouts,
@@ -83,7 +82,7 @@ _OPTIONS = {
     "save": {"help": "write the result to this new Parquet folder instead of showing its top"},
     "requests": {"help": "Parquet files of desk requests (default: the log in --tables)"},
     "run-id": {"help": "a run with this id commits only once"},
-    "today": {"type": date.fromisoformat, "default": defaults.TODAY, "help": "the business day"},
+    "today": {"type": date.fromisoformat, "default": date.today(), "help": "the business day"},
     "first-day": {"type": date.fromisoformat, "required": True, "help": "of the occupancy report"},
     "last-day": {"type": date.fromisoformat, "required": True, "help": "of the occupancy report"},
     "threshold": {"type": Decimal, "default": VALUED_CUSTOMER_THRESHOLD, "help": "lifetime value"},
@@ -210,9 +209,9 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> Version:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start or resume a stream."""
     stream, table = STREAMS[options.name]
-    context = _taken(stream, hotel=open_tables(spark, options.tables), policy=Policy.standard(spark))
-    feed = read_feed(spark, options.feed, table)
-    stream(feed=feed, output=options.output, interval=options.interval, **context).awaitTermination()
+    hotel, feed = open_tables(spark, options.tables), read_feed(spark, options.feed, table)
+    inputs = _taken(stream, hotel=hotel, feed=feed, policy=Policy.standard(spark))
+    stream(**inputs, output=options.output, interval=options.interval).awaitTermination()
 
 
 def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -111,7 +111,7 @@ def judge_assignments(hotel: Hotel, requests: DataFrame) -> DataFrame:
 
 
 def swap_rooms(hotel: Hotel, requests: DataFrame) -> Changes:
-    """Take rooms off stays and add others, in order, so that a freed room can go to another stay."""
+    """Take rooms off stays and add others in order, so a freed room can go to another stay."""
     refused_outright = first_reason(
         not_held=F.expr("NOT adds AND (reservation_id IS NULL OR room_id IS NULL)"),
         room_unavailable=F.expr("adds AND NOT sellable"),

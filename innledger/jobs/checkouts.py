@@ -115,12 +115,12 @@ def status_differences(before: Hotel, after: Hotel, tables: Iterable[str]) -> Da
     def differences(name: str) -> DataFrame:
         [key] = TABLES[name].key
         [status] = (field.name for field in TABLES[name].fields if field.choices)
-        old = before[name].selectExpr(f"{key} AS row_id", f"{status} AS old_status", "true AS known")
-        new = after[name].selectExpr(f"{key} AS row_id", f"{status} AS new_status")
+        old = before[name].selectExpr(key, f"{status} AS old_status", "true AS known")
+        new = after[name].selectExpr(key, f"{status} AS new_status")
         return (
-            new.join(old, "row_id", "left")
+            new.join(old, key, "left")
             .where("known IS NULL OR old_status IS DISTINCT FROM new_status")
-            .selectExpr(f"'{name}' AS table_name", "row_id", "old_status", "new_status")
+            .selectExpr(f"'{name}' AS table_name", f"{key} AS row_id", "old_status", "new_status")
         )
 
     return stack(differences(name) for name in tables)
@@ -137,12 +137,10 @@ def _closing_updates(
     affected = hotel.narrowed(closed, "reservation_id", *STAY_TABLES)
     affected = affected.narrowed(affected["reservation_room"], "room_id", "room")
     untouched = ["Available"] if release_maintenance else ["Available", "Maintenance"]
+    is_open, is_freed = status_in("order_status", "Open"), ~status_in("status", *untouched)
+    orders, rooms = affected["dining_order"], affected["room"]
     return {
         "reservation": affected["reservation"].withColumn("status", F.lit("Completed")),
-        "dining_order": update_where(
-            affected["dining_order"], status_in("order_status", "Open"), order_status=F.lit("Billed")
-        ),
-        "room": update_where(
-            affected["room"], ~status_in("status", *untouched), status=F.lit("Available")
-        ),
+        "dining_order": update_where(orders, is_open, order_status=F.lit("Billed")),
+        "room": update_where(rooms, is_freed, status=F.lit("Available")),
     }

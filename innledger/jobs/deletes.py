@@ -120,7 +120,9 @@ def _roots(requests: DataFrame, kind: str, column: str) -> DataFrame:
     return asked.dropna().distinct()
 
 
-def _cascade(hotel: Hotel, start: Table, roots: DataFrame, kind: str | None) -> dict[str, DataFrame]:
+def _cascade(
+    hotel: Hotel, start: Table, roots: DataFrame, kind: str | None
+) -> dict[str, DataFrame]:
     """Per table, the keys of the rows that each root would take with it."""
     [key] = start.key
     found = hotel.ids(start.name, kind).join(roots, F.col(key) == F.col("root"))

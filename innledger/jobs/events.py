@@ -42,7 +42,8 @@ def assign_event_staff(hotel: Hotel, requests: DataFrame) -> Changes:
 def refuse_repeated_duties(hotel: Hotel, forms: DataFrame) -> DataFrame:
     """Refuse the valid forms whose pair of staff member and event is stored or came earlier."""
     forms = checkpointed(flag_known(forms, hotel["staff_event"].select(*STAFF_EVENT.key), "stored"))
-    firsts = forms.where(f"{ACCEPTED} AND NOT stored").groupBy(*STAFF_EVENT.key).agg(F.min("seq").alias("seq"))
+    contenders = forms.where(f"{ACCEPTED} AND NOT stored")
+    firsts = contenders.groupBy(*STAFF_EVENT.key).agg(F.min("seq").alias("seq"))
     reason = F.coalesce("reason", first_reason(duplicate_key=~F.col("first_of_pair")))
     return flag_known(forms, firsts.select("seq"), "first_of_pair").withColumn("reason", reason)
 

@@ -21,13 +21,12 @@ REQUIRED_DETAILS = [name for name in DETAILS if GUEST[name].required]
 
 
 def register_guests(hotel: Hotel, requests: DataFrame) -> Changes:
-    """Insert guests from forms. An id or email goes to the first valid request that can have both."""
+    """Insert guests from forms. An id and an email go to the first request that can have both."""
     forms = read_forms(desk_calls(requests, "add_guest"), GUEST, DETAILS)
     stored_emails = hotel["guest"].select(F.lower("email").alias("folded_email")).distinct()
     forms = flag_known(forms, hotel.ids("guest"), "id_stored")
-    forms = checkpointed(
-        flag_known(forms.withColumn("folded_email", F.lower("email")), stored_emails, "email_stored")
-    )
+    forms = forms.withColumn("folded_email", F.lower("email"))
+    forms = checkpointed(flag_known(forms, stored_emails, "email_stored"))
 
     contenders = forms.where(f"{ACCEPTED} AND NOT id_stored AND NOT email_stored")
     winners = first_come_winners(contenders, [F.col("customer_id"), F.col("folded_email")])
@@ -100,12 +99,13 @@ def read_edits(calls: DataFrame) -> DataFrame:
         )
         for name in DETAILS
     }
-    blanked = (f"sent_{name} IS NOT NULL AND sent_{name}.value IS NULL" for name in REQUIRED_DETAILS)
+    required = [f"sent_{name}" for name in REQUIRED_DETAILS]
+    blanked = (f"{field} IS NOT NULL AND {field}.value IS NULL" for field in required)
     reason = first_reason(
         malformed=F.isnull("form"),
         missing_value=F.expr(" OR ".join(["customer_id IS NULL", *blanked])),
     )
-    complete = F.expr(" AND ".join(f"sent_{name} IS NOT NULL" for name in REQUIRED_DETAILS))
+    complete = F.expr(" AND ".join(f"{field} IS NOT NULL" for field in required))
     return (
         calls.withColumn("form", parse_form("payload"))
         .withColumns(sent)

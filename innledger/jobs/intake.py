@@ -39,7 +39,9 @@ def read_forms(
     return as_declared(table, rows.withColumn("reason", reason).drop("form"))
 
 
-def find_parents(hotel: Hotel, rows: DataFrame, table: Table) -> tuple[DataFrame, dict[str, Column]]:
+def find_parents(
+    hotel: Hotel, rows: DataFrame, table: Table
+) -> tuple[DataFrame, dict[str, Column]]:
     """Look up the rows' parents. Also returns, per foreign key, the test for an orphan."""
     orphaned = {}
     for link in table.foreign_keys:

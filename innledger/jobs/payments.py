@@ -56,7 +56,8 @@ def add_payments(hotel: Hotel, numbered: DataFrame) -> Changes:
     """Append the accepted payment calls to the ledger, and restate their invoices."""
     payments = new_rows(PAYMENT, numbered.where(ACCEPTED), payment_date=F.col("requested_at"))
     recorded = Changes(appended={"payment": payments})
-    return replace(recorded, upserted={"invoice": restated_invoices(hotel.apply(recorded), payments)})
+    restated = restated_invoices(hotel.apply(recorded), payments)
+    return replace(recorded, upserted={"invoice": restated})
 
 
 def restated_invoices(hotel: Hotel, touching: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def restated_invoices(hotel: Hotel, touching: DataFrame) -> DataFrame:
 def sync_invoice_status(hotel: Hotel, new_payments: DataFrame) -> Changes:
     """Restate the invoices named by payments that have just entered the ledger."""
     restated = checkpointed(restated_invoices(hotel, new_payments))
-    return Changes(outputs={"touched": restated.select("invoice_id")}, upserted={"invoice": restated})
+    touched = restated.select("invoice_id")
+    return Changes(outputs={"touched": touched}, upserted={"invoice": restated})
 
 
 def synced_invoices(version: Version) -> DataFrame:

@@ -174,7 +174,7 @@ def delete_staff(spark: SparkSession, folder: str, output: str | None = None) ->
 
 
 def replay_desk_requests(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Apply the whole log, with calls of all kinds affecting each other; list each call's outcome."""
+    """Apply the whole log, with all kinds of call affecting each other, and list the outcomes."""
     hotel, output = open_tables(spark, folder), output or new_folder(spark, "replay")
     version = replay.replay_desk_requests(hotel, hotel["desk_request"], output)
     return version.hotel[replay.OUTCOME_TABLE]

@@ -9,6 +9,7 @@ means that all of it is.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from innledger.jobs.replay.common import Crowded
 from innledger.jobs.replay.passes import settle
@@ -42,7 +43,8 @@ def replay_desk_requests(
     while done < total or OUTCOME_TABLE not in hotel:
         if size < total and "place" not in pending.columns:
             pending = written(with_running(pending, [], ["seq"], place=running_count()))
-        log = pending.where(f"place > {done} AND place <= {done + size}") if size < total else pending
+        instalment = F.col("place").between(done + 1, done + size)
+        log = pending.where(instalment) if size < total else pending
         try:
             changes = resulting_changes(hotel, settle(hotel, log))
         except Crowded as crowded:

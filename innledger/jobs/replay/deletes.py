@@ -35,7 +35,8 @@ def entry_removals(hotel: Hotel, log: DataFrame, unblocked: DataFrame) -> DataFr
         .agg(F.min("seq").alias("removed_at"))
     )
     entries = hotel["master_list"].join(first, ["entry_id", "kind"], "left")
-    return entries.selectExpr("entry_id", "kind", f"coalesce(removed_at, {AFTER_LOG}) AS removed_at")
+    removed_at = F.coalesce("removed_at", F.lit(AFTER_LOG))
+    return entries.select("entry_id", "kind", removed_at.alias("removed_at"))
 
 
 def unblocked_deletes(

@@ -96,7 +96,7 @@ def owned_by_current_life(calls: DataFrame, lives: DataFrame) -> DataFrame:
     """Add the born_at and died_at of the row that a call makes; null if its guest doesn't exist."""
     current = F.expr(f"customer_id = owner AND {ALIVE}")
     owned = calls.join(lives.withColumnRenamed("customer_id", "owner"), current, "left")
-    return owned.withColumns({"guest_from": F.col("born_at"), "born_at": F.col("seq")}).drop("owner")
+    return owned.selectExpr(*calls.columns, "born_at AS guest_from", "seq AS born_at", "died_at")
 
 
 def final_guests(hotel: Hotel, calls: DataFrame, verdicts: DataFrame) -> DataFrame:

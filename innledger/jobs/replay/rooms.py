@@ -132,7 +132,7 @@ def room_events(
 
 
 def screen_asks(asks: DataFrame, sellable: DataFrame) -> DataFrame:
-    """Add whether an ask is ``hopeless`` whoever holds the room, and a booking's other ``fault``."""
+    """Add whether an ask is ``hopeless`` whoever holds the room, and any other ``fault``."""
     storable = (
         "staff_known AND guest_from IS NOT NULL"
         " AND check_out > check_in AND num_guests <= max_occupancy"

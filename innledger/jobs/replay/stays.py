@@ -79,8 +79,9 @@ def stay_totals_at(calls: DataFrame, assignments: DataFrame, dining: DataFrame)
 def _apply_calls(calls: DataFrame) -> DataFrame:
     # The first billable check-out after a stay became Checked_In is accepted and completes it.
     last_set = F.expr("IF(set_status IS NULL, status, set_status.new_status)")
-    checked_out = F.expr(f"billable_check_out > coalesce(set_status.seq, {BEFORE_LOG})")
-    old_status = F.when(status_in(last_set, "Checked_In") & checked_out, "Completed").otherwise(last_set)
+    tried_since = F.expr(f"billable_check_out > coalesce(set_status.seq, {BEFORE_LOG})")
+    checked_out = status_in(last_set, "Checked_In") & tried_since
+    old_status = F.when(checked_out, "Completed").otherwise(last_set)
     check_out_refusal = first_reason(
         reservation_not_found=F.isnull("old_status"),
         not_checked_in=~status_in("old_status", "Checked_In"),

@@ -115,10 +115,9 @@ def repair_stored_statuses(hotel: Hotel, today: date) -> Changes:
         rooms.selectExpr("'room' AS table_name", "room_id AS row_id", *statuses),
         invoices.selectExpr("'invoice' AS table_name", "invoice_id AS row_id", *statuses, *amounts),
     ]
-    repaired = {"room": rooms, "invoice": invoices.withColumn("amount_paid", F.col("amount_received"))}
+    status = {"status": F.col("live_status")}
+    balance = {"amount_paid": F.col("amount_received"), **status}
     return Changes(
         outputs={"results": stack(corrections)},
-        upserted={
-            name: rows.withColumn("status", F.col("live_status")) for name, rows in repaired.items()
-        },
+        upserted={"room": rooms.withColumns(status), "invoice": invoices.withColumns(balance)},
     )

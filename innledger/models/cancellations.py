@@ -1,9 +1,9 @@
-"""How likely a reservation is to be cancelled: a logistic regression on what is known at booking."""
+"""How likely a stay is to be cancelled: a logistic regression on what is known at booking."""
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,11 +37,12 @@ def train(hotel: Hotel, before: date, model_folder: str) -> None:
         .where((F.col("check_in_date") < before) & F.isnotnull("cancelled"))
         .withColumn("label", F.col("cancelled").cast("int"))
     )
-    stays.groupBy("customer_id").agg(
-        F.count("*").alias("stays"), F.sum("label").alias("cancellations")
-    ).withColumn("general_rate", stays.agg(F.avg("label")).scalar()).write.parquet(
-        f"{model_folder}/customers"
+    customers = (
+        stays.groupBy("customer_id")
+        .agg(F.count("*").alias("stays"), F.sum("label").alias("cancellations"))
+        .withColumn("general_rate", stays.agg(F.avg("label")).scalar())
     )
+    customers.write.parquet(f"{model_folder}/customers")
 
     # A stay is taken out of its own customer's history, or the feature would leak its label.
     others = {"stays": F.expr("stays - 1"), "cancellations": F.expr("cancellations - label")}
@@ -53,18 +54,19 @@ def train(hotel: Hotel, before: date, model_folder: str) -> None:
         array_to_vector(F.array_repeat(F.lit(0.0), len(_FEATURES))).alias("features"),
         F.lit(0.01).alias("weight"),
     )
-    learner = LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=50, tol=1e-4)
+    # With so few features, Newton steps need far fewer passes over the data than gradient steps.
+    learner = GeneralizedLinearRegression(
+        family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
+    )
     learner.fit(checkpointed(examples.unionByName(prior))).save(f"{model_folder}/model")
 
 
 def score(hotel: Hotel, since: date, model_folder: str) -> DataFrame:
     """The ``risk`` of each stay that arrives from a day on, beside whether it was ``cancelled``."""
     stays = _with_history(_stays(hotel).where(F.col("check_in_date") >= since), model_folder)
-    model = LogisticRegressionModel.load(f"{model_folder}/model")
+    model = GeneralizedLinearRegressionModel.load(f"{model_folder}/model")
     scored = model.transform(stays.select("reservation_id", "cancelled", _feature_vector()))
-    return scored.select(
-        "reservation_id", "cancelled", vector_to_array(F.col("probability"))[1].alias("risk")
-    )
+    return scored.selectExpr("reservation_id", "cancelled", "prediction AS risk")
 
 
 def _stays(hotel: Hotel) -> DataFrame:

@@ -42,8 +42,9 @@ def occupancy_forecast(
         }
     )
     # One row per day, in a fixed order, makes the floating-point fit repeatable.
-    history = daily.where(F.col("stay_date") < forecast_from).coalesce(1).sortWithinPartitions("stay_date")
-    model = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4).fit(history)
+    history = daily.where(F.col("stay_date") < forecast_from).coalesce(1)
+    learner = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
+    model = learner.fit(history.sortWithinPartitions("stay_date"))
     return (
         model.transform(daily.where(F.col("stay_date") >= forecast_from))
         .selectExpr("stay_date", "rooms_occupied", "greatest(expm1(prediction), 0D) AS forecast")

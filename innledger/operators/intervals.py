@@ -16,6 +16,9 @@ from innledger.operators.joins import lookup, stack
 
 SPAN = ("room_id", "check_in", "check_out")
 
+# Whether another hold overlaps a row that has been joined with its ``latest_ends``.
+CLASHES = "IF(latest_holder = reservation_id, second_end, latest_end) > check_in"
+
 # Days beyond any real date, for ranges that are open at one end.
 DISTANT_PAST = f"date_from_unix_date({-(2**30)})"
 DISTANT_FUTURE = f"date_from_unix_date({2**30})"
@@ -34,10 +37,8 @@ def overlaps(a: str, b: str) -> Column:
 
 def flag_clashes(asks: DataFrame, holds: DataFrame) -> DataFrame:
     """Add ``clashes``: whether a hold other than the ask's own reservation_id overlaps it."""
-    blocked_until = "IF(latest_holder = reservation_id, second_end, latest_end)"
-    return lookup(asks, latest_ends(asks, holds), ["room_id", "check_out"]).selectExpr(
-        *asks.columns, f"coalesce({blocked_until} > check_in, false) AS clashes"
-    )
+    swept = lookup(asks, latest_ends(asks, holds), ["room_id", "check_out"])
+    return swept.selectExpr(*asks.columns, f"coalesce({CLASHES}, false) AS clashes")
 
 
 def latest_ends(departures: DataFrame, holds: DataFrame) -> DataFrame:
@@ -56,7 +57,9 @@ def latest_ends(departures: DataFrame, holds: DataFrame) -> DataFrame:
     # Departures have no ``ends`` and sort first, so they don't see the arrivals of their own day.
     sweep = Window.partitionBy("room_id").orderBy("day", "ends")
     earlier = sweep.rowsBetween(Window.unboundedPreceding, -1)
-    beaten = F.expr("IF(holders > 1 OR ends <= latest_end, ends, IF(holders = 1, latest_end, NULL))")
+    beaten = F.expr(
+        "CASE WHEN holders > 1 OR ends <= latest_end THEN ends WHEN holders = 1 THEN latest_end END"
+    )
     return (
         marks.withColumns(
             {

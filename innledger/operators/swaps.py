@@ -73,7 +73,8 @@ def _settle_sealed(moves: DataFrame, assignments: DataFrame) -> DataFrame:
     outcome = F.when(F.expr("adds AND clashes"), UNAVAILABLE).when(
         F.expr("NOT adds AND NOT possible"), NOT_HELD
     )
-    return flag_known(flagged, possible, "possible").select(*moves.columns, outcome.alias("outcome"))
+    flagged = flag_known(flagged, possible, "possible")
+    return flagged.select(*moves.columns, outcome.alias("outcome"))
 
 
 def _walk_rooms(moves: DataFrame, assignments: DataFrame) -> DataFrame:

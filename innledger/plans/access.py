@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.forms import field_text, parse_form
+from innledger.operators.joins import lookup
 from innledger.sources.hotel import calls
 
 ANY = "*"
@@ -52,7 +53,14 @@ STANDARD_ROLE_GRANTS = {
         "delete": ("order_item",),
     },
     "Accountant": {
-        "select": ("invoice", "payment", "guest", "guest_bill", "event_bill", "outstanding_invoices"),
+        "select": (
+            "invoice",
+            "payment",
+            "guest",
+            "guest_bill",
+            "event_bill",
+            "outstanding_invoices",
+        ),
         "execute": ("record_payment",),
     },
 }
@@ -89,9 +97,10 @@ class Policy:
 
     @classmethod
     def standard(cls, spark: SparkSession) -> "Policy":
+        by_role, direct = _grant_rows(STANDARD_ROLE_GRANTS), _grant_rows(STANDARD_DIRECT_GRANTS)
         return cls(
-            _text_table(spark, ("role", "action", "object"), _grant_rows(STANDARD_ROLE_GRANTS)),
-            _text_table(spark, ("account", "action", "object"), _grant_rows(STANDARD_DIRECT_GRANTS)),
+            _text_table(spark, ("role", "action", "object"), by_role),
+            _text_table(spark, ("account", "action", "object"), direct),
             _text_table(spark, ("account", "role"), STANDARD_MEMBERS.items()),
         )
 
@@ -100,31 +109,34 @@ class Policy:
         through_roles = self.members.join(self.role_grants, "role")
         grants = through_roles.unionByName(self.direct_grants, allowMissingColumns=True)
         return grants.selectExpr(
-            "lower(account) AS account", "role", "lower(action) AS action", "lower(object) AS object"
+            "lower(account) AS account",
+            "role",
+            "lower(action) AS action",
+            "lower(object) AS object",
         )
 
 
 def flag_allowed(log: DataFrame, policy: Policy) -> DataFrame:
     """Add ``allowed`` to a batch or stream of calls (db_account, db_action, db_object).
 
-    Each account's rights are gathered into one row, so no call is multiplied by the join.
+    A call looks up the actions granted on its object and those granted on any object. Each lookup
+    finds one row at most, so overlapping grants don't multiply calls.
     """
     rights = (
         policy.effective_grants()
-        .groupBy(F.col("account").alias("_account"))
-        .agg(F.collect_set(F.struct("action", "object")).alias("_rights"))
-    )
-    granted = " OR ".join(
-        f"array_contains(_rights, named_struct('action', {action}, 'object', {target}))"
-        for action in (f"'{ANY}'", "lower(db_action)")
-        for target in (f"'{ANY}'", "lower(db_object)")
+        .groupBy(F.col("account").alias("_account"), F.col("object").alias("_object"))
+        .agg(F.collect_set("action").alias("_actions"))
     )
+    granted = F.expr(f"arrays_overlap(_actions, array(lower(db_action), '{ANY}')) IS TRUE")
+    flagged = log.withColumns({"_account": F.lower("db_account"), "allowed": F.lit(False)})
+    for target in (F.lower("db_object"), F.lit(ANY)):
+        flagged = (
+            lookup(flagged.withColumn("_object", target), rights, ["_account", "_object"])
+            .withColumn("allowed", F.col("allowed") | granted)
+            .drop("_actions")
+        )
     complete = "db_action IS NOT NULL AND db_object IS NOT NULL"
-    return (
-        log.join(rights, F.lower("db_account") == F.col("_account"), "left")
-        .withColumn("allowed", F.expr(f"{complete} AND coalesce({granted}, false)"))
-        .drop("_account", "_rights")
-    )
+    return flagged.selectExpr(*log.columns, f"allowed AND {complete} AS allowed")
 
 
 def access_audit(requests: DataFrame, policy: Policy) -> DataFrame:

@@ -7,6 +7,7 @@ from innledger.functions.dates import nights, whole_hours
 from innledger.functions.money import TOTAL, total_or_zero
 from innledger.functions.statuses import status_in
 from innledger.operators.joins import lookup
+from innledger.schema import MONEY
 from innledger.sources.hotel import Hotel
 
 # The tables whose rows name the stay that they are billed to.
@@ -54,9 +55,8 @@ def stay_charges(hotel: Hotel) -> DataFrame:
 
 def stay_totals(hotel: Hotel) -> DataFrame:
     """Each reservation with its ``total`` as an invoice would store it; null if it is too large."""
-    return stay_charges(hotel).selectExpr(
-        "reservation_id", "customer_id", "status", "try_cast(total_charge AS DECIMAL(10,2)) AS total"
-    )
+    total = F.col("total_charge").try_cast(MONEY).alias("total")
+    return stay_charges(hotel).select("reservation_id", "customer_id", "status", total)
 
 
 def guest_bill(hotel: Hotel) -> DataFrame:

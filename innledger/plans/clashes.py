@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from innledger.operators.allocation import allocate_rooms
 from innledger.operators.components import connected_components
 from innledger.operators.intervals import (
+    CLASHES,
     SPAN,
-    flag_clashes,
     free_periods,
+    latest_ends,
     overlapping_pairs,
     overlapping_spans,
 )
 from innledger.operators.joins import lookup, stack
 from innledger.plans.availability import holds, sellable_rooms
+from innledger.session import side_by_side
 from innledger.sources.hotel import Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 # Stays that clash in more rooms than this have too many subsets of rooms to count by.
 _MAX_ROOMS_BY_SUBSETS = 5
@@ -44,11 +46,18 @@ def double_booking_groups(hotel: Hotel) -> DataFrame:
     counts list the clashing pairs, whose number is quadratic in an overbooked room.
     """
     held = holds(hotel).drop("rate_applied")
-    clashing = checkpointed(flag_clashes(held, held).where("clashes").drop("clashes"))
-    cases = connected_components(_case_links(clashing)).selectExpr(
-        "node AS reservation_id", "component AS case_id", "component_size AS case_size"
+    swept = lookup(held, latest_ends(held, held), ["room_id", "check_out"])
+    clashing = written(swept.where(CLASHES).select(*held.columns, "latest_holder"))
+
+    # Each hold is linked to the one that ends last among those it overlaps. From anywhere in an
+    # unbroken run of overlaps these links lead to its last hold, so they connect the whole run.
+    links = clashing.selectExpr("reservation_id AS a", "latest_holder AS b")
+    cases, counts = side_by_side(
+        hotel.spark, lambda: connected_components(links), lambda: written(_clash_counts(clashing))
     )
-    return cases.join(_clash_counts(clashing), "reservation_id")
+    return cases.selectExpr(
+        "node AS reservation_id", "component AS case_id", "component_size AS case_size"
+    ).join(counts, "reservation_id")
 
 
 def rehouse_double_bookings(hotel: Hotel, today: date) -> DataFrame:
@@ -57,7 +66,7 @@ def rehouse_double_bookings(hotel: Hotel, today: date) -> DataFrame:
     A hold must move if it overlaps one with a lower reservation_id in its room. Proposals clash
     neither with any hold nor with each other, and are null only if no room is left.
     """
-    coming = checkpointed(
+    coming = written(
         holds(hotel)
         .where(F.col("check_out") > F.greatest("check_in", F.lit(today)))
         .join(hotel["room"].select("room_id", "room_type_id"), "room_id")
@@ -78,31 +87,16 @@ def _spans(held: DataFrame) -> DataFrame:
     return held.groupBy(*SPAN).agg(F.min("reservation_id").alias("first_id"))
 
 
-def _case_links(clashing: DataFrame) -> DataFrame:
-    """Link each hold to a stay of the overlapping span that ends last.
-
-    Following these links from any hold of an unbroken run of overlaps leads to the run's last
-    span, so one link per hold connects the same stays as all clashes together.
-    """
-    last_ending = F.max(F.struct("other.check_out", "other.first_id"))
-    targets = (
-        overlapping_spans(_spans(clashing), ["room_id"])
-        .groupBy(*SPAN)
-        .agg(last_ending["first_id"].alias("b"))
-    )
-    return lookup(clashing, targets, SPAN, "inner").selectExpr("reservation_id AS a", "b")
-
-
 def _clash_counts(clashing: DataFrame) -> DataFrame:
     widths = clashing.groupBy("reservation_id").count()
     wide = widths.where(F.col("count") > _MAX_ROOMS_BY_SUBSETS).select("reservation_id")
     if wide.isEmpty():
-        terms = _count_by_room_subsets(clashing)
+        terms = [_count_by_room_subsets(clashing)]
     else:
         narrow_holds = lookup(clashing, wide, "reservation_id", "left_anti")
         wide_holds = lookup(clashing, wide, "reservation_id", "left_semi")
-        terms = stack([_count_by_room_subsets(narrow_holds), _count_by_listing(wide_holds, clashing)])
-    return terms.groupBy("reservation_id").agg(F.sum("partners").alias("clashes_with"))
+        terms = [_count_by_room_subsets(narrow_holds), _count_by_listing(wide_holds, clashing)]
+    return stack(terms).groupBy("reservation_id").agg(F.sum("partners").alias("clashes_with"))
 
 
 def _count_by_room_subsets(held: DataFrame) -> DataFrame:

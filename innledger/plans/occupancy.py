@@ -24,7 +24,7 @@ RATING_BANDS = {"excellent": "rating = 5", "good": "rating = 4", "needs_attentio
 
 
 def rooms_occupied(hotel: Hotel, first_day: date, last_day: date) -> DataFrame:
-    """The holds that cover each day of a range, empty days included. A double booking counts twice."""
+    """Count the holds on each day of a range, empty days too. A double booking counts twice."""
     first, last = F.lit(first_day), F.lit(last_day)
     clipped = holds(hotel).groupBy(
         F.greatest("check_in", first).alias("first_night"),
@@ -176,9 +176,8 @@ def hall_utilisation(hotel: Hotel) -> DataFrame:
 
 def _hall_load(events: DataFrame) -> DataFrame:
     """Sweep over starts and ends. Busy time is the instants a hall empties minus those it fills."""
-    instants = events.select(
-        "hall_id", clock_micros("start_time").alias("starts"), clock_micros("end_time").alias("ends")
-    )
+    starts, ends = clock_micros("start_time"), clock_micros("end_time")
+    instants = events.select("hall_id", starts.alias("starts"), ends.alias("ends"))
     steps = (
         instants.selectExpr("hall_id", "stack(2, starts, 1, ends, -1) AS (instant, step)")
         .groupBy("hall_id", "instant")

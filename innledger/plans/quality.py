@@ -140,7 +140,7 @@ def _violations(hotel: Hotel, tables: Sequence[str], fault: str, found: str = "N
 
 
 def _row_versions(hotel: Hotel, tables: Sequence[str]) -> DataFrame:
-    """Count the copies of each distinct row. Only its table's number, key and digest are shuffled."""
+    """Count the copies of each distinct row. Only a table number, key and digest are shuffled."""
 
     def digests(source: int, name: str) -> DataFrame:
         first, second, *_ = *TABLES[name].key, "CAST(NULL AS BIGINT)"

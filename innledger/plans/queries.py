@@ -102,6 +102,13 @@ def room_status_drift(spark: SparkSession, folder: str, today: date = defaults.T
     return availability.room_status_drift(open_tables(spark, folder), today)
 
 
+def room_status_drift_per_assignment(
+    spark: SparkSession, folder: str, today: date = defaults.TODAY
+) -> DataFrame:
+    """List the assignments that, each taken alone, contradict their room's stored status."""
+    return availability.room_status_drift(open_tables(spark, folder), today, per_assignment=True)
+
+
 def room_is_available(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the logged availability searches."""
     searches = calls(read_requests(spark, folder), "probe", *_SEARCH)

@@ -48,7 +48,7 @@ def revenue_by_stream(hotel: Hotel) -> DataFrame:
 
 
 def hall_revenue_rank(hotel: Hotel) -> DataFrame:
-    """Halls ranked by the charges of all their events. Names that differ only in case are merged."""
+    """Halls ranked by the charges of all their events; names that differ only in case merge."""
     halls = (
         event_bill(hotel)
         .groupBy(F.lower("hall_name").alias("folded_name"))
@@ -64,7 +64,7 @@ def hall_revenue_rank(hotel: Hotel) -> DataFrame:
 
 
 def menu_sales(hotel: Hotel) -> DataFrame:
-    """Sales of every menu item, how far they fell below today's price, and the rank in its category."""
+    """Each menu item's sales, how far they lie below today's price, and its rank by category."""
     sales = (
         hotel["order_item"]
         .groupBy("item_id")

@@ -113,8 +113,8 @@ class Hotel:
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with exactly the columns of a table, computing those that it stores as derived."""
         derived = TABLES[name].derived if name in TABLES else {}
-        columns = self[name].columns
-        return rows.selectExpr(*(f"{derived.get(column, column)} AS {column}" for column in columns))
+        columns = (f"{derived.get(column, column)} AS {column}" for column in self[name].columns)
+        return rows.selectExpr(*columns)
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
         """A table's key and ``columns`` (all by default), with a feed's repeated rows once."""

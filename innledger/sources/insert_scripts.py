@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
+from innledger.functions.statuses import first_reason
 from innledger.operators.joins import flag_known
 from innledger.operators.ordering import running_sum, with_running
 from innledger.schema import Field, Table
@@ -65,40 +66,16 @@ def read_insert_scripts(
     Values are matched to columns by name; columns that a statement omits get their defaults. A
     statement loads whole or not at all. Inserts into other tables and USE lines are passed over.
     """
-    statements = _statements(spark, scripts, max_statement_bytes)
     target = F.lower(F.regexp_extract("statement", _TARGET, 1))
     relevant = target.isin("", (script_table or table.name).lower())
-    statements = statements.where(F.col("oversized") | (relevant & ~F.col("statement").rlike(_NO_DATA)))
-
-    listed = F.regexp_extract_all(F.lower(F.regexp_extract("statement", _HEADER, 2)), F.lit(r"\w+"), 0)
-    tuples = F.regexp_extract_all(F.regexp_replace("statement", _HEADER, ""), F.lit(_ROW), 0)
-    tokens = F.transform(tuples, lambda row: F.regexp_extract_all(row, F.lit(_VALUE), 0))
-    well_formed = ~F.col("oversized") & F.col("statement").rlike(_STATEMENT)
-    parsed = statements.withColumns(
-        {
-            "columns": F.when(F.size(listed) > 0, listed).otherwise(F.lit(table.columns)),
-            "tokens": F.when(well_formed, tokens),
-        }
-    ).withColumn("rows", F.transform("tokens", lambda row: _typed_row(row, table)))
-
-    # A token that isn't NULL and still gave null is no value of its column.
-    nulls_read = " + ".join(
-        f"IF(array_contains(columns, '{name}') AND row.{name} IS NULL, 1, 0)" for name in table.columns
+    statements = _statements(spark, scripts, max_statement_bytes).where(
+        F.col("oversized") | (relevant & ~F.col("statement").rlike(_NO_DATA))
     )
-    nulls_written = "size(filter(row, token -> length(token) = 4 AND upper(token) = 'NULL'))"
-    known_columns = F.size(F.array_intersect("columns", F.lit(table.columns)))
-    reason = (
-        F.when(F.col("oversized"), "oversized")
-        .when(F.isnull("tokens"), "syntax")
-        .when(known_columns != F.size("columns"), "column_names")
-        .when(F.expr("exists(tokens, row -> size(row) <> size(columns))"), "value_count")
-        .when(
-            F.expr(f"transform(rows, row -> {nulls_read}) <> transform(tokens, row -> {nulls_written})"),
-            "value_type",
-        )
+    parsed = _tokenised(statements, table).withColumn(
+        "rows", F.transform("tokens", lambda row: _typed_row(row, table))
     )
     judged = checkpointed(
-        parsed.withColumn("reason", reason).selectExpr(
+        parsed.withColumn("reason", _refusal(table)).selectExpr(
             "file",
             "reason",
             "IF(reason IS NULL, NULL, statement) AS statement",
@@ -138,6 +115,41 @@ def _statements(spark: SparkSession, scripts: str, max_bytes: int) -> DataFrame:
     return whole.unionByName(rejoined)
 
 
+def _tokenised(statements: DataFrame, table: Table) -> DataFrame:
+    """Add the ``columns`` that a statement fills and, if well formed, its rows' ``tokens``."""
+
+    def matches(text: Column, pattern: str) -> Column:
+        return F.regexp_extract_all(text, F.lit(pattern), 0)
+
+    listed = matches(F.lower(F.regexp_extract("statement", _HEADER, 2)), r"\w+")
+    rows = matches(F.regexp_replace("statement", _HEADER, ""), _ROW)
+    well_formed = ~F.col("oversized") & F.col("statement").rlike(_STATEMENT)
+    return statements.withColumns(
+        {
+            "columns": F.when(F.size(listed) > 0, listed).otherwise(F.lit(table.columns)),
+            "tokens": F.when(well_formed, F.transform(rows, lambda row: matches(row, _VALUE))),
+        }
+    )
+
+
+def _refusal(table: Table) -> Column:
+    known_columns = F.size(F.array_intersect("columns", F.lit(table.columns)))
+    # A token that isn't NULL and still gave null is no value of its column.
+    nulls_written = "size(filter(row, token -> length(token) = 4 AND upper(token) = 'NULL'))"
+    nulls_read = " + ".join(
+        f"int(array_contains(columns, '{name}') AND row.{name} IS NULL)" for name in table.columns
+    )
+    return first_reason(
+        oversized=F.col("oversized"),
+        syntax=F.isnull("tokens"),
+        column_names=known_columns != F.size("columns"),
+        value_count=F.expr("exists(tokens, row -> size(row) <> size(columns))"),
+        value_type=F.expr(
+            f"transform(rows, row -> {nulls_read}) <> transform(tokens, row -> {nulls_written})"
+        ),
+    )
+
+
 def _literal(field: Field) -> Column:
     text = F.col(field.name).cast("string")
     if not isinstance(field.type, (NumericType, BooleanType)):

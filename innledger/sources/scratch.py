@@ -36,8 +36,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table.
 
-    Loops use this instead of a checkpoint. A checkpoint inherits the size estimate of its plan,
-    which multiplies with every join of every pass; a table has its true size.
+    Unlike a checkpoint, a table can be read by column and has a known size. Loops need that: a
+    checkpoint inherits the size estimate of its plan, which multiplies with every pass's joins.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")

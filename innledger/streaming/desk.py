@@ -41,7 +41,8 @@ def stream_booking_guard(
         assignments = written(nearby["reservation_room"])
         stays = assignments.select("reservation_id").union(calls.select("reservation_id"))
         nearby = nearby.with_tables(reservation_room=assignments)
-        judged = bookings.judge_assignments(nearby.narrowed(stays, "reservation_id", "reservation"), calls)
+        nearby = nearby.narrowed(stays, "reservation_id", "reservation")
+        judged = bookings.judge_assignments(nearby, calls)
         return judged, bookings.add_assignments(judged)
 
     return _handle_calls(hotel, feed, "assign", guard, output, interval)
@@ -89,7 +90,7 @@ def assignment_decisions(hotel: Hotel) -> DataFrame:
 
 
 def payment_tallies(hotel: Hotel) -> DataFrame:
-    """Per invoice that ``stream_record_payments`` was asked to pay: the decisions and its balance."""
+    """The decisions of ``stream_record_payments`` counted per invoice, with its balance."""
     tallies = (
         hotel[DECISION_TABLE]
         .groupBy("invoice_id")
@@ -111,8 +112,9 @@ def _handle_calls(
     columns = call_columns(kind)
 
     def step(hotel: Hotel, batch: DataFrame) -> Changes:
-        decided = hotel.narrowed(batch, "seq", DECISION_TABLE)[DECISION_TABLE]
-        new_calls = checkpointed(desk_calls(batch, kind).join(decided, "seq", "left_anti"))
+        # The bound reaches the scan, which skips the decisions of all earlier stretches of seq.
+        decided = hotel[DECISION_TABLE].where(F.col("seq") >= batch.agg(F.min("seq")).scalar())
+        new_calls = written(desk_calls(batch, kind).join(decided, "seq", "left_anti"))
         judged, changes = handle(hotel, new_calls)
         decisions = {DECISION_TABLE: judged.select(*columns, "reason")}
         return replace(changes, appended={**changes.appended, **decisions})

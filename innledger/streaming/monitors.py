@@ -18,7 +18,7 @@ _CONVERSION = "book_seq bigint, probe_seq bigint, room_id bigint, seconds_betwee
 def stream_access_denials(
     feed: DataFrame, policy: Policy, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the calls and denials of each account and hour that has a denial. No call is too late."""
+    """Count calls and denials for each account and hour with a denial. No call is too late."""
     log = feed.select("seq", "requested_at", "db_account", "db_action", "db_object")
     counts = (
         flag_allowed(log, policy)
@@ -76,7 +76,8 @@ def stream_search_conversion(
         "book_room_id AS room_id",
         f"(book_micros - probe_micros) DIV {MICROS_PER_SECOND} AS seconds_between",
     )
-    return start_query(pairs.writeStream.format("parquet").option("path", f"{output}/pairs"), output, interval)
+    sink = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
+    return start_query(sink, output, interval)
 
 
 def search_conversions(spark: SparkSession, output: str) -> DataFrame:

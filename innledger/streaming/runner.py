@@ -18,8 +18,8 @@ def read_feed(
     spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet files that arrive in a folder, oldest first, under a table's declared schema."""
-    reader = spark.readStream.schema(TABLES[table].struct)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(TABLES[table].struct).parquet(folder)
 
 
 def start_query(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -56,7 +56,8 @@ def commit_batches(
         current = store.current(hotel)
         Draft(store, run_id).commit(current, step(current, batch))
 
-    return start_query(stream.writeStream.outputMode("update").foreachBatch(commit), output, interval)
+    sink = stream.writeStream.outputMode("update").foreachBatch(commit)
+    return start_query(sink, output, interval)
 
 
 def upsert_batches(

@@ -48,16 +48,18 @@ class _Maker(Random):
         )
         for n in (3, 4, 5, 6):
             stays[n] |= self.stay_dates(date(2026, 8, 2 + n), 4) | {"status": "Confirmed"}
+        rates = (self.often(self.money(), LARGEST) for _ in self.pairs)
         assignments = [
-            {"reservation_id": stay, "room_id": room, "rate_applied": self.often(self.money(), LARGEST)}
-            for stay, room in self.pairs
+            {"reservation_id": stay, "room_id": room, "rate_applied": rate}
+            for (stay, room), rate in zip(self.pairs, rates)
         ]
         lines = {(self.ref(ORDERS), self.ref(ITEMS)) for _ in range(70)}
-        kinds = [kind for kind in [*ARGUMENTS, "other", "BOOK"] for _ in range(_CALLS.get(kind, 50))]
+        all_kinds = [*ARGUMENTS, "other", "BOOK"]
+        kinds = [kind for kind in all_kinds for _ in range(_CALLS.get(kind, 50))]
         self.shuffle(kinds)
         return {
             "master_list": list(self.entries()),
-            "guest": [self.details() | {"customer_id": n, "full_name": f"Guest {n}"} for n in GUESTS],
+            "guest": [self.details() | {"customer_id": n, "full_name": f"No. {n}"} for n in GUESTS],
             "room": [self.room(n) for n in ROOMS],
             "reservation": stays,
             "reservation_room": assignments,
@@ -212,6 +214,7 @@ class _Maker(Random):
             stay, room = self.choice(self.pairs)
         if kind == "assign":
             self.pairs.append((stay, room))
+        entries = {"add_event": HALLS, "drop_type": TYPES}.get(kind, range(32))
         repeated_search = {
             "customer_id": 1,
             "room_id": 9,
@@ -231,7 +234,7 @@ class _Maker(Random):
             "reservation_id": stay,
             "invoice_id": self.argument([*range(48), *[0] * 24]),
             "event_id": self.argument(range(15, 32)),
-            "entry_id": self.argument({"add_event": HALLS, "drop_type": TYPES}.get(kind, range(32))),
+            "entry_id": self.argument(entries),
             "check_in": self.often(first, first, None),
             "check_out": self.often(last, last, None),
             "num_guests": self.often(self.randint(1, 3), None, 4),
@@ -242,18 +245,20 @@ class _Maker(Random):
         } | (repeated_search if kind in ("book", "probe") and self.random() < 0.1 else {})
 
     def payload(self, kind):
+        start = "2026-03-08 02:30:00"
+        username = self.choice(["user", "USER"]) + str(self.randrange(14))
         forms = {
             "add_event": {
                 "event_name": self.often("Gala", None, "n" * 151),
                 "event_type": self.often("dinner", None, "n" * 51),
-                "start_time": self.often("2026-03-08 02:30:00", "2026-02-30 10:00:00", "2026-03-08"),
-                "end_time": self.often("2026-03-08 03:00:00", "2026-03-08 02:30:00", "2026-3-9 1:00:00"),
+                "start_time": self.often(start, "2026-02-30 10:00:00", "2026-03-08"),
+                "end_time": self.often("2026-03-08 03:00:00", start, "2026-3-9 1:00:00"),
                 "expected_guests": self.often("007", 7, "-1", "1\n", "1234567890", "٣", None),
                 "status": self.status(schema.EVENT_STATUSES),
             },
             "add_crew": {"role_on_event": self.often("runner", None, "", "n" * 51)},
             "add_login": {
-                "username": self.often(self.choice(["user", "USER"]) + str(self.randrange(14)), "abc"),
+                "username": self.often(username, "abc"),
                 "password_hash": self.often("$2b$12$made-up", "$2B$made-up", "$2a", None),
                 "role": self.status(schema.ROLES),
                 "is_active": self.often("false", True, "TRUE", None),

@@ -145,8 +145,9 @@ class SerialDesk:
         require(self.is_free(call["room_id"], *dates), "room_unavailable")
         kind = self.entry("room_type", self.row("room", room_id=call["room_id"])["room_type_id"])
         require(not kind or guests is None or guests <= kind["capacity"], "over_capacity")
-        require(kind and guests is not None and all(dates), "constraint_violation")
-        require(dates[0] < dates[1] and self.entry("staff", call["staff_id"]), "constraint_violation")
+        require(kind and guests is not None, "constraint_violation")
+        require(all(dates) and dates[0] < dates[1], "constraint_violation")
+        require(self.entry("staff", call["staff_id"]), "constraint_violation")
         require(self.row("guest", customer_id=call["customer_id"]), "constraint_violation")
         people = call["customer_id"], call["staff_id"]
         new_id = self.insert_numbered("reservation", *people, *dates, guests, "Confirmed")
@@ -233,7 +234,8 @@ class SerialDesk:
         require(guest or sent.keys() >= set(REQUIRED_DETAILS), "guest_not_found")
         email = lower(sent.get("email"))
         if email is not None and not (guest and lower(guest["email"]) == email):
-            require(all(lower(g["email"]) != email for g in self.tables["guest"]), "duplicate_email")
+            taken = {lower(other["email"]) for other in self.tables["guest"]}
+            require(email not in taken, "duplicate_email")
         if guest:
             guest.update(sent)
         else:
@@ -247,12 +249,14 @@ class SerialDesk:
         )
         guests = parsed(form["expected_guests"], r"\d{1,9}", int)
         name, kind = form.get("event_name"), form.get("event_type")
-        ids, status = (call["customer_id"], call["entry_id"]), spelled(form["status"], schema.EVENT_STATUSES)
+        ids = call["customer_id"], call["entry_id"]
+        status = spelled(form["status"], schema.EVENT_STATUSES)
         require(None not in (*ids, name, start, end, guests), "missing_value")
         require(len(name) <= 150 and len(kind or "") <= 50, "too_long")
         require(status or form["status"] is None, "not_in_list")
         require(start < end, "check_failed")
-        require(self.row("guest", customer_id=ids[0]) and self.entry("hall", ids[1]), "unknown_parent")
+        require(self.row("guest", customer_id=ids[0]), "unknown_parent")
+        require(self.entry("hall", ids[1]), "unknown_parent")
         values = *ids, name, kind, start, end, guests, status
         return {"new_id": self.insert_numbered("hall_event", *values)}
 
@@ -309,7 +313,8 @@ class SerialDesk:
     def on_drop_staff(self, call):
         own = {"staff_id": call["staff_id"]}
         require(self.entry("staff", call["staff_id"]), "not_found")
-        require(not self.row("reservation", **own) and not self.row("dining_order", **own), "blocked")
+        require(not self.row("reservation", **own), "blocked")
+        require(not self.row("dining_order", **own), "blocked")
         self.delete("master_list", entry_id=call["staff_id"])
         self.delete("staff_event", **own)
         for user in self.rows("app_user", **own):

@@ -1,6 +1,7 @@
 """Policies other than the standard one, and the extracts per role."""
 
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -14,10 +15,11 @@ from tests.support import by_seq, make_requests, tuples
 @pytest.fixture
 def policy(spark):
     grants = [("Porter", "SELECT", "Room"), ("Porter", "*", "hall"), ("Night", "execute", "*")]
+    direct, members = [("kim", "select", "room")], [("Kim", "Porter"), ("kim", "Night")]
     return Policy(
         role_grants=spark.createDataFrame(grants, ["role", "action", "object"]),
-        direct_grants=spark.createDataFrame([("kim", "select", "room")], ["account", "action", "object"]),
-        members=spark.createDataFrame([("Kim", "Porter"), ("kim", "Night")], ["account", "role"]),
+        direct_grants=spark.createDataFrame(direct, ["account", "action", "object"]),
+        members=spark.createDataFrame(members, ["account", "role"]),
     )
 
 
@@ -51,7 +53,7 @@ def test_grant_usage_shows_unused_rights(log, policy):
 def test_an_extract_holds_only_what_its_role_may_select(spark, messy_folder, policy, tmp_path):
     hotel, today = Hotel.from_folder(spark, messy_folder), date(2026, 8, 7)
     role_extract(hotel, str(tmp_path), today, policy)
-    fewer = Policy(policy.role_grants.where("object <> 'hall'"), policy.direct_grants, policy.members)
+    fewer = replace(policy, role_grants=policy.role_grants.where("object <> 'hall'"))
     version = role_extract(hotel, str(tmp_path), today, fewer)
 
     first, second = sorted((tmp_path / "data").iterdir())

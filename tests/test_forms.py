@@ -4,7 +4,17 @@ from innledger.functions.forms import field_text, parse_form
 from innledger.jobs.guests import upsert_guests
 from tests.support import make_hotel, make_requests, tuples
 
-NOT_FORMS = [None, "", "null", "[]", '[{"a": "x"}]', '{"a": "x"', '{"a": "x"} y', "{}, {}", "{'a': 1}"]
+NOT_FORMS = [
+    None,
+    "",
+    "null",
+    "[]",
+    '[{"a": "x"}]',
+    '{"a": "x"',
+    '{"a": "x"} y',
+    "{}, {}",
+    "{'a': 1}",
+]
 FIELD_TEXTS = {
     ' {"a": " x\\u00e9"}\n': " xé",
     '{"a": null}': None,
@@ -31,9 +41,9 @@ def test_fields_read_as_text(spark):
 def test_edits_before_a_guest_exists_are_skipped(spark):
     complete = '{"full_name": "N", "email": "e", "phone": "p", "id_number": "i"}'
     payloads = ['{"nationality": "early"}', complete, '{"phone": "q"}', '{"email": null}', "{"]
-    edits = make_requests(spark, "edit_guest", *({"customer_id": 5, "payload": p} for p in payloads))
+    edits = ({"customer_id": 5, "payload": payload} for payload in payloads)
     hotel = make_hotel(spark)
-    changes = upsert_guests(hotel, edits)
+    changes = upsert_guests(hotel, make_requests(spark, "edit_guest", *edits))
     assert tuples(hotel.apply(changes)["guest"]) == [(5, "N", "e", "q", "i", None)]
     refused = tuples(changes.outputs["refused"], "seq", "reason")
     assert refused == [(1, "guest_not_found"), (4, "missing_value"), (5, "malformed")]

@@ -28,8 +28,11 @@ def test_cancellation_risk_ranks_well_and_is_calibrated(spark, folder):
 
 def test_review_ratings_beat_the_mean(spark, folder):
     scored = queries.review_rating_model(spark, folder).toPandas()
-    earlier = Hotel.from_folder(spark, folder).distinct("guest_feedback").where(
-        f"rating BETWEEN 1 AND 5 AND comments IS NOT NULL AND date_submitted < '{defaults.REVIEWS_SCORED_FROM}'"
+    earlier = (
+        Hotel.from_folder(spark, folder)
+        .distinct("guest_feedback")
+        .where("rating BETWEEN 1 AND 5 AND comments IS NOT NULL")
+        .where(F.to_date("date_submitted") < defaults.REVIEWS_SCORED_FROM)
     )
     [mean] = earlier.agg(F.avg("rating")).first()
     assert scored.predicted_rating.between(1, 5).all()
@@ -57,26 +60,28 @@ def test_segments_are_tight(spark, folder):
     assert distances[np.arange(len(labels)), labels].sum() <= 0.35 * (points**2).sum()
 
 
-@pytest.mark.parametrize(
-    "model, since, table, time, outcome, changed",
-    [
-        (cancellations, defaults.RISK_SCORED_FROM, "reservation", "check_in_date", "status", "Cancelled"),
-        (reviews, defaults.REVIEWS_SCORED_FROM, "guest_feedback", "date_submitted", "rating", 2),
-    ],
-    ids=["cancellations", "reviews"],
-)
-def test_scored_outcomes_change_no_prediction(
-    spark, data_dir, tmp_path, model, since, table, time, outcome, changed
-):
-    def predictions(hotel, name):
-        model.train(hotel, since, str(tmp_path / name))
-        return {row[0]: row[2] for row in model.score(hotel, since, str(tmp_path / name)).collect()}
+def assert_blind_to_scored_outcomes(model, since, hotel, altered, folder):
+    def predictions(state, name):
+        model.train(state, since, str(folder / name))
+        return {row[0]: row[2] for row in model.score(state, since, str(folder / name)).collect()}
 
-    hotel = Hotel.from_folder(spark, f"{data_dir}/sf0.001")
-    other = F.when(F.to_date(time) >= since, changed).otherwise(F.col(outcome))
     before = predictions(hotel, "before")
-    after = predictions(hotel.with_tables(**{table: hotel[table].withColumn(outcome, other)}), "after")
-    assert before and before.items() <= after.items()
+    assert before and before.items() <= predictions(altered, "after").items()
+
+
+def test_scored_statuses_change_no_risk(spark, data_dir, tmp_path):
+    hotel, since = Hotel.from_folder(spark, f"{data_dir}/sf0.001"), defaults.RISK_SCORED_FROM
+    status = F.when(F.col("check_in_date") >= since, "Cancelled").otherwise(F.col("status"))
+    altered = hotel.with_tables(reservation=hotel["reservation"].withColumn("status", status))
+    assert_blind_to_scored_outcomes(cancellations, since, hotel, altered, tmp_path)
+
+
+def test_scored_ratings_and_letter_case_change_no_prediction(spark, data_dir, tmp_path):
+    hotel, since = Hotel.from_folder(spark, f"{data_dir}/sf0.001"), defaults.REVIEWS_SCORED_FROM
+    rating = F.when(F.to_date("date_submitted") >= since, 2).otherwise(F.col("rating"))
+    changes = {"rating": rating, "comments": F.lower("comments")}
+    altered = hotel.with_tables(guest_feedback=hotel["guest_feedback"].withColumns(changes))
+    assert_blind_to_scored_outcomes(reviews, since, hotel, altered, tmp_path)
 
 
 def test_later_arrivals_change_no_forecast(spark, data_dir):

@@ -81,15 +81,17 @@ def test_balances_when_small_and_barely_too_large_offers_alternate(spark, tiny_t
             offers.append((len(offers), account, Decimal(amount), draws, Decimal(100)))
             expected.append(amount <= left)
             left -= amount if draws and amount <= left else 0
-    schema = "seq bigint, invoice bigint, amount decimal(10,2), draws boolean, balance decimal(20,2)"
-    assert by_seq(flag_fitting(spark.createDataFrame(offers, schema), "invoice"), "fits") == expected
+    schema = "seq long, invoice long, amount decimal(10,2), draws boolean, balance decimal(20,2)"
+    flagged = flag_fitting(spark.createDataFrame(offers, schema), "invoice")
+    assert by_seq(flagged, "fits") == expected
 
 
 def test_overlaps_with_empty_reversed_and_endless_ranges(spark):
     random, holds = Random(3), []
     for stay in range(160):
         start = date(1969, 10, 1) + timedelta(random.randrange(200))
-        holds.append((stay % 4, stay, start, start + timedelta(random.choice([-9, -1, 0, 1, 3, 17]))))
+        length = timedelta(random.choice([-9, -1, 0, 1, 3, 17]))
+        holds.append((stay % 4, stay, start, start + length))
     holds += [(0, 900, date(1900, 1, 1), date(9999, 12, 31)), (1, 901, *holds[1][2:])]
     expected = {
         (a[1], b[1])

@@ -30,7 +30,8 @@ SORT_ORDERS = {
 
 @pytest.fixture
 def no_broadcasts(configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.maxMetadataStringLength": "999"})
 
 
 def physical_plan(rows):

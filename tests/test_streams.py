@@ -54,7 +54,7 @@ def run_with_failures(spark, tmp_path, monkeypatch):
     def run(start):
         with stopping_before_commit(monkeypatch, number=3):
             start(output).awaitTermination()
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="died after the commit"):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="died after"):
             patch.setattr(Draft, "publish", die_after_commit)
             start(output).awaitTermination()
         start(output).awaitTermination()
@@ -136,7 +136,8 @@ def test_access_denials(spark, hotel, messy_tables, deliver, run_with_failures):
 
 def test_searches_pair_with_bookings_across_batches_and_restarts(spark, deliver, tmp_path):
     def call(seq, kind, time, **other):
-        search = {"customer_id": 1, "room_id": 7, "check_in": "2026-09-01", "check_out": "2026-09-03"}
+        dates = {"check_in": "2026-09-01", "check_out": "2026-09-03"}
+        search = {"customer_id": 1, "room_id": 7, **dates}
         return {"seq": seq, "kind": kind, "requested_at": f"2026-03-08 {time}"} | search | other
 
     search, output = call(1, "probe", "01:50:00"), str(tmp_path / "output")
