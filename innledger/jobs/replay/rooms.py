@@ -21,6 +21,9 @@ from innledger.operators.swaps import NOT_HELD, PAIR, UNAVAILABLE, VIOLATION
 from innledger.sources.hotel import Hotel
 from innledger.sources.scratch import written
 
+# A stay with no more changes than this sends each of them to all its rooms.
+FEW_CHANGES = 32
+
 _SELLABLE = "coalesce(sellable_from < seq AND seq < sellable_until, false)"
 _QUESTION = ("room_id", "epoch", "check_in", "check_out", "reservation_id")
 _ANSWERS = (
@@ -121,14 +124,13 @@ def room_events(
     unassigns = log.where("kind = 'unassign'").select("seq", "kind", *PAIR, no_pair.alias("reason"))
 
     # A change goes to every room that its stay may hold at some time.
-    possible = stack([opening, new_stays, log.where("kind = 'assign'")]).select(*PAIR).distinct()
+    naming = stack([opening, new_stays, log.where("kind = 'assign'")])
+    possible = naming.select(*PAIR).dropna().distinct()
     changed = stay_calls.where(f"{ACCEPTED} AND (kind = 'redate' OR live <> was_live)")
-    changes = (
-        stack([changed, new_stays.withColumn("live", F.lit(True))])
-        .selectExpr("seq", "'change' AS kind", *hold)
-        .join(possible.dropna(), "reservation_id")
+    changes = stack([changed, new_stays.withColumn("live", F.lit(True))]).selectExpr(
+        "seq", "'change' AS kind", *hold
     )
-    return written(stack([opening, assigns, unassigns, changes]))
+    return written(stack([opening, assigns, unassigns, _to_rooms(changes, possible, log)]))
 
 
 def screen_asks(asks: DataFrame, sellable: DataFrame) -> DataFrame:
@@ -196,6 +198,32 @@ def assignment_periods(stored: DataFrame, booked: DataFrame, moves: DataFrame) -
     return lasting.unionByName(changing).drop("lasting")
 
 
+def _to_rooms(changes: DataFrame, pairs: DataFrame, log: DataFrame) -> DataFrame:
+    """Copy the changes of stays to their rooms, without multiplying many changes by many rooms.
+
+    Where a stay changes more often than a room is asked for, each call on the room fetches the
+    stay's latest change instead. No call would see the others.
+    """
+    counts = changes.groupBy("reservation_id").agg(F.count("*").alias("changes"))
+    restless = counts.where(F.col("changes") > FEW_CHANGES)
+    if restless.isEmpty():
+        return changes.join(pairs, "reservation_id")
+
+    looks = log.where("kind IN ('book', 'probe', 'assign')").select("room_id", "seq")
+    sized = lookup(pairs, restless, "reservation_id")
+    sized = lookup(sized, looks.groupBy("room_id").count(), "room_id")
+    pairs = written(sized.selectExpr(*PAIR, "(changes > coalesce(count, 0)) IS TRUE AS fetches"))
+    fetched = with_earlier(
+        pairs.where("fetches").join(looks, "room_id"),
+        changes.selectExpr("reservation_id", "seq", "seq AS changed_at"),
+        ["reservation_id"],
+        latest=preceding_max(F.col("changed_at")),
+    )
+    seen = fetched.selectExpr(*PAIR, "latest AS seq").distinct()
+    sent = changes.join(pairs.where("NOT fetches").select(*PAIR), "reservation_id")
+    return stack([sent, changes.join(seen, ["reservation_id", "seq"])])
+
+
 class _Room:
     """The holders of one room. Diary tags are (since, reservation_id)."""
 

@@ -10,15 +10,14 @@ comments aren't part of the format.
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from innledger.functions.statuses import first_reason
 from innledger.operators.joins import flag_known
-from innledger.operators.ordering import running_sum, with_running
 from innledger.schema import Field, Table
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import checkpointed, written
 
 # Anything longer is no statement that a database would take, but the effect of a stray quote.
 MAX_STATEMENT_BYTES = 256 * 2**20
@@ -88,19 +87,32 @@ def read_insert_scripts(
 def _statements(spark: SparkSession, scripts: str, max_bytes: int) -> DataFrame:
     """Split files into statements without reading any file in one task.
 
-    Spark splits the text at every semicolon. A piece with an odd number of quotes enters or leaves
-    a text, so a running count of those tells which pieces belong together again.
+    Spark cuts the text at every semicolon. A piece with an odd number of quotes enters or leaves a
+    text, so a running count of those tells which pieces belong together again. The count runs
+    within each split of a file, and starts from the total of the splits before it.
     """
+    quotes = F.regexp_count(F.regexp_replace("value", _ESCAPE, ""), F.lit("'"))
     pieces = spark.read.text(scripts, lineSep=";").select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
         F.col("value").alias("statement"),
-        (F.regexp_count(F.regexp_replace("value", _ESCAPE, ""), F.lit("'")) % 2).alias("toggles"),
+        (quotes % 2).alias("toggles"),
+    )
+    pieces = written(pieces)
+
+    def toggles_before(window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum("toggles").over(earlier))
+
+    in_file = toggles_before(Window.partitionBy("file").orderBy("split"))
+    in_split = toggles_before(Window.partitionBy("file", "split").orderBy("place"))
+    splits = pieces.groupBy("file", "split").agg(F.sum("toggles").alias("toggles"))
+    pieces = checkpointed(
+        pieces.join(splits.select("file", "split", in_file.alias("carried")), ["file", "split"])
+        .withColumn("toggled", F.col("carried") + in_split)
+        .withColumn("cut", F.expr("IF(toggles = 1 OR toggled % 2 = 1, toggled DIV 2, NULL)"))
     )
-    toggled = running_sum(F.col("toggles"), including_self=False)
-    pieces = with_running(pieces, ["file"], ["place"], toggled=toggled)
-    cut_statement = F.expr("IF(toggles = 1 OR toggled % 2 = 1, toggled DIV 2, NULL)")
-    pieces = checkpointed(pieces.withColumn("cut", cut_statement))
 
     cut = pieces.where("cut IS NOT NULL")
     sizes = cut.groupBy("file", "cut").agg(F.sum(F.octet_length("statement") + 1).alias("bytes"))

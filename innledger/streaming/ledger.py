@@ -14,7 +14,7 @@ from innledger.operators.joins import lookup, named_by
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.stored import Stored
-from innledger.streaming.runner import commit_batches, upsert_batches
+from innledger.streaming.runner import commit_batches, thin_copies, upsert_batches
 
 TAKINGS_TABLE = "daily_takings"
 TAB_TABLE = "dining_tab"
@@ -61,13 +61,15 @@ def stream_daily_takings(
     feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the receipts and refunds per day and method. A late payment corrects its own day."""
+    payments = feed.selectExpr(
+        "payment_id",
+        "to_date(payment_date) AS payment_day",
+        "coalesce(lower(method), 'unknown') AS method",
+        "amount",
+    )
     takings = (
-        feed.dropDuplicates(["payment_id"])
-        .selectExpr(
-            "to_date(payment_date) AS payment_day",
-            "coalesce(lower(method), 'unknown') AS method",
-            "amount",
-        )
+        thin_copies(payments, "payment_id")
+        .dropDuplicates(["payment_id"])
         .groupBy("payment_day", "method")
         .agg(
             F.count("*").alias("payments"),

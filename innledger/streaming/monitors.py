@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from innledger.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, clock_micros, hour_start
 from innledger.plans.access import Policy, flag_allowed
-from innledger.streaming.runner import start_query, upsert_batches
+from innledger.streaming.runner import start_query, thin_copies, upsert_batches
 
 ACCESS_TABLE = "hourly_access"
 CONVERSION_MINUTES = 30
@@ -21,7 +21,7 @@ def stream_access_denials(
     """Count calls and denials for each account and hour with a denial. No call is too late."""
     log = feed.select("seq", "requested_at", "db_account", "db_action", "db_object")
     counts = (
-        flag_allowed(log, policy)
+        flag_allowed(thin_copies(log, "seq"), policy)
         .select(
             "seq",
             F.expr("coalesce(lower(db_account), 'unknown') AS account"),
@@ -52,10 +52,13 @@ def stream_search_conversion(
     window = CONVERSION_MINUTES * MICROS_PER_MINUTE
 
     def calls(kind: str) -> DataFrame:
-        return (
+        complete = (
             feed.where(F.col("kind") == kind)
             .select("seq", *_SEARCH, clock_micros("requested_at").alias("micros"))
             .dropna()
+        )
+        return (
+            thin_copies(complete, "seq")
             .withColumn(f"{kind}_time", F.timestamp_micros("micros"))
             .withWatermark(f"{kind}_time", lateness)
             .dropDuplicates(["seq", f"{kind}_time"])

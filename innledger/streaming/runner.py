@@ -1,7 +1,9 @@
 """Reading feeds, and committing each micro-batch exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,6 +24,20 @@ def read_feed(
     return reader.schema(TABLES[table].struct).parquet(folder)
 
 
+def thin_copies(feed: DataFrame, key: str) -> DataFrame:
+    """Drop the copies of a row that lie close together in the feed, without a shuffle.
+
+    A streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all travel to
+    one task. After this, one copy per Arrow batch does.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return feed.mapInArrow(first_copies, feed.schema)
+
+
 def start_query(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
     """Start or resume the query whose progress is kept in ``output``.
 

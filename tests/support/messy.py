@@ -24,6 +24,7 @@ _CALLS = {
     "unassign": 110,
     "pay": 170,
     "status": 120,
+    "redate": 90,
     "check_out": 70,
     "add_guest": 90,
     "edit_guest": 90,
@@ -212,6 +213,8 @@ class _Maker(Random):
         stay, room = self.argument(range(100)), self.argument([*ROOMS, *[9] * 6])
         if self.random() < {"unassign": 0.85, "assign": 0.4, "probe": 0.5}.get(kind, 0):
             stay, room = self.choice(self.pairs)
+        if self.random() < {"redate": 0.5, "status": 0.2, "check_out": 0.1}.get(kind, 0):
+            stay = 3
         if kind == "assign":
             self.pairs.append((stay, room))
         entries = {"add_event": HALLS, "drop_type": TYPES}.get(kind, range(32))

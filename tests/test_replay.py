@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from innledger import Hotel, Store
-from innledger.jobs.replay import OUTCOME_TABLE, replay_desk_requests
+from innledger.jobs.replay import OUTCOME_TABLE, replay_desk_requests, rooms
 from innledger.schema import BUILT, DELIVERED, EXPORTED, TABLES
 from innledger.session import TASK_ROWS_SETTING
 from innledger.sources.hotel import table_path
@@ -57,7 +57,8 @@ def story():
     }
 
 
-def test_messy_log(spark, messy_folder, messy_tables, tmp_path):
+def test_messy_log(spark, messy_folder, messy_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(rooms, "FEW_CHANGES", 1)
     assert_serial(replay(spark, messy_folder, tmp_path), messy_tables)
 
 
