@@ -40,7 +40,7 @@ def replay_desk_requests(
     total, done = pending.count(), 0
     size = calls_per_commit or total
 
-    while done < total or OUTCOME_TABLE not in hotel:
+    while done < total or store.latest() is None:
         if size < total and "place" not in pending.columns:
             pending = written(with_running(pending, [], ["seq"], place=running_count()))
         instalment = F.col("place").between(done + 1, done + size)

@@ -24,7 +24,10 @@ def flag_blocked(claims: DataFrame, holds: DataFrame) -> DataFrame:
     free. The ordered step therefore sees each span once, however many requests name the room, and
     its answers are joined back to the requests.
     """
-    claims = flag_clashes(checkpointed(claims), holds)
+    claims = checkpointed(claims)
+    # Claims are mostly for the future, so this bound drops the past at the scan.
+    earliest = claims.agg(F.min("check_in")).scalar()
+    claims = flag_clashes(claims, holds.where(F.col("check_out") > earliest))
     first_taker = F.when(F.col("takes"), F.col("seq"))
     spans = (
         claims.where("NOT clashes")

@@ -46,5 +46,7 @@ def scan_groups(
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    grouped = rows.repartition(*keys) if keys else rows.repartition(1)
+    # A stated number keeps adaptive execution, which judges by bytes, from merging Python's work.
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(partitions, *keys) if keys else rows.repartition(1)
     return grouped.sortWithinPartitions(*keys, *order).mapInArrow(scan_partition, result_type)

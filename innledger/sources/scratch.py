@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -13,12 +15,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if folder is None and context.master.partition("[")[0] != "local":
+    context, named = spark.sparkContext, spark.conf.get(SHARED_FOLDER_SETTING, None)
+    current = context.getCheckpointDir()
+    if named:
+        if not current or not current.startswith(files.qualified(spark, named)):
+            context.setCheckpointDir(named)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="innledger-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="innledger-"))
     return context.getCheckpointDir()
 
 
