@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from innledger.functions.money import TOTAL, total_or_zero
 from innledger.plans.billing import dining_charges, guest_bill
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 BILL_TABLE = "stored_bill"
 # The orders that the stored bills include.
@@ -25,7 +25,7 @@ def merge_dining_orders(hotel: Hotel, orders: DataFrame) -> Changes:
     Orders that are billed already are ignored, so deliveries may overlap or come twice. A bill that
     changes notes its ``previous_total`` and its number of ``new_orders``.
     """
-    fresh = checkpointed(orders.join(hotel[BILLED_ORDER_TABLE], "order_id", "left_anti"))
+    fresh = written(orders.join(hotel[BILLED_ORDER_TABLE], "order_id", "left_anti"))
     lines = hotel.narrowed(fresh, "order_id", "order_item")["order_item"]
     charges = dining_charges(fresh, lines).withColumnRenamed("dining_charge", "extra")
     additions = fresh.groupBy("reservation_id").count().join(charges, "reservation_id", "left")
@@ -44,6 +44,6 @@ def merge_dining_orders(hotel: Hotel, orders: DataFrame) -> Changes:
     )
     return Changes(
         appended={BILLED_ORDER_TABLE: fresh.select("order_id")},
-        upserted={BILL_TABLE: checkpointed(refreshed)},
+        upserted={BILL_TABLE: refreshed},
         keys={BILL_TABLE: ("reservation_id",)},
     )

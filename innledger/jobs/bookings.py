@@ -15,7 +15,7 @@ from innledger.operators.ordering import with_new_ids
 from innledger.plans.availability import holds, sellable_rooms
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 
 def create_reservations(hotel: Hotel, requests: DataFrame) -> Changes:
@@ -98,7 +98,7 @@ def judge_assignments(hotel: Hotel, requests: DataFrame) -> DataFrame:
     asked = flag_known(asked, hotel["reservation_room"].select(*swaps.PAIR), "held")
     valid = "sellable AND check_in IS NOT NULL AND amount IS NOT NULL AND NOT held"
     claims = asked.selectExpr("*", f"{valid} AS valid", f"{valid} AND live AS takes")
-    flagged = checkpointed(flag_blocked(claims, holds(hotel)))
+    flagged = written(flag_blocked(claims, holds(hotel)))
 
     first_of_pair = (
         flagged.where("valid AND NOT blocked").groupBy(*swaps.PAIR).agg(F.min("seq").alias("seq"))
@@ -117,7 +117,7 @@ def swap_rooms(hotel: Hotel, requests: DataFrame) -> Changes:
         room_unavailable=F.expr("adds AND NOT sellable"),
         constraint_violation=F.expr("adds AND check_in IS NULL"),
     )
-    moves = checkpointed(
+    moves = written(
         _with_stay_and_room(hotel, desk_calls(requests, "assign", "unassign"))
         .selectExpr(
             "*", "kind = 'assign' AS adds", "amount IS NOT NULL AS valid", "amount AS rate_applied"
@@ -126,7 +126,7 @@ def swap_rooms(hotel: Hotel, requests: DataFrame) -> Changes:
     )
     assignments = lookup(hotel["reservation_room"], _stay_dates(hotel), "reservation_id")
     outcomes = swaps.judge_moves(moves.where("refusal IS NULL"), assignments)
-    judged = checkpointed(
+    judged = written(
         moves.join(outcomes, "seq", "left").withColumn("outcome", F.coalesce("refusal", "outcome"))
     )
     reason = F.when(~F.col("outcome").isin(swaps.ADDED, swaps.REMOVED), F.col("outcome"))

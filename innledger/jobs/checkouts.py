@@ -11,7 +11,7 @@ from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, refusals
 from innledger.operators.joins import flag_known, lookup, stack
 from innledger.operators.mutations import new_rows, update_where
 from innledger.operators.ordering import with_new_ids
-from innledger.plans.billing import STAY_TABLES, stay_totals
+from innledger.plans.billing import STAY_TABLES, stay_totals_for
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
 
@@ -87,7 +87,7 @@ def judge_check_outs(hotel: Hotel, requests: DataFrame) -> DataFrame:
     """The check-out calls with the ``reason`` for refusing them, or else their invoice's values."""
     asked = desk_calls(requests, "check_out")
     first_calls = asked.groupBy("reservation_id").agg(F.min("seq").alias("first_seq"))
-    stays = stay_totals(hotel.narrowed(asked, "reservation_id", *STAY_TABLES))
+    stays = stay_totals_for(hotel, asked)
     stays = flag_known(stays.join(first_calls, "reservation_id"), hotel.ids("guest"), "known_guest")
     billable = F.expr("known_guest AND total IS NOT NULL")
     closed_already = billable & F.expr("seq > first_seq")

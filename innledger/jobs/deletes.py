@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from innledger.operators.joins import flag_known, lookup, stack
 from innledger.schema import TABLES, ForeignKey, OnDelete, Table
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed, written
+from innledger.sources.scratch import written
 
 _ROW_IDS = ("row_id", "second_id")
 
@@ -94,8 +94,8 @@ def delete_rows(hotel: Hotel, name: str, roots: DataFrame, kind: str | None = No
         _as_effects(_children(hotel, table, link, doomed), table.name, link.column)
         for table, link in unlinking
     )
-    effects = checkpointed(stack(traced))
-    outcomes = checkpointed(_outcomes(effects, name, list(doomed)))
+    effects = written(stack(traced))
+    outcomes = written(_outcomes(effects, name, list(doomed)))
     applied = lookup(effects, outcomes.where("outcome = 'deleted'"), "root", "left_semi")
 
     def affected(table: Table, effect: str) -> DataFrame:

@@ -10,7 +10,7 @@ from innledger.operators.joins import flag_known
 from innledger.operators.ordering import with_new_ids
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 HALL_EVENT = TABLES["hall_event"]
 STAFF_EVENT = TABLES["staff_event"]
@@ -41,7 +41,7 @@ def assign_event_staff(hotel: Hotel, requests: DataFrame) -> Changes:
 
 def refuse_repeated_duties(hotel: Hotel, forms: DataFrame) -> DataFrame:
     """Refuse the valid forms whose pair of staff member and event is stored or came earlier."""
-    forms = checkpointed(flag_known(forms, hotel["staff_event"].select(*STAFF_EVENT.key), "stored"))
+    forms = written(flag_known(forms, hotel["staff_event"].select(*STAFF_EVENT.key), "stored"))
     contenders = forms.where(f"{ACCEPTED} AND NOT stored")
     firsts = contenders.groupBy(*STAFF_EVENT.key).agg(F.min("seq").alias("seq"))
     reason = F.coalesce("reason", first_reason(duplicate_key=~F.col("first_of_pair")))

@@ -12,7 +12,7 @@ from innledger.operators.joins import flag_known, lookup
 from innledger.operators.mutations import new_rows
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 from innledger.sources.versions import Version
 
 GUEST = TABLES["guest"]
@@ -26,7 +26,7 @@ def register_guests(hotel: Hotel, requests: DataFrame) -> Changes:
     stored_emails = hotel["guest"].select(F.lower("email").alias("folded_email")).distinct()
     forms = flag_known(forms, hotel.ids("guest"), "id_stored")
     forms = forms.withColumn("folded_email", F.lower("email"))
-    forms = checkpointed(flag_known(forms, stored_emails, "email_stored"))
+    forms = written(flag_known(forms, stored_emails, "email_stored"))
 
     contenders = forms.where(f"{ACCEPTED} AND NOT id_stored AND NOT email_stored")
     winners = first_come_winners(contenders, [F.col("customer_id"), F.col("folded_email")])
@@ -35,7 +35,7 @@ def register_guests(hotel: Hotel, requests: DataFrame) -> Changes:
         duplicate_id=F.expr("id_stored OR won_at < seq"),
         duplicate_email=F.expr("won_at IS DISTINCT FROM seq"),
     )
-    judged = checkpointed(
+    judged = written(
         lookup(forms, ids_won, "customer_id").withColumn("reason", F.coalesce("reason", duplicate))
     )
     results = judged.selectExpr("seq", "customer_id", f"{ACCEPTED} AS accepted", "reason")
@@ -51,7 +51,7 @@ def upsert_guests(hotel: Hotel, requests: DataFrame) -> Changes:
     Fields that a form holds overwrite and the others stay. Lengths and repeated emails aren't
     checked here. Only the last value of each field survives, so one aggregation does the merge.
     """
-    edits = checkpointed(read_edits(desk_calls(requests, "edit_guest")))
+    edits = written(read_edits(desk_calls(requests, "edit_guest")))
     latest = (
         edits.where(ACCEPTED)
         .groupBy("customer_id")
@@ -62,7 +62,7 @@ def upsert_guests(hotel: Hotel, requests: DataFrame) -> Changes:
         )
     )
     # What is sent for a new guest before their first complete form is skipped.
-    merged = checkpointed(
+    merged = written(
         latest.join(hotel["guest"].withColumn("known", F.lit(True)), "customer_id", "left")
         .where("known OR first_complete IS NOT NULL")
         .selectExpr(

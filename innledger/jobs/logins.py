@@ -13,7 +13,7 @@ from innledger.operators.mutations import new_rows
 from innledger.operators.ordering import with_new_ids
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 APP_USER = TABLES["app_user"]
 _FORM_FIELDS = ("username", "password_hash", "role", "is_active")
@@ -48,7 +48,7 @@ def read_login_forms(requests: DataFrame) -> DataFrame:
 def refuse_duplicate_logins(hotel: Hotel, forms: DataFrame) -> DataFrame:
     """Refuse the valid forms whose username or staff member a stored or earlier login has."""
     values = [unique_value(APP_USER[name]) for name in APP_USER.unique]
-    forms = checkpointed(forms)
+    forms = written(forms)
     contenders = forms.where(ACCEPTED)
     for value in values:
         taken = hotel["app_user"].select(value.alias("_value"))

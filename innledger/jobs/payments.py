@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from innledger.functions.money import TOTAL
 from innledger.functions.rules import breaks_column_rule
-from innledger.functions.statuses import first_reason
+from innledger.functions.statuses import first_reason, payment_status
 from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, refusals
 from innledger.operators.balances import flag_fitting
-from innledger.operators.joins import flag_known, lookup
+from innledger.operators.joins import flag_known, lookup, named_by
 from innledger.operators.mutations import new_rows
 from innledger.operators.ordering import with_new_ids
 from innledger.plans.receivables import invoice_balances
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
 from innledger.sources.versions import Version
 
 PAYMENT = TABLES["payment"]
@@ -33,7 +32,10 @@ def record_payments(hotel: Hotel, requests: DataFrame) -> Changes:
 
 
 def judge_payments(hotel: Hotel, requests: DataFrame) -> DataFrame:
-    """The payment calls with the ``reason`` for refusing them, if any. Exact settlement passes."""
+    """The payment calls with the ``reason`` for refusing them, if any. Exact settlement passes.
+
+    ``balance`` is what the ledger left owing on the invoice before any of these calls.
+    """
     asked = desk_calls(requests, "pay")
     balances = invoice_balances(hotel, asked).selectExpr("invoice_id", "balance_due AS balance")
     storable = ~breaks_column_rule(PAYMENT, "method")
@@ -44,7 +46,8 @@ def judge_payments(hotel: Hotel, requests: DataFrame) -> DataFrame:
         exceeds_balance=F.expr("amount IS NOT NULL AND NOT fits"),
         constraint_violation=F.expr("amount IS NULL OR NOT draws"),
     )
-    return flag_fitting(offers, "invoice_id").select(*call_columns("pay"), reason.alias("reason"))
+    judged = flag_fitting(offers, "invoice_id")
+    return judged.select(*call_columns("pay"), "balance", reason.alias("reason"))
 
 
 def number_payments(hotel: Hotel, judged: DataFrame) -> DataFrame:
@@ -54,10 +57,15 @@ def number_payments(hotel: Hotel, judged: DataFrame) -> DataFrame:
 
 def add_payments(hotel: Hotel, numbered: DataFrame) -> Changes:
     """Append the accepted payment calls to the ledger, and restate their invoices."""
-    payments = new_rows(PAYMENT, numbered.where(ACCEPTED), payment_date=F.col("requested_at"))
-    recorded = Changes(appended={"payment": payments})
-    restated = restated_invoices(hotel.apply(recorded), payments)
-    return replace(recorded, upserted={"invoice": restated})
+    accepted = numbered.where(ACCEPTED)
+    owing = accepted.groupBy("invoice_id").agg((F.max("balance") - F.sum("amount")).alias("owing"))
+    total = F.col("total_amount")
+    received = (total - F.col("owing")).cast(TOTAL)
+    restated = {"amount_paid": received, "status": payment_status(received, total)}
+    return Changes(
+        appended={"payment": new_rows(PAYMENT, accepted, payment_date=F.col("requested_at"))},
+        upserted={"invoice": hotel["invoice"].join(owing, "invoice_id").withColumns(restated)},
+    )
 
 
 def restated_invoices(hotel: Hotel, touching: DataFrame) -> DataFrame:
@@ -73,9 +81,10 @@ def restated_invoices(hotel: Hotel, touching: DataFrame) -> DataFrame:
 
 def sync_invoice_status(hotel: Hotel, new_payments: DataFrame) -> Changes:
     """Restate the invoices named by payments that have just entered the ledger."""
-    restated = checkpointed(restated_invoices(hotel, new_payments))
-    touched = restated.select("invoice_id")
-    return Changes(outputs={"touched": touched}, upserted={"invoice": restated})
+    return Changes(
+        outputs={"touched": named_by(hotel.ids("invoice"), new_payments, "invoice_id")},
+        upserted={"invoice": restated_invoices(hotel, new_payments)},
+    )
 
 
 def synced_invoices(version: Version) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.mutations import update_from
 from innledger.sources.hotel import Changes, Hotel, calls
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 PRICED_KINDS = ("room_type", "hall", "menu_item")
 
@@ -22,7 +22,7 @@ def update_rates(hotel: Hotel, requests: DataFrame) -> Changes:
             F.max("seq").alias("last_seq"),
         )
     )
-    rates = checkpointed(
+    rates = written(
         hotel["master_list"]
         .where(F.col("kind").isin(*PRICED_KINDS))
         .join(latest, "entry_id", "left")

@@ -8,6 +8,8 @@ on earlier calls only, so every pass extends the prefix of the log that is right
 means that all of it is.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,9 @@ from innledger.jobs.replay.common import Crowded
 from innledger.jobs.replay.passes import settle
 from innledger.jobs.replay.tables import OUTCOME_TABLE, resulting_changes
 from innledger.operators.ordering import running_count, with_running
-from innledger.sources.hotel import Hotel
+from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
-from innledger.sources.versions import Draft, Store, Version
+from innledger.sources.versions import Store, Version
 
 __all__ = ["OUTCOME_TABLE", "replay_desk_requests"]
 
@@ -46,12 +48,15 @@ def replay_desk_requests(
         instalment = F.col("place").between(done + 1, done + size)
         log = pending.where(instalment) if size < total else pending
         try:
-            changes = resulting_changes(hotel, settle(hotel, log))
+            store.run(None, hotel, partial(_replay, log=log))
         except Crowded as crowded:
             if size == 1:
                 raise
             size = max(1, int(size / (1 + crowded.times_over)))
-            continue
-        Draft(store, None).commit(hotel, changes)
-        hotel, done = store.current(hotel), done + size
+        else:
+            hotel, done = store.current(hotel), done + size
     return store.latest()
+
+
+def _replay(hotel: Hotel, log: DataFrame) -> Changes:
+    return resulting_changes(hotel, settle(hotel, log))

@@ -14,7 +14,7 @@ from innledger.plans.availability import live_room_statuses, sellable_rooms
 from innledger.plans.receivables import invoice_balances
 from innledger.schema import STAY_STATUSES
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 
 def room_effect(old_status: Column, new_status: Column) -> Column:
@@ -33,7 +33,7 @@ def sync_room_status(hotel: Hotel, requests: DataFrame) -> Changes:
     """
     judged = judge_status_changes(hotel, requests)
     stays = last_status_changes(judged)
-    settings = checkpointed(room_settings(hotel, stays))
+    settings = written(room_settings(hotel, stays))
     return Changes(
         outputs={
             "results": rooms_as_set(hotel["room"], settings),
@@ -71,7 +71,7 @@ def last_status_changes(judged: DataFrame) -> DataFrame:
     old_status = F.expr("IF(previous IS NULL, stored_status, previous.status)")
     effect = room_effect(old_status, F.col("status"))
     setting = F.struct(F.col("seq").alias("last_seq"), effect.alias("status"))
-    return checkpointed(
+    return written(
         with_running(changes, ["reservation_id"], ["seq"], previous=previous)
         .groupBy("reservation_id")
         .agg(
@@ -105,8 +105,8 @@ def rooms_as_set(rooms: DataFrame, settings: DataFrame) -> DataFrame:
 def repair_stored_statuses(hotel: Hotel, today: date) -> Changes:
     """Correct room statuses by today's stays, and invoice balances and statuses by the ledger."""
     wrong_status = "lower(status) IS DISTINCT FROM lower(live_status)"
-    rooms = checkpointed(live_room_statuses(hotel, today).where(wrong_status))
-    invoices = checkpointed(
+    rooms = written(live_room_statuses(hotel, today).where(wrong_status))
+    invoices = written(
         invoice_balances(hotel).where(f"{wrong_status} OR amount_paid <> amount_received")
     )
     statuses = ("status AS old_status", "live_status AS new_status")

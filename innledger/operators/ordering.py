@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.joins import lookup, stack
 from innledger.session import side_by_side
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import checkpointed, written
 
 _SLICE = "_slice"
 
@@ -99,19 +99,19 @@ def with_new_ids(rows: DataFrame, name: str, existing: DataFrame, chosen: Column
     positions = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     sliced, highest = side_by_side(
         rows.sparkSession,
-        lambda: checkpointed(ranged.withColumns(positions)),
+        lambda: written(ranged.withColumns(positions)),
         lambda: existing.agg(F.max(name)).first()[0],
     )
 
     # Only one row per slice leaves the executors.
     per_slice = sliced.where(chosen).groupBy(_SLICE).agg(F.count("*"), F.min("_position"))
     next_id = (highest or 0) + 1
-    shifts = {0: 0}
+    shifts = [0]
     for number, count, first_position in sorted(per_slice.collect()):
+        shifts += [0] * (number + 1 - len(shifts))
         shifts[number] = next_id - first_position
         next_id += count
-    entries = ", ".join(f"{number}, {shift}L" for number, shift in shifts.items())
-    new_id = F.expr(f"_position + try_element_at(map({entries}), {_SLICE})")
+    new_id = F.expr(f"_position + array({', '.join(map(str, shifts))})[{_SLICE}]")
     return sliced.withColumn(name, F.when(chosen, new_id)).drop(*positions)
 
 

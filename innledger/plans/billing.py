@@ -9,6 +9,7 @@ from innledger.functions.statuses import status_in
 from innledger.operators.joins import lookup
 from innledger.schema import MONEY
 from innledger.sources.hotel import Hotel
+from innledger.sources.scratch import written
 
 # The tables whose rows name the stay that they are billed to.
 STAY_TABLES = ("reservation", "reservation_room", "dining_order")
@@ -59,6 +60,14 @@ def stay_totals(hotel: Hotel) -> DataFrame:
     return stay_charges(hotel).select("reservation_id", "customer_id", "status", total)
 
 
+def stay_totals_for(hotel: Hotel, rows: DataFrame) -> DataFrame:
+    """``stay_totals`` of only the stays that rows name, without adding up any others."""
+    named = hotel.narrowed(rows, "reservation_id", *STAY_TABLES)
+    orders = written(named["dining_order"].select("order_id", "reservation_id"))
+    named = named.with_tables(dining_order=orders).narrowed(orders, "order_id", "order_item")
+    return stay_totals(named)
+
+
 def guest_bill(hotel: Hotel) -> DataFrame:
     """The bill of each stay that has a known guest and a room, whatever its status."""
     names = hotel["guest"].select("customer_id", "full_name")
@@ -109,8 +118,7 @@ def event_bill(hotel: Hotel) -> DataFrame:
 
 def reservation_total(hotel: Hotel, enquiries: DataFrame) -> DataFrame:
     """Add to each enquiry the ``total`` of its reservation_id; null if that stay is unknown."""
-    asked = hotel.narrowed(enquiries, "reservation_id", *STAY_TABLES)
-    totals = stay_totals(asked).select("reservation_id", "total")
+    totals = stay_totals_for(hotel, enquiries).select("reservation_id", "total")
     return lookup(enquiries, totals, "reservation_id").select(*enquiries.columns, "total")
 
 

@@ -1,4 +1,4 @@
-"""Dashboard figures from mergeable sketches: one pass, and a shuffle of fixed size."""
+"""Dashboard figures from mergeable sketches, whose size doesn't grow with the tables."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

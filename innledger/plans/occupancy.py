@@ -152,12 +152,14 @@ def hall_utilisation(hotel: Hotel) -> DataFrame:
     """How full, how long and how many times over each hall is booked by uncancelled events."""
     events = hotel["hall_event"].where(is_live() & (F.col("end_time") > F.col("start_time")))
     attendance = (
-        events.join(hotel.halls, "hall_id")
+        events.groupBy("hall_id", "expected_guests")
+        .count()
+        .join(hotel.halls, "hall_id")
         .groupBy("hall_id")
         .agg(
-            F.count("*").alias("events_hosted"),
-            F.expr("count_if(expected_guests > capacity) AS over_capacity"),
-            F.sum("expected_guests").alias("guests"),
+            F.sum("count").alias("events_hosted"),
+            F.expr("sum(IF(expected_guests > capacity, count, 0)) AS over_capacity"),
+            F.expr("sum(expected_guests * count) AS guests"),
         )
     )
     return (

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,7 +48,8 @@ def concurrently(
     """Run independent Spark actions side by side, so that small ones don't idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         futures = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in futures.items()}
 

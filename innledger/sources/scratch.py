@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,8 @@ from innledger.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -45,6 +50,18 @@ def written(rows: DataFrame) -> DataFrame:
     checkpoint inherits the size estimate of its plan, which multiplies with every pass's joins.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    path = f"{_temporary_folder.get() or shared_folder(spark)}/table-{uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Keep the tables ``written`` within the block in a new folder, and remove that at its end."""
+    system, own_folder = files.locate(spark, new_folder(spark, "temporary"))
+    token = _temporary_folder.set(own_folder.toString())
+    try:
+        yield
+    finally:
+        _temporary_folder.reset(token)
+        system.delete(own_folder, True)

@@ -20,9 +20,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from innledger.operators.mutations import upsert
 from innledger.session import concurrently
 from innledger.sources import files
 from innledger.sources.hotel import Changes, Hotel
+from innledger.sources.scratch import temporary_tables, written
 from innledger.sources.stored import Stored
 
 # A table that has gathered this many appended folders is rewritten as one.
@@ -94,7 +96,10 @@ class Store:
 
     def run(self, run_id: str | None, hotel: Hotel, job: Callable[[Hotel], Changes]) -> Version:
         """Commit what a job does to ``hotel``, unless this ``run_id`` has committed already."""
-        return self.find(run_id) or Draft(self, run_id).commit(hotel, job(hotel))
+        if done := self.find(run_id):
+            return done
+        with temporary_tables(self.spark):
+            return Draft(self, run_id).commit(hotel, job(hotel))
 
     def manifest_path(self, number: int) -> str:
         return f"{self.root}/versions/{number:010d}.json"
@@ -164,15 +169,18 @@ class Draft:
         return Version(store.spark, self.number, self.run_id, tables, outputs)
 
     def _write_table(self, name: str, hotel: Hotel, changes: Changes) -> Stored:
-        old, table = hotel.stored.get(name), hotel.changed(name, changes)
+        old = hotel.stored.get(name)
         if old and name in changes.appended and _can_append(old):
             added = self.write(name, hotel.conform(name, changes.appended[name]))
             return replace(old, paths=old.paths + added.paths)
-        if old and name in changes.upserted and len(old.patches) < self.store.max_patches:
-            patch = self.write(name, hotel.conform(name, changes.upserted[name]))
-            patches = old.patches + patch.paths
-            return replace(old, schema=table.schema, patches=patches, key=changes.key(name))
-        return self.write(name, table)
+        if old and name in changes.upserted:
+            changed, key = hotel.conform(name, changes.upserted[name]), changes.key(name)
+            if len(old.patches) >= self.store.max_patches:
+                # Once the size of the change is known, a small one needs no shuffle of the table.
+                return self.write(name, upsert(hotel[name], written(changed), key))
+            patches = old.patches + self.write(name, changed).paths
+            return replace(old, schema=hotel[name].union(changed).schema, patches=patches, key=key)
+        return self.write(name, hotel.changed(name, changes))
 
 
 def open_tables(spark: SparkSession, folder: str) -> Hotel:

@@ -19,7 +19,7 @@ from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls
 from innledger.operators.mutations import update_from
 from innledger.schema import TABLES, TEXT
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import checkpointed, written
+from innledger.sources.scratch import written
 from innledger.sources.stored import Stored
 from innledger.streaming.runner import commit_batches
 
@@ -69,7 +69,7 @@ def stream_room_status(
         nearby = hotel.narrowed(calls, "reservation_id", "reservation", "reservation_room")
         judged = statuses.judge_status_changes(nearby, calls)
         stays = statuses.last_status_changes(judged)
-        settings = checkpointed(statuses.room_settings(nearby, stays))
+        settings = written(statuses.room_settings(nearby, stays))
         upserted = {
             "reservation": update_from(nearby["reservation"], stays, "reservation_id"),
             "room": update_from(hotel["room"], settings, "room_id"),

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.stored import Stored
-from innledger.sources.versions import Draft, Store
+from innledger.sources.versions import Store
 
 # A batch writes only the rows it changes. After this many, a table is rewritten in one piece.
 MAX_PATCHES = 16
@@ -68,9 +68,8 @@ def commit_batches(
         if store.find(run_id):
             # Stateful operators save their state only when the batch is read to its end.
             batch.write.format("noop").mode("append").save()
-            return
-        current = store.current(hotel)
-        Draft(store, run_id).commit(current, step(current, batch))
+        else:
+            store.run(run_id, store.current(hotel), lambda current: step(current, batch))
 
     sink = stream.writeStream.outputMode("update").foreachBatch(commit)
     return start_query(sink, output, interval)
