@@ -18,7 +18,7 @@ from innledger.jobs.replay.passes import settle
 from innledger.jobs.replay.tables import OUTCOME_TABLE, resulting_changes
 from innledger.operators.ordering import running_count, with_running
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import written
+from innledger.sources.scratch import temporary_tables, written
 from innledger.sources.versions import Store, Version
 
 __all__ = ["OUTCOME_TABLE", "replay_desk_requests"]
@@ -38,10 +38,14 @@ def replay_desk_requests(
     pending = requests.distinct()
     if OUTCOME_TABLE in hotel:
         pending = pending.join(hotel[OUTCOME_TABLE], "seq", "left_anti")
-    pending = written(pending)
-    total, done = pending.count(), 0
-    size = calls_per_commit or total
+    with temporary_tables(hotel.spark):
+        _commit_instalments(store, hotel, written(pending), calls_per_commit)
+    return store.latest()
+
 
+def _commit_instalments(store: Store, hotel: Hotel, pending: DataFrame, size: int | None) -> None:
+    total, done = pending.count(), 0
+    size = size or total
     while done < total or store.latest() is None:
         if size < total and "place" not in pending.columns:
             pending = written(with_running(pending, [], ["seq"], place=running_count()))
@@ -55,7 +59,6 @@ def replay_desk_requests(
             size = max(1, int(size / (1 + crowded.times_over)))
         else:
             hotel, done = store.current(hotel), done + size
-    return store.latest()
 
 
 def _replay(hotel: Hotel, log: DataFrame) -> Changes:

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import nights
-from innledger.operators.joins import lookup
+from innledger.models.training import training_set
+from innledger.operators.joins import lookup, stack
 from innledger.sources.hotel import Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 # A customer's own cancellation rate counts as much as the general one after this many stays.
 _PRIOR_STAYS = 5
@@ -32,7 +33,7 @@ _FEATURES = (
 
 def train(hotel: Hotel, before: date, model_folder: str) -> None:
     """Fit on the stays with a status that arrive before a day, and save to a new folder."""
-    stays = checkpointed(
+    stays = written(
         _stays(hotel)
         .where((F.col("check_in_date") < before) & F.isnotnull("cancelled"))
         .withColumn("label", F.col("cancelled").cast("int"))
@@ -47,7 +48,9 @@ def train(hotel: Hotel, before: date, model_folder: str) -> None:
     # A stay is taken out of its own customer's history, or the feature would leak its label.
     others = {"stays": F.expr("stays - 1"), "cancellations": F.expr("cancellations - label")}
     examples = _with_history(stays, model_folder).withColumns(others)
-    examples = examples.select("label", _feature_vector(), F.lit(1.0).alias("weight"))
+    examples = examples.select(
+        "reservation_id", "label", _feature_vector(), F.lit(1.0).alias("weight")
+    )
     # One faint example of each outcome keeps the fit defined when the history lacks either.
     prior = hotel.spark.range(0, 2, numPartitions=1).select(
         F.col("id").alias("label"),
@@ -58,7 +61,8 @@ def train(hotel: Hotel, before: date, model_folder: str) -> None:
     learner = GeneralizedLinearRegression(
         family="binomial", weightCol="weight", regParam=0.01, tol=1e-3
     )
-    learner.fit(checkpointed(examples.unionByName(prior))).save(f"{model_folder}/model")
+    model = learner.fit(training_set(stack([examples, prior]), "reservation_id", "label"))
+    model.save(f"{model_folder}/model")
 
 
 def score(hotel: Hotel, since: date, model_folder: str) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innledger.models.training import training_set
+from innledger.operators.joins import stack
 from innledger.sources.hotel import Hotel
-from innledger.sources.scratch import checkpointed
 
 LOWEST_RATING, HIGHEST_RATING = 1, 5
 
@@ -20,10 +21,10 @@ def train(hotel: Hotel, before: date, model_folder: str) -> None:
     """Fit on the reviews submitted before a day, and save to a new folder."""
     reviews = _reviews(hotel).where(F.to_date("date_submitted") < before)
     # One blank, middling review keeps the fit defined when there is no history yet.
-    prior = hotel.spark.range(1, numPartitions=1, end=2).selectExpr("3 AS rating", "'' AS comments")
-    examples = _with_features(reviews.select("rating", "comments").unionByName(prior))
+    prior = hotel.spark.range(1).selectExpr("3 AS rating", "'' AS comments")
+    examples = _with_features(stack([reviews, prior])).select("feedback_id", "rating", "features")
     learner = LinearRegression(labelCol="rating", regParam=0.3, maxIter=20, tol=1e-3)
-    learner.fit(checkpointed(examples.select("rating", "features"))).save(model_folder)
+    learner.fit(training_set(examples, "feedback_id")).save(model_folder)
 
 
 def score(hotel: Hotel, since: date, model_folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import nights
 from innledger.functions.statuses import status_in
+from innledger.models.training import training_set
 from innledger.session import concurrently
 from innledger.sources.hotel import Hotel
-from innledger.sources.scratch import checkpointed
+from innledger.sources.scratch import written
 
 SEGMENTS = 5
 
@@ -27,7 +28,7 @@ def guest_segments(hotel: Hotel, today: date, segments: int = SEGMENTS) -> DataF
     Guests are compared by ln(1 + x) of each measure that varies, scaled to mean 0 and variance 1.
     """
     over = (nights() > 0) & (F.col("check_out_date") <= today)
-    guests = checkpointed(
+    guests = written(
         hotel["reservation"]
         .where(status_in("status", "Completed") & over)
         .groupBy("customer_id")
@@ -50,7 +51,7 @@ def guest_segments(hotel: Hotel, today: date, segments: int = SEGMENTS) -> DataF
 
     point = array_to_vector(F.array(*coordinates)).alias("features")
     # The measures are small whole numbers, so there are far fewer distinct points than guests.
-    points = checkpointed(guests.groupBy(*_MEASURES).count().select(point, "count"))
+    points = training_set(guests.groupBy(*_MEASURES).count().select("*", point), *_MEASURES)
 
     def fit(seed: int) -> KMeansModel:
         learner = KMeans(

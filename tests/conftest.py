@@ -6,6 +6,7 @@ from pyspark import inheritable_thread_target
 
 from innledger import build_session
 from innledger.session import TASK_ROWS_SETTING
+from innledger.sources.versions import Draft
 from tests.support import messy, write_delivery
 
 
@@ -48,6 +49,27 @@ def tiny_tasks(configure):
     configure({TASK_ROWS_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def stopping(monkeypatch):
+    """Expect a run that dies just before, or just after, it publishes a version of ``output``."""
+    stops, publish = {}, Draft.publish
+
+    def publish_or_stop(draft, tables, outputs):
+        after_commit = stops.pop((draft.store.root.removeprefix("file:"), draft.number), None)
+        if after_commit is None:
+            return publish(draft, tables, outputs)
+        if after_commit:
+            publish(draft, tables, outputs)
+        raise InterruptedError("stopped for the test")
+
+    def expect_stop(output, version, after_commit=False):
+        stops[str(output), version] = after_commit
+        return pytest.raises(Exception, match="stopped for the test")
+
+    monkeypatch.setattr(Draft, "publish", publish_or_stop)
+    return expect_stop
+
+
 @pytest.fixture(scope="session")
 def finished_cases():
     return {}

@@ -1,20 +1,17 @@
 """Building small tables for tests, and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from innledger import Hotel, schema
 from innledger.schema import DELIVERED, TABLES
 from innledger.sources.hotel import table_path
-from innledger.sources.versions import Draft
 
 _FILLERS = {
     schema.ID: 1,
@@ -98,18 +95,3 @@ def assert_matches_sql(rows, folder, statement):
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*table.to_pydict().values()) for table in (actual, expected)))
-
-
-@contextmanager
-def stopping_before_commit(monkeypatch, number):
-    """Expect a run that writes all its files for a version, and dies before publishing it."""
-    publish = Draft.publish
-
-    def stop(draft, tables, outputs):
-        if draft.number == number:
-            raise InterruptedError("stopped for the test")
-        return publish(draft, tables, outputs)
-
-    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Draft, "publish", stop)
-        yield

@@ -8,7 +8,7 @@ from innledger.jobs.replay import OUTCOME_TABLE, replay_desk_requests, rooms
 from innledger.schema import BUILT, DELIVERED, EXPORTED, TABLES
 from innledger.session import TASK_ROWS_SETTING
 from innledger.sources.hotel import table_path
-from tests.support import assert_same_rows, by_seq, stopping_before_commit, tuples, write_delivery
+from tests.support import assert_same_rows, by_seq, tuples, write_delivery
 from tests.support.serial import SerialDesk
 
 RESULTS = ("reason", "new_id", "payment_id", "available", "total")
@@ -57,36 +57,33 @@ def story():
     }
 
 
-def test_messy_log(spark, messy_folder, messy_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(rooms, "FEW_CHANGES", 1)
-    assert_serial(replay(spark, messy_folder, tmp_path), messy_tables)
+@pytest.mark.parametrize("delivery", ["messy", "sample", "empty"])
+def test_replay_equals_serial_processing(
+    spark, messy_folder, empty_folder, data_dir, tmp_path, monkeypatch, with_other_cases, delivery
+):
+    monkeypatch.setattr(rooms, "FEW_CHANGES", 3)
+    folders = {"messy": messy_folder, "sample": f"{data_dir}/sf0.001", "empty": empty_folder}
 
+    def check(delivery):
+        folder = folders[delivery]
+        tables = {name: pq.read_table(table_path(folder, name)).to_pylist() for name in DELIVERED}
+        assert_serial(replay(spark, folder, tmp_path / delivery), tables)
 
-def test_delivered_log(spark, data_dir, tmp_path):
-    folder = f"{data_dir}/sf0.001"
-    tables = {name: pq.read_table(table_path(folder, name)).to_pylist() for name in DELIVERED}
-    assert_serial(replay(spark, folder, tmp_path), tables)
+    with_other_cases(check)
 
 
-def test_empty_log(spark, empty_folder, tmp_path):
-    assert_serial(replay(spark, empty_folder, tmp_path), {})
-
-
-def test_restart_goes_on_after_the_last_commit(spark, story, tmp_path, monkeypatch):
+def test_a_crowded_room_shortens_the_instalments_and_a_restart_goes_on_from_them(
+    spark, story, tmp_path, configure, stopping
+):
+    configure({TASK_ROWS_SETTING: "4"})
     folder, output = write_delivery(tmp_path, **story), tmp_path / "out"
-    with stopping_before_commit(monkeypatch, number=2):
-        replay(spark, folder, output, calls_per_commit=6)
-    assert Store(spark, str(output)).latest().hotel[OUTCOME_TABLE].count() == 6
+    with stopping(output, version=1, after_commit=True):
+        replay(spark, folder, output)
+    assert 0 < Store(spark, str(output)).latest().hotel[OUTCOME_TABLE].count() < 6
 
-    version = replay(spark, folder, output)
+    version = replay(spark, folder, output, calls_per_commit=5)
+    assert version.number == 3
     assert_serial(version, story)
     refusals = {2: "room_unavailable", 3: "blocked", 10: "exceeds_balance"}
     assert by_seq(version.hotel[OUTCOME_TABLE], "reason") == [refusals.get(n) for n in range(11)]
     assert replay(spark, folder, output).number == version.number
-
-
-def test_a_crowded_room_shortens_the_instalments(spark, story, tmp_path, configure):
-    configure({TASK_ROWS_SETTING: "4"})
-    version = replay(spark, write_delivery(tmp_path, **story), tmp_path / "out")
-    assert version.number > 1
-    assert_serial(version, story)

@@ -20,7 +20,7 @@ from innledger.jobs import (
 )
 from innledger.plans import billing, quality
 from innledger.schema import BUILT, EXPORTED, TABLES
-from tests.support import assert_same_rows, stopping_before_commit, tuples
+from tests.support import assert_same_rows, tuples
 from tests.support.serial import SerialDesk
 
 KINDS = {
@@ -85,9 +85,9 @@ def test_jobs_chain_through_versions(hotel, messy_tables, tmp_path):
     assert_same_tables(version.hotel, desk, ["master_list", *BUILT])
 
 
-def test_a_restarted_run_takes_effect_once(spark, hotel, tmp_path, monkeypatch):
+def test_a_restarted_run_takes_effect_once(spark, hotel, tmp_path, stopping):
     log, output = hotel["desk_request"], str(tmp_path)
-    with stopping_before_commit(monkeypatch, number=1):
+    with stopping(output, version=1):
         run_job(payments.record_payments, hotel, log, output)
     assert Store(spark, output).latest() is None
 

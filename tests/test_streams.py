@@ -1,4 +1,4 @@
-"""Streams end as their bulk forms do, across a failure, repeats and late rows."""
+"""Streams end as their bulk forms do, across failures, repeats and late rows."""
 
 import os
 from collections import Counter
@@ -13,16 +13,17 @@ from innledger.plans.access import Policy, access_audit
 from innledger.plans.billing import dining_charges
 from innledger.schema import TABLES
 from innledger.sources.stored import Stored
-from innledger.sources.versions import Draft
 from innledger.streaming import desk, ledger, monitors
 from innledger.streaming.runner import current_tables, read_feed
-from tests.support import arrow_table, assert_same_rows, stopping_before_commit, tuples
+from tests.support import arrow_table, assert_same_rows, tuples
 from tests.support.serial import SerialDesk
 
-
-@pytest.fixture
-def hotel(spark, messy_folder):
-    return Hotel.from_folder(spark, messy_folder)
+# For each kind of call: its stream, and the tables that it changes.
+DESK_STREAMS = {
+    "assign": (desk.stream_booking_guard, ["reservation_room"]),
+    "pay": (desk.stream_record_payments, ["payment", "invoice"]),
+    "status": (desk.stream_room_status, ["reservation", "room"]),
+}
 
 
 @pytest.fixture
@@ -36,68 +37,59 @@ def deliver(spark, tmp_path):
             number = len(os.listdir(folder))
             path = folder / f"{number}.parquet"
             pq.write_table(arrow_table(table, rows), path)
-            os.utime(path, (1_800_000_000 + number,) * 2)
+            os.utime(path, (1_700_000_000 + number,) * 2)
         return read_feed(spark, str(folder), table, files_per_batch=1)
 
     return add
 
 
 @pytest.fixture
-def run_with_failures(spark, tmp_path, monkeypatch):
+def run_with_failures(spark, tmp_path, stopping):
     """Run a stream whose second batch dies once before its commit and once just after it."""
-    output, publish = str(tmp_path / "output"), Draft.publish
-
-    def die_after_commit(draft, tables, outputs):
-        publish(draft, tables, outputs)
-        raise InterruptedError("died after the commit")
-
-    def run(start):
-        with stopping_before_commit(monkeypatch, number=3):
-            start(output).awaitTermination()
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="died after"):
-            patch.setattr(Draft, "publish", die_after_commit)
-            start(output).awaitTermination()
-        start(output).awaitTermination()
+
+    def run(stream, *inputs):
+        output = str(tmp_path / stream.__name__)
+        for after_commit in (False, True):
+            with stopping(output, version=3, after_commit=after_commit):
+                stream(*inputs, output).awaitTermination()
+        stream(*inputs, output).awaitTermination()
         assert Store(spark, output).latest().number == 4
         return current_tables(spark, output)
 
     return run
 
 
-def thirds(rows):
-    size = len(rows) // 3
-    return rows[:size], rows[size : 2 * size], rows[2 * size :]
+@pytest.fixture
+def hotel(spark, messy_folder):
+    return Hotel.from_folder(spark, messy_folder)
 
 
 def with_late_repeats(rows):
-    first, second, third = thirds(rows)
+    size = len(rows) // 3
+    first, second, third = rows[:size], rows[size : 2 * size], rows[2 * size :]
     return first, second + first[::2], third + first[1::2]
 
 
-@pytest.mark.parametrize(
-    "stream, kind, changed",
-    [
-        (desk.stream_booking_guard, "assign", ["reservation_room"]),
-        (desk.stream_record_payments, "pay", ["payment", "invoice"]),
-        (desk.stream_room_status, "status", ["reservation", "room"]),
-    ],
-)
-def test_desk_streams(hotel, messy_tables, deliver, run_with_failures, stream, kind, changed):
+@pytest.mark.parametrize("kind", DESK_STREAMS)
+def test_desk_streams(hotel, messy_tables, deliver, run_with_failures, with_other_cases, kind):
     calls = sorted(messy_tables["desk_request"], key=lambda call: call["seq"])
     feed = deliver("desk_request", *with_late_repeats(calls))
-    final = run_with_failures(lambda output: stream(hotel, feed, output))
 
-    serial = SerialDesk(messy_tables)
-    expected = [(seq, found.get("reason")) for seq, found in serial.replay(kind).items()]
-    assert_same_rows(tuples(final[desk.DECISION_TABLE], "seq", "reason"), expected)
-    for name in changed:
-        assert_same_rows(tuples(final[name]), serial.tuples(name))
+    def check(kind):
+        stream, changed = DESK_STREAMS[kind]
+        final, serial = run_with_failures(stream, hotel, feed), SerialDesk(messy_tables)
+        expected = [(seq, found.get("reason")) for seq, found in serial.replay(kind).items()]
+        assert_same_rows(tuples(final[desk.DECISION_TABLE], "seq", "reason"), expected)
+        for name in changed:
+            assert_same_rows(tuples(final[name]), serial.tuples(name))
+
+    with_other_cases(check)
 
 
 def test_invoice_status(hotel, messy_tables, deliver, run_with_failures):
     feed = deliver("payment", *with_late_repeats(messy_tables["payment"]))
     start = hotel.with_tables(payment=Stored(TABLES["payment"].struct))
-    final = run_with_failures(lambda output: ledger.stream_invoice_status(start, feed, output))
+    final = run_with_failures(ledger.stream_invoice_status, start, feed)
     in_bulk = hotel.apply(sync_invoice_status(hotel, hotel["payment"]))
     assert tuples(final["invoice"]) == tuples(in_bulk["invoice"])
     assert tuples(final["payment"]) == tuples(hotel.distinct("payment"))
@@ -106,7 +98,7 @@ def test_invoice_status(hotel, messy_tables, deliver, run_with_failures):
 def test_dining_tabs(hotel, messy_tables, deliver, run_with_failures):
     lines = messy_tables["order_item"]
     feed = deliver("order_item", lines[::3], lines[1::3], lines[2::3])
-    final = run_with_failures(lambda output: ledger.stream_dining_tabs(hotel, feed, output))
+    final = run_with_failures(ledger.stream_dining_tabs, hotel, feed)
     in_bulk = dining_charges(hotel["dining_order"], hotel["order_item"])
     assert tuples(final[ledger.TAB_TABLE], *in_bulk.columns) == tuples(in_bulk)
     orphans = hotel["order_item"].where("order_id = 999")
@@ -117,8 +109,8 @@ def test_a_late_payment_corrects_its_day(deliver, run_with_failures):
     early = {"payment_id": 1, "payment_date": "2026-01-01 23:59", "amount": 10, "method": "Cash"}
     later = {"payment_id": 2, "payment_date": "2026-08-01 00:00", "amount": 5, "method": None}
     refund = early | {"payment_id": 3, "amount": -4, "method": "CASH"}
-    feed = deliver("payment", [early], [later, early], [refund, later])
-    final = run_with_failures(lambda output: ledger.stream_daily_takings(feed, output))
+    feed = deliver("payment", [early, early], [later, early], [refund, later])
+    final = run_with_failures(ledger.stream_daily_takings, feed)
     assert tuples(final[ledger.TAKINGS_TABLE]) == [
         (date(2026, 1, 1), "cash", 2, 10, 4),
         (date(2026, 8, 1), "unknown", 1, 5, 0),
@@ -128,7 +120,7 @@ def test_a_late_payment_corrects_its_day(deliver, run_with_failures):
 def test_access_denials(spark, hotel, messy_tables, deliver, run_with_failures):
     policy = Policy.standard(spark)
     feed = deliver("desk_request", *with_late_repeats(messy_tables["desk_request"]))
-    final = run_with_failures(lambda output: monitors.stream_access_denials(feed, policy, output))
+    final = run_with_failures(monitors.stream_access_denials, feed, policy)
     denied = access_audit(hotel["desk_request"], policy).where("NOT allowed").collect()
     expected = Counter("unknown" if c.db_account is None else c.db_account.lower() for c in denied)
     assert dict(tuples(final[monitors.ACCESS_TABLE].groupBy("account").sum("denied"))) == expected

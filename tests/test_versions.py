@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from innledger import Changes, Hotel, Store, open_tables
+from innledger.session import side_by_side
 from innledger.sources import scratch, versions
 from innledger.sources.versions import Draft
-from tests.support import frame, stopping_before_commit, tuples, write_delivery
+from tests.support import frame, tuples, write_delivery
 
 
 @pytest.fixture
@@ -30,10 +31,10 @@ def statuses(hotel):
     return [status for _, status in tuples(hotel["room"], "room_id", "status")]
 
 
-def test_readers_see_all_of_a_run_or_none(spark, hotel, tmp_path, monkeypatch):
+def test_readers_see_all_of_a_run_or_none(spark, hotel, tmp_path, stopping):
     store = Store(spark, str(tmp_path / "a store"))
     first = store.run("first", hotel, set_room(1, "Occupied"))
-    with stopping_before_commit(monkeypatch, number=2):
+    with stopping(tmp_path / "a store", version=2):
         store.run("second", first.hotel, set_room(2, "Maintenance"))
     seen = open_tables(spark, store.root)
     assert (statuses(seen), seen["guest"].count()) == (["Occupied", "Available"], 1)
@@ -72,6 +73,19 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared)
 
 
+def test_a_run_removes_its_own_scratch_tables_only(spark, hotel, tmp_path):
+    earlier, made = scratch.written(spark.range(3)), []
+
+    def job(_):
+        [rows] = side_by_side(spark, lambda: scratch.written(earlier))
+        made.extend(rows.inputFiles())
+        return Changes(outputs={"results": rows})
+
+    version = Store(spark, str(tmp_path / "store")).run(None, hotel, job)
+    assert made and not any(Path(file.removeprefix("file:")).exists() for file in made)
+    assert version.results.count() == earlier.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.innledger.notSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
