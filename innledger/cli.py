@@ -17,6 +17,7 @@ from innledger.jobs import (
     guests,
     loading,
     logins,
+    migration,
     payments,
     publishing,
     rates,
@@ -145,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "tables", "output", "run-id")
     load_scripts = add("load-scripts", _load_scripts, "scripts", "script-table", "output", "run-id")
     load_scripts.add_argument("table", choices=TABLES)
+    add("migrate", _migrate, "scripts", "output", "run-id")
     add("dump-scripts", _dump_scripts, "tables", "scripts").add_argument("table", choices=TABLES)
     job = add("job", _job, "tables", "requests", "output", "run-id")
     job.add_argument("name", choices=REQUEST_JOBS)
@@ -182,6 +184,11 @@ def _load_scripts(spark: SparkSession, options: argparse.Namespace) -> Version:
     )
 
 
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> Version:
+    """Load a whole operational database from its INSERT scripts."""
+    return migration.migrate_database(spark, options.scripts, options.output, options.run_id)
+
+
 def _dump_scripts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write a table as INSERT scripts."""
     rows = open_tables(spark, options.tables)[options.table]

@@ -22,8 +22,8 @@ def whole_hours(start: str, end: str) -> Column:
 
 
 def clock_micros(time: str) -> Column:
-    """Wall-clock microseconds since the start of 1970."""
-    return F.expr(f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND")
+    """Wall-clock microseconds since the start of the year 1."""
+    return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND")
 
 
 def hour_start(time: str) -> Column:

@@ -15,7 +15,7 @@ from innledger.operators.mutations import as_declared
 from innledger.schema import EXPORTED, TABLES, Table
 from innledger.session import concurrently
 from innledger.sources.hotel import Changes, Hotel, table_path
-from innledger.sources.insert_scripts import read_insert_scripts
+from innledger.sources.insert_scripts import inserted_rows, read_statements
 from innledger.sources.stored import Stored
 from innledger.sources.versions import Draft, Store, Version
 
@@ -48,7 +48,9 @@ def load_database(
     return load_tables(open_delivery(spark, folder), output, run_id)
 
 
-def load_tables(hotel: Hotel, output: str, run_id: str | None = None) -> Version:
+def load_tables(
+    hotel: Hotel, output: str, run_id: str | None = None, **more_outputs: DataFrame
+) -> Version:
     """Commit the rows that a database with the declared constraints would take.
 
     Identical rows count once. Parents load before their children, so a refused row takes its
@@ -73,8 +75,8 @@ def load_tables(hotel: Hotel, output: str, run_id: str | None = None) -> Version
             refused[f"refused_{name}"] = Stored(rows.schema, paths.get("refused", ()))
             written = Stored(rows.schema, tuple(folders.values())).read(hotel.spark)
             tallies.append(written.selectExpr(f"'{name}' AS table_name", "copies", "reasons"))
-    results = draft.write("results", _load_summary(hotel.spark, tallies))
-    return draft.publish(loaded, refused | {"results": results})
+    outputs = draft.write_all({"results": _load_summary(hotel.spark, tallies), **more_outputs})
+    return draft.publish(loaded, refused | outputs)
 
 
 def ingest_reservations(reservations: DataFrame, output: str, run_id: str | None = None) -> Version:
@@ -120,7 +122,8 @@ def load_insert_scripts(
     """
 
     def load(_: Hotel) -> Changes:
-        rows, unreadable = read_insert_scripts(spark, scripts, TABLES[table], script_table)
+        statements = read_statements(spark, scripts)
+        rows, unreadable = inserted_rows(statements, TABLES[table], script_table)
         return Changes(outputs={"refused": unreadable}, replaced={table: rows.distinct()})
 
     return Store(spark, output).run(run_id, Hotel(spark, {}), load)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from innledger.functions.money import count_or_zero
 from innledger.functions.statuses import first_reason, is_live, is_sellable, status_in
-from innledger.operators.intervals import flag_clashes, free_periods, join_days_to_ranges
+from innledger.operators.intervals import (
+    CLASHES,
+    DISTANT_PAST,
+    flag_clashes,
+    free_periods,
+    join_days_to_ranges,
+    latest_ends,
+)
 from innledger.operators.joins import flag_known, lookup, not_named_by, stack
 from innledger.session import side_by_side
 from innledger.sources.hotel import Hotel
@@ -110,8 +117,17 @@ def room_is_available(hotel: Hotel, searches: DataFrame) -> DataFrame:
     A room is available if it is sellable and no hold overlaps the dates. The hold of the search's
     own reservation_id, if it gives one, is left out, so that a booking can be edited.
     """
-    flagged = flag_clashes(flag_known(searches, sellable_rooms(hotel), "sellable"), holds(hotel))
-    return flagged.selectExpr(*searches.columns, "sellable AND NOT clashes AS available")
+    # Nothing begins before the distant past, so a search without a departure clashes with nothing.
+    dated = searches.withColumn("departure", F.coalesce("check_out", F.expr(DISTANT_PAST)))
+    outlook = (
+        latest_ends(dated.selectExpr("room_id", "departure AS check_out"), holds(hotel))
+        .join(sellable_rooms(hotel), "room_id")
+        .withColumnRenamed("check_out", "departure")
+        .withColumn("sellable", F.lit(True))
+    )
+    return lookup(dated, outlook, ["room_id", "departure"]).selectExpr(
+        *searches.columns, f"sellable IS TRUE AND ({CLASHES}) IS NOT TRUE AS available"
+    )
 
 
 def screen_date_changes(hotel: Hotel, changes: DataFrame) -> DataFrame:
@@ -123,7 +139,7 @@ def screen_date_changes(hotel: Hotel, changes: DataFrame) -> DataFrame:
     asked = changes.where("check_out > check_in").select(*question).distinct()
     rooms = asked.join(hotel["reservation_room"], "reservation_id").select(*question, "room_id")
     answers = (
-        room_is_available(hotel, rooms)
+        room_is_available(hotel, written(rooms))
         .groupBy(*question)
         .agg(F.count("*").alias("rooms"), F.expr("count_if(NOT available) AS rooms_unavailable"))
     )

@@ -53,43 +53,15 @@ def write_insert_scripts(
     tuples.mapInArrow(statements, "value string").write.text(folder)
 
 
-def read_insert_scripts(
-    spark: SparkSession,
-    scripts: str,
-    table: Table,
-    script_table: str | None = None,
-    max_statement_bytes: int = MAX_STATEMENT_BYTES,
-) -> tuple[DataFrame, DataFrame]:
-    """A table's rows in the scripts, and the statements that can't be read, with a ``reason``.
-
-    Values are matched to columns by name; columns that a statement omits get their defaults. A
-    statement loads whole or not at all. Inserts into other tables and USE lines are passed over.
-    """
-    target = F.lower(F.regexp_extract("statement", _TARGET, 1))
-    relevant = target.isin("", (script_table or table.name).lower())
-    statements = _statements(spark, scripts, max_statement_bytes).where(
-        F.col("oversized") | (relevant & ~F.col("statement").rlike(_NO_DATA))
-    )
-    parsed = _tokenised(statements, table).withColumn(
-        "rows", F.transform("tokens", lambda row: _typed_row(row, table))
-    )
-    judged = checkpointed(
-        parsed.withColumn("reason", _refusal(table)).selectExpr(
-            "file",
-            "reason",
-            "IF(reason IS NULL, NULL, statement) AS statement",
-            "IF(reason IS NULL, rows, NULL) AS rows",
-        )
-    )
-    return judged.selectExpr("inline(rows)"), judged.where("reason IS NOT NULL").drop("rows")
-
-
-def _statements(spark: SparkSession, scripts: str, max_bytes: int) -> DataFrame:
-    """Split files into statements without reading any file in one task.
+def read_statements(
+    spark: SparkSession, scripts: str, max_bytes: int = MAX_STATEMENT_BYTES
+) -> DataFrame:
+    """Each ``statement`` of each ``file``, found without reading any file in one task.
 
     Spark cuts the text at every semicolon. A piece with an odd number of quotes enters or leaves a
     text, so a running count of those tells which pieces belong together again. The count runs
-    within each split of a file, and starts from the total of the splits before it.
+    within each split of a file, and starts from the total of the splits before it. Pieces that
+    together would be ``oversized`` stay apart.
     """
     quotes = F.regexp_count(F.regexp_replace("value", _ESCAPE, ""), F.lit("'"))
     pieces = spark.read.text(scripts, lineSep=";").select(
@@ -127,6 +99,33 @@ def _statements(spark: SparkSession, scripts: str, max_bytes: int) -> DataFrame:
     return whole.unionByName(rejoined)
 
 
+def inserted_rows(
+    statements: DataFrame, table: Table, script_table: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A table's rows in the statements, and those that can't be read, with a ``reason``.
+
+    Values are matched to columns by name; columns that a statement omits get their defaults. A
+    statement loads whole or not at all. Inserts into other tables and USE lines are passed over.
+    """
+    target = F.lower(F.regexp_extract("statement", _TARGET, 1))
+    relevant = target.isin("", (script_table or table.name).lower())
+    statements = statements.where(
+        F.col("oversized") | (relevant & ~F.col("statement").rlike(_NO_DATA))
+    )
+    parsed = _tokenised(statements, table).withColumn(
+        "rows", F.transform("tokens", lambda row: _typed_row(row, table))
+    )
+    judged = checkpointed(
+        parsed.withColumn("reason", _refusal(table)).selectExpr(
+            "file",
+            "reason",
+            "IF(reason IS NULL, NULL, statement) AS statement",
+            "IF(reason IS NULL, rows, NULL) AS rows",
+        )
+    )
+    return judged.selectExpr("inline(rows)"), judged.where("reason IS NOT NULL").drop("rows")
+
+
 def _tokenised(statements: DataFrame, table: Table) -> DataFrame:
     """Add the ``columns`` that a statement fills and, if well formed, its rows' ``tokens``."""
 

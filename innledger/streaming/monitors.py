@@ -57,12 +57,14 @@ def stream_search_conversion(
             .select("seq", *_SEARCH, clock_micros("requested_at").alias("micros"))
             .dropna()
         )
+        # A watermark needs an instant, and starts at 1970. Counting from the year 1 keeps even a
+        # call with a zeroed clock above it; only differences between these instants mean anything.
         return (
             thin_copies(complete, "seq")
             .withColumn(f"{kind}_time", F.timestamp_micros("micros"))
             .withWatermark(f"{kind}_time", lateness)
             .dropDuplicates(["seq", f"{kind}_time"])
-            .withColumn("slot", F.expr(f"(micros - pmod(micros, {window})) DIV {window}"))
+            .withColumn("slot", F.expr(f"micros DIV {window}"))
             .withColumnsRenamed({name: f"{kind}_{name}" for name in ("seq", "micros", *_SEARCH)})
         )
 

@@ -6,7 +6,7 @@ import pytest
 
 from innledger import Hotel
 from innledger.schema import EXPORTED, TABLES
-from innledger.sources.insert_scripts import read_insert_scripts, write_insert_scripts
+from innledger.sources.insert_scripts import inserted_rows, read_statements, write_insert_scripts
 from tests.support import frame, tuples
 
 FEEDBACK, ROOM = TABLES["guest_feedback"], TABLES["room"]
@@ -22,16 +22,16 @@ AWKWARD_TEXTS = [
     ";;",
     "\\n",
     " padded\t\r\n",
-    "﻿\x00  é🙂",
+    "\ufeff\x00\u2028 é🙂",
     "-- /* $1 \"",
     "');\nINSERT INTO guest_feedback (feedback_id) VALUES (666);",
     "it's; \\ " * 20_000,
 ]
 
 
-def read(spark, tmp_path, text, table=ROOM, **options):
-    (tmp_path / "script.sql").write_text(text)
-    return read_insert_scripts(spark, str(tmp_path), table, **options)
+def statements_of(spark, folder, text, **options):
+    (folder / "script.sql").write_text(text)
+    return read_statements(spark, str(folder), **options)
 
 
 @pytest.mark.parametrize("rows_per_statement", [1, 4])
@@ -42,7 +42,7 @@ def test_any_text_survives_wherever_the_file_is_split(
     rows, folder = frame(spark, FEEDBACK.name, reviews), str(tmp_path / "scripts")
     write_insert_scripts(rows.coalesce(2), FEEDBACK, folder, rows_per_statement)
     configure({"spark.sql.files.maxPartitionBytes": "30k"})
-    loaded, unreadable = read_insert_scripts(spark, folder, FEEDBACK)
+    loaded, unreadable = inserted_rows(read_statements(spark, folder), FEEDBACK)
     assert tuples(loaded) == tuples(rows)
     assert unreadable.isEmpty()
 
@@ -52,7 +52,8 @@ def test_every_table_survives_a_round_trip(spark, messy_folder, tmp_path, with_o
     def round_trip(name):
         rows, folder = Hotel.from_folder(spark, messy_folder)[name], str(tmp_path / name)
         write_insert_scripts(rows, TABLES[name], folder, rows_per_statement=7)
-        assert tuples(read_insert_scripts(spark, folder, TABLES[name])[0]) == tuples(rows)
+        loaded, _ = inserted_rows(read_statements(spark, folder), TABLES[name])
+        assert tuples(loaded) == tuples(rows)
 
     with_other_cases(round_trip)
 
@@ -65,7 +66,7 @@ def test_a_handwritten_script_for_several_tables(spark, tmp_path):
         values (5,1,'2026-03-08 02:30:00','it\\'s') ,( -1, +2, null, Null );
         INSERT INTO reviews VALUES (3, 1, NULL, 4, 'all', '2026-01-01 00:00:00')
     """
-    rows, unreadable = read(spark, tmp_path, script, FEEDBACK, script_table="Reviews")
+    rows, unreadable = inserted_rows(statements_of(spark, tmp_path, script), FEEDBACK, "Reviews")
     assert tuples(rows, "feedback_id", "rating", "comments", "date_submitted") == [
         (1, 5, "it's", datetime(2026, 3, 8, 2, 30)),
         (2, -1, None, None),
@@ -85,7 +86,7 @@ def test_an_unreadable_statement_is_set_aside_whole(spark, tmp_path):
         INSERT INTO room (room_id, status) VALUES (6, NULL);
         INSERT INTO room (room_id, status) VALUES (7, 'cut o
     """
-    rows, unreadable = read(spark, tmp_path, script)
+    rows, unreadable = inserted_rows(statements_of(spark, tmp_path, script), ROOM)
     assert tuples(rows, "room_id", "status") == [(1, "Available"), (6, None)]
     reasons = [reason for (reason,) in tuples(unreadable, "reason")]
     assert reasons == ["column_names", "syntax", "syntax", "syntax", "value_count", "value_type"]
@@ -93,6 +94,7 @@ def test_an_unreadable_statement_is_set_aside_whole(spark, tmp_path):
 
 def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
     good = "INSERT INTO room (room_id) VALUES (1);"
-    rows, unreadable = read(spark, tmp_path, good + "';" + good * 50, max_statement_bytes=500)
+    statements = statements_of(spark, tmp_path, good + "';" + good * 50, max_bytes=500)
+    rows, unreadable = inserted_rows(statements, ROOM)
     assert rows.count() == 1
     assert tuples(unreadable.groupBy("reason").count()) == [("oversized", 51)]

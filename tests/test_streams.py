@@ -133,7 +133,9 @@ def test_searches_pair_with_bookings_across_batches_and_restarts(spark, deliver,
         return {"seq": seq, "kind": kind, "requested_at": f"2026-03-08 {time}"} | search | other
 
     search, output = call(1, "probe", "01:50:00"), str(tmp_path / "output")
+    zeroed = {"requested_at": "1970-01-01 00:00"}
     deliveries = [
+        [call(-2, "probe", "", **zeroed), call(-1, "book", "", **zeroed)],
         [search, call(2, "book", "01:49:59"), call(3, "book", "01:50:00")],
         [search, call(4, "book", "02:00:00", room_id=8), call(5, "probe", "02:10:00.9")],
         [call(6, "book", "02:20:00"), call(7, "book", "02:20:00.000001")],
@@ -141,6 +143,7 @@ def test_searches_pair_with_bookings_across_batches_and_restarts(spark, deliver,
     for rows in deliveries:
         monitors.stream_search_conversion(deliver("desk_request", rows), output).awaitTermination()
     assert tuples(monitors.search_conversions(spark, output)) == [
+        (-1, -2, 7, 0),
         (3, 1, 7, 0),
         (6, 1, 7, 1800),
         (6, 5, 7, 599),
