@@ -19,11 +19,12 @@ from innledger.sources.scratch import written
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each id linked to another by ``edges`` (a, b): node, component and component_size.
 
-    A component is named after its lowest id.
+    A component is named after its lowest id. Every graph is contracted in parallel, at least once
+    and until what is left of it is within the bound for one task.
     """
     edges = _simplified(edges)
     merges = []
-    while edges.count() > task_rows(edges.sparkSession):
+    while not merges or edges.count() > task_rows(edges.sparkSession):
         merges.append(_choose_leaders(edges, seed=len(merges)))
         edges = _simplified(_contracted(edges, merges[-1]))
 

@@ -51,14 +51,10 @@ def with_running(
     sliced = checkpointed(ranged.withColumn(_SLICE, F.spark_partition_id()))
     in_slice = Window.partitionBy(_SLICE, *keys).orderBy(*order)
 
-    if sliced.rdd.getNumPartitions() <= 1:
-        # Adaptive execution has found the rows few enough for one slice, so nothing carries over.
-        sliced, carried = sliced.coalesce(1), dict.fromkeys(measures, F.lit(None))
-    else:
-        # At most one group runs on into a slice, so the broadcast has at most a row per partition.
-        sliced = sliced.join(F.broadcast(_carry_over(sliced, keys, measures)), _SLICE, "left")
-        continues = " AND ".join(["true", *(f"_carry.{key} <=> {key}" for key in keys)])
-        carried = {name: F.expr(f"IF({continues}, _carry.{name}, NULL)") for name in measures}
+    # At most one group runs on into a slice, so the broadcast has at most a row per partition.
+    sliced = sliced.join(F.broadcast(_carry_over(sliced, keys, measures)), _SLICE, "left")
+    continues = " AND ".join(["true", *(f"_carry.{key} <=> {key}" for key in keys)])
+    carried = {name: F.expr(f"IF({continues}, _carry.{name}, NULL)") for name in measures}
 
     columns = {}
     for name, measure in measures.items():
@@ -91,29 +87,39 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
     return lookup(tied, ranks, "_tie", "inner").drop("_tie")
 
 
+def with_positions(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 0 without gaps. The result is materialised, in that order."""
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return _numbered(_placed(ranged), name, F.lit(True), first=0)
+
+
 def with_new_ids(rows: DataFrame, name: str, existing: DataFrame, chosen: Column) -> DataFrame:
     """Number the ``chosen`` rows by ``seq`` without gaps, after the highest id in ``existing``.
 
     Other rows get null. The result is materialised: all its readers see the same ids.
     """
     ranged = rows.repartitionByRange("seq").sortWithinPartitions(chosen.desc(), "seq")
-    positions = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    sliced, highest = side_by_side(
-        rows.sparkSession,
-        lambda: written(ranged.withColumns(positions)),
-        lambda: existing.agg(F.max(name)).first()[0],
+    placed, highest = side_by_side(
+        rows.sparkSession, lambda: _placed(ranged), lambda: existing.agg(F.max(name)).first()[0]
     )
+    return _numbered(placed, name, chosen, first=(highest or 0) + 1)
+
+
+def _placed(ranged: DataFrame) -> DataFrame:
+    places = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return written(ranged.withColumns(places))
+
 
-    # Only one row per slice leaves the executors.
-    per_slice = sliced.where(chosen).groupBy(_SLICE).agg(F.count("*"), F.min("_position"))
-    next_id = (highest or 0) + 1
+def _numbered(placed: DataFrame, name: str, chosen: Column, first: int) -> DataFrame:
+    """Number the ``chosen`` rows, which lead their slices. One row per slice is collected."""
+    per_slice = placed.where(chosen).groupBy(_SLICE).agg(F.count("*"), F.min("_position"))
     shifts = [0]
     for number, count, first_position in sorted(per_slice.collect()):
         shifts += [0] * (number + 1 - len(shifts))
-        shifts[number] = next_id - first_position
-        next_id += count
-    new_id = F.expr(f"_position + array({', '.join(map(str, shifts))})[{_SLICE}]")
-    return sliced.withColumn(name, F.when(chosen, new_id)).drop(*positions)
+        shifts[number] = first - first_position
+        first += count
+    position = F.expr(f"_position + array({', '.join(map(str, shifts))})[{_SLICE}]")
+    return placed.withColumn(name, F.when(chosen, position)).drop(_SLICE, "_position")
 
 
 def _carry_over(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from innledger.session import shuffle_partitions
+
 _BATCH_ROWS = 10_000
 
 # Scan functions travel with their tasks, so executors don't need this package installed.
@@ -47,6 +49,6 @@ def scan_groups(
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     # A stated number keeps adaptive execution, which judges by bytes, from merging Python's work.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     grouped = rows.repartition(partitions, *keys) if keys else rows.repartition(1)
     return grouped.sortWithinPartitions(*keys, *order).mapInArrow(scan_partition, result_type)

@@ -43,8 +43,14 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(pending, target):
-        raise FileExistsError(path)
+    rename(spark, pending.toString(), path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken."""
+    (system, source), (_, target) = locate(spark, path), locate(spark, new_path)
+    if system.exists(target) or not system.rename(source, target):
+        raise FileExistsError(new_path)
 
 
 def locate(spark: SparkSession, path: str):
