@@ -99,7 +99,7 @@ def _host() -> Column:
 
 
 def _token_counts(page: bytes) -> list[tuple]:
-    """For each token: where it first occurs, how often, and the text under it that may be content."""
+    """For each token: where it first occurs, how often, and how much content lies under it."""
     nodes = parse(page.decode(errors="replace"))
     chars, found = [0] * len(nodes), {}
     for at in reversed(range(len(nodes))):

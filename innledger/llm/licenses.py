@@ -1,7 +1,7 @@
 """Licence detection by the Dice coefficient over word bigrams, in Spark's own functions only.
 
 A notice is a small part of its document, so each line and each paragraph is compared on its own:
-with whole templates, and with each paragraph of the longer ones. Sets of sizes a and b share at most
+with whole templates, and with each paragraph of long ones. Sets of sizes a and b share at most
 min(a, b) bigrams, which rules out most templates for a passage before any bigram is compared.
 """
 

@@ -7,7 +7,9 @@ from collections import Counter
 import xxhash
 
 # Element names, by the part that they play in a page.
-PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption th summary".split())
+PROSE = frozenset(
+    "p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption caption th summary".split()
+)
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _LISTS = frozenset("address details dl fieldset figure hgroup ol tfoot thead ul".split())
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
@@ -131,7 +133,8 @@ class _Builder:
             parent.has_headline |= node.has_headline
         for node in nodes[1:]:
             parent = nodes[node.parent]
-            linked = node.links > node.in_article and node.link_chars >= _MENU_LINK_SHARE * node.chars
+            mostly_links = node.link_chars >= _MENU_LINK_SHARE * node.chars
+            linked = mostly_links and node.links >= (2 if node.in_article else 1)
             menu = linked and not node.has_headline and (node.tag or parent.tag) not in PROSE
             # A label such as "with-sidebar" on the wrapper of the whole page says nothing.
             wrapper = node.has_headline and 2 * node.chars > nodes[0].chars
@@ -142,7 +145,8 @@ class _Builder:
         parent = self._nodes[self._path[-1]]
         token = xxhash.xxh64_intdigest(name.encode(), parent.token) >> 1
         self._nodes.append(node := Node(tag, token, self._path[-1]))
-        node.end, node.in_article, node.in_main = len(self._nodes), parent.in_article, parent.in_main
+        node.end = len(self._nodes)
+        node.in_article, node.in_main = parent.in_article, parent.in_main
         return node
 
     def _enter(self, tag: str, words: list[str], hidden: bool) -> None:

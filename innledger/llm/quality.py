@@ -1,7 +1,8 @@
 """A text classifier on averaged subword embeddings (Joulin, Grave, Bojanowski and Mikolov, 2017).
 
 Words and their character n-grams are hashed into a table of learned vectors. A document is the mean
-of its vectors, and a softmax layer turns that into class probabilities.
+of its vectors, and a softmax layer turns that into class probabilities. A mean is blind to a text
+that says everything many times, so each repeated pair of words also counts as one special word.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,8 +19,13 @@ from innledger.llm.workers import per_worker, rows_of, text_function, utf8
 _NGRAM_SIZES = (2, 3, 4)
 _CLASSES = 2
 _SPACE = ord(" ")
+_REPEAT = crc32(b"said before")
 # The odd number nearest to 2**32 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B9)
+# A vector has a tiny share in a mean, so it learns at a multiple of the rate. In a text of very few
+# features the mean's own step is clipped.
+_EMBEDDING_GAIN = 200
+_LARGEST_STEP = 10
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,7 @@ class Training:
     max_examples: int = 5_000
     max_features: int = 16_000_000
     steps: int = 10_000
-    learning_rate: float = 0.03
+    learning_rate: float = 0.05
     bucket_bits: int = 18
     dimensions: int = 8
     seed: int = 0
@@ -97,13 +103,16 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = 0.
 
 
 def hashed_features(text: bytes, bits: int) -> np.ndarray:
-    """The bucket of every word, and of every character n-gram of a word with its boundaries."""
+    """The buckets of all words and repeats, and of each word's n-grams with its boundaries."""
     words = text.split()
     if not words:
         return np.empty(0, np.uint32)
     spaced = b" ".join([b"", *words, b""]).decode(errors="replace")
     characters = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-    hashes = [np.fromiter(map(crc32, words), np.uint32, len(words)) * _MULTIPLIER]
+    codes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    pairs = np.sort(codes[:-1].astype(np.uint64) << 32 | codes[1:])
+    repeats = np.full(np.count_nonzero(pairs[:-1] == pairs[1:]), _REPEAT, np.uint32)
+    hashes = [codes * _MULTIPLIER, repeats]
     rolling, in_one_word = characters * _MULTIPLIER, np.ones(characters.size, bool)
     for size in range(2, max(_NGRAM_SIZES) + 1):
         rolling = (rolling[:-1] ^ (rolling[:-1] >> 15) ^ characters[size - 1 :]) * _MULTIPLIER
@@ -127,7 +136,8 @@ def _fit(rows: Iterable[tuple[bytes, int]], settings: Training) -> list[np.ndarr
     random, width = np.random.default_rng(settings.seed), settings.dimensions
     embeddings = random.uniform(-1 / width, 1 / width, (1 << settings.bucket_bits, width))
     embeddings = embeddings.astype(np.float32)
-    weights, bias = np.zeros((width, _CLASSES), np.float32), np.zeros(_CLASSES, np.float32)
+    weights = random.normal(0, width**-0.5 if examples else 0, (width, _CLASSES)).astype(np.float32)
+    bias = np.zeros(_CLASSES, np.float32)
     for step in range(settings.steps if examples else 0):
         if step % len(examples) == 0:
             random.shuffle(examples)
@@ -139,8 +149,8 @@ def _fit(rows: Iterable[tuple[bytes, int]], settings: Training) -> list[np.ndarr
         error[label] -= 1
         error *= settings.learning_rate * (1 - step / settings.steps)
         if buckets.size:
-            # Scaled so that the mean moves as far for a long text as for a short one.
-            embeddings[buckets] = vectors - np.outer(shares / (shares @ shares), weights @ error)
-        weights -= np.outer(mean, error) / (1 + mean @ mean)
+            gain = min(_EMBEDDING_GAIN, _LARGEST_STEP / (shares @ shares))
+            embeddings[buckets] = vectors - np.outer(gain * shares, weights @ error)
+        weights -= np.outer(mean, error)
         bias -= error
     return [embeddings, weights, bias]

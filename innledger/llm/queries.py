@@ -124,7 +124,8 @@ def sequence_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of each document goes, with a checksum in the place of its ids."""
     pieces = packing.decompose(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return packing.bucket_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
+    return packing.bucket_sequences(listed)
 
 
 def _held_out() -> Column:

@@ -124,7 +124,7 @@ class _Segment:
     def beating(self, query: dict[int, int], threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of all documents that score above the threshold."""
         found = ((self._postings.get(term), factor) for term, factor in query.items() if factor)
-        lists = [(postings.bound(factor), factor, postings) for postings, factor in found if postings]
+        lists = [(term.bound(factor), factor, term) for term, factor in found if term]
         lists.sort(key=lambda entry: entry[0])
         ceilings = list(accumulate(bound for bound, _, _ in lists))
         # The terms before this one are non-essential: all together they can't beat the threshold.
@@ -151,7 +151,8 @@ def _search_shard(
     if not shard.num_rows or not block.num_rows or k < 1:
         return
     wanted = np.unique(_values(block, "terms"))
-    largest = (np.abs(_values(side, "weights").astype(float)).max(initial=0) for side in (shard, block))
+    weights = (_values(side, "weights").astype(float) for side in (shard, block))
+    largest = (np.abs(side).max(initial=0) for side in weights)
     number_type = np.int64 if math.prod(largest) * wanted.size < _LARGEST / 2 else object
     segments, start, end = [], 0, _FIRST_SEGMENT_ROWS
     while start < shard.num_rows:

@@ -64,7 +64,8 @@ class Codec:
 
     def __init__(self, model: bytes):
         fields = list(_fields(model))
-        trainer, normaliser = (dict(_fields(dict(fields).get(n, b""))) for n in (_TRAINER, _NORMALISER))
+        trainer = dict(_fields(dict(fields).get(_TRAINER, b"")))
+        normaliser = dict(_fields(dict(fields).get(_NORMALISER, b"")))
         model_type = trainer.get(_MODEL_TYPE, _UNIGRAM)
         if model_type not in (_UNIGRAM, _BYTE_PAIR):
             raise ValueError("Only unigram and byte-pair models are supported")

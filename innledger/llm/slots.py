@@ -19,7 +19,7 @@ class Role(NamedTuple):
 
 
 def may_be_template(node: Node, nodes: list[Node]) -> bool:
-    """All may, but for the plain prose of a marked article: that is content however often it runs."""
+    """All may, but the plain prose of a marked article: that is content however often it runs."""
     if node.tag or not node.in_article:
         return True
     holder = nodes[node.parent]

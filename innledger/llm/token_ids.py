@@ -30,7 +30,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._symbols = {ord(letter): self._prepared(letter) for letter in _LETTERS}
-        self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        word_by_word = b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._by_word = word_by_word == self._ids(_SPACING_PROBE)
         self._words = Memo(self._word_ids, _REMEMBERED_WORDS)
         probes = (f"{letter}a{letter}{letter}".encode() + _PUNCTUATION for letter in _LETTERS)
         if any(self._words[probe] != self._ids(probe) for probe in probes):
@@ -51,7 +52,8 @@ class TextEncoder:
             return self._ids(word)
         if stem != word:
             return self._words[stem] + self._words[word[len(stem) :]]
-        return _packed([token.id for token in self._model.tokenize(letters.translate(self._symbols))])
+        tokens = self._model.tokenize(letters.translate(self._symbols))
+        return _packed([token.id for token in tokens])
 
     def _prepared(self, letter: str) -> str:
         """What the model is given for a letter."""

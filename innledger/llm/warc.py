@@ -28,7 +28,9 @@ ARCHIVE_BYTES = 32 << 20
 
 _PAGE_URN = "urn:innledger:page:"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BROADCAST_REVISITS = 200_000
 _ENTRIES = """archive string, start bigint, end bigint, damage string, headers map<string, string>,
     payload_bytes bigint, payload_digest string, payload binary"""
@@ -125,13 +127,17 @@ def _revisits(keyed: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that repeat the payload of an ``original``. Only digests are shuffled for this."""
     eligible = keyed.where(F.isnotnull("page_id") & (F.length("html") >= min_bytes))
     digests = written(eligible.select("page_id", "content").distinct())
-    groups = digests.groupBy("content").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
+    groups = digests.groupBy("content").agg(
+        F.max("page_id").alias("original"), F.count("*").alias("n")
+    )
     matched = salted_lookup(digests, groups.where("n > 1").drop("n"), "content", "page_id")
     revisits = written(matched.where("page_id < original"))
     return F.broadcast(revisits) if revisits.count() <= _BROADCAST_REVISITS else revisits
 
 
-def _page_record(page: int | None, url: bytes, html: bytes, original: int | None, date: str) -> bytes:
+def _page_record(
+    page: int | None, url: bytes, html: bytes, original: int | None, date: str
+) -> bytes:
     urn = f"urn:sha1:{digest(url + html)}" if page is None else f"{_PAGE_URN}{page}"
     headers = {
         "WARC-Type": "response" if original is None else "revisit",

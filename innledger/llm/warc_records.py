@@ -43,7 +43,8 @@ def digest(content: bytes) -> str:
 
 def record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A record with these headers, and the length and digest of its block."""
-    complete = {**headers, "WARC-Block-Digest": f"sha1:{digest(block)}", "Content-Length": len(block)}
+    checks = {"WARC-Block-Digest": f"sha1:{digest(block)}", "Content-Length": len(block)}
+    complete = {**headers, **checks}
     lines = "".join(f"\r\n{name}: {value}" for name, value in complete.items())
     return b"".join([b"WARC/1.1", lines.encode(), _BLANK_LINE, block, _BLANK_LINE])
 
@@ -141,4 +142,5 @@ def _agrees(stated: str, content: bytes) -> bool:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return True
     actual = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
+    base_32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (base_32.rstrip("="), actual.hex())

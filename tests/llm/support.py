@@ -15,7 +15,8 @@ _SYLLABLES = "ka lo mi nu pe ra so ti vu we ün é".split()
 
 def prose(seed, words):
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    syllables = (chance.choices(_SYLLABLES, k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, syllables))
 
 
 def table(spark, schema, rows):
@@ -36,7 +37,8 @@ def assert_matches_definition(rows, folder, name):
             database.execute(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet'")
         expected = pa.table(database.sql(sql_definitions("innledger.llm")[name]))
     actual = rows.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*(zip(*result.to_pydict().values()) for result in (actual, expected)))
 
 

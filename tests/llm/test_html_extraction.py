@@ -47,7 +47,11 @@ def test_tokens_with_equal_vectors_form_a_class(spark):
 
 @pytest.mark.parametrize(
     "tags, valid",
-    [("h1 h3 h4 h3 h4 h2", "h1 h3 h4 h3 h4 h2"), ("h1 h3 h2 h4", "h1 h2"), ("h2 h3 h4 h1", "h3 h4")],
+    [
+        ("h1 h3 h4 h3 h4 h2", "h1 h3 h4 h3 h4 h2"),
+        ("h1 h3 h2 h4", "h1 h2"),
+        ("h2 h3 h4 h1", "h3 h4"),
+    ],
 )
 def test_only_ordered_and_nested_classes_are_template(tags, valid):
     nodes = parse("".join(f"<{tag}></{tag}>" for tag in tags.split()))
@@ -64,7 +68,7 @@ def test_only_ordered_and_nested_classes_are_template(tags, valid):
         ("<title>t</title><script>a='</p>'</script><style>p{}</style><p>x<script>y", "x"),
         ("<form><div class='with-sidebar'><h1>A</h1><p>b<button>Go</button></div></form>", "A\nb"),
         ("<h1>A</h1><div><p>long enough text</div><div class=x>ad</div>", "A\nlong enough text"),
-        ("<div><section><p>the first part</section><section><p>two</section>", "the first part\ntwo"),
+        ("<div><section><p>the first</section><section><p>two</section>", "the first\ntwo"),
         (
             """<header><h1>Site</h1></header><div id="cookieNotice">Accept</div><article>
             <header><h1>A</h1></header><p>b <a href=x>c</a><aside>d</aside><ul><li>e<li>f</ul>
@@ -95,8 +99,10 @@ def test_odd_rows_and_hosts_of_copies(spark):
 
 def test_sample_pages_give_their_articles(spark, sample_folder):
     expected = []
-    for number, page in tuples(queries.read_table(spark, sample_folder, "pages"), "page_id", "html"):
+    pages = queries.read_table(spark, sample_folder, "pages")
+    for number, page in tuples(pages, "page_id", "html"):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page)[0])
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((number, text, len(text)))
-    assert tuples(queries.page_texts(spark, sample_folder), "page_id", "text", "n_chars") == expected
+    found = queries.page_texts(spark, sample_folder)
+    assert tuples(found, "page_id", "text", "n_chars") == expected

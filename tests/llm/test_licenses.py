@@ -19,7 +19,7 @@ def dice(one, other):
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
 def test_size_bounds_lose_no_match(spark, min_dice):
     chance = random.Random(1)
-    templates = [(f"T{n}", prose(n, words)) for n, words in enumerate([2, 3, 5, 9, 16, 40, 41, 150])]
+    templates = [(f"T{words}", prose(words, words)) for words in (2, 3, 5, 9, 16, 40, 41, 99)]
     texts = []
     for seed in range(400):
         words = chance.choice(templates)[1].split()

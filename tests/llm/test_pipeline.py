@@ -17,7 +17,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     # The junk and the token are made up for the test.
     clean = {number: prose(number, 60) for number in range(40)}
     junk = {number: prose(number, 60).replace(" ", "$$$ ") for number in range(40, 70)}
-    planted = {100: clean[1], 101: clean[2].replace(" ", "  "), 102: f"{prose(99, 200)} token=madeup"}
+    leaking = f"{prose(99, 200)} token=madeup"
+    planted = {100: clean[1], 101: clean[2].replace(" ", "  "), 102: leaking}
     rows = [*(clean | junk | planted).items(), (3, clean[3])]
     docs = write_corpus(spark, tmp_path, rows, [(n, int(n in clean)) for n in range(60)])
 

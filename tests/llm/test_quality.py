@@ -51,3 +51,12 @@ def test_odd_rows_are_scored_and_partitioning_does_not_matter(spark):
 def test_without_examples_nothing_is_rejected(spark):
     model = quality.train(documents(spark, []), table(spark, LABELS, []), QUICK)
     assert tuples(documents(spark, [(1, "text")]), model.score()) == [(0.5,)]
+
+
+def test_stuffing_is_learned_whatever_words_are_repeated(spark):
+    # The stuffed texts are made up for the test.
+    stuffed = {n: " ".join(prose(n, 4).split() * 15) for n in range(0, 80, 2)}
+    docs = documents(spark, [(n, stuffed.get(n, prose(n, 60))) for n in range(80)])
+    model = quality.train(docs, table(spark, LABELS, [(n, n % 2) for n in range(40)]), QUICK)
+    kept = quality.drop_low_quality(docs.where("doc_id >= 40"), model)
+    assert tuples(kept, "doc_id") == [(n,) for n in range(41, 80, 2)]

@@ -84,7 +84,8 @@ def test_a_compression_bomb_is_reported_as_unscanned():
 
 
 def test_the_report_equals_a_plain_scan(spark, tmp_path):
-    parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', "é😀", "\n", "abc", "0f" * 6, "AKIA", "A7" * 4]
+    parts = ["token", "API_KEY", "ſecret", "=", ": ", '"', "é😀", "\n", "abc"]
+    parts += ["0f" * 6, "AKIA", "A7" * 4]
     chance = random.Random(1)
     texts = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts += [None, "", f"{prose(1, 200_000)} token={'0f' * 12}", "token=token: madeup"]
@@ -92,10 +93,12 @@ def test_the_report_equals_a_plain_scan(spark, tmp_path):
     documents(spark, rows, ["spans"]).write.parquet(f"{tmp_path}/documents.parquet")
     report = queries.document_secrets(spark, str(tmp_path))
     assert physical_plan(report).count("ArrowEvalPython") == 1
-    for (number, *counts, digest, spans), (expected, text) in zip(tuples(report), rows, strict=True):
+    for row, (expected, text) in zip(tuples(report), rows, strict=True):
+        number, *counts, digest, spans = row
         plain = plain_spans(text)
         assert number == expected and set(plain) <= set(spans.split(","))
-        assert counts == [sum(s.startswith(kind) for s in plain) for kind in secret_scan.PLAIN_KINDS]
+        kinds = [span.partition(":")[0] for span in plain]
+        assert counts == [kinds.count(kind) for kind in secret_scan.PLAIN_KINDS]
         assert digest == hashlib.sha256(",".join(plain).encode()).hexdigest()
 
 

@@ -42,7 +42,8 @@ def test_byte_pair_ids_equal_those_of_the_library(model, library):
 def test_a_unigram_path_is_the_best_of_all():
     chance = random.Random(2)
     for _ in range(200):
-        pieces = {"a", "b", *("".join(chance.choices("ab", k=chance.randint(2, 4))) for _ in range(6))}
+        longer = ("".join(chance.choices("ab", k=chance.randint(2, 4))) for _ in range(6))
+        pieces = {"a", "b", *longer}
         scores = {piece: -chance.uniform(1, 9) for piece in sorted(pieces)}
         text = "".join(chance.choices("ab", k=14))
         found = list(Segmenter(scores, byte_pair=False).pieces(text))
@@ -75,7 +76,8 @@ def test_documents_survive_the_round_trip(spark, model, library):
 
 def test_odd_ids_decode(spark, model, library):
     word = library.encode("word")
-    rows = table(spark, "n int, ids array<int>", enumerate([None, [1, *word, 2], [*word, None, 10**6]]))
+    lists = [None, [1, *word, 2], [*word, None, 10**6]]
+    rows = table(spark, "n int, ids array<int>", enumerate(lists))
     decoded = tuples(sentence_pieces.decode(rows, model), "n", "text")
     assert decoded == [(0, ""), (1, "word"), (2, "word ⁇  ⁇ ")]
 

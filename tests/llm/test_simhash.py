@@ -30,13 +30,15 @@ def test_blocks_find_each_close_pair_once_however_crowded(spark, max_distance, b
             flips = sum(1 << bit for bit in chance.sample(weak_bits, chance.randint(0, 4)))
             prints.add((centre ^ flips) - 2**63)
     nodes = list(enumerate(sorted(prints)))
-    expected = [(a, b) for (a, x), (b, y) in combinations(nodes, 2) if distance(x, y) <= max_distance]
+    pairs = combinations(nodes, 2)
+    expected = [(a, b) for (a, x), (b, y) in pairs if distance(x, y) <= max_distance]
     frame = table(spark, "node long, fingerprint long", nodes)
     assert tuples(simhash.close_pairs(frame, max_distance, bucket_rows)) == expected
 
 
 def test_groups_equal_brute_force(spark, tmp_path):
-    words, texts = prose(0, 900).split(), [None, "", " \t\n", "One", "oNE", "É b", "é b", "a\xa0b c"]
+    words = prose(0, 900).split()
+    texts = [None, "", " \t\n", "One", "oNE", "É b", "é b", "a\xa0b c"]
     for step in range(40):
         words[step * 20] = f"changed{step}"
         texts.append(" ".join(words))
