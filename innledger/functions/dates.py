@@ -4,6 +4,8 @@ Spark's ``timestampdiff``, ``date_trunc`` and ``date_format`` pass zone-less tim
 session zone, which moves times that fall into a daylight-saving gap. These helpers don't.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ def whole_hours(start: str, end: str) -> Column:
     return F.expr(f"({end} - {start}) DIV INTERVAL 1 HOUR")
 
 
+def wall_clock(time: datetime) -> Column:
+    """A time as a zone-less literal."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 def clock_micros(time: str) -> Column:
     """Wall-clock microseconds since the start of the year 1."""
     return F.expr(f"({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND")

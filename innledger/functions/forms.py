@@ -1,11 +1,16 @@
 """Reading request forms: JSON objects in which an absent field differs from a null one."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from innledger.schema import FLAG, INT, TIME, Field
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARKER = uuid4().hex
+_HAS_NUMBER = r'"\s*:\s*-?[0-9]'
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
 
 # How a value that isn't text must be written in a form.
 _SPELLINGS = {
@@ -16,25 +21,39 @@ _SPELLINGS = {
 
 
 def parse_form(payload: str) -> Column:
-    """A payload as a map of texts, or null unless it is exactly one JSON object.
+    """A payload's field ``names`` and ``texts``, or null unless it is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the payload as the first of two
-    array elements makes such a tail an error.
+    ``from_json`` ignores whatever follows the first value. So the payload is parsed as the first of
+    two array elements, and the second must be a marker that no payload can know. The parser also
+    rewrites numbers, so a form with any is read once more with its numbers in quotes.
     """
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    values = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
-    return F.when(F.size(values) == 2, F.get(values, 0))
+    wrapped = F.concat(F.lit("["), payload, F.lit(f',{{"{_END_MARKER}":null}}]'))
+    elements = F.from_json(wrapped, "array<map<string,string>>", _STRICT_JSON)
+    quoted = F.from_json(F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"'), "map<string,string>")
+
+    def as_sent(text: Column, in_quotes: Column) -> Column:
+        return F.when(F.left(text, F.lit(1)).isin("[", "{"), text).otherwise(in_quotes)
+
+    def form(parsed: Column) -> Column:
+        fields, marker = F.get(parsed, 0), F.get(parsed, 1)
+        exact = F.zip_with(F.map_values(fields), F.map_values(quoted), as_sent)
+        texts = F.when(F.col(payload).rlike(_HAS_NUMBER), exact).otherwise(F.map_values(fields))
+        is_form = F.isnotnull(fields) & F.map_contains_key(marker, _END_MARKER)
+        return F.when(is_form, F.struct(F.map_keys(fields).alias("names"), texts.alias("texts")))
+
+    # As the argument of a function, the payload is parsed once however often it is referred to.
+    return F.transform(F.array(elements), form)[0]
 
 
 def has_field(form: str, name: str) -> Column:
     """Whether the form holds the field, even as null."""
-    return F.map_contains_key(form, name)
+    return F.array_contains(f"{form}.names", name)
 
 
 def field_text(form: str, name: str, default: str | None = None) -> Column:
     """The field's text, the last one if it is repeated; the SQL ``default`` if it is absent."""
-    from_end = f"array_position(reverse(map_keys({form})), '{name}')"
-    sent = f"element_at(map_values({form}), -CAST({from_end} AS INT))"
+    from_end = f"array_position(reverse({form}.names), '{name}')"
+    sent = f"element_at({form}.texts, -CAST({from_end} AS INT))"
     return F.expr(f"IF({from_end} > 0, {sent}, CAST({default or 'NULL'} AS STRING))")
 
 

@@ -77,7 +77,7 @@ def with_earlier(
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add each row's rank in its group, largest ``value`` first; ties share it and leave a gap."""
-    rows = written(rows)
+    rows = checkpointed(rows)
     tied = rows.withColumn("_tie", F.struct(*keys, value))
     ties = rows.groupBy(*keys, value).count()
     ahead = running_sum(F.col("count"), including_self=False)

@@ -18,7 +18,10 @@ from innledger.operators.intervals import (
 from innledger.operators.joins import flag_known, lookup, not_named_by, stack
 from innledger.session import side_by_side
 from innledger.sources.hotel import Hotel
-from innledger.sources.scratch import written
+from innledger.sources.scratch import checkpointed
+
+_DRIFTS = "lower(recorded_status) <> lower(live_status)"
+_DRIFT_COLUMNS = ("room_id", "room_number", "recorded_status", "live_status")
 
 
 def holds(hotel: Hotel) -> DataFrame:
@@ -58,38 +61,24 @@ def room_availability(hotel: Hotel, today: date, per_assignment: bool = False) -
     Of several current stays the one with the lowest id is shown. With ``per_assignment`` a room
     gets a row for each assignment it ever had instead, each judged on its own.
     """
-    in_house = stays_in_house(hotel, today).join(hotel["guest"], "customer_id", "left")
-    stay = F.struct("reservation_id", "full_name", "check_out_date").alias("stay")
-    current = hotel["reservation_room"].join(
-        in_house.select("reservation_id", stay),
-        "reservation_id",
-        "left" if per_assignment else "inner",
-    )
     if per_assignment:
-        # An inner join, unlike the many-rows side of an outer one, can be split on a hot room.
-        unassigned = not_named_by(hotel.ids("room"), hotel["reservation_room"], "room_id")
-        rooms = stack([current, unassigned]).join(hotel["room"], "room_id")
-    else:
-        lowest = current.groupBy("room_id").agg(F.min("stay").alias("stay"))
-        rooms = hotel["room"].join(lowest, "room_id", "left")
+        return _room_list(hotel, _with_each(hotel, _stays_by_room(hotel, today, "left")))
+    lowest = _stays_by_room(hotel, today).groupBy("room_id").agg(F.min("stay").alias("stay"))
+    return _room_list(hotel, hotel["room"].join(lowest, "room_id", "left"))
+
+
+def room_parties(hotel: Hotel, today: date) -> DataFrame:
+    """``room_availability`` with a row for every stay that has a room tonight.
+
+    Rows are keyed by room_id and current_reservation_id, which is null for an empty room.
+    """
+    return _room_list(hotel, _with_each(hotel, _stays_by_room(hotel, today)))
 
-    return (
-        rooms.join(hotel.room_types, "room_type_id")
-        .withColumn("live_status", _live_status(in_use=F.isnotnull("stay")))
-        .selectExpr(
-            "room_id",
-            "room_number",
-            "floor_no",
-            "type_name",
-            "base_rate",
-            "max_occupancy",
-            "status AS recorded_status",
-            "stay.reservation_id AS current_reservation_id",
-            "stay.full_name AS current_guest",
-            "stay.check_out_date AS occupied_until",
-            "live_status",
-        )
-    )
+
+def parties_in_drifting_rooms(hotel: Hotel, today: date) -> DataFrame:
+    """The rooms of ``room_status_drift``, once for each party that has them tonight, if any."""
+    party = ("current_reservation_id", "current_guest")
+    return room_parties(hotel, today).where(_DRIFTS).select(*_DRIFT_COLUMNS, *party)
 
 
 def live_room_statuses(hotel: Hotel, today: date) -> DataFrame:
@@ -106,9 +95,7 @@ def room_status_drift(hotel: Hotel, today: date, per_assignment: bool = False) -
     else:
         typed = live_room_statuses(hotel, today).join(hotel.room_types, "room_type_id")
         rooms = typed.withColumnRenamed("status", "recorded_status")
-    return rooms.where("lower(recorded_status) <> lower(live_status)").select(
-        "room_id", "room_number", "recorded_status", "live_status"
-    )
+    return rooms.where(_DRIFTS).select(*_DRIFT_COLUMNS)
 
 
 def room_is_available(hotel: Hotel, searches: DataFrame) -> DataFrame:
@@ -119,8 +106,12 @@ def room_is_available(hotel: Hotel, searches: DataFrame) -> DataFrame:
     """
     # Nothing begins before the distant past, so a search without a departure clashes with nothing.
     dated = searches.withColumn("departure", F.coalesce("check_out", F.expr(DISTANT_PAST)))
+    # Searches are mostly for the future, so this bound drops the past at the scan.
+    earliest = searches.agg(F.min("check_in")).scalar()
+    nearby = holds(hotel.narrowed(searches, "room_id", "reservation_room"))
+    in_the_way = nearby.where(F.col("check_out") > earliest)
     outlook = (
-        latest_ends(dated.selectExpr("room_id", "departure AS check_out"), holds(hotel))
+        latest_ends(dated.selectExpr("room_id", "departure AS check_out"), in_the_way)
         .join(sellable_rooms(hotel), "room_id")
         .withColumnRenamed("check_out", "departure")
         .withColumn("sellable", F.lit(True))
@@ -139,7 +130,7 @@ def screen_date_changes(hotel: Hotel, changes: DataFrame) -> DataFrame:
     asked = changes.where("check_out > check_in").select(*question).distinct()
     rooms = asked.join(hotel["reservation_room"], "reservation_id").select(*question, "room_id")
     answers = (
-        room_is_available(hotel, written(rooms))
+        room_is_available(hotel, checkpointed(rooms))
         .groupBy(*question)
         .agg(F.count("*").alias("rooms"), F.expr("count_if(NOT available) AS rooms_unavailable"))
     )
@@ -167,8 +158,8 @@ def alternative_rooms(hotel: Hotel, searches: DataFrame) -> DataFrame:
     sellable = sellable_rooms(hotel, "room_type_id")
     asked, held = side_by_side(
         hotel.spark,
-        lambda: written(searches.where("check_out > check_in").join(rooms, "room_id")),
-        lambda: written(holds(hotel).drop("rate_applied").join(sellable, "room_id")),
+        lambda: checkpointed(searches.where("check_out > check_in").join(rooms, "room_id")),
+        lambda: checkpointed(holds(hotel).drop("rate_applied").join(sellable, "room_id")),
     )
     question = ["room_type_id", "check_in", "check_out"]
     own_question = ["reservation_id", *question]
@@ -194,6 +185,39 @@ def vacant_periods(hotel: Hotel, first_night: date, last_night: date) -> DataFra
     )
 
 
+def _stays_by_room(hotel: Hotel, today: date, how: str = "inner") -> DataFrame:
+    in_house = stays_in_house(hotel, today).join(hotel["guest"], "customer_id", "left")
+    stay = F.struct("reservation_id", "full_name", "check_out_date").alias("stay")
+    stays = in_house.select("reservation_id", stay)
+    return hotel["reservation_room"].join(stays, "reservation_id", how)
+
+
+def _with_each(hotel: Hotel, stays: DataFrame) -> DataFrame:
+    """Each room once per stay, or once if it has none. An inner join can be split on a hot room."""
+    empty = not_named_by(hotel.ids("room"), stays, "room_id")
+    return stack([stays, empty]).join(hotel["room"], "room_id")
+
+
+def _room_list(hotel: Hotel, rooms: DataFrame) -> DataFrame:
+    return (
+        rooms.join(hotel.room_types, "room_type_id")
+        .withColumn("live_status", _live_status(in_use=F.isnotnull("stay")))
+        .selectExpr(
+            "room_id",
+            "room_number",
+            "floor_no",
+            "type_name",
+            "base_rate",
+            "max_occupancy",
+            "status AS recorded_status",
+            "stay.reservation_id AS current_reservation_id",
+            "stay.full_name AS current_guest",
+            "stay.check_out_date AS occupied_until",
+            "live_status",
+        )
+    )
+
+
 def _live_status(in_use: Column) -> Column:
     in_maintenance = status_in("status", "Maintenance")
     return F.when(in_maintenance, "Maintenance").when(in_use, "Occupied").otherwise("Available")

@@ -61,11 +61,14 @@ def stay_totals(hotel: Hotel) -> DataFrame:
 
 
 def stay_totals_for(hotel: Hotel, rows: DataFrame) -> DataFrame:
-    """``stay_totals`` of only the stays that rows name, without adding up any others."""
-    named = hotel.narrowed(rows, "reservation_id", *STAY_TABLES)
-    orders = written(named["dining_order"].select("order_id", "reservation_id"))
-    named = named.with_tables(dining_order=orders).narrowed(orders, "order_id", "order_item")
-    return stay_totals(named)
+    """``stay_totals`` of only the stays that rows name, for a job's batch of requests.
+
+    The ids are written once. Their size is then known, so a small batch filters every scan.
+    """
+    ids = written(rows.select("reservation_id").distinct())
+    stays = {name: hotel[name].join(ids, "reservation_id", "left_semi") for name in STAY_TABLES}
+    lines = hotel["order_item"].join(stays["dining_order"], "order_id", "left_semi")
+    return stay_totals(hotel.with_tables(order_item=lines, **stays))
 
 
 def guest_bill(hotel: Hotel) -> DataFrame:
@@ -118,7 +121,7 @@ def event_bill(hotel: Hotel) -> DataFrame:
 
 def reservation_total(hotel: Hotel, enquiries: DataFrame) -> DataFrame:
     """Add to each enquiry the ``total`` of its reservation_id; null if that stay is unknown."""
-    totals = stay_totals_for(hotel, enquiries).select("reservation_id", "total")
+    totals = stay_totals(hotel).select("reservation_id", "total")
     return lookup(enquiries, totals, "reservation_id").select(*enquiries.columns, "total")
 
 

@@ -30,8 +30,10 @@ _RESERVATION_TOTAL = """
     RETURN SELECT max(total) FROM innledger_stay_totals WHERE reservation_id = stay_id
 """
 
-# Calls meet a room's steps by the month of their departure too, which spreads a busy room's calls
-# over several tasks. A null departure falls into the first step, where nothing is in the way.
+# Calls meet a room's steps by the four-day cell of their departure too, which spreads a busy room's
+# calls over many tasks. A null departure falls into the first step, where nothing is in the way.
+_CELL_BITS = 2
+_CELLS = 128
 _ROOM_IS_AVAILABLE = f"""
     CREATE OR REPLACE TEMPORARY FUNCTION room_is_available(
         wanted_room BIGINT, arrival DATE, departure DATE, own_stay BIGINT DEFAULT NULL)
@@ -40,7 +42,7 @@ _ROOM_IS_AVAILABLE = f"""
         SELECT 1
         FROM innledger_room_steps
         WHERE room_id = wanted_room
-          AND month = coalesce(month(departure), 1)
+          AND cell = coalesce(pmod(shiftright(unix_date(departure), {_CELL_BITS}), {_CELLS}), 0)
           AND first_day <= coalesce(departure, {DISTANT_PAST})
           AND last_day >= coalesce(departure, {DISTANT_PAST})
           AND (IF(latest_holder = own_stay, second_end, latest_end) > arrival) IS NOT TRUE)
@@ -113,7 +115,7 @@ def sql_functions(hotel: Hotel) -> DataFrame:
 
 
 def _room_steps(hotel: Hotel) -> DataFrame:
-    """Each sellable room's calendar, cut at its arrivals, once per month of the year in a step.
+    """Each sellable room's calendar, cut at its arrivals, once per cell that a step covers.
 
     All departures from ``first_day`` to ``last_day`` have the same holds beginning before them.
     """
@@ -122,12 +124,13 @@ def _room_steps(hotel: Hotel) -> DataFrame:
         rooms.selectExpr("room_id", DISTANT_FUTURE)
     )
     day_after_last = F.lag("check_out").over(Window.partitionBy("room_id").orderBy("check_out")) + 1
-    months_on = "(year(last_day) - year(first_day)) * 12 + month(last_day) - month(first_day)"
+    first, last = (f"shiftright(unix_date({end}_day), {_CELL_BITS})" for end in ("first", "last"))
+    cells = f"explode(sequence({first}, least({last}, {first} + {_CELLS - 1})))"
     return (
         latest_ends(last_days, held)
         .withColumn("first_day", F.coalesce(day_after_last, F.expr(DISTANT_PAST)))
         .withColumnRenamed("check_out", "last_day")
         .join(rooms, "room_id")
-        .withColumn("months_on", F.expr(f"explode(sequence(0, least({months_on}, 11)))"))
-        .withColumn("month", F.expr("(month(first_day) + months_on - 1) % 12 + 1"))
+        .withColumn("cell", F.expr(cells))
+        .withColumn("cell", F.pmod("cell", F.lit(_CELLS)))
     )

@@ -15,7 +15,7 @@ from innledger.operators.intervals import (
     overlapping_pairs,
     overlapping_spans,
 )
-from innledger.operators.joins import lookup, stack
+from innledger.operators.joins import lookup, named_by, stack
 from innledger.plans.availability import holds, sellable_rooms
 from innledger.session import side_by_side
 from innledger.sources.hotel import Hotel
@@ -23,6 +23,8 @@ from innledger.sources.scratch import written
 
 # Stays that clash in more rooms than this have too many subsets of rooms to count by.
 _MAX_ROOMS_BY_SUBSETS = 5
+# Stays that clash in the same rooms on the same dates have the same partners.
+_CLASS = ("rooms", "check_in", "check_out")
 
 
 def double_bookings(hotel: Hotel) -> DataFrame:
@@ -88,51 +90,55 @@ def _spans(held: DataFrame) -> DataFrame:
 
 
 def _clash_counts(clashing: DataFrame) -> DataFrame:
-    widths = clashing.groupBy("reservation_id").count()
-    wide = widths.where(F.col("count") > _MAX_ROOMS_BY_SUBSETS).select("reservation_id")
-    if wide.isEmpty():
-        terms = [_count_by_room_subsets(clashing)]
-    else:
-        narrow_holds = lookup(clashing, wide, "reservation_id", "left_anti")
-        wide_holds = lookup(clashing, wide, "reservation_id", "left_semi")
-        terms = [_count_by_room_subsets(narrow_holds), _count_by_listing(wide_holds, clashing)]
-    return stack(terms).groupBy("reservation_id").agg(F.sum("partners").alias("clashes_with"))
+    stays = clashing.groupBy("reservation_id", "check_in", "check_out").agg(
+        F.sort_array(F.collect_list("room_id")).alias("rooms")
+    )
+    classes = written(
+        stays.groupBy(*_CLASS).agg(
+            F.min("reservation_id").alias("class_id"), F.count("*").alias("members")
+        )
+    )
+    narrow = classes.where(F.size("rooms") <= _MAX_ROOMS_BY_SUBSETS)
+    terms = stack([_count_by_room_subsets(narrow), _count_with_wide_classes(classes)])
+    met = terms.groupBy("class_id").agg(F.sum("stays").alias("stays")).join(classes, "class_id")
+    return lookup(stays, met, _CLASS, "inner").selectExpr(
+        "reservation_id", "stays - IF(check_in < check_out, 1, 0) AS clashes_with"
+    )
 
 
-def _count_by_room_subsets(held: DataFrame) -> DataFrame:
-    """Terms that add up to each stay's distinct partners, by inclusion and exclusion.
+def _count_by_room_subsets(classes: DataFrame) -> DataFrame:
+    """Terms that add up to the distinct stays that a class overlaps, by inclusion and exclusion.
 
-    A partner that shares two rooms is counted in each of them, and subtracted again for the pair.
+    A stay that shares two rooms is counted in each of them, and subtracted again for the pair.
     """
-    stays = held.groupBy("reservation_id", "check_in", "check_out").agg(
-        F.sort_array(F.collect_list("room_id")).alias("rooms")
-    )
-    subsets = stays.withColumn(
+    subsets = classes.withColumn(
         "mask", F.expr("explode(sequence(1, shiftleft(1, size(rooms)) - 1))")
     ).withColumn("rooms", F.expr("filter(rooms, (room, place) -> getbit(mask, place) = 1)"))
-
-    span = ["rooms", "check_in", "check_out"]
+    spans = subsets.groupBy(*_CLASS).agg(F.sum("members").alias("members"))
     overlapping = (
-        overlapping_spans(subsets.groupBy(*span).count(), ["rooms"])
-        .groupBy(*span)
-        .agg(F.sum("other.count").alias("stays"))
+        overlapping_spans(spans, ["rooms"])
+        .groupBy(*_CLASS)
+        .agg(F.sum("other.members").alias("stays"))
     )
-    others = "stays - IF(check_in < check_out, 1, 0)"
-    return lookup(subsets, overlapping, span, "inner").selectExpr(
-        "reservation_id", f"({others}) * IF(size(rooms) % 2 = 1, 1, -1) AS partners"
+    return lookup(subsets, overlapping, _CLASS, "inner").selectExpr(
+        "class_id", "stays * IF(size(rooms) % 2 = 1, 1, -1) AS stays"
     )
 
 
-def _count_by_listing(wide_holds: DataFrame, clashing: DataFrame) -> DataFrame:
-    """A term for both stays of each clash that involves one of the few stays with many rooms."""
-    neighbours = overlapping_spans(_spans(clashing), ["room_id"])
-    reached = wide_holds.join(neighbours, list(SPAN)).selectExpr(
-        "reservation_id AS wide_id", "room_id", "other.check_in", "other.check_out"
+def _count_with_wide_classes(classes: DataFrame) -> DataFrame:
+    """A term for both sides where a class of many rooms meets a class, whatever their sizes."""
+    held = classes.selectExpr(
+        "explode(rooms) AS room_id",
+        "check_in",
+        "check_out",
+        "struct(class_id, members) AS own",
+        f"size(rooms) > {_MAX_ROOMS_BY_SUBSETS} AS wide",
     )
-    pairs = (
-        reached.join(clashing, list(SPAN))
-        .where("wide_id <> reservation_id")
-        .selectExpr("least(wide_id, reservation_id) AS a", "greatest(wide_id, reservation_id) AS b")
-        .distinct()
+    spans = named_by(held, held.where("wide"), "room_id").select(*SPAN).distinct()
+    reached = (
+        held.where("wide")
+        .join(overlapping_spans(spans, ["room_id"]), list(SPAN))
+        .selectExpr("own AS met", "room_id", "other.check_in", "other.check_out")
     )
-    return pairs.selectExpr("explode(array(a, b)) AS reservation_id", "1L AS partners")
+    both_ways = reached.join(held, list(SPAN)).selectExpr("stack(2, own, met, met, own) AS (a, b)")
+    return both_ways.distinct().selectExpr("a.class_id", "b.members AS stays")

@@ -26,7 +26,8 @@ RATING_BANDS = {"excellent": "rating = 5", "good": "rating = 4", "needs_attentio
 def rooms_occupied(hotel: Hotel, first_day: date, last_day: date) -> DataFrame:
     """Count the holds on each day of a range, empty days too. A double booking counts twice."""
     first, last = F.lit(first_day), F.lit(last_day)
-    clipped = holds(hotel).groupBy(
+    in_range = holds(hotel).where((F.col("check_in") <= last) & (F.col("check_out") > first))
+    clipped = in_range.groupBy(
         F.greatest("check_in", first).alias("first_night"),
         F.least(F.date_sub("check_out", 1), last).alias("last_night"),
     )

@@ -140,19 +140,16 @@ def _violations(hotel: Hotel, tables: Sequence[str], fault: str, found: str = "N
 
 
 def _row_versions(hotel: Hotel, tables: Sequence[str]) -> DataFrame:
-    """Count the copies of each distinct row. Only a table number, key and digest are shuffled."""
+    """The table number, key and number of ``copies`` of each distinct row, compared whole."""
 
-    def digests(source: int, name: str) -> DataFrame:
+    def versions(source: int, name: str) -> DataFrame:
         first, second, *_ = *TABLES[name].key, "CAST(NULL AS BIGINT)"
-        return hotel[name].select(
-            F.lit(source).alias("source"),
-            F.col(first).alias("row_id"),
-            F.expr(second).alias("second_id"),
-            rules.row_fingerprint(TABLES[name].columns).alias("digest"),
+        rows = hotel[name].groupBy(*TABLES[name].columns).agg(F.count("*").alias("copies"))
+        return rows.selectExpr(
+            f"{source} AS source", f"{first} AS row_id", f"{second} AS second_id", "copies"
         )
 
-    rows = stack(digests(source, name) for source, name in enumerate(tables))
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return stack(versions(source, name) for source, name in enumerate(tables))
 
 
 def _nth(values: Sequence, number: str) -> Column:

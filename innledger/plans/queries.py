@@ -19,6 +19,7 @@ from innledger.plans import (
     revenue,
 )
 from innledger.sources.hotel import calls
+from innledger.sources.scratch import tidying_up
 from innledger.sources.versions import open_tables, read_requests
 
 _SEARCH = ("room_id", "check_in", "check_out", "reservation_id")
@@ -92,9 +93,8 @@ def room_availability(spark: SparkSession, folder: str, today: date = defaults.T
 def room_availability_per_assignment(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """Show each room once per assignment, so that every party in a double-booked room appears."""
-    hotel = open_tables(spark, folder)
-    return availability.room_availability(hotel, today, per_assignment=True)
+    """Show each room once per stay that has it tonight, so that every party in it appears."""
+    return availability.room_parties(open_tables(spark, folder), today)
 
 
 def room_status_drift(spark: SparkSession, folder: str, today: date = defaults.TODAY) -> DataFrame:
@@ -105,8 +105,8 @@ def room_status_drift(spark: SparkSession, folder: str, today: date = defaults.T
 def room_status_drift_per_assignment(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
-    """List the assignments that, each taken alone, contradict their room's stored status."""
-    return availability.room_status_drift(open_tables(spark, folder), today, per_assignment=True)
+    """List the rooms whose stored status is wrong, with each party that has them tonight."""
+    return availability.parties_in_drifting_rooms(open_tables(spark, folder), today)
 
 
 def room_is_available(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,11 +145,13 @@ def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return clashes.double_bookings(open_tables(spark, folder))
 
 
+@tidying_up
 def double_booking_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group double bookings into cases that must be solved together."""
     return clashes.double_booking_groups(open_tables(spark, folder))
 
 
+@tidying_up
 def rehouse_double_bookings(
     spark: SparkSession, folder: str, today: date = defaults.TODAY
 ) -> DataFrame:
@@ -222,6 +224,7 @@ def guest_profile(spark: SparkSession, folder: str) -> DataFrame:
     return guests.guest_profile(open_tables(spark, folder))
 
 
+@tidying_up
 def duplicate_guest_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the guest records that belong to one person."""
     return guests.duplicate_guest_groups(open_tables(spark, folder))

@@ -37,10 +37,9 @@ def invoice_balances(hotel: Hotel, named_in: DataFrame | None = None) -> DataFra
 
     That is all invoices, or only those whose invoice_id is ``named_in`` some rows.
     """
-    invoices, ledger = hotel["invoice"], receipts(hotel["payment"])
     if named_in is not None:
-        wanted = named_in.select("invoice_id").distinct()
-        invoices, ledger = (rows.join(wanted, "invoice_id", "semi") for rows in (invoices, ledger))
+        hotel = hotel.narrowed(named_in, "invoice_id", "invoice", "payment")
+    invoices, ledger = hotel["invoice"], receipts(hotel["payment"])
     received, total = total_or_zero("amount_received"), F.col("total_amount")
     return invoices.join(ledger, "invoice_id", "left").withColumns(
         {

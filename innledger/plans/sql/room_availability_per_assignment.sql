@@ -1,12 +1,11 @@
 SELECT a.* REPLACE (
     tonight.reservation_id AS current_reservation_id,
     full_name AS current_guest,
-    check_out_date AS occupied_until,
-    if(live_status = 'Occupied' AND check_out_date IS NULL, 'Available', live_status) AS live_status)
+    check_out_date AS occupied_until)
 FROM room_availability a
-LEFT JOIN reservation_room assigned USING (room_id)
 LEFT JOIN (
-    SELECT * FROM reservation LEFT JOIN guest USING (customer_id)
+    SELECT * FROM reservation_room JOIN reservation USING (reservation_id)
+    LEFT JOIN guest USING (customer_id)
     WHERE lower(status) IN ('confirmed', 'checked_in')
       AND DATE '2026-08-07' BETWEEN check_in_date AND check_out_date - 1
-) tonight ON tonight.reservation_id = assigned.reservation_id
+) tonight USING (room_id)

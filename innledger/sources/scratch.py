@@ -1,9 +1,10 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,3 +66,14 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         _temporary_folder.reset(token)
         system.delete(own_folder, True)
+
+
+def tidying_up(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a query that loops over written tables remove them once its result is checkpointed."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_tables(spark):
+            return checkpointed(query(spark, *arguments, **options))
+
+    return run

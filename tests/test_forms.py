@@ -14,6 +14,9 @@ NOT_FORMS = [
     '{"a": "x"} y',
     "{}, {}",
     "{'a': 1}",
+    '{"a": "x"},{"b": "y"}] junk',
+    '{"a": "x"},null]',
+    '{"a": 01}',
 ]
 FIELD_TEXTS = {
     ' {"a": " x\\u00e9"}\n': " xé",
@@ -22,6 +25,9 @@ FIELD_TEXTS = {
     '{"a": "first", "a": "last"}': "last",
     '{"a": "first", "a": null}': None,
     '{"a": 12}': "12",
+    '{"b": "\\" 1", "a": 1.50}': "1.50",
+    '{"a": -12345678901234567890.10e+2, "b": [1]}': "-12345678901234567890.10e+2",
+    '{"a": {"b":1}}': '{"b":1}',
     '{"a": true}': "true",
     '{"a": ["x"]}': '["x"]',
 }
