@@ -13,6 +13,7 @@ from innledger.jobs import (
     bookings,
     checkouts,
     deletes,
+    dining,
     events,
     guests,
     loading,
@@ -23,7 +24,9 @@ from innledger.jobs import (
     rates,
     rejects,
     replay,
+    sign_ins,
     statuses,
+    upkeep,
 )
 from innledger.jobs import queries as job_queries
 from innledger.jobs.desk import run_job
@@ -90,6 +93,12 @@ _OPTIONS = {
     "calls-per-commit": {"type": int, "help": "commit after this many calls (default: all)"},
     "scripts": {"required": True, "help": "the folder of INSERT scripts"},
     "script-table": {"help": "the table's name in the scripts, if that differs"},
+    "renumber-lists": {"action": "store_true", "help": "if ids repeat between the four lists"},
+    "orders": {"required": True, "help": "Parquet files of restaurant orders"},
+    "lines": {"required": True, "help": "Parquet files of their lines"},
+    "changes": {"required": True, "help": "Parquet files of (table_name, row_id, action, values)"},
+    "sign-ins": {"required": True, "help": "Parquet files of (seq, staff_id, requested_at)"},
+    "deactivations": {"required": True, "help": "Parquet files of (seq, staff_id)"},
     "feed": {"required": True, "help": "the folder in which the stream's Parquet files arrive"},
     "interval": {"help": "keep running at an interval like '1 minute' (default: catch up, stop)"},
 }
@@ -146,11 +155,14 @@ def _parser() -> argparse.ArgumentParser:
     add("load", _load, "tables", "output", "run-id")
     load_scripts = add("load-scripts", _load_scripts, "scripts", "script-table", "output", "run-id")
     load_scripts.add_argument("table", choices=TABLES)
-    add("migrate", _migrate, "scripts", "output", "run-id")
+    add("migrate", _migrate, "scripts", "output", "run-id", "renumber-lists")
     add("dump-scripts", _dump_scripts, "tables", "scripts").add_argument("table", choices=TABLES)
     job = add("job", _job, "tables", "requests", "output", "run-id")
     job.add_argument("name", choices=REQUEST_JOBS)
     add("replay", _replay, "tables", "requests", "output", "calls-per-commit")
+    add("take-orders", _take_orders, "tables", "orders", "lines", "output", "run-id")
+    add("upkeep", _upkeep, "tables", "changes", "output", "run-id")
+    add("sign-ins", _sign_ins, "tables", "sign-ins", "deactivations", "output", "run-id")
     add("reports", _reports, "tables", "output", "first-day", "last-day", "threshold", "run-id")
     stream = add("stream", _stream, "tables", "feed", "output", "interval")
     stream.add_argument("name", choices=STREAMS)
@@ -186,7 +198,9 @@ def _load_scripts(spark: SparkSession, options: argparse.Namespace) -> Version:
 
 def _migrate(spark: SparkSession, options: argparse.Namespace) -> Version:
     """Load a whole operational database from its INSERT scripts."""
-    return migration.migrate_database(spark, options.scripts, options.output, options.run_id)
+    return migration.migrate_database(
+        spark, options.scripts, options.output, options.run_id, options.renumber_lists
+    )
 
 
 def _dump_scripts(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -207,6 +221,26 @@ def _replay(spark: SparkSession, options: argparse.Namespace) -> Version:
     return replay.replay_desk_requests(hotel, requests, options.output, options.calls_per_commit)
 
 
+def _take_orders(spark: SparkSession, options: argparse.Namespace) -> Version:
+    """Take in a delivery of restaurant orders, and close the orders that are paid for."""
+    hotel = open_tables(spark, options.tables)
+    delivery = map(spark.read.parquet, (options.orders, options.lines))
+    return dining.take_dining_orders(hotel, *delivery, options.output, options.run_id)
+
+
+def _upkeep(spark: SparkSession, options: argparse.Namespace) -> Version:
+    """Add rooms, halls and menu items, close rooms, and drop halls and menu items."""
+    hotel, changes = open_tables(spark, options.tables), spark.read.parquet(options.changes)
+    return upkeep.maintain_rooms_and_lists(hotel, changes, options.output, options.run_id)
+
+
+def _sign_ins(spark: SparkSession, options: argparse.Namespace) -> Version:
+    """Stamp sign-ins on the logins, and deactivate those of departing staff."""
+    users = open_tables(spark, options.tables)["app_user"]
+    calls = map(spark.read.parquet, (options.sign_ins, options.deactivations))
+    return sign_ins.record_sign_ins(users, *calls, options.output, options.run_id)
+
+
 def _reports(spark: SparkSession, options: argparse.Namespace) -> Version:
     """Write the ten management reports."""
     hotel, days = open_tables(spark, options.tables), (options.first_day, options.last_day)

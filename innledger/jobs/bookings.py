@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.statuses import first_reason, is_live
-from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, refusals
+from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, handles, refusals
 from innledger.operators import swaps
 from innledger.operators.claims import flag_blocked
 from innledger.operators.joins import flag_known, lookup
@@ -18,6 +18,7 @@ from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
 
 
+@handles("book")
 def create_reservations(hotel: Hotel, requests: DataFrame) -> Changes:
     """Book rooms. Each accepted call adds a confirmed stay, and its room at today's base rate."""
     judged = judge_bookings(hotel, requests)
@@ -73,6 +74,7 @@ def judge_bookings(hotel: Hotel, requests: DataFrame) -> DataFrame:
     )
 
 
+@handles("assign")
 def guard_room_assignments(hotel: Hotel, requests: DataFrame) -> Changes:
     """Add rooms to existing stays, unless a room is under maintenance or taken on those dates."""
     judged = judge_assignments(hotel, requests)
@@ -110,6 +112,7 @@ def judge_assignments(hotel: Hotel, requests: DataFrame) -> DataFrame:
     return judged.select(*call_columns("assign"), reason.alias("reason"))
 
 
+@handles("assign", "unassign")
 def swap_rooms(hotel: Hotel, requests: DataFrame) -> Changes:
     """Take rooms off stays and add others in order, so a freed room can go to another stay."""
     refused_outright = first_reason(
@@ -130,12 +133,14 @@ def swap_rooms(hotel: Hotel, requests: DataFrame) -> Changes:
         moves.join(outcomes, "seq", "left").withColumn("outcome", F.coalesce("refusal", "outcome"))
     )
     reason = F.when(~F.col("outcome").isin(swaps.ADDED, swaps.REMOVED), F.col("outcome"))
+    final = swaps.last_moves(judged, *TABLES["reservation_room"].columns)
     return Changes(
         outputs={
             "results": judged.select("seq", "reservation_id", "room_id", "outcome"),
             "refused": refusals(judged.withColumn("reason", reason), "assign", "unassign"),
         },
-        replaced={"reservation_room": swaps.apply_moves(hotel["reservation_room"], judged)},
+        deleted={"reservation_room": final.where(F.col("outcome") == swaps.REMOVED)},
+        upserted={"reservation_room": final.where(F.col("outcome") == swaps.ADDED)},
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.rules import breaks_column_rule
 from innledger.functions.statuses import first_reason, payment_status, status_in
-from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, refusals
+from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, handles, refusals
 from innledger.operators.joins import flag_known, lookup, stack
 from innledger.operators.mutations import new_rows, update_where
 from innledger.operators.ordering import with_new_ids
@@ -18,6 +18,7 @@ from innledger.sources.hotel import Changes, Hotel
 CHECK_OUT_TABLES = ("invoice", "reservation", "dining_order", "room")
 
 
+@handles("check_out")
 def check_out(hotel: Hotel, requests: DataFrame, release_maintenance: bool = False) -> Changes:
     """Invoice each checked-in stay, complete it, free its rooms and bill its open orders.
 
@@ -43,6 +44,7 @@ def check_out(hotel: Hotel, requests: DataFrame, release_maintenance: bool = Fal
     )
 
 
+@handles("check_out")
 def settle_stays(hotel: Hotel, requests: DataFrame, release_maintenance: bool = False) -> Changes:
     """Check stays out and take the payment offered at the desk against the new invoice.
 

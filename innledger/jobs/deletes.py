@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.operators.joins import flag_known, lookup, stack
+from innledger.jobs.desk import handles
+from innledger.operators.joins import lookup, named_by, stack
 from innledger.schema import TABLES, ForeignKey, OnDelete, Table
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
@@ -24,14 +25,15 @@ class Deletion:
 
     ``outcomes`` has per root: outcome (not_found, blocked or deleted), blocking_rows, and the
     number of rows deleted from each table, in a column named after it. ``unlinked`` lists the rows
-    that lose their parent as (root, table_name, row_id). ``tables`` are those that change.
+    that lose their parent as (root, table_name, row_id). ``changes`` carry it out.
     """
 
     outcomes: DataFrame
     unlinked: DataFrame
-    tables: dict[str, DataFrame]
+    changes: Changes
 
 
+@handles("drop_guest")
 def delete_guests(hotel: Hotel, requests: DataFrame) -> Changes:
     """Delete guests with their stays, events, invoices, payments and reviews.
 
@@ -48,9 +50,10 @@ def delete_guests(hotel: Hotel, requests: DataFrame) -> Changes:
         "payment AS payments",
         "guest_feedback AS reviews",
     )
-    return Changes(outputs={"results": results}, replaced=deletion.tables)
+    return deletion.changes | Changes(outputs={"results": results})
 
 
+@handles("drop_type")
 def delete_room_types(hotel: Hotel, requests: DataFrame) -> Changes:
     """Delete room types with their rooms, unless any assignment names one of the rooms."""
     roots = _roots(requests, "drop_type", "entry_id")
@@ -58,9 +61,10 @@ def delete_room_types(hotel: Hotel, requests: DataFrame) -> Changes:
     results = deletion.outcomes.selectExpr(
         "root AS room_type_id", "outcome", "blocking_rows", "room AS rooms_deleted"
     )
-    return Changes(outputs={"results": results}, replaced=deletion.tables)
+    return deletion.changes | Changes(outputs={"results": results})
 
 
+@handles("drop_staff")
 def delete_staff(hotel: Hotel, requests: DataFrame) -> Changes:
     """Delete staff that no stay or order names. Their event duties go; their login is unlinked."""
     roots = _roots(requests, "drop_staff", "staff_id")
@@ -73,7 +77,7 @@ def delete_staff(hotel: Hotel, requests: DataFrame) -> Changes:
         f"{duties} AS assignments_deleted",
         "row_id AS unlinked_user_id",
     )
-    return Changes(outputs={"results": results}, replaced=deletion.tables)
+    return deletion.changes | Changes(outputs={"results": results})
 
 
 def delete_rows(hotel: Hotel, name: str, roots: DataFrame, kind: str | None = None) -> Deletion:
@@ -102,17 +106,13 @@ def delete_rows(hotel: Hotel, name: str, roots: DataFrame, kind: str | None = No
         rows = applied.where((F.col("table_name") == table.name) & (F.col("effect") == effect))
         return rows.select(*(F.col(source).alias(key) for source, key in zip(_ROW_IDS, table.key)))
 
-    tables = {}
-    for table in (TABLES[table_name] for table_name in doomed):
-        kept = lookup(hotel[table.name], affected(table, "delete"), table.key, "left_anti")
-        tables[table.name] = kept.select(*hotel[table.name].columns)
+    deleted = {table: affected(TABLES[table], "delete") for table in doomed}
+    orphaned = {}
     for table, link in unlinking:
-        rows = tables.get(table.name, hotel[table.name])
-        flagged = flag_known(rows, affected(table, link.column), "_unlinked")
-        parent = F.when(~F.col("_unlinked"), F.col(link.column))
-        tables[table.name] = flagged.withColumn(link.column, parent).select(*rows.columns)
+        rows = named_by(hotel[table.name], affected(table, link.column), *table.key)
+        orphaned[table.name] = rows.withColumn(link.column, F.lit(None).cast("bigint"))
     unlinked = applied.where("effect <> 'delete'").select("root", "table_name", "row_id")
-    return Deletion(outcomes, unlinked, tables)
+    return Deletion(outcomes, unlinked, Changes(deleted=deleted, upserted=orphaned))
 
 
 def _roots(requests: DataFrame, kind: str, column: str) -> DataFrame:

@@ -35,22 +35,62 @@ ARGUMENTS = {
 
 ACCEPTED = "reason IS NULL"
 
+# The seq of every call that a job, a stream or a replay has applied or refused. It is committed
+# with the tables, and so travels with them.
+HANDLED_TABLE = "handled_call"
+
+Job = Callable[..., Changes]
+
+
+def handles(*kinds: str) -> Callable[[Job], Job]:
+    """Declare the kinds of call that a request job applies."""
+
+    def declare(job: Job) -> Job:
+        job.kinds = kinds
+        return job
+
+    return declare
+
 
 def run_job(
-    job: Callable[..., Changes],
-    hotel: Hotel,
-    requests: DataFrame,
-    output: str,
-    run_id: str | None = None,
-    **options,
+    job: Job, hotel: Hotel, requests: DataFrame, output: str, run_id: str | None = None, **options
 ) -> Version:
-    """Apply a request job to ``hotel`` and commit its changes to ``output`` as one version.
+    """Apply the calls that ``hotel`` hasn't seen yet, and commit the changes as one version.
 
-    A run that has committed before is not repeated: its version is returned instead. It is known
-    by ``run_id`` or, without one, by the job and the content of its requests.
+    So a log may be sent again, with copies and new calls in it. A run that has committed before
+    returns its version instead. It is known by ``run_id`` or, without one, by the job, its calls
+    and the tables that it started from.
     """
-    run_id = run_id or f"{job.__name__} {sorted(options.items())} {_digest(requests)}"
-    return Store(hotel.spark, output).run(run_id, hotel, lambda h: job(h, requests, **options))
+    store, kinds = Store(hotel.spark, output), getattr(job, "kinds", ())
+    if kinds:
+        requests = unhandled(hotel, requests.where(F.col("kind").isin(*kinds)))
+    if run_id is None:
+        name, latest = f"{job.__name__} {sorted(options.items())}", store.latest()
+        digest = F.sum(row_fingerprint(requests.columns).cast("decimal(28,0)"))
+        calls, content = requests.distinct().agg(F.count("*"), digest).first()
+        on_own_result = latest and latest.run_id.startswith(name) and latest.tables == hotel.stored
+        if on_own_result and not calls:
+            return latest
+        run_id = f"{name}: {calls} calls, digest {content}, on {hotel.identity}"
+
+    def apply(hotel: Hotel) -> Changes:
+        changes = job(hotel, requests, **options)
+        return changes | as_handled(requests) if kinds else changes
+
+    return store.run(run_id, hotel, apply)
+
+
+def unhandled(hotel: Hotel, requests: DataFrame) -> DataFrame:
+    """The requests whose seq the tables haven't seen."""
+    if HANDLED_TABLE not in hotel:
+        return requests
+    # The bound reaches the scan, which skips all earlier stretches of seq.
+    handled = hotel[HANDLED_TABLE].where(F.col("seq") >= requests.agg(F.min("seq")).scalar())
+    return requests.join(handled, "seq", "left_anti")
+
+
+def as_handled(requests: DataFrame) -> Changes:
+    return Changes(appended={HANDLED_TABLE: requests.select("seq").distinct()})
 
 
 def call_columns(*kinds: str) -> list[str]:
@@ -66,8 +106,3 @@ def desk_calls(requests: DataFrame, *kinds: str) -> DataFrame:
 def refusals(judged: DataFrame, *kinds: str) -> DataFrame:
     """The judged calls that have a ``reason``, with their original arguments."""
     return judged.where(f"NOT {ACCEPTED}").selectExpr(*call_columns(*kinds), "reason")
-
-
-def _digest(rows: DataFrame) -> str:
-    total = F.sum(row_fingerprint(rows.columns).cast("decimal(28,0)"))
-    return "{} rows, digest {}".format(*rows.agg(F.count("*"), total).first())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.statuses import first_reason
-from innledger.jobs.desk import ACCEPTED, desk_calls, refusals
+from innledger.jobs.desk import ACCEPTED, desk_calls, handles, refusals
 from innledger.jobs.intake import read_forms, refuse_orphans
 from innledger.operators.joins import flag_known
 from innledger.operators.ordering import with_new_ids
@@ -17,6 +17,7 @@ STAFF_EVENT = TABLES["staff_event"]
 _EVENT_FIELDS = ("event_name", "event_type", "start_time", "end_time", "expected_guests", "status")
 
 
+@handles("add_event")
 def book_hall_events(hotel: Hotel, requests: DataFrame) -> Changes:
     """Insert hall events from forms. Overlaps and the hall's capacity aren't checked."""
     judged = refuse_orphans(hotel, read_event_forms(requests), HALL_EVENT)
@@ -28,6 +29,7 @@ def book_hall_events(hotel: Hotel, requests: DataFrame) -> Changes:
     )
 
 
+@handles("add_crew")
 def assign_event_staff(hotel: Hotel, requests: DataFrame) -> Changes:
     """Assign staff to events. The first valid request for a pair counts; later ones are repeats."""
     forms = refuse_orphans(hotel, read_crew_forms(requests), STAFF_EVENT)

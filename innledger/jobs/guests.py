@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.forms import field_text, has_field, parse_form
 from innledger.functions.statuses import first_reason
-from innledger.jobs.desk import ACCEPTED, desk_calls, refusals
+from innledger.jobs.desk import ACCEPTED, desk_calls, handles, refusals
 from innledger.jobs.intake import read_forms
 from innledger.operators.first_come import first_come_winners
 from innledger.operators.joins import flag_known, lookup
@@ -20,6 +20,7 @@ DETAILS = [field.name for field in GUEST.fields if field.name not in GUEST.key]
 REQUIRED_DETAILS = [name for name in DETAILS if GUEST[name].required]
 
 
+@handles("add_guest")
 def register_guests(hotel: Hotel, requests: DataFrame) -> Changes:
     """Insert guests from forms. An id and an email go to the first request that can have both."""
     forms = read_forms(desk_calls(requests, "add_guest"), GUEST, DETAILS)
@@ -45,6 +46,7 @@ def register_guests(hotel: Hotel, requests: DataFrame) -> Changes:
     )
 
 
+@handles("edit_guest")
 def upsert_guests(hotel: Hotel, requests: DataFrame) -> Changes:
     """Merge partial changes into the guest table; a complete form inserts an unknown guest.
 

@@ -1,7 +1,8 @@
 """Loading deliveries under the declared schemas and rules, with refused rows set aside."""
 
 import posixpath
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import replace
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import month_label
 from innledger.functions.rules import fault_labels, row_rules, unique_value
 from innledger.jobs.intake import UNKNOWN_PARENT, find_parents
-from innledger.operators.joins import flag_known, lookup, stack
+from innledger.operators.joins import flag_known, lookup, named_by, not_named_by, stack
 from innledger.operators.mutations import as_declared
-from innledger.schema import EXPORTED, TABLES, Table
+from innledger.schema import ENTRY_KINDS, EXPORTED, TABLES, Table
 from innledger.session import concurrently
 from innledger.sources.hotel import Changes, Hotel, table_path
 from innledger.sources.insert_scripts import inserted_rows, read_statements
@@ -25,7 +26,9 @@ class SchemaMismatch(ValueError):
 
 
 def open_delivery(spark: SparkSession, folder: str, tables: Sequence[str] = EXPORTED) -> Hotel:
-    """Open a delivery after checking its files against the declared schemas."""
+    """Open a store's latest version, or a delivery once its files match the declared schemas."""
+    if latest := Store(spark, folder).latest():
+        return latest.hotel
 
     def mismatches(name: str) -> list[str]:
         found = dict(spark.read.parquet(table_path(folder, name)).dtypes)
@@ -48,9 +51,7 @@ def load_database(
     return load_tables(open_delivery(spark, folder), output, run_id)
 
 
-def load_tables(
-    hotel: Hotel, output: str, run_id: str | None = None, **more_outputs: DataFrame
-) -> Version:
+def load_tables(hotel: Hotel, output: str, run_id: str | None = None) -> Version:
     """Commit the rows that a database with the declared constraints would take.
 
     Identical rows count once. Parents load before their children, so a refused row takes its
@@ -61,29 +62,59 @@ def load_tables(
     if done := store.find(run_id):
         return done
     draft = Draft(store, run_id)
-    loaded, refused, tallies = {}, {}, []
+    loaded, refused, judged = sift_tables(draft, hotel, [TABLES[name] for name in EXPORTED])
+    summary = tally(
+        judged,
+        rows_read="sum(copies)",
+        rows_repeated="sum(copies - 1)",
+        rows_refused="count_if(reasons <> '')",
+        rows_loaded="count_if(reasons = '')",
+    )
+    return draft.publish(loaded, refused | {"results": draft.write("results", summary)})
+
+
+def sift_tables(
+    draft: Draft, hotel: Hotel, tables: Sequence[Table]
+) -> tuple[dict[str, Stored], dict[str, Stored], dict[str, DataFrame]]:
+    """Write the tables to a draft: the loaded rows, the refused ones, and both read back together.
+
+    If the four lists come as tables of their own, master_list is made of their loaded rows.
+    """
+    declared, loaded, refused, judged = {table.name: table for table in tables}, {}, {}, {}
 
     def load(name: str) -> tuple[DataFrame, dict[str, str]]:
-        judged = _judge_rows(hotel[name], TABLES[name], parents)
-        return judged.drop("verdict"), draft.write_partitions(name, judged, "verdict")
+        rows = _judge_rows(hotel[name], declared[name], parents)
+        return rows.drop("verdict"), draft.write_partitions(name, rows, "verdict")
 
-    for generation in _parents_first(EXPORTED):
+    for generation in _parents_first(declared):
         parents = Hotel(hotel.spark, loaded)
         for name, (rows, folders) in concurrently(hotel.spark, load, generation).items():
             paths = {verdict: (folder,) for verdict, folder in folders.items()}
             loaded[name] = Stored(rows.drop("copies", "reasons").schema, paths.get("loaded", ()))
             refused[f"refused_{name}"] = Stored(rows.schema, paths.get("refused", ()))
-            written = Stored(rows.schema, tuple(folders.values())).read(hotel.spark)
-            tallies.append(written.selectExpr(f"'{name}' AS table_name", "copies", "reasons"))
-    outputs = draft.write_all({"results": _load_summary(hotel.spark, tallies), **more_outputs})
-    return draft.publish(loaded, refused | outputs)
+            judged[name] = Stored(rows.schema, tuple(folders.values())).read(hotel.spark)
+        if "master_list" not in loaded:
+            lists = (judged[kind].withColumn("kind", F.lit(kind)) for kind in ENTRY_KINDS)
+            entries = stack(lists).where("reasons = ''").select(*TABLES["master_list"].columns)
+            loaded["master_list"] = draft.write("master_list", entries)
+    return loaded, refused, judged
+
+
+def tally(frames: Mapping[str, DataFrame], **measures: str) -> DataFrame:
+    """SQL aggregates over each frame, by table_name; 0 for an empty one."""
+    spark = next(iter(frames.values())).sparkSession
+    names = spark.range(1).select(F.explode(F.lit(list(frames))).alias("table_name"))
+    rows = (frame.withColumn("table_name", F.lit(name)) for name, frame in frames.items())
+    aggregates = (F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in measures.items())
+    return stack([*rows, names]).groupBy("table_name").agg(*aggregates)
 
 
 def ingest_reservations(reservations: DataFrame, output: str, run_id: str | None = None) -> Version:
     """Store reservations by arrival month, with their nights and the declared status spelling.
 
-    The months that the delivery holds replace the stored ones; other months stay. Rows that break a
-    rule of their own are the output ``refused``. Foreign keys aren't checked here.
+    The months that the delivery holds replace the stored ones. The others remain, but lose stays
+    that were delivered again. Rows that break a rule of their own are the output ``refused``.
+    Foreign keys aren't checked here.
     """
     store, table = Store(reservations.sparkSession, output), TABLES["reservation"]
     if done := store.find(run_id):
@@ -99,9 +130,12 @@ def ingest_reservations(reservations: DataFrame, output: str, run_id: str | None
     balanced = kept.hint("rebalance", "arrival_month")
     new = draft.write_partitions(table.name, balanced, "arrival_month").values()
     stored = draft.previous.tables.get(table.name) if draft.previous else None
-    if stored and not stored.partitioned:
+    if stored and (stored.patches or not stored.partitioned):
         raise ValueError(f"{output} holds a reservation table that isn't kept by month")
-    months = {posixpath.basename(path): path for path in (*(stored.paths if stored else ()), *new)}
+    months = {posixpath.basename(path): path for path in new}
+    if stored:
+        others = tuple(path for path in stored.paths if posixpath.basename(path) not in months)
+        months |= _months_without(draft, replace(stored, paths=others), reservations)
     return draft.publish(
         {table.name: Stored(kept.schema, tuple(months.values()), partitioned=True)},
         {"refused": draft.write("refused", judged.where("reasons <> ''"))},
@@ -129,10 +163,24 @@ def load_insert_scripts(
     return Store(spark, output).run(run_id, Hotel(spark, {}), load)
 
 
-def _parents_first(tables: Sequence[str]) -> Iterator[tuple[str, ...]]:
+def _months_without(draft: Draft, carried: Stored, delivered: DataFrame) -> dict[str, str]:
+    """The folders of the carried months; only those that hold a delivered stay are written anew."""
+    rows = carried.read(delivered.sparkSession)
+    again = named_by(rows, delivered, "reservation_id")
+    stale = again.agg(F.collect_set("arrival_month")).first()[0]
+    rest = not_named_by(rows.where(F.col("arrival_month").isin(stale)), delivered, "reservation_id")
+    paths = [path for path in carried.paths if path.rpartition("=")[2] not in stale]
+    paths += draft.write_partitions("carried", rest, "arrival_month").values()
+    return {posixpath.basename(path): path for path in paths}
+
+
+def _parents_first(tables: Mapping[str, Table]) -> Iterator[tuple[str, ...]]:
     """Groups of tables whose parents are all in earlier groups."""
     order = TopologicalSorter(
-        {name: {link.parent for link in TABLES[name].foreign_keys} for name in tables}
+        {
+            name: {link.kind if link.kind in tables else link.parent for link in table.foreign_keys}
+            for name, table in tables.items()
+        }
     )
     order.prepare()
     while generation := order.get_ready():
@@ -172,17 +220,3 @@ def _refuse_later_holders(rows: DataFrame, table: Table, column: str) -> DataFra
     )
     reasons = F.expr(f"IF(reasons = '' AND {key} > _first_holder, 'not_unique:{column}', reasons)")
     return lookup(valued, shared, "_value").withColumn("reasons", reasons).select(*rows.columns)
-
-
-def _load_summary(spark: SparkSession, tallies: list[DataFrame]) -> DataFrame:
-    names = spark.range(1).select(F.explode(F.lit(list(EXPORTED))).alias("table_name"))
-    return (
-        stack([*tallies, names])
-        .groupBy("table_name")
-        .agg(
-            F.expr("coalesce(sum(copies), 0) AS rows_read"),
-            F.expr("coalesce(sum(copies - 1), 0) AS rows_repeated"),
-            F.expr("count_if(reasons <> '') AS rows_refused"),
-            F.expr("count_if(reasons = '') AS rows_loaded"),
-        )
-    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.rules import unique_value
 from innledger.functions.statuses import first_reason
-from innledger.jobs.desk import ACCEPTED, ENVELOPE, desk_calls
+from innledger.jobs.desk import ACCEPTED, ENVELOPE, desk_calls, handles
 from innledger.jobs.intake import read_forms, refuse_orphans
 from innledger.operators.first_come import first_come_winners
 from innledger.operators.joins import flag_known, lookup
@@ -19,6 +19,7 @@ APP_USER = TABLES["app_user"]
 _FORM_FIELDS = ("username", "password_hash", "role", "is_active")
 
 
+@handles("add_login")
 def create_logins(hotel: Hotel, requests: DataFrame) -> Changes:
     """Create logins with unique usernames, at most one per staff member.
 

@@ -1,8 +1,7 @@
 """Moving a whole operational database in from its INSERT scripts.
 
-There, three tables have other names, and room types, halls, menu items and staff are separate
-tables whose ids overlap. To share master_list, those ids get the digit of their list appended, in
-the list and in every foreign key: room type 12 becomes entry 121, and hall 12 entry 122.
+It has sixteen tables, since room types, halls, menu items and staff are kept apart there. Scripts
+may use the operational names of tables and columns, or this library's.
 """
 
 from dataclasses import replace
@@ -10,17 +9,38 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.jobs.loading import load_tables
+from innledger.jobs.loading import sift_tables, tally
 from innledger.operators.joins import stack
-from innledger.operators.mutations import new_rows
-from innledger.schema import ENTRY_KINDS, EXPORTED, TABLES, TEXT, Field, Table
+from innledger.schema import BUILT, ENTRY_KINDS, EXPORTED, TABLES, TEXT, Field, Table
 from innledger.session import concurrently
 from innledger.sources.hotel import Hotel
 from innledger.sources.insert_scripts import inserted_rows, read_statements
 from innledger.sources.scratch import temporary_tables
-from innledger.sources.versions import Version
+from innledger.sources.versions import Draft, Store, Version
 
-MASTER_LIST = TABLES["master_list"]
+_ENTRY = TABLES["master_list"]
+_GROUPED = (replace(_ENTRY["category"], required=True), replace(_ENTRY["capacity"], default="0"))
+_PERSONAL = (
+    Field("job_title", TEXT, max_length=150),
+    Field("phone", TEXT, required=False, max_length=20),
+)
+
+
+def _list_table(kind: str, name_length: int, *fields: Field) -> Table:
+    name = replace(_ENTRY["entry_name"], max_length=name_length)
+    return Table(kind, _ENTRY.key, (_ENTRY["entry_id"], name, _ENTRY["rate"], *fields))
+
+
+MIGRATED = {
+    table.name: table
+    for table in (
+        _list_table("room_type", 50, _ENTRY["capacity"]),
+        _list_table("hall", 100, _ENTRY["capacity"]),
+        _list_table("menu_item", 100, *_GROUPED),
+        _list_table("staff", 50, *_GROUPED, *_PERSONAL),
+        *(TABLES[name] for name in (*EXPORTED, *BUILT) if name != _ENTRY.name),
+    )
+}
 
 # The operational names of the tables that have another name here.
 OPERATIONAL_NAMES = {
@@ -28,8 +48,8 @@ OPERATIONAL_NAMES = {
     "hall_event": "event",
     "guest_feedback": "customer_feedback",
 }
-# The operational columns of each list, with their columns in master_list; None if it has none.
-LIST_COLUMNS = {
+# The operational columns of each list, in their order, with their names here.
+OPERATIONAL_COLUMNS = {
     "room_type": {
         "room_type_id": "entry_id",
         "type_name": "entry_name",
@@ -51,47 +71,71 @@ LIST_COLUMNS = {
     "staff": {
         "staff_id": "entry_id",
         "full_name": "entry_name",
-        "job_title": None,
+        "job_title": "job_title",
         "department": "category",
-        "phone": None,
+        "phone": "phone",
     },
 }
 
 
 def migrate_database(
-    spark: SparkSession, scripts: str, output: str, run_id: str | None = None
+    spark: SparkSession,
+    scripts: str,
+    output: str,
+    run_id: str | None = None,
+    renumber_lists: bool = False,
 ) -> Version:
-    """Load the scripts' tables as ``load_tables`` does, noting the ``unreadable`` statements."""
+    """Load all sixteen tables by the rules of ``load_tables``, and commit them as one version.
+
+    The version also has the four lists stacked as master_list. Ids are kept, unless the lists share
+    ids and ``renumber_lists`` is set: then room type 12 becomes 121 and hall 12 becomes 122, in the
+    list and in every reference. Every statement that gave no rows is in the output ``skipped``.
+    """
+    store = Store(spark, output)
+    if done := store.find(run_id):
+        return done
+    draft = Draft(store, run_id)
     with temporary_tables(spark):
         statements = read_statements(spark, scripts)
-        readers = {kind: _read_list for kind in ENTRY_KINDS}
-        readers |= {name: _read_table for name in EXPORTED if name != MASTER_LIST.name}
-        read = concurrently(spark, lambda name: readers[name](statements, name), readers)
+        wanted = F.col("target").isin(*MIGRATED, *OPERATIONAL_NAMES.values())
+
+        def read(name: str) -> tuple[DataFrame, DataFrame]:
+            aliases = OPERATIONAL_NAMES.get(name), OPERATIONAL_COLUMNS.get(name)
+            rows, unreadable = inserted_rows(statements.where(wanted), MIGRATED[name], *aliases)
+            return _renumbered(rows, MIGRATED[name]) if renumber_lists else rows, unreadable
 
-        tables = {name: rows for name, (rows, _) in read.items()}
-        tables[MASTER_LIST.name] = stack(tables.pop(kind) for kind in ENTRY_KINDS)
-        unreadable = stack(refused for _, refused in read.values()).distinct()
-        return load_tables(Hotel(spark, tables), output, run_id, unreadable=unreadable)
+        found = concurrently(spark, read, MIGRATED)
+        hotel = Hotel(spark, {name: rows for name, (rows, _) in found.items()})
+        loaded, refused, judged = sift_tables(draft, hotel, list(MIGRATED.values()))
+        passed_over = statements.where(~wanted).selectExpr(
+            "file", "coalesce(fault, 'unknown_table') AS reason", "header || body AS statement"
+        )
+        skipped = stack([passed_over, *(unreadable for _, unreadable in found.values())])
+        outputs = draft.write_all({"results": _summary(judged), "skipped": skipped})
+    return draft.publish(loaded, refused | outputs)
 
 
-def _read_table(statements: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    rows, unreadable = inserted_rows(statements, TABLES[name], OPERATIONAL_NAMES.get(name))
-    into_lists = (link for link in TABLES[name].foreign_keys if link.kind)
-    entry_ids = {link.column: _entry_id(link.column, link.kind) for link in into_lists}
-    return rows.withColumns(entry_ids), unreadable
+def _summary(judged: dict[str, DataFrame]) -> DataFrame:
+    """The counts, with the length of all loaded text as a check that none was cut."""
 
+    def measured(name: str) -> DataFrame:
+        texts = (field.name for field in MIGRATED[name].fields if field.type == TEXT)
+        return judged[name].select("reasons", F.length(F.concat_ws("", *texts)).alias("length"))
 
-def _read_list(statements: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    columns = LIST_COLUMNS[kind]
-    fields = tuple(
-        replace(MASTER_LIST[target], name=name) if target else Field(name, TEXT)
-        for name, target in columns.items()
+    return tally(
+        {name: measured(name) for name in judged},
+        rows_read="count(reasons)",
+        rows_refused="count_if(reasons <> '')",
+        rows_loaded="count_if(reasons = '')",
+        text_length="sum(IF(reasons = '', length, 0))",
     )
-    key = fields[0].name
-    rows, unreadable = inserted_rows(statements, Table(kind, (key,), fields))
-    values = {"kind": F.lit(kind), "capacity": F.lit(0)}
-    values |= {target: F.col(name) for name, target in columns.items() if target}
-    return new_rows(MASTER_LIST, rows, **values | {"entry_id": _entry_id(key, kind)}), unreadable
+
+
+def _renumbered(rows: DataFrame, table: Table) -> DataFrame:
+    kinds = {link.column: link.kind for link in table.foreign_keys if link.kind}
+    if table.name in ENTRY_KINDS:
+        kinds["entry_id"] = table.name
+    return rows.withColumns({column: _entry_id(column, kind) for column, kind in kinds.items()})
 
 
 def _entry_id(column: str, kind: str) -> Column:

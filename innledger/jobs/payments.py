@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from innledger.functions.money import TOTAL
 from innledger.functions.rules import breaks_column_rule
 from innledger.functions.statuses import first_reason, payment_status
-from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, refusals
+from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls, handles, refusals
 from innledger.operators.balances import flag_fitting
 from innledger.operators.joins import flag_known, lookup, named_by
 from innledger.operators.mutations import new_rows
@@ -21,6 +21,7 @@ from innledger.sources.versions import Version
 PAYMENT = TABLES["payment"]
 
 
+@handles("pay")
 def record_payments(hotel: Hotel, requests: DataFrame) -> Changes:
     """Add payments to the ledger up to each invoice's balance, and update the invoices paid."""
     judged = number_payments(hotel, judge_payments(hotel, requests))

@@ -1,9 +1,10 @@
 """Jobs that write results for others to read: reports, verification and extracts per role.
 
-Each publishes its folders as one version, so a run that stops leaves nothing half visible.
+Each writes its folders aside first, so a run that stops leaves none of them half visible.
 """
 
 import re
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
@@ -16,6 +17,7 @@ from innledger.plans.catalog import business_views
 from innledger.plans.receivables import invoice_status_drift
 from innledger.schema import DELIVERED, ENTRY_KINDS, EXPORTED
 from innledger.session import concurrently
+from innledger.sources import files
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.stored import Stored
 from innledger.sources.versions import Draft, Store, Version
@@ -84,12 +86,15 @@ def verification_run(hotel: Hotel, output: str, today: date, run_id: str | None
 def role_extract(
     hotel: Hotel, output: str, today: date, policy: access.Policy, run_id: str | None = None
 ) -> Version:
-    """Write a folder per role with the tables and views that it may select, and nothing else.
+    """Publish to ``<output>/<role>/`` the tables and views that the role may select, and no others.
 
-    The outputs are named ``<role>/<data set>``. A data set is computed for its first role and
-    copied for the others. Logins are never extracted.
+    These paths never change, so rights can be given on them. A rerun exchanges each role's folder
+    whole, and withdraws that of a role without rights. Earlier extracts are kept out of the roles'
+    reach, under ``<output>/_history``. The outputs are named ``<role>/<data set>``. A data set is
+    computed for its first role and copied for the others. Logins are never extracted.
     """
-    store = Store(hotel.spark, output)
+    output = files.qualified(hotel.spark, output)
+    store = Store(hotel.spark, f"{output}/_history")
     if done := store.find(run_id):
         return done
     data_sets = {
@@ -107,7 +112,10 @@ def role_extract(
         return {first: original} | {name: draft.write(name, rows) for name in others}
 
     extracts = concurrently(hotel.spark, extract, readers).values()
-    return draft.publish({}, {name: at for copies in extracts for name, at in copies.items()})
+    _exchange_role_folders(draft, output, {role for roles in readers.values() for role in roles})
+    staged = (item for copies in extracts for item in copies.items())
+    published = {name: replace(at, paths=(f"{output}/{name}",)) for name, at in staged}
+    return draft.publish({}, published)
 
 
 def output_sizes(version: Version, label: str) -> DataFrame:
@@ -115,6 +123,20 @@ def output_sizes(version: Version, label: str) -> DataFrame:
     return row_counts(concurrently(version.spark, version.output, version.outputs), label)
 
 
+def _exchange_role_folders(draft: Draft, output: str, roles: set[str]) -> None:
+    """Only folders that this job has registered are touched, so a stopped run can be repeated."""
+    spark, register = draft.store.spark, f"{draft.store.root}/roles"
+    for role in roles.difference(files.list_names(spark, register)):
+        if files.exists(spark, f"{output}/{role}"):
+            raise FileExistsError(f"{output}/{role} isn't an extract")
+        files.publish_text(spark, f"{register}/{role}", role)
+    for role in files.list_names(spark, register):
+        if files.exists(spark, f"{output}/{role}"):
+            files.rename(spark, f"{output}/{role}", f"{draft.folder}-superseded-{role}")
+        if role in roles:
+            files.rename(spark, f"{draft.folder}/{role}", f"{output}/{role}")
+
+
 def _readers(policy: access.Policy, data_sets: list[str]) -> dict[str, list[str]]:
     """The roles that may select each data set; one entry per folder to be written."""
     covered = F.when(F.col("object") == access.ANY, F.lit(data_sets)).otherwise(

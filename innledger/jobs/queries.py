@@ -4,8 +4,8 @@ Each takes its requests from the delivery's own log. It commits to ``output``, o
 new folder in the cluster's shared folder, and reads the returned rows back from there.
 """
 
-from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime, time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +16,12 @@ from innledger.jobs import (
     bookings,
     checkouts,
     deletes,
+    event_runs,
     events,
     guests,
     loading,
     logins,
+    merging,
     payments,
     publishing,
     rates,
@@ -27,7 +29,7 @@ from innledger.jobs import (
     replay,
     statuses,
 )
-from innledger.jobs.desk import ENVELOPE, run_job
+from innledger.jobs.desk import ENVELOPE, Job, handles, run_job
 from innledger.plans.access import Policy
 from innledger.session import concurrently
 from innledger.sources.hotel import Changes, Hotel
@@ -142,6 +144,37 @@ def assign_event_staff(spark: SparkSession, folder: str, output: str | None = No
     return _run(events.assign_event_staff, spark, folder, output).results
 
 
+def advance_hall_events(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = defaults.TODAY
+) -> DataFrame:
+    """Move events on as of the start of the day, after the logged event duties, and list them."""
+
+    @handles("add_crew")
+    def staff_then_advance(hotel: Hotel, requests: DataFrame, now: datetime) -> Changes:
+        staffed = hotel.apply(events.assign_event_staff(hotel, requests))
+        return event_runs.advance_hall_events(staffed, now)
+
+    now = datetime.combine(today, time())
+    return _run(staff_then_advance, spark, folder, output, now=now).results
+
+
+def invoice_hall_events(
+    spark: SparkSession, folder: str, output: str | None = None, today: date = defaults.TODAY
+) -> DataFrame:
+    """Invoice the completed events that have no invoice, dated at the start of the day."""
+    job = partial(event_runs.invoice_hall_events, now=datetime.combine(today, time()))
+    store = Store(spark, output or new_folder(spark, "event-invoices"))
+    return store.run(None, open_tables(spark, folder), job).results
+
+
+def merge_duplicate_guests(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Merge the records of each person into one, and list the remaining guests."""
+    store = Store(spark, output or new_folder(spark, "merged"))
+    return store.run(None, open_tables(spark, folder), merging.merge_duplicate_guests).results
+
+
 def create_logins(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the login table from the log."""
     return _run(logins.create_logins, spark, folder, output).results
@@ -165,6 +198,7 @@ def delete_room_types(spark: SparkSession, folder: str, output: str | None = Non
 def delete_staff(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Process the logged departures of staff, after the logged event duties and logins."""
 
+    @handles("add_crew", "add_login", "drop_staff")
     def staff_then_delete(hotel: Hotel, requests: DataFrame) -> Changes:
         builders = (events.assign_event_staff, logins.create_logins)
         duties, accounts = concurrently(spark, lambda job: job(hotel, requests), builders).values()
@@ -229,11 +263,8 @@ def role_extract(
     )
 
 
-def _run(
-    job: Callable[[Hotel, DataFrame], Changes], spark: SparkSession, folder: str, output: str | None
-) -> Version:
+def _run(job: Job, spark: SparkSession, folder: str, output: str | None, **options) -> Version:
     hotel = open_tables(spark, folder)
-    if output:
-        return run_job(job, hotel, hotel["desk_request"], output)
     # A new folder holds no earlier run to recognise, so the requests needn't be digested.
-    return run_job(job, hotel, hotel["desk_request"], new_folder(spark, job.__name__), job.__name__)
+    output, run_id = (output, None) if output else (new_folder(spark, job.__name__), job.__name__)
+    return run_job(job, hotel, hotel["desk_request"], output, run_id, **options)

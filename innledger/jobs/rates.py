@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innledger.jobs.desk import handles
 from innledger.operators.mutations import update_from
 from innledger.sources.hotel import Changes, Hotel, calls
 from innledger.sources.scratch import written
@@ -10,6 +11,7 @@ from innledger.sources.scratch import written
 PRICED_KINDS = ("room_type", "hall", "menu_item")
 
 
+@handles("reprice")
 def update_rates(hotel: Hotel, requests: DataFrame) -> Changes:
     """Give each room type, hall and menu item the rate of its last price change."""
     latest = (

@@ -13,10 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.jobs.replay.common import Crowded
+from innledger.jobs.desk import as_handled, unhandled
 from innledger.jobs.replay.passes import settle
+from innledger.jobs.replay.reach import within_reach
 from innledger.jobs.replay.tables import OUTCOME_TABLE, resulting_changes
-from innledger.operators.ordering import running_count, with_running
+from innledger.operators.ordering import with_positions
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import temporary_tables, written
 from innledger.sources.versions import Store, Version
@@ -27,39 +28,30 @@ __all__ = ["OUTCOME_TABLE", "replay_desk_requests"]
 def replay_desk_requests(
     hotel: Hotel, requests: DataFrame, output: str, calls_per_commit: int | None = None
 ) -> Version:
-    """Apply the calls that ``output`` hasn't seen yet, and commit every table they change.
+    """Apply the calls that ``output`` hasn't seen yet, and commit the rows that they change.
 
-    Each call's outcome is appended to ``OUTCOME_TABLE`` in the same commit, which is how a restart
-    knows where to go on. The log is taken in instalments of ``calls_per_commit``, by default all at
-    once. Instalments shrink by themselves until no task has to walk too long a queue.
+    Each call's outcome is appended to ``OUTCOME_TABLE`` in the same commit. The log is taken in
+    instalments of ``calls_per_commit``, by default all at once; a restart goes on from the last.
     """
     store = Store(hotel.spark, output)
     hotel = store.current(hotel)
-    pending = requests.distinct()
-    if OUTCOME_TABLE in hotel:
-        pending = pending.join(hotel[OUTCOME_TABLE], "seq", "left_anti")
     with temporary_tables(hotel.spark):
-        _commit_instalments(store, hotel, written(pending), calls_per_commit)
-    return store.latest()
-
-
-def _commit_instalments(store: Store, hotel: Hotel, pending: DataFrame, size: int | None) -> None:
-    total, done = pending.count(), 0
-    size = size or total
-    while done < total or store.latest() is None:
-        if size < total and "place" not in pending.columns:
-            pending = written(with_running(pending, [], ["seq"], place=running_count()))
-        instalment = F.col("place").between(done + 1, done + size)
-        log = pending.where(instalment) if size < total else pending
-        try:
-            store.run(None, hotel, partial(_replay, log=log))
-        except Crowded as crowded:
-            if size == 1:
-                raise
-            size = max(1, int(size / (1 + crowded.times_over)))
+        pending = written(unhandled(hotel, requests).distinct())
+        total = pending.count()
+        if calls_per_commit and calls_per_commit < total:
+            placed = with_positions(pending, "place", ["seq"])
+            instalments = [
+                placed.where(F.col("place").between(first, first + calls_per_commit - 1))
+                for first in range(0, total, calls_per_commit)
+            ]
         else:
-            hotel, done = store.current(hotel), done + size
+            up_to_date = not total and OUTCOME_TABLE in hotel and store.latest()
+            instalments = [] if up_to_date else [pending]
+        for log in instalments:
+            store.run(None, store.current(hotel), partial(_replay, log=log))
+    return store.latest()
 
 
 def _replay(hotel: Hotel, log: DataFrame) -> Changes:
-    return resulting_changes(hotel, settle(hotel, log))
+    nearby = within_reach(hotel, log)
+    return resulting_changes(nearby, settle(hotel, nearby, log)) | as_handled(log)

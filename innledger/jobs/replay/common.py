@@ -1,18 +1,12 @@
-"""What the steps of a replay share: lifetimes in log time, assumptions, and bounded scans."""
+"""What the steps of a replay share: lifetimes in log time, assumptions, and new ids."""
 
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.jobs.desk import ACCEPTED
-from innledger.operators.joins import stack
 from innledger.operators.ordering import with_new_ids
-from innledger.operators.scan import scan_groups
 from innledger.schema import TABLES
-from innledger.session import task_rows
 from innledger.sources.hotel import Hotel
-from innledger.sources.scratch import checkpointed, written
 
 # Time is measured in seq. Stored rows begin before the log, and what is never deleted outlasts it.
 BEFORE_LOG = -(2**63) + 1
@@ -29,25 +23,7 @@ OPENS_ROOM = "this check-out gives room id its first status"
 
 # The highest id ever used in each table, so that the id of a deleted row isn't given out again.
 COUNTER_TABLE = "id_counter"
-
-
-class Crowded(Exception):
-    """An instalment has more order-dependent calls on one key than a task may walk."""
-
-    def __init__(self, times_over: float):
-        super().__init__(f"A queue is {times_over:.1f} times as long as a task may walk")
-        self.times_over = times_over
-
-
-def bounded_scan(
-    rows: DataFrame, key: str, order: Sequence[Column | str], scan: Callable, schema: str
-) -> DataFrame:
-    """Walk each key's rows in order, after checking that none has too many."""
-    rows, limit = checkpointed(rows), task_rows(rows.sparkSession)
-    longest = rows.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    if longest > limit:
-        raise Crowded(longest / limit)
-    return written(scan_groups(rows, [key], order, scan, schema))
+NUMBERED_TABLES = ("reservation", "invoice", "payment", "hall_event", "app_user")
 
 
 def assumed(assumptions: DataFrame, fact: str, id_column: str = "id") -> DataFrame:
@@ -59,13 +35,7 @@ def as_assumptions(rows: DataFrame, fact: str, id_column: str) -> DataFrame:
     return rows.select(F.lit(fact).alias("fact"), "seq", F.col(id_column).alias("id"))
 
 
-def used_ids(hotel: Hotel, table: str) -> DataFrame:
-    """Ids of a table among which is the highest one ever used."""
-    counter = [hotel[COUNTER_TABLE].select(*TABLES[table].key)] if COUNTER_TABLE in hotel else []
-    return stack([hotel.ids(table), *counter])
-
-
 def number_accepted(hotel: Hotel, calls: DataFrame, table: str, only: str = "true") -> DataFrame:
     """Give the accepted calls that meet the condition ``only`` the next ids of a table."""
     [key] = TABLES[table].key
-    return with_new_ids(calls, key, used_ids(hotel, table), F.expr(f"{ACCEPTED} AND {only}"))
+    return with_new_ids(calls, key, hotel[COUNTER_TABLE], F.expr(f"{ACCEPTED} AND {only}"))

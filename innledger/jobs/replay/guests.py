@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from innledger.functions import rules
 from innledger.jobs.desk import ACCEPTED, desk_calls
 from innledger.jobs.guests import DETAILS, GUEST, read_edits
-from innledger.jobs.replay.common import AFTER_LOG, ALIVE, BEFORE_LOG, bounded_scan
+from innledger.jobs.replay.common import AFTER_LOG, ALIVE, BEFORE_LOG
 from innledger.operators.components import connected_components
 from innledger.operators.joins import flag_known, lookup, stack
-from innledger.sources.hotel import Hotel
+from innledger.operators.scan import bounded_scan
+from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
 
 _VERDICTS = "seq bigint, customer_id bigint, reason string, born_at bigint, died_at bigint"
@@ -62,7 +63,7 @@ def guest_queues(hotel: Hotel, calls: DataFrame) -> DataFrame:
 def judge_guest_calls(queues: DataFrame, unblocked: DataFrame) -> DataFrame:
     """Each queued call's ``reason`` or, if accepted, the life it belongs to as known by then."""
     rows = flag_known(queues, unblocked.select("seq"), "unblocked")
-    return bounded_scan(rows, "family", ["seq"], _walk_family, _VERDICTS)
+    return bounded_scan(rows, "family", ["seq"], _Family, _walk_family, _VERDICTS)
 
 
 def guest_lives(hotel: Hotel, verdicts: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ def owned_by_current_life(calls: DataFrame, lives: DataFrame) -> DataFrame:
     return owned.selectExpr(*calls.columns, "born_at AS guest_from", "seq AS born_at", "died_at")
 
 
-def final_guests(hotel: Hotel, calls: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The guest table after the accepted calls: the last value of each field in the last life."""
+def guest_changes(hotel: Hotel, calls: DataFrame, verdicts: DataFrame) -> Changes:
+    """What the accepted calls leave of a guest: the last value of each field in the last life."""
     latest = (
         calls.join(verdicts.where(ACCEPTED), "seq", "left_semi")
         .groupBy("customer_id")
@@ -115,19 +116,26 @@ def final_guests(hotel: Hotel, calls: DataFrame, verdicts: DataFrame) -> DataFra
         f" WHEN deleted_at IS NULL THEN {name} END AS {name}"
         for name in DETAILS
     )
-    return (
-        hotel["guest"]
-        .join(latest, "customer_id", "full")
-        .where("deleted_at IS NULL OR deleted_at < last_seq")
-        .selectExpr("customer_id", *values)
+    remaining = latest.where("deleted_at IS NULL OR deleted_at < last_seq")
+    merged = remaining.join(hotel["guest"], "customer_id", "left")
+    return Changes(
+        deleted={"guest": latest.where("deleted_at = last_seq")},
+        upserted={"guest": merged.selectExpr("customer_id", *values)},
     )
 
 
-def _walk_family(rows: Iterator) -> Iterator[tuple]:
+class _Family:
+    """Since when each guest exists, their emails, and the number of holders of each email."""
+
+    def __init__(self) -> None:
+        self.births: dict[int, int] = {}
+        self.emails: dict[int, str | None] = {}
+        self.holders: Counter = Counter()
+
+
+def _walk_family(family: _Family, rows: Iterator) -> Iterator[tuple]:
     """Stored guests have no seq and come first. A ``kept`` email belongs to someone unnamed."""
-    births: dict[int, int] = {}
-    emails: dict[int, str | None] = {}
-    holders: Counter = Counter()
+    births, emails, holders = family.births, family.emails, family.holders
 
     def refusal(call) -> str | None:
         known = call.customer_id in births

@@ -37,7 +37,7 @@ class History:
     """What happened during an instalment, according to one pass.
 
     The judged calls have a ``reason`` unless they were accepted. ``stays`` and ``events`` are all
-    that existed at some time, with their born_at and died_at.
+    within reach that existed at some time, with their born_at and died_at.
     """
 
     calls: Calls
@@ -55,12 +55,16 @@ class History:
     findings: DataFrame
 
 
-def settle(hotel: Hotel, log: DataFrame) -> History:
-    """The true history of an instalment. The first pass assumes nothing, so no delete succeeds."""
-    calls = _prepare(hotel, log)
+def settle(hotel: Hotel, nearby: Hotel, log: DataFrame) -> History:
+    """The true history of an instalment. The first pass assumes nothing, so no delete succeeds.
+
+    The whole ``hotel`` is read once, for emails and for the dates of other stays in the same rooms.
+    """
+    whole = {name: hotel[name] for name in ("guest", "reservation")}
+    calls = _prepare(nearby.with_tables(**whole), log)
     assumptions = Stored(StructType.fromDDL(common.ASSUMPTIONS)).read(hotel.spark)
     while True:
-        history = _run_pass(hotel, calls, assumptions)
+        history = _run_pass(nearby, calls, assumptions)
         found = written(history.findings)
         both = assumptions.unionByName(found)
         if both.groupBy(*both.columns).count().where("count = 1").isEmpty():

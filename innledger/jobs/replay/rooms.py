@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from innledger.functions.statuses import first_reason, is_live, is_sellable
 from innledger.jobs.desk import ACCEPTED
-from innledger.jobs.replay.common import AFTER_LOG, BEFORE_LOG, bounded_scan, used_ids
+from innledger.jobs.replay.common import AFTER_LOG, BEFORE_LOG, COUNTER_TABLE
 from innledger.operators.diary import Diary
 from innledger.operators.intervals import flag_clashes
 from innledger.operators.joins import flag_known, lookup, stack
 from innledger.operators.ordering import preceding_max, with_earlier
+from innledger.operators.scan import bounded_scan
 from innledger.operators.swaps import NOT_HELD, PAIR, UNAVAILABLE, VIOLATION
 from innledger.sources.hotel import Hotel
 from innledger.sources.scratch import written
@@ -45,7 +46,7 @@ def stored_assignments(hotel: Hotel, log: DataFrame) -> DataFrame:
         "pair_named",
     )
     # The pair of an unknown stay comes to life if a booking is given that id.
-    highest = used_ids(hotel, "reservation").agg(F.zeroifnull(F.max("reservation_id"))).scalar()
+    highest = hotel[COUNTER_TABLE].agg(F.zeroifnull(F.max("reservation_id"))).scalar()
     bookings = log.where("kind = 'book'").agg(F.count("*")).scalar()
     pairs = pairs.withColumns({"highest": highest, "bookings": bookings})
     unborn = "reservation_id > highest AND reservation_id <= highest + bookings"
@@ -169,7 +170,7 @@ def judge_rooms(asks: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFram
     days = {day: F.unix_date(day) for day in ("check_in", "check_out")}
     rows = stack([queued, questions]).withColumns(days)
     order = ["epoch", F.asc_nulls_last("seq")]
-    answers = bounded_scan(rows, "room_id", order, _walk_room, _ANSWERS)
+    answers = bounded_scan(rows, "room_id", order, _Room, _walk_room, _ANSWERS)
 
     question = F.struct(*_QUESTION).alias("question")
     taken = answers.where("taken_at IS NOT NULL").select(question, "taken_at")
@@ -250,9 +251,8 @@ class _Room:
         return min(others, default=None)
 
 
-def _walk_room(rows: Iterator) -> Iterator[tuple]:
+def _walk_room(room: _Room, rows: Iterator) -> Iterator[tuple]:
     """Yield the questions whose dates are taken, and the assignments and removals that fail."""
-    room = _Room()
     for row in rows:
         stay, taken_at, reason = row.reservation_id, None, None
         if row.kind is None:

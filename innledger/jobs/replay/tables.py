@@ -1,9 +1,12 @@
-"""From a settled history to the resulting tables and each call's outcome.
+"""From a settled history to the changed rows and each call's outcome.
 
 Invoices, payments, event duties, logins and price changes affect no call of another sort, so they
 are worked out here, once.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +18,9 @@ from innledger.jobs.intake import UNKNOWN_PARENT
 from innledger.jobs.logins import APP_USER, read_login_forms, refuse_duplicate_logins
 from innledger.jobs.rates import PRICED_KINDS
 from innledger.jobs.replay import common, deletes, guests, rooms
-from innledger.jobs.replay.common import AFTER_LOG, ALIVE, SURVIVES, number_accepted, used_ids
+from innledger.jobs.replay.common import AFTER_LOG, ALIVE, BEFORE_LOG, SURVIVES, number_accepted
 from innledger.jobs.replay.passes import History, flag_staff_known
-from innledger.operators.joins import flag_known, lookup, named_by, not_named_by, stack
+from innledger.operators.joins import lookup, named_by, not_named_by, stack
 from innledger.operators.mutations import new_rows, update_from, update_where, upsert
 from innledger.operators.ordering import preceding_max, with_earlier
 from innledger.schema import TABLES
@@ -37,16 +40,15 @@ _NUMBERED_BY = {
     "add_login": "app_user",
 }
 
-# The verdicts (seq, reason, ...) on some calls, and the tables that result from them.
-Part = tuple[list[DataFrame], dict[str, DataFrame]]
+# The verdicts (seq, reason, ...) on some calls, and the changes that result from them.
+Part = tuple[list[DataFrame], Changes]
 
 
 def resulting_changes(hotel: Hotel, history: History) -> Changes:
-    """Replace every table that a call can change, and append the calls' outcomes."""
+    """The rows that the calls add, change and delete, and the calls' outcomes."""
     steps = (_money, _logins, _duties, _rooms, _stays, _guests, _entries)
     parts = concurrently(hotel.spark, lambda step: step(hotel, history), steps).values()
     verdicts = stack(verdict for some, _ in parts for verdict in some)
-    tables = {name: hotel.conform(name, rows) for _, some in parts for name, rows in some.items()}
     outcomes = written(
         history.calls.log.select("seq", "kind")
         .join(verdicts, "seq", "left")
@@ -62,8 +64,9 @@ def resulting_changes(hotel: Hotel, history: History) -> Changes:
             f"IF({ACCEPTED}, total, NULL) AS total",
         )
     )
-    tables[common.COUNTER_TABLE] = _highest_ids(hotel, outcomes)
-    return Changes(appended={OUTCOME_TABLE: outcomes}, replaced=tables)
+    counter = {common.COUNTER_TABLE: _highest_ids(hotel, outcomes)}
+    records = Changes(appended={OUTCOME_TABLE: outcomes}, replaced=counter)
+    return reduce(or_, (changes for _, changes in parts), records)
 
 
 def _guests(hotel: Hotel, history: History) -> Part:
@@ -74,15 +77,15 @@ def _guests(hotel: Hotel, history: History) -> Part:
         history.event_calls.selectExpr("seq", "reason", "event_id AS new_id"),
     ]
     reviews = guests.owned_by_first_life(hotel["guest_feedback"], history.lives)
-    return verdicts, {
-        "guest": guests.final_guests(hotel, calls, history.guest_verdicts),
-        "guest_feedback": reviews.where(SURVIVES),
-        "hall_event": history.events.where(SURVIVES),
-    }
+    gone, new = f"NOT {SURVIVES}", f"{SURVIVES} AND born_at > {BEFORE_LOG}"
+    return verdicts, guests.guest_changes(hotel, calls, history.guest_verdicts) | Changes(
+        deleted={"guest_feedback": reviews.where(gone), "hall_event": history.events.where(gone)},
+        appended={"hall_event": history.events.where(new)},
+    )
 
 
 def _stays(hotel: Hotel, history: History) -> Part:
-    applied = history.stay_calls.where(ACCEPTED)
+    applied = history.stay_calls.where(f"{ACCEPTED} AND kind IN ('status', 'redate', 'check_out')")
     state = "struct(status, check_in AS check_in_date, check_out AS check_out_date)"
     latest = (
         applied.groupBy("reservation_id")
@@ -92,10 +95,14 @@ def _stays(hotel: Hotel, history: History) -> Part:
     orders = hotel["dining_order"]
     closed = named_by(orders, applied.where("kind = 'check_out'"), "reservation_id")
     billed = update_where(closed, status_in("order_status", "Open"), order_status=F.lit("Billed"))
-    return [history.stay_calls.where("kind IN ('status', 'redate')").select("seq", "reason")], {
-        "reservation": _updated(history.stays.where(SURVIVES), latest, "reservation_id"),
-        "dining_order": upsert(orders, billed, ["order_id"]),
-    }
+    stays = history.stays.where(SURVIVES)
+    updated = update_from(stays, written(latest), "reservation_id")
+    changed = upsert(stays.where(F.col("born_at") > BEFORE_LOG), updated, ["reservation_id"])
+    verdicts = history.stay_calls.where("kind IN ('status', 'redate')").select("seq", "reason")
+    return [verdicts], Changes(
+        deleted={"reservation": history.stays.where(f"NOT {SURVIVES}")},
+        upserted={"reservation": changed, "dining_order": billed},
+    )
 
 
 def _rooms(hotel: Hotel, history: History) -> Part:
@@ -107,10 +114,16 @@ def _rooms(hotel: Hotel, history: History) -> Part:
     ]
     retired = _removed(history, "room_type", "room_type_id")
     kept = not_named_by(hotel["room"], retired, "room_type_id")
-    return verdicts, {
-        "room": _updated(kept, _room_statuses(hotel, history), "room_id"),
-        "reservation_room": history.assignments.where(F.col("until") == AFTER_LOG),
-    }
+    ended = history.assignments.where(f"since = {BEFORE_LOG} AND until < {AFTER_LOG}")
+    begun = history.assignments.where(f"since > {BEFORE_LOG} AND until = {AFTER_LOG}")
+    updated = update_from(kept, _room_statuses(hotel, history), "room_id")
+    return verdicts, Changes(
+        deleted={
+            "room": named_by(hotel["room"], retired, "room_type_id"),
+            "reservation_room": ended,
+        },
+        upserted={"room": updated, "reservation_room": begun},
+    )
 
 
 def _room_statuses(hotel: Hotel, history: History) -> DataFrame:
@@ -162,7 +175,8 @@ def _money(hotel: Hotel, history: History) -> Part:
     )
     offers = written(stack(rows.select(*log.columns) for rows in (at_desk, later)))
     offers = number_accepted(hotel, payments.judge_payments(invoiced, offers), "payment")
-    paid = invoiced.apply(payments.add_payments(invoiced, offers))
+    paid = payments.add_payments(invoiced, offers)
+    invoices = upsert(raised, hotel.conform("invoice", paid.upserted["invoice"]), ["invoice_id"])
 
     verdicts = [
         check_outs.selectExpr("seq", "reason", "invoice_id AS new_id").join(
@@ -171,9 +185,11 @@ def _money(hotel: Hotel, history: History) -> Part:
         offers.join(check_outs, "seq", "left_anti").select("seq", "reason", "payment_id"),
     ]
     deleted = lifetimes.where(f"NOT {SURVIVES}")
-    return verdicts, {
-        name: not_named_by(paid[name], deleted, "invoice_id") for name in ("invoice", "payment")
-    }
+    return verdicts, Changes(
+        deleted={"invoice": deleted, "payment": named_by(hotel["payment"], deleted, "invoice_id")},
+        upserted={"invoice": not_named_by(invoices, deleted, "invoice_id")},
+        appended={"payment": not_named_by(paid.appended["payment"], deleted, "invoice_id")},
+    )
 
 
 def _duties(hotel: Hotel, history: History) -> Part:
@@ -183,10 +199,12 @@ def _duties(hotel: Hotel, history: History) -> Part:
     forms = _refuse_orphans(history, forms, parents_known=f"staff_known AND {ALIVE}")
     judged = refuse_repeated_duties(hotel, forms)
 
-    duties = hotel["staff_event"].unionByName(new_rows(STAFF_EVENT, judged.where(ACCEPTED)))
-    duties = not_named_by(duties, _removed(history, "staff", "staff_id"), "staff_id")
-    duties = not_named_by(duties, lifetimes.where(f"NOT {SURVIVES}"), "event_id")
-    return [judged.select("seq", "reason")], {"staff_event": duties}
+    departed, cancelled = _removed(history, "staff", "staff_id"), lifetimes.where(f"NOT {SURVIVES}")
+    stored, added = hotel["staff_event"], new_rows(STAFF_EVENT, judged.where(ACCEPTED))
+    gone = stack([named_by(stored, departed, "staff_id"), named_by(stored, cancelled, "event_id")])
+    added = not_named_by(not_named_by(added, departed, "staff_id"), cancelled, "event_id")
+    changes = Changes(deleted={"staff_event": gone}, appended={"staff_event": added})
+    return [judged.select("seq", "reason")], changes
 
 
 def _logins(hotel: Hotel, history: History) -> Part:
@@ -195,10 +213,12 @@ def _logins(hotel: Hotel, history: History) -> Part:
     forms = _refuse_orphans(history, forms, parents_known="staff_known OR staff_id IS NULL")
     judged = number_accepted(hotel, refuse_duplicate_logins(hotel, forms), "app_user")
 
-    logins = hotel["app_user"].unionByName(new_rows(APP_USER, judged.where(ACCEPTED)))
-    logins = flag_known(logins, _removed(history, "staff", "staff_id"), "departed")
-    logins = logins.withColumn("staff_id", F.expr("IF(departed, NULL, staff_id)"))
-    return [judged.selectExpr("seq", "reason", "user_id AS new_id")], {"app_user": logins}
+    departed = _removed(history, "staff", "staff_id")
+    added = new_rows(APP_USER, judged.where(ACCEPTED))
+    unlinked = named_by(hotel["app_user"].unionByName(added), departed, "staff_id").drop("staff_id")
+    linked = not_named_by(added, departed, "staff_id")
+    changes = Changes(upserted={"app_user": stack([linked, unlinked])})
+    return [judged.selectExpr("seq", "reason", "user_id AS new_id")], changes
 
 
 def _entries(hotel: Hotel, history: History) -> Part:
@@ -219,7 +239,8 @@ def _entries(hotel: Hotel, history: History) -> Part:
     removed = removals.where(F.col("removed_at") < AFTER_LOG)
     kept = hotel["master_list"].join(removed, "entry_id", "left_anti")
     verdicts = [rows.select("seq", "reason") for rows in (prices, dropped)]
-    return verdicts, {"master_list": _updated(kept, rates, "entry_id")}
+    repriced = update_from(kept, rates, "entry_id")
+    return verdicts, Changes(deleted={"master_list": removed}, upserted={"master_list": repriced})
 
 
 def _refuse_orphans(history: History, forms: DataFrame, parents_known: str) -> DataFrame:
@@ -227,10 +248,6 @@ def _refuse_orphans(history: History, forms: DataFrame, parents_known: str) -> D
     return flag_staff_known(forms, history.removals).withColumn("reason", reason)
 
 
-def _updated(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    return upsert(rows, update_from(rows, written(values), key), [key])
-
-
 def _removed(history: History, kind: str, id_column: str) -> DataFrame:
     removed = history.removals.where(f"kind = '{kind}' AND removed_at < {AFTER_LOG}")
     return removed.selectExpr(f"entry_id AS {id_column}")
@@ -241,6 +258,5 @@ def _highest_ids(hotel: Hotel, outcomes: DataFrame) -> DataFrame:
         f"IF(kind = '{kind}', new_id, NULL) AS {TABLES[name].key[0]}"
         for kind, name in _NUMBERED_BY.items()
     )
-    used = (used_ids(hotel, name) for name in ("payment", *_NUMBERED_BY.values()))
-    ids = stack([outcomes.selectExpr("payment_id", *new_ids), *used])
+    ids = stack([outcomes.selectExpr("payment_id", *new_ids), hotel[common.COUNTER_TABLE]])
     return ids.agg(*(F.max(name).alias(name) for name in ids.columns))

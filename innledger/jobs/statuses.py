@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.statuses import declared_spelling, first_reason, status_in
-from innledger.jobs.desk import ACCEPTED, desk_calls, refusals
+from innledger.jobs.desk import ACCEPTED, desk_calls, handles, refusals
 from innledger.operators.joins import lookup, stack
 from innledger.operators.mutations import update_from
 from innledger.operators.ordering import preceding_max, with_running
@@ -25,6 +25,7 @@ def room_effect(old_status: Column, new_status: Column) -> Column:
     return F.when(F.lower(old_status) != F.lower(new_status), effect)
 
 
+@handles("status")
 def sync_room_status(hotel: Hotel, requests: DataFrame) -> Changes:
     """Change the statuses of stays, and move their rooms between Occupied and Available.
 

@@ -50,5 +50,9 @@ def update_from(rows: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 def upsert(rows: DataFrame, changed: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows, with ``changed`` rows in place of those that have the same key, or added."""
-    kept = rows.join(changed.select(*key), list(key), "left_anti").select(*rows.columns)
-    return kept.unionByName(changed)
+    return without(rows, changed, key).unionByName(changed)
+
+
+def without(rows: DataFrame, deleted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows but those whose key occurs in ``deleted``."""
+    return lookup(rows, deleted.select(*key), key, "left_anti").select(*rows.columns)

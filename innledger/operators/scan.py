@@ -4,14 +4,21 @@ import sys
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from innledger.session import shuffle_partitions
+from innledger.operators.joins import named_by, not_named_by, stack
+from innledger.operators.ordering import running_count, with_running
+from innledger.session import shuffle_partitions, task_rows
+from innledger.sources.scratch import checkpointed, written
+
+State = TypeVar("State")
 
 _BATCH_ROWS = 10_000
 
@@ -52,3 +59,46 @@ def scan_groups(
     partitions = shuffle_partitions(rows.sparkSession)
     grouped = rows.repartition(partitions, *keys) if keys else rows.repartition(1)
     return grouped.sortWithinPartitions(*keys, *order).mapInArrow(scan_partition, result_type)
+
+
+def bounded_scan(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    start: Callable[[], State],
+    walk: Callable[[State, Iterator], Iterable[tuple]],
+    schema: str,
+) -> DataFrame:
+    """``walk`` the rows of each id in order, on a state that it updates. The result is written.
+
+    Only a queue that is too long for one task is taken in instalments, each of which hands its
+    state to the next in a row of its own.
+    """
+    rows, limit = checkpointed(rows), task_rows(rows.sparkSession)
+    blank = (None,) * len(StructType.fromDDL(schema))
+
+    def at_once(queue: Iterator) -> Iterable[tuple]:
+        return walk(start(), queue)
+
+    def go_on(queue: Iterator) -> Iterator[tuple]:
+        handed = next(queue)
+        state = cloudpickle.loads(handed.state) if handed.state else start()
+        yield from ((*result, None, None) for result in walk(state, queue))
+        yield *blank, getattr(handed, key), cloudpickle.dumps(state)
+
+    crowded = rows.groupBy(key).count().where(F.col("count") > limit)
+    longest = crowded.agg(F.max("count")).first()[0]
+    if not longest:
+        return written(scan_groups(rows, [key], order, at_once, schema))
+
+    parts = [scan_groups(not_named_by(rows, crowded, key), [key], order, at_once, schema)]
+    long_queues = named_by(rows, crowded, key)
+    queues = written(with_running(long_queues, [key], order, place=running_count()))
+    states = crowded.selectExpr(key, "CAST(NULL AS BINARY) AS state")
+    with_state = f"{schema}, state_of bigint, state binary"
+    for done in range(0, longest, limit):
+        instalment = stack([states, queues.where(F.col("place").between(done + 1, done + limit))])
+        walked = written(scan_groups(instalment, [key], ["place"], go_on, with_state))
+        states = walked.where("state IS NOT NULL").selectExpr(f"state_of AS {key}", "state")
+        parts.append(walked.where("state IS NULL").drop("state_of", "state"))
+    return written(stack(parts))

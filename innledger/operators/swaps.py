@@ -40,7 +40,7 @@ def judge_moves(moves: DataFrame, assignments: DataFrame) -> DataFrame:
         queues = written(with_running(moves, ["room_id"], ["seq"], place=running_count()))
         instalment = queues.where(F.col("place") <= limit).drop("place")
         outcomes.append(written(_walk_rooms(instalment, assignments)))
-        assignments = written(apply_moves(assignments, instalment.join(outcomes[-1], "seq")))
+        assignments = written(_apply_moves(assignments, instalment.join(outcomes[-1], "seq")))
 
         waiting = queues.where(F.col("place") > limit).drop("place")
         waiting = written(_settle_sealed(waiting, assignments))
@@ -50,11 +50,15 @@ def judge_moves(moves: DataFrame, assignments: DataFrame) -> DataFrame:
     return stack([*outcomes, _walk_rooms(moves, assignments)])
 
 
-def apply_moves(assignments: DataFrame, judged: DataFrame) -> DataFrame:
-    """The assignments after the judged moves: a pair's last successful move decides."""
-    last = F.max_by(F.struct("outcome", *assignments.columns), "seq")
+def last_moves(judged: DataFrame, *columns: str) -> DataFrame:
+    """The outcome and ``columns`` of each pair's last successful move, which decides its fate."""
+    last = F.max_by(F.struct("outcome", *columns), "seq")
     succeeded = judged.where(F.col("outcome").isin(ADDED, REMOVED))
-    final = succeeded.groupBy(*PAIR).agg(last.alias("move")).select("move.*")
+    return succeeded.groupBy(*PAIR).agg(last.alias("move")).select("move.*")
+
+
+def _apply_moves(assignments: DataFrame, judged: DataFrame) -> DataFrame:
+    final = last_moves(judged, *assignments.columns)
     kept = assignments.join(final, list(PAIR), "left_anti")
     return kept.unionByName(final.where(F.col("outcome") == ADDED).drop("outcome"))
 

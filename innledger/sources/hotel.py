@@ -1,13 +1,15 @@
 """One state of the hotel's tables, and a set of changes to it."""
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.operators.joins import named_by
-from innledger.operators.mutations import upsert
+from innledger.operators.joins import named_by, stack
+from innledger.operators.mutations import upsert, without
 from innledger.schema import BUILT, DELIVERED, TABLES
 from innledger.sources import files
 from innledger.sources.stored import Stored
@@ -17,24 +19,30 @@ from innledger.sources.stored import Stored
 class Changes:
     """What a job does to the tables, by table name, and what it has to report.
 
-    ``appended`` rows are new. ``upserted`` rows take the place of those with the same key, or are
-    added; ``keys`` gives that key for tables outside the schema. A ``replaced`` table is given
-    whole. ``outputs`` belong to the run itself, such as its results and the requests it refused.
+    ``deleted`` rows need only their keys, and go first. ``upserted`` rows take the place of those
+    with the same key, or are added; ``keys`` gives that key for tables outside the schema.
+    ``appended`` rows are new. A ``replaced`` table is given whole. ``outputs`` belong to the run
+    itself, such as its results and the requests it refused.
     """
 
     outputs: Mapping[str, DataFrame] = field(default_factory=dict)
-    appended: Mapping[str, DataFrame] = field(default_factory=dict)
+    deleted: Mapping[str, DataFrame] = field(default_factory=dict)
     upserted: Mapping[str, DataFrame] = field(default_factory=dict)
+    appended: Mapping[str, DataFrame] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
     keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if len(set(self.tables)) < len(self.tables):
-            raise ValueError(f"Each table can change in one way only: {self.tables}")
+        if twice := self.replaced.keys() & {*self.deleted, *self.upserted, *self.appended}:
+            raise ValueError(f"A replaced table can't change in another way too: {twice}")
+
+    def __or__(self, other: "Changes") -> "Changes":
+        """Both sets of changes together. They must not do the same thing to the same table."""
+        return Changes(**{how: dict(**own, **vars(other)[how]) for how, own in vars(self).items()})
 
     @property
     def tables(self) -> list[str]:
-        return [*self.appended, *self.upserted, *self.replaced]
+        return list({**self.deleted, **self.upserted, **self.appended, **self.replaced})
 
     @property
     def results(self) -> DataFrame:
@@ -43,6 +51,10 @@ class Changes:
     def key(self, table: str) -> tuple[str, ...]:
         return self.keys.get(table) or TABLES[table].key
 
+    def rows_for(self, table: str) -> list[DataFrame]:
+        """The rows that are upserted or appended to a table."""
+        return [part[table] for part in (self.upserted, self.appended) if table in part]
+
 
 class Hotel:
     """The tables by name, as lazy DataFrames: ``hotel["reservation"]``.
@@ -81,6 +93,15 @@ class Hotel:
         """The tables whose place on disk is known."""
         return {name: at for name, at in self._sources.items() if isinstance(at, Stored)}
 
+    @property
+    def identity(self) -> str:
+        """A name that two states share only if all their tables lie in the same places."""
+        places = (
+            f"{name} {at.paths} {at.patches}" if isinstance(at, Stored) else uuid4().hex
+            for name, at in self._sources.items()
+        )
+        return hashlib.sha256(str(sorted(places)).encode()).hexdigest()
+
     def with_tables(self, **tables: DataFrame | Stored) -> "Hotel":
         """The same state with some tables added or exchanged."""
         changed = Hotel(self.spark, self._sources | tables)
@@ -94,6 +115,14 @@ class Hotel:
         """
         return self.with_tables(**{name: named_by(self[name], rows, key) for name in tables})
 
+    def within(self, rows: DataFrame, key: str, *tables: str) -> "Hotel":
+        """A view for reading in which ``tables`` keep only the range of ``key`` that rows span.
+
+        The bounds reach the scans, which skip the files and row groups that lie outside them.
+        """
+        spanned = F.col(key).between(*map(F.lit, rows.agg(F.min(key), F.max(key)).first()))
+        return self.with_tables(**{name: self[name].where(spanned) for name in tables})
+
     def apply(self, changes: Changes) -> "Hotel":
         """The state after ``changes``, without writing anything."""
         return self.with_tables(**{name: self.changed(name, changes) for name in changes.tables})
@@ -102,13 +131,16 @@ class Hotel:
         """One of the tables that ``changes`` touches, as it stands afterwards."""
         if name in changes.replaced:
             return changes.replaced[name]
+        if name not in self and name not in BUILT:
+            return stack(changes.rows_for(name))
+        rows = self[name]
+        if name in changes.deleted:
+            rows = without(rows, changes.deleted[name], changes.key(name))
+        if name in changes.upserted:
+            rows = upsert(rows, self.conform(name, changes.upserted[name]), changes.key(name))
         if name in changes.appended:
-            rows = changes.appended[name]
-            return self[name].unionByName(self.conform(name, rows)) if name in self else rows
-        rows = changes.upserted[name]
-        if name not in self:
-            return rows
-        return upsert(self[name], self.conform(name, rows), changes.key(name))
+            rows = rows.unionByName(self.conform(name, changes.appended[name]))
+        return rows
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """Rows with exactly the columns of a table, computing those that it stores as derived."""

@@ -3,41 +3,57 @@
     INSERT INTO room (room_id, room_number) VALUES (1, '101'), (2, 'it''s');
 
 Values are bare numbers, NULL, TRUE, FALSE, or text in single quotes. In text, quotes and
-backslashes are doubled or escaped with a backslash; all else stands as it is. Expressions and
-comments aren't part of the format.
+backslashes are doubled or escaped with a backslash, which also makes n, r, t and 0 control
+characters; all else stands as it is. Comment lines may stand between statements. Expressions aren't
+part of the format.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from innledger.functions.statuses import first_reason
-from innledger.operators.joins import flag_known
+from innledger.operators.joins import lookup, named_by, not_named_by, stack
+from innledger.operators.ordering import preceding_max, with_running
 from innledger.schema import Field, Table
 from innledger.sources.scratch import checkpointed, written
 
-# Anything longer is no statement that a database would take, but the effect of a stray quote.
-MAX_STATEMENT_BYTES = 256 * 2**20
+_CONTROL_CHARACTERS = {"n": "\n", "r": "\r", "t": "\t", "0": "\0"}
 
 # All quantifiers are possessive: matching is linear and needs no stack, however long a text is.
-_ESCAPE = r"(?s)\\."
-_TEXT = r"'(?:[^'\\]++|''|\\['\"\\])*+'"
-_VALUE = rf"(?:{_TEXT}|[-+]?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+|(?i:NULL|TRUE|FALSE))"
-_ROW = rf"\(\s*+{_VALUE}(?:\s*+,\s*+{_VALUE})*+\s*+\)"
-_TARGET = r"(?i)\A\s*+INSERT\s++INTO\s++(?:`?\w++`?\.)?`?(\w++)`?"
+_INSIDE = r"(?:[^'\\]++|''|\\['\"\\nrt0])*+"
+_VALUE = rf"(?:'{_INSIDE}'|[-+]?+[0-9.]++(?:[eE][-+]?+[0-9]++)?+|(?i:NULL|TRUE|FALSE))"
+_COMMA = r"\s*+,\s*+"
+_MORE_VALUES = rf"(?:{_COMMA}{_VALUE})*+"
+_ROW = rf"\(\s*+{_VALUE}{_MORE_VALUES}\s*+\)"
+_MORE_ROWS = rf"(?:{_COMMA}{_ROW})*+"
+_TARGET = r"(?i)\AINSERT\s++INTO\s++(?:`?\w++`?\.)?`?(\w++)`?"
 _HEADER = rf"{_TARGET}\s*+(?:\(([\w\s,`]++)\))?+\s*+VALUES\s*+"
-_STATEMENT = rf"{_HEADER}{_ROW}(?:\s*+,\s*+{_ROW})*+\s*+\z"
-_NO_DATA = r"(?i)\A\s*+(?:USE\s++\S++\s*+)?\z"
+_STATEMENT = rf"{_HEADER}{_ROW}{_MORE_ROWS}\s*+\z"
+_USE = r"(?i)\AUSE\s++\S++\s*+\z"
+_COMMENTS = r"\A(?:\s++|--[^\n]*+)++"
+_OPEN_COMMENT = r"\A(?:[^\n']*+\n)?(?:\s++|--[^\n]*+\n)*+--[^\n]*+\z"
+
+# What a semicolon within a text leaves of a row, and of its statement.
+_ROW_START = rf"\(\s*+(?:{_VALUE}{_COMMA})*+'{_INSIDE}\z"
+_ROW_MIDDLE = rf"\A{_INSIDE}(?:'{_MORE_VALUES}{_COMMA}'{_INSIDE})?+\z"
+_ROW_END = rf"\A{_INSIDE}'{_MORE_VALUES}\s*+\)"
+_OPENS = rf"{_HEADER}((?:{_ROW}{_COMMA})*+)({_ROW_START})"
+_BRIDGES = rf"{_ROW_END}{_MORE_ROWS}{_COMMA}({_ROW_START})"
+_CLOSES = rf"{_ROW_END}{_MORE_ROWS}\s*+\z"
 
 
 def write_insert_scripts(
-    rows: DataFrame, table: Table, folder: str, rows_per_statement: int = 100
+    rows: DataFrame, table: Table, folder: str, rows_per_statement: int = 100, heading: str = ""
 ) -> None:
-    """Write rows to a new folder of UTF-8 scripts, one file per partition, without a shuffle."""
-    header = f"INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n"
+    """Write rows to a new folder of UTF-8 scripts, one file per partition, without a shuffle.
+
+    The ``heading``, such as a comment line, goes before every statement.
+    """
+    header = f"{heading}INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n"
     literals = F.concat_ws(", ", *(_literal(field) for field in table.fields))
 
     def statements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,92 +69,161 @@ def write_insert_scripts(
     tuples.mapInArrow(statements, "value string").write.text(folder)
 
 
-def read_statements(
-    spark: SparkSession, scripts: str, max_bytes: int = MAX_STATEMENT_BYTES
-) -> DataFrame:
-    """Each ``statement`` of each ``file``, found without reading any file in one task.
+def read_statements(spark: SparkSession, scripts: str) -> DataFrame:
+    """The statements of all files, without reading any file in one task.
 
-    Spark cuts the text at every semicolon. A piece with an odd number of quotes enters or leaves a
-    text, so a running count of those tells which pieces belong together again. The count runs
-    within each split of a file, and starts from the total of the splits before it. Pieces that
-    together would be ``oversized`` stay apart.
+    Spark cuts the text at every semicolon. Pieces count as one statement only if each is what the
+    grammar allows in its place, so a stray quote spoils no other statement. A statement that was
+    ``cut`` stays in parts with the same ``start``; only its single rows are put together again.
+    A part has its ``file``, its ``target`` table, its ``header``, a ``body`` of whole rows, and a
+    ``fault`` unless it is a well-formed INSERT.
     """
-    quotes = F.regexp_count(F.regexp_replace("value", _ESCAPE, ""), F.lit("'"))
-    pieces = spark.read.text(scripts, lineSep=";").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        F.col("value").alias("statement"),
-        (quotes % 2).alias("toggles"),
-    )
-    pieces = written(pieces)
-
-    def toggles_before(window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.zeroifnull(F.sum("toggles").over(earlier))
-
-    in_file = toggles_before(Window.partitionBy("file").orderBy("split"))
-    in_split = toggles_before(Window.partitionBy("file", "split").orderBy("place"))
-    splits = pieces.groupBy("file", "split").agg(F.sum("toggles").alias("toggles"))
-    pieces = checkpointed(
-        pieces.join(splits.select("file", "split", in_file.alias("carried")), ["file", "split"])
-        .withColumn("toggled", F.col("carried") + in_split)
-        .withColumn("cut", F.expr("IF(toggles = 1 OR toggled % 2 = 1, toggled DIV 2, NULL)"))
-    )
+    pieces = written(_pieces(spark, scripts))
+    cuts = written(_cut_statements(pieces))
+    inside = lookup(pieces, cuts, "run")
+    later = inside.where("place > start")
+    others = inside.where("start IS NULL OR place <= start").drop("start", "header")
+    marked = lookup(others, cuts.selectExpr("start AS place", "start", "header"), "place")
 
-    cut = pieces.where("cut IS NOT NULL")
-    sizes = cut.groupBy("file", "cut").agg(F.sum(F.octet_length("statement") + 1).alias("bytes"))
-    cut = flag_known(cut, sizes.where(F.col("bytes") > max_bytes).drop("bytes"), "oversized")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "statement")))["statement"]
-    rejoined = (
-        cut.groupBy("file", "cut", "oversized", F.when(F.col("oversized"), F.col("place")))
-        .agg(F.array_join(in_order, ";").alias("statement"))
-        .select("file", "statement", "oversized")
+    whole = marked.where("start IS NULL AND statement <> ''").select(
+        F.col("place").alias("start"),
+        F.regexp_extract("statement", _HEADER, 0).alias("header"),
+        F.regexp_replace("statement", _HEADER, "").alias("body"),
+        F.lit(False).alias("cut"),
+        first_reason(
+            no_data=F.col("statement").rlike(_USE), syntax=~F.col("statement").rlike(_STATEMENT)
+        ).alias("fault"),
     )
-    whole = pieces.where("cut IS NULL").selectExpr("file", "statement", "false AS oversized")
-    return whole.unionByName(rejoined)
+    parts = stack([whole, _parts(marked.where("start IS NOT NULL"), later)])
+    target = F.lower(F.regexp_extract("header", _TARGET, 1))
+    return written(parts.withColumns({"file": F.col("start.file"), "target": target}))
 
 
 def inserted_rows(
-    statements: DataFrame, table: Table, script_table: str | None = None
+    statements: DataFrame,
+    table: Table,
+    script_table: str | None = None,
+    script_columns: Mapping[str, str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """A table's rows in the statements, and those that can't be read, with a ``reason``.
+    """A table's rows in the statements, and the statements that can't be read, with a ``reason``.
 
-    Values are matched to columns by name; columns that a statement omits get their defaults. A
-    statement loads whole or not at all. Inserts into other tables and USE lines are passed over.
+    Values are matched to columns by name; columns that a statement omits get their defaults. The
+    scripts may also call the table ``script_table``, and its columns by the keys of
+    ``script_columns``, which then gives their order too. A statement loads whole or not at all.
+    Inserts into other tables and USE lines are passed over.
     """
-    target = F.lower(F.regexp_extract("statement", _TARGET, 1))
-    relevant = target.isin("", (script_table or table.name).lower())
-    statements = statements.where(
-        F.col("oversized") | (relevant & ~F.col("statement").rlike(_NO_DATA))
-    )
-    parsed = _tokenised(statements, table).withColumn(
-        "rows", F.transform("tokens", lambda row: _typed_row(row, table))
-    )
+    names = ("", table.name, (script_table or table.name).lower())
+    relevant = statements.where(F.col("target").isin(*names)).where("NOT fault <=> 'no_data'")
+    parsed = _tokenised(relevant, script_columns or {name: name for name in table.columns})
+    typed = parsed.withColumn("rows", F.transform("tokens", lambda row: _typed_row(row, table)))
     judged = checkpointed(
-        parsed.withColumn("reason", _refusal(table)).selectExpr(
+        typed.withColumn("reason", _refusal(table)).selectExpr(
             "file",
+            "start",
+            "cut",
             "reason",
-            "IF(reason IS NULL, NULL, statement) AS statement",
+            "IF(reason IS NULL, NULL, header || body) AS statement",
             "IF(reason IS NULL, rows, NULL) AS rows",
         )
     )
-    return judged.selectExpr("inline(rows)"), judged.where("reason IS NOT NULL").drop("rows")
+    refused = judged.where("reason IS NOT NULL")
+    sound = [judged.where("NOT cut"), not_named_by(judged.where("cut"), refused, "start")]
+    return stack(sound).selectExpr("inline(rows)"), refused.select("file", "reason", "statement")
+
+
+def _pieces(spark: SparkSession, scripts: str) -> DataFrame:
+    """The pieces between semicolons, each with what it could be if a text began before it.
+
+    A ``run`` is the pieces after the last one that no text could pass through, up to the next such.
+    """
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+    )
+    text = F.col("value")
+    pieces = spark.read.text(scripts, lineSep=";", recursiveFileLookup=True).select(
+        "value",
+        F.col("_metadata.file_path").alias("file"),
+        place.alias("place"),
+        text.rlike(_ROW_MIDDLE).alias("middle"),
+        text.rlike(_BRIDGES).alias("bridges"),
+        text.rlike(_CLOSES).alias("closes"),
+        text.rlike(_OPEN_COMMENT).alias("comments"),
+    )
+    ends_comment = "comments OR closes OR contains(value, '\\n')"
+    pieces = with_running(
+        pieces,
+        ["file"],
+        ["place"],
+        last_stop=preceding_max(F.expr("IF(middle OR bridges, NULL, place)")),
+        last_bridge=preceding_max(F.expr("IF(bridges, place, NULL)")),
+        line=preceding_max(F.expr(f"IF({ends_comment}, struct(place, comments), NULL)")),
+    )
+    uncut = F.when(F.col("line.comments"), F.concat(F.lit("--"), text)).otherwise(text)
+    own_stop = "IF(middle OR bridges, last_stop, place)"
+    return pieces.select(
+        "value",
+        "place",
+        "middle",
+        "closes",
+        "last_bridge",
+        F.regexp_replace(uncut, _COMMENTS, "").alias("statement"),
+        F.expr("struct(file, last_stop AS stop) AS run"),
+        F.expr(f"struct(file, {own_stop} AS stop) AS next_run"),
+    )
+
 
+def _cut_statements(pieces: DataFrame) -> DataFrame:
+    """The ``start`` and ``header`` of the statement in each run that opens one and closes it."""
+    openers, closers = pieces.where(F.col("statement").rlike(_OPENS)), pieces.where("closes")
+    opened = openers.selectExpr("next_run AS run")
+    # A piece that could do either belongs to the statement before it.
+    openers = not_named_by(openers, named_by(closers, opened, "run"), "place")
+    header = F.regexp_extract("statement", _HEADER, 0)
+    first = F.struct(F.col("place").alias("start"), header.alias("header"))
+    earliest = openers.groupBy(F.col("next_run").alias("run")).agg(F.min(first).alias("first"))
+    return named_by(earliest, closers, "run").select("run", "first.*")
 
-def _tokenised(statements: DataFrame, table: Table) -> DataFrame:
+
+def _parts(first: DataFrame, later: DataFrame) -> DataFrame:
+    """The whole rows in each piece of a cut statement, and each row that spans several pieces."""
+
+    def of(pieces: DataFrame, body: Column, *row: Column) -> DataFrame:
+        return pieces.select("start", "header", "place", body.alias("body"), *row)
+
+    own, carried = F.col("place").alias("row"), F.greatest("start", "last_bridge").alias("row")
+    head = F.when(F.col("middle"), F.col("value")).otherwise(F.regexp_extract("value", _ROW_END, 0))
+    scraps = [
+        of(first, F.regexp_extract("statement", _OPENS, 4), own),
+        of(later, F.regexp_extract("value", _BRIDGES, 1), own).where("body <> ''"),
+        of(later, head, carried),
+    ]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "body")))["body"]
+    parts = [
+        of(first, F.regexp_extract("statement", _OPENS, 3)),
+        of(later, F.regexp_extract("value", f"{_ROW_END}({_MORE_ROWS})", 1)),
+        stack(scraps)
+        .groupBy("start", "header", "row")
+        .agg(F.array_join(in_order, ";").alias("body")),
+    ]
+    return stack(parts).where("body <> ''").selectExpr("start", "header", "body", "true AS cut")
+
+
+def _tokenised(statements: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add the ``columns`` that a statement fills and, if well formed, its rows' ``tokens``."""
 
     def matches(text: Column, pattern: str) -> Column:
         return F.regexp_extract_all(text, F.lit(pattern), 0)
 
-    listed = matches(F.lower(F.regexp_extract("statement", _HEADER, 2)), r"\w+")
-    rows = matches(F.regexp_replace("statement", _HEADER, ""), _ROW)
-    well_formed = ~F.col("oversized") & F.col("statement").rlike(_STATEMENT)
+    renamed = F.create_map(*(F.lit(name) for pair in columns.items() for name in pair))
+    listed = matches(F.lower(F.regexp_extract("header", _HEADER, 2)), r"\w+")
+    named = F.transform(listed, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
+    tokens = F.transform(matches(F.col("body"), _ROW), lambda row: matches(row, _VALUE))
     return statements.withColumns(
         {
-            "columns": F.when(F.size(listed) > 0, listed).otherwise(F.lit(table.columns)),
-            "tokens": F.when(well_formed, F.transform(rows, lambda row: matches(row, _VALUE))),
+            "columns": F.when(F.size(listed) > 0, named).otherwise(F.lit(list(columns.values()))),
+            "tokens": F.when(F.isnull("fault"), tokens),
         }
     )
 
@@ -151,7 +236,6 @@ def _refusal(table: Table) -> Column:
         f"int(array_contains(columns, '{name}') AND row.{name} IS NULL)" for name in table.columns
     )
     return first_reason(
-        oversized=F.col("oversized"),
         syntax=F.isnull("tokens"),
         column_names=known_columns != F.size("columns"),
         value_count=F.expr("exists(tokens, row -> size(row) <> size(columns))"),
@@ -173,9 +257,16 @@ def _typed_row(tokens: Column, table: Table) -> Column:
         place = F.array_position("columns", field.name).cast("int")
         token = F.get(tokens, place - 1)
         inner = F.substr(token, F.lit(2), F.length(token) - 2)
-        unquoted = F.regexp_replace(inner, r"['\\](['\"\\])", "$1")
+        unquoted = F.array_join(F.transform(F.split(inner, r"\\\\"), _unescaped), "\\")
         text = F.when(token.startswith("'"), unquoted).when(F.upper(token) != "NULL", token)
         default = F.expr(field.default or "NULL").cast(field.type)
         return F.when(place > 0, text.try_cast(field.type)).otherwise(default).alias(field.name)
 
     return F.struct(*(value(field) for field in table.fields))
+
+
+def _unescaped(text: Column) -> Column:
+    """A stretch of text between escaped backslashes."""
+    for letter, character in _CONTROL_CHARACTERS.items():
+        text = F.replace(text, F.lit(f"\\{letter}"), F.lit(character))
+    return F.regexp_replace(text, r"['\\](['\"])", "$1")

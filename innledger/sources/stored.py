@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from innledger.operators.joins import stack
-from innledger.operators.mutations import upsert
+from innledger.operators.joins import lookup, stack
+from innledger.operators.mutations import without
+
+# Beside the table's columns, a patch holds its number and whether a row only marks a deleted key.
+PATCH = "_patch"
+DELETED = "_deleted"
 
 
 @dataclass(frozen=True)
@@ -17,7 +21,7 @@ class Stored:
     """Parquet folders that make up one table.
 
     ``paths`` hold its rows; in a ``partitioned`` table each is one ``column=value`` folder.
-    ``patches`` hold newer rows, oldest first, that replace those with the same ``key``.
+    ``patches`` hold later changes, oldest first. The last to name a ``key`` has all its rows.
     """
 
     schema: StructType
@@ -28,7 +32,7 @@ class Stored:
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = self._read_paths(spark)
-        return upsert(rows, self._read_patches(spark), self.key) if self.patches else rows
+        return self._patched(rows) if self.patches else rows
 
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue()}
@@ -54,10 +58,11 @@ class Stored:
             for base, partitions in groupby(sorted(self.paths), posixpath.dirname)
         )
 
-    def _read_patches(self, spark: SparkSession) -> DataFrame:
-        patches = [spark.read.schema(self.schema).parquet(path) for path in self.patches]
-        if len(patches) == 1:
-            return patches[0]
-        numbered = stack(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-        newest = F.max_by(F.struct(*self.schema.names), "_patch")
-        return numbered.groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+    def _patched(self, rows: DataFrame) -> DataFrame:
+        schema = StructType(list(self.schema)).add(PATCH, "integer").add(DELETED, "boolean")
+        newest = patches = rows.sparkSession.read.schema(schema).parquet(*self.patches)
+        if len(self.patches) > 1:
+            last = patches.groupBy(*self.key).agg(F.max(PATCH).alias("_last"))
+            newest = lookup(patches, last, self.key).where(f"_last IS NULL OR _last = {PATCH}")
+        current = newest.where(f"{DELETED} IS NOT TRUE").select(*rows.columns)
+        return without(rows, patches, self.key).unionByName(current)

@@ -19,16 +19,19 @@ from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from innledger.operators.mutations import upsert
+from innledger.operators.joins import stack
 from innledger.session import concurrently
 from innledger.sources import files
 from innledger.sources.hotel import Changes, Hotel
-from innledger.sources.scratch import temporary_tables, written
-from innledger.sources.stored import Stored
+from innledger.sources.scratch import temporary_tables
+from innledger.sources.stored import DELETED, PATCH, Stored
 
-# A table that has gathered this many appended folders is rewritten as one.
+# A commit writes only the rows it changes. A table that has gathered this many appended folders, or
+# this many patches, is rewritten in one piece.
 MAX_FOLDERS = 256
+MAX_PATCHES = 32
 
 
 @dataclass(frozen=True)
@@ -54,16 +57,11 @@ class Version:
 
 
 class Store:
-    """The numbered versions in one output folder.
+    """The numbered versions in one output folder."""
 
-    By default a table with upserted rows is rewritten, which keeps reads plain scans. Streams
-    commit too often for that: they allow ``max_patches`` commits to write the changed rows only.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, max_patches: int = 0):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self.max_patches = max_patches
 
     def version(self, number: int) -> Version:
         manifest = json.loads(files.read_text(self.spark, self.manifest_path(number)))
@@ -170,17 +168,22 @@ class Draft:
 
     def _write_table(self, name: str, hotel: Hotel, changes: Changes) -> Stored:
         old = hotel.stored.get(name)
-        if old and name in changes.appended and _can_append(old):
-            added = self.write(name, hotel.conform(name, changes.appended[name]))
-            return replace(old, paths=old.paths + added.paths)
-        if old and name in changes.upserted:
-            changed, key = hotel.conform(name, changes.upserted[name]), changes.key(name)
-            if len(old.patches) >= self.store.max_patches:
-                # Once the size of the change is known, a small one needs no shuffle of the table.
-                return self.write(name, upsert(hotel[name], written(changed), key))
-            patches = old.patches + self.write(name, changed).paths
-            return replace(old, schema=hotel[name].union(changed).schema, patches=patches, key=key)
-        return self.write(name, hotel.changed(name, changes))
+        crowded = old and (len(old.patches) >= MAX_PATCHES or len(old.paths) >= MAX_FOLDERS)
+        if not old or crowded or name in changes.replaced:
+            return self.write(name, hotel.changed(name, changes))
+        parts = [hotel.conform(name, rows) for rows in changes.rows_for(name)]
+        only_appends = name not in changes.deleted and name not in changes.upserted
+        if only_appends and not old.patches and not old.partitioned:
+            return replace(old, paths=old.paths + self.write(name, stack(parts)).paths)
+
+        schema, key = stack([hotel[name], *parts]).schema, old.key or changes.key(name)
+        if name in changes.deleted:
+            keys = changes.deleted[name].select(*key).distinct()
+            parts.append(keys.withColumn(DELETED, F.lit(True)))
+        patch = self.write(name, stack(parts).withColumn(PATCH, F.lit(len(old.patches))))
+        if patch.read(self.store.spark).isEmpty():
+            return old
+        return replace(old, schema=schema, patches=old.patches + patch.paths, key=key)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Hotel:
@@ -192,7 +195,3 @@ def open_tables(spark: SparkSession, folder: str) -> Hotel:
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The log of desk requests that belongs to the tables in ``folder``, repeats included."""
     return open_tables(spark, folder)["desk_request"]
-
-
-def _can_append(table: Stored) -> bool:
-    return not table.patches and not table.partitioned and len(table.paths) < MAX_FOLDERS

@@ -2,11 +2,10 @@
 
 Calls apply in the order of their batches and, within a batch, of ``seq``. Each batch runs the bulk
 job against the tables as committed so far, so a feed in ``seq`` order ends as the bulk job would.
-The tables are the only state. They hold a decision per call, which also tells repeats apart.
+The tables are the only state. They hold a decision per call, and know the calls handled before.
 """
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from pyspark.sql.types import StructType
 
 from innledger.functions.money import TOTAL
 from innledger.jobs import bookings, payments, statuses
-from innledger.jobs.desk import ACCEPTED, call_columns, desk_calls
+from innledger.jobs.desk import ACCEPTED, as_handled, call_columns, desk_calls, unhandled
 from innledger.operators.mutations import update_from
+from innledger.operators.ordering import with_new_ids
 from innledger.schema import TABLES, TEXT
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
@@ -27,6 +27,8 @@ from innledger.streaming.runner import commit_batches
 DECISION_TABLE = "decision"
 # The call that last set each room's status.
 ROOM_SETTING_TABLE = "room_setting"
+# The highest payment_id, so that no batch has to look for it in the ledger.
+LAST_PAYMENT_TABLE = "last_payment"
 
 Handler = Callable[[Hotel, DataFrame], tuple[DataFrame, Changes]]
 
@@ -53,11 +55,21 @@ def stream_record_payments(
 ) -> StreamingQuery:
     """Admit payments against what is left of each balance, and keep the invoices in step."""
 
+    def note_highest_id(ids: DataFrame) -> Changes:
+        highest = ids.selectExpr("max(payment_id) AS payment_id")
+        return Changes(replaced={LAST_PAYMENT_TABLE: highest})
+
     def pay(hotel: Hotel, calls: DataFrame) -> tuple[DataFrame, Changes]:
-        judged = payments.number_payments(hotel, payments.judge_payments(hotel, calls))
-        return judged, payments.add_payments(hotel, judged)
+        nearby = hotel.within(calls, "invoice_id", "invoice", "payment")
+        last = hotel[LAST_PAYMENT_TABLE]
+        judged = with_new_ids(
+            payments.judge_payments(nearby, calls), "payment_id", last, F.expr(ACCEPTED)
+        )
+        ids = last.union(judged.select("payment_id"))
+        return judged, payments.add_payments(nearby, judged) | note_highest_id(ids)
 
-    return _handle_calls(hotel, feed, "pay", pay, output, interval)
+    opening = note_highest_id(hotel["payment"])
+    return _handle_calls(hotel, feed, "pay", pay, output, interval, opening)
 
 
 def stream_room_status(
@@ -107,20 +119,24 @@ def room_statuses(hotel: Hotel) -> DataFrame:
 
 
 def _handle_calls(
-    hotel: Hotel, feed: DataFrame, kind: str, handle: Handler, output: str, interval: str | None
+    hotel: Hotel,
+    feed: DataFrame,
+    kind: str,
+    handle: Handler,
+    output: str,
+    interval: str | None,
+    opening: Changes = Changes(),
 ) -> StreamingQuery:
     columns = call_columns(kind)
 
     def step(hotel: Hotel, batch: DataFrame) -> Changes:
-        # The bound reaches the scan, which skips the decisions of all earlier stretches of seq.
-        decided = hotel[DECISION_TABLE].where(F.col("seq") >= batch.agg(F.min("seq")).scalar())
-        new_calls = written(desk_calls(batch, kind).join(decided, "seq", "left_anti"))
+        new_calls = written(unhandled(hotel, desk_calls(batch, kind)))
         judged, changes = handle(hotel, new_calls)
-        decisions = {DECISION_TABLE: judged.select(*columns, "reason")}
-        return replace(changes, appended={**changes.appended, **decisions})
+        decisions = Changes(appended={DECISION_TABLE: judged.select(*columns, "reason")})
+        return changes | decisions | as_handled(new_calls)
 
     request = TABLES["desk_request"].struct
     no_decisions = Stored(StructType([request[name] for name in columns]).add("reason", TEXT))
     start = hotel.with_tables(**{DECISION_TABLE: no_decisions})
     calls = feed.where(F.col("kind") == kind).select(*columns)
-    return commit_batches(calls, start, output, step, interval)
+    return commit_batches(calls, start, output, step, interval, opening)

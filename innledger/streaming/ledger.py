@@ -30,6 +30,7 @@ def stream_invoice_status(
     """
 
     def record(hotel: Hotel, batch: DataFrame) -> Changes:
+        hotel = hotel.within(batch, "invoice_id", "invoice", "payment")
         recorded = named_by(hotel["payment"], batch, "invoice_id")
         new = batch.distinct().join(recorded, "payment_id", "left_anti")
         # Restating counts each payment once, so it needn't wait for the repeats to be removed.

@@ -3,14 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from innledger.functions.dates import MICROS_PER_MINUTE, MICROS_PER_SECOND, clock_micros, hour_start
 from innledger.plans.access import Policy, flag_allowed
-from innledger.streaming.runner import start_query, thin_copies, upsert_batches
+from innledger.sources.hotel import Changes, Hotel
+from innledger.sources.scratch import written
+from innledger.sources.stored import Stored
+from innledger.streaming.runner import commit_batches, current_tables, thin_copies, upsert_batches
 
 ACCESS_TABLE = "hourly_access"
+CONVERSION_TABLE = "search_conversion"
+# The searches and bookings seen so far, with their wall-clock time in microseconds.
+SEARCH_TABLE = "search_or_booking"
 CONVERSION_MINUTES = 30
 
+_WINDOW_MICROS = CONVERSION_MINUTES * MICROS_PER_MINUTE
 _SEARCH = ("customer_id", "room_id", "check_in", "check_out")
 _CONVERSION = "book_seq bigint, probe_seq bigint, room_id bigint, seconds_between bigint"
 
@@ -41,50 +49,55 @@ def stream_access_denials(
 
 
 def stream_search_conversion(
-    feed: DataFrame, output: str, lateness: str = "1 hour", interval: str | None = None
+    feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Pair each booking with the same customer's identical searches of the half hour before it.
 
-    The feed must be in ``requested_at`` order to within ``lateness``; that is what lets the join
-    forget old calls. The half hour is part of the join key, so a search that a robot repeats all
-    day is compared with nearby bookings only.
+    Calls can come days late, and a watermark would drop those. So they are kept in a table, and a
+    batch reads only the stretch of time that it touches. A pair is written with its later arrival.
     """
-    window = CONVERSION_MINUTES * MICROS_PER_MINUTE
+    calls = (
+        feed.where("kind IN ('probe', 'book')")
+        .select("seq", "kind", *_SEARCH, clock_micros("requested_at").alias("micros"))
+        .dropna()
+    )
 
-    def calls(kind: str) -> DataFrame:
-        complete = (
-            feed.where(F.col("kind") == kind)
-            .select("seq", *_SEARCH, clock_micros("requested_at").alias("micros"))
-            .dropna()
-        )
-        # A watermark needs an instant, and starts at 1970. Counting from the year 1 keeps even a
-        # call with a zeroed clock above it; only differences between these instants mean anything.
-        return (
-            thin_copies(complete, "seq")
-            .withColumn(f"{kind}_time", F.timestamp_micros("micros"))
-            .withWatermark(f"{kind}_time", lateness)
-            .dropDuplicates(["seq", f"{kind}_time"])
-            .withColumn("slot", F.expr(f"micros DIV {window}"))
-            .withColumnsRenamed({name: f"{kind}_{name}" for name in ("seq", "micros", *_SEARCH)})
-        )
+    def match(hotel: Hotel, batch: DataFrame) -> Changes:
+        reach = F.array(F.col("micros") - _WINDOW_MICROS, F.col("micros") + _WINDOW_MICROS)
+        stretch = batch.select(F.explode(reach).alias("micros"))
+        seen = hotel.within(stretch, "micros", SEARCH_TABLE)[SEARCH_TABLE]
+        new = written(batch.distinct().join(seen, "seq", "left_anti"))
+        both = new.selectExpr("*", "true AS new").union(seen.selectExpr("*", "false"))
+        return Changes(appended={SEARCH_TABLE: new, CONVERSION_TABLE: _new_conversions(both)})
 
-    searches = calls("probe").withColumn("probe_slot", F.expr("explode(array(slot, slot + 1))"))
-    bookings = calls("book").withColumnRenamed("slot", "book_slot")
-    same = " AND ".join(f"book_{name} = probe_{name}" for name in (*_SEARCH, "slot"))
-    soon_after = (
-        "book_time >= probe_time"
-        f" AND book_time <= probe_time + INTERVAL {CONVERSION_MINUTES} MINUTES"
-    )
-    pairs = bookings.join(searches, F.expr(f"{same} AND {soon_after}")).selectExpr(
-        "book_seq",
-        "probe_seq",
-        "book_room_id AS room_id",
-        f"(book_micros - probe_micros) DIV {MICROS_PER_SECOND} AS seconds_between",
-    )
-    sink = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
-    return start_query(sink, output, interval)
+    schemas = {SEARCH_TABLE: calls.schema, CONVERSION_TABLE: StructType.fromDDL(_CONVERSION)}
+    start = Hotel(feed.sparkSession, {name: Stored(schema) for name, schema in schemas.items()})
+    return commit_batches(calls, start, output, match, interval)
 
 
 def search_conversions(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that ``stream_search_conversion`` has committed to ``output``."""
-    return spark.read.schema(_CONVERSION).parquet(f"{output}/pairs")
+    return current_tables(spark, output)[CONVERSION_TABLE]
+
+
+def _new_conversions(calls: DataFrame) -> DataFrame:
+    """The half hour is in the join key, so a search repeated all day meets nearby bookings only."""
+    slot = f"micros DIV {_WINDOW_MICROS}"
+
+    def side(kind: str, slots: str) -> DataFrame:
+        return calls.where(F.col("kind") == kind).selectExpr(
+            *_SEARCH, f"struct(seq, micros, new) AS {kind}", f"explode(array({slots})) AS slot"
+        )
+
+    gap = "book.micros - probe.micros"
+    return (
+        side("book", slot)
+        .join(side("probe", f"{slot}, {slot} + 1"), [*_SEARCH, "slot"])
+        .where(f"(book.new OR probe.new) AND {gap} BETWEEN 0 AND {_WINDOW_MICROS}")
+        .selectExpr(
+            "book.seq AS book_seq",
+            "probe.seq AS probe_seq",
+            "room_id",
+            f"({gap}) DIV {MICROS_PER_SECOND} AS seconds_between",
+        )
+    )

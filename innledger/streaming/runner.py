@@ -1,6 +1,8 @@
 """Reading feeds, and committing each micro-batch exactly once."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,8 +14,14 @@ from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.stored import Stored
 from innledger.sources.versions import Store
 
-# A batch writes only the rows it changes. After this many, a table is rewritten in one piece.
-MAX_PATCHES = 16
+# State that grows with a feed is kept on disk, and a batch checkpoints only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_changing_settings = Lock()
 
 
 def read_feed(
@@ -54,14 +62,15 @@ def commit_batches(
     output: str,
     step: Callable[[Hotel, DataFrame], Changes],
     interval: str | None = None,
+    opening: Changes = Changes(),
 ) -> StreamingQuery:
     """Start applying ``step`` to each micro-batch and the tables as the last batch left them.
 
-    ``hotel`` is the state before the first batch. After a failure Spark repeats the last batch
-    under the same number, and the store recognises a batch that it has committed.
+    The first batch finds ``hotel`` with the ``opening`` changes. After a failure Spark repeats the
+    last batch under the same number, and the store recognises a batch that it has committed.
     """
-    store = Store(hotel.spark, output, MAX_PATCHES)
-    store.run("start", hotel, lambda _: Changes())
+    store = Store(hotel.spark, output)
+    store.run("start", hotel, lambda _: opening)
 
     def commit(batch: DataFrame, number: int) -> None:
         run_id = f"batch {number}"
@@ -84,9 +93,24 @@ def upsert_batches(
     def upsert(_: Hotel, changed: DataFrame) -> Changes:
         return Changes(upserted={table: changed}, keys={table: tuple(key)})
 
-    return commit_batches(totals, empty, output, upsert, interval)
+    with _state_on_disk(totals.sparkSession):
+        return commit_batches(totals, empty, output, upsert, interval)
 
 
 def current_tables(spark: SparkSession, output: str) -> Hotel:
     """The tables as of the last batch that a stream has committed to ``output``."""
     return Store(spark, output).latest().hotel
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the session leaves open; a query copies them as it starts."""
+    with _changing_settings:
+        unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _STATE_SETTINGS[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

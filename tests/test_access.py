@@ -53,11 +53,21 @@ def test_grant_usage_shows_unused_rights(log, policy):
 def test_an_extract_holds_only_what_its_role_may_select(spark, messy_folder, policy, tmp_path):
     hotel, today = Hotel.from_folder(spark, messy_folder), date(2026, 8, 7)
     role_extract(hotel, str(tmp_path), today, policy)
+    assert sorted(os.listdir(tmp_path / "Porter")) == ["hall", "room"]
+
     fewer = replace(policy, role_grants=policy.role_grants.where("object <> 'hall'"))
     version = role_extract(hotel, str(tmp_path), today, fewer)
+    assert os.listdir(tmp_path / "Porter") == ["room"]
+    published = spark.read.parquet(f"{tmp_path}/Porter/room")
+    assert tuples(published) == tuples(version.output("Porter/room")) == tuples(hotel["room"])
+
+    no_rights = replace(policy, role_grants=policy.role_grants.limit(0))
+    role_extract(hotel, str(tmp_path), today, no_rights)
+    assert os.listdir(tmp_path) == ["_history"]
+
 
-    first, second = sorted((tmp_path / "data").iterdir())
-    assert os.listdir(first) == ["Porter"]
-    assert sorted(os.listdir(first / "Porter")) == ["hall", "room"]
-    assert os.listdir(second / "Porter") == ["room"]
-    assert tuples(version.output("Porter/room")) == tuples(hotel["room"])
+def test_a_folder_that_is_no_extract_is_left_alone(spark, empty_folder, policy, tmp_path):
+    (tmp_path / "Porter" / "notes").mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        role_extract(Hotel.from_folder(spark, empty_folder), str(tmp_path), date.today(), policy)
+    assert os.listdir(tmp_path / "Porter") == ["notes"]

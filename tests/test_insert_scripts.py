@@ -25,13 +25,15 @@ AWKWARD_TEXTS = [
     "\ufeff\x00\u2028 é🙂",
     "-- /* $1 \"",
     "');\nINSERT INTO guest_feedback (feedback_id) VALUES (666);",
+    "; INSERT INTO guest_feedback (feedback_id) VALUES (",
+    ");\n-- not a comment; nor this",
     "it's; \\ " * 20_000,
 ]
 
 
-def statements_of(spark, folder, text, **options):
+def statements_of(spark, folder, text):
     (folder / "script.sql").write_text(text)
-    return read_statements(spark, str(folder), **options)
+    return read_statements(spark, str(folder))
 
 
 @pytest.mark.parametrize("rows_per_statement", [1, 4])
@@ -92,9 +94,35 @@ def test_an_unreadable_statement_is_set_aside_whole(spark, tmp_path):
     assert reasons == ["column_names", "syntax", "syntax", "syntax", "value_count", "value_type"]
 
 
-def test_a_stray_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path):
-    good = "INSERT INTO room (room_id) VALUES (1);"
-    statements = statements_of(spark, tmp_path, good + "';" + good * 50, max_bytes=500)
-    rows, unreadable = inserted_rows(statements, ROOM)
-    assert rows.count() == 1
-    assert tuples(unreadable.groupBy("reason").count()) == [("oversized", 51)]
+def test_a_bad_statement_costs_no_other(spark, tmp_path, configure, tiny_tasks):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    values = {number: ["NULL", "'a'", "'a;b'"][number % 3] for number in range(60)}
+    broken = {1: "'it's'", 11: "'never closed", 20: "never opened'", 32: "'a;b", 40: "'a;b' c"}
+    rows = (f"({number}, {value})" for number, value in (values | broken).items())
+    script = "".join(f"INSERT INTO room (room_id, status) VALUES {row};\n" for row in rows)
+    loaded, unreadable = inserted_rows(statements_of(spark, tmp_path, script), ROOM)
+    assert tuples(loaded, "room_id", "status") == [
+        (number, [None, "a", "a;b"][number % 3]) for number in values if number not in broken
+    ]
+    assert unreadable.where("statement LIKE 'INSERT%'").count() == len(broken)
+
+
+def test_a_long_statement_is_never_put_together_but_loads_whole_or_not_at_all(spark, tmp_path):
+    rows = ", ".join(f"({number}, 'a;b', ';')" for number in range(3000))
+    statement = f"INSERT INTO room (room_id, floor_no, status) VALUES {rows}"
+    statements = statements_of(spark, tmp_path, f"{statement}; {statement}, ('x', '', '');")
+    assert statements.where("length(body) > 50").isEmpty()
+    loaded, unreadable = inserted_rows(statements, ROOM)
+    assert tuples(loaded, "room_id", "floor_no", "status") == [(n, "a;b", ";") for n in range(3000)]
+    assert tuples(unreadable, "reason") == [("value_type",)]
+
+
+def test_comments_and_control_characters(spark, tmp_path):
+    script = r"""-- it's the first; really; yes
+        -- retired; INSERT INTO room (room_id) VALUES (8); INSERT INTO room (room_id) VALUES (9);
+        INSERT INTO room (room_id, status) VALUES (1, 'a\n\\n'); -- a second's comment
+        INSERT INTO room VALUES (2, 2, 2, '; -- b;', 2);INSERT INTO room VALUES (3, 3, 3, 3, 3);
+        -- the end"""
+    rows, unreadable = inserted_rows(statements_of(spark, tmp_path, script), ROOM)
+    assert tuples(rows, "room_id", "status") == [(1, "a\n\\n"), (2, "; -- b;"), (3, "3")]
+    assert unreadable.isEmpty()

@@ -20,7 +20,7 @@ def test_loaded_tables_are_clean(spark, messy_folder, tmp_path):
     assert all(stay.num_nights == (stay.check_out_date - stay.check_in_date).days for stay in stays)
 
     assert loading.load_database(spark, messy_folder, str(tmp_path), run_id="load").number == 1
-    again = loading.load_tables(first.hotel, str(tmp_path)).results
+    again = loading.load_database(spark, str(tmp_path), str(tmp_path)).results
     assert tuples(again, "table_name", "rows_read") == tuples(again, "table_name", "rows_loaded")
 
 
@@ -57,7 +57,7 @@ def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_an_ingest_replaces_its_months_only(spark, tmp_path):
+def test_an_ingest_replaces_its_months_and_its_stays_only(spark, tmp_path):
     def ingest(*stays):
         rows = [
             {"reservation_id": n, "check_in_date": arrival, "check_out_date": "2026-12-01"}
@@ -73,6 +73,12 @@ def test_an_ingest_replaces_its_months_only(spark, tmp_path):
     refused = tuples(version.output("refused"), "reservation_id", "reasons")
     assert refused == [(5, "check_failed:reservation_dates")]
 
+    ingest((3, "2026-08-02"), (6, "2026-08-03"))
+    moved_and_spoiled = ingest((1, "2026-10-01"), (3, "2026-12-02"))
+    months = [(1, "2026-10"), (4, "2026-09"), (6, "2026-08")]
+    stored = moved_and_spoiled.hotel["reservation"]
+    assert tuples(stored, "reservation_id", "arrival_month") == months
+
 
 def test_keys_that_are_null_or_stand_for_different_rows(spark):
     hotel = make_hotel(

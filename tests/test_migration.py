@@ -1,4 +1,4 @@
-"""Migrating an operational database from its scripts. The people in them are made up."""
+"""Migrating an operational database from its scripts. Its people and their logins are made up."""
 
 from innledger import open_tables
 from innledger.cli import main
@@ -27,6 +27,10 @@ INSERT INTO Order_Item VALUES (1, 1, 2, 9.00);
 INSERT INTO Invoice (invoice_id, customer_id, reservation_id, event_id, total_amount)
 VALUES (1, 1, 1, 1, 210.00);
 INSERT INTO Customer_Feedback (feedback_id, customer_id, rating) VALUES (1, 1, 5), (2, 1, 6);
+INSERT INTO Staff_Event (staff_id, event_id) VALUES (1, 1), (1, 2);
+INSERT INTO App_User (user_id, username, password_hash, role, staff_id)
+VALUES (1, 'porter', 'made-up', 'manager', 1);
+INSERT INTO Spa_Visit VALUES (1);
 TRUNCATE Payment;
 """
 
@@ -34,7 +38,7 @@ TRUNCATE Payment;
 def test_all_tables_load_and_stay_linked(spark, tmp_path):
     script, output = tmp_path / "data.sql", str(tmp_path / "database")
     script.write_text(SCRIPT)
-    main(["migrate", "--scripts", str(script), "--output", output])
+    main(["migrate", "--scripts", str(script), "--output", output, "--renumber-lists"])
 
     hotel, version = open_tables(spark, output), Store(spark, output).latest()
     assert tuples(hotel["master_list"]) == [
@@ -45,5 +49,13 @@ def test_all_tables_load_and_stay_linked(spark, tmp_path):
     ]
     assert tuples(invoice_reconciliation(hotel)) == [(1, 210, 2 * 75 + 9 + 2 * 25)]
     refused = tuples(version.results.where("rows_refused > 0"), "table_name")
-    assert refused == [("guest_feedback",), ("room",)]
-    assert tuples(version.output("unreadable"), "statement") == [("\nTRUNCATE Payment",)]
+    assert refused == [("guest_feedback",), ("room",), ("staff_event",)]
+    assert tuples(hotel["staff"], "entry_id", "job_title", "phone") == [(14, "Porter", None)]
+    assert tuples(hotel["staff_event"]) == [(14, 1, "Coordinator")]
+    logins = tuples(hotel["app_user"], "password_hash", "role", "staff_id")
+    assert logins == [("made-up", "Manager", 14)]
+    assert tuples(version.output("skipped"), "reason", "statement") == [
+        ("no_data", "USE operations"),
+        ("syntax", "TRUNCATE Payment"),
+        ("unknown_table", "INSERT INTO Spa_Visit VALUES (1)"),
+    ]

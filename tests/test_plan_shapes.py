@@ -1,5 +1,8 @@
 """Sort orders, and the properties of physical plans that matter on large tables."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +12,9 @@ from innledger.cli import folder_queries
 from innledger.jobs.publishing import report_pack
 from innledger.operators.joins import lookup
 from innledger.plans import queries
+from innledger.plans.receivables import invoice_balances
+from innledger.session import concurrently
+from innledger.sources.scratch import shared_folder
 
 QUERIES = folder_queries(queries)
 
@@ -77,6 +83,35 @@ def test_one_bill_filters_every_stay_table_at_the_scan(spark, sample_folder, no_
     assert "struct<customer_id:bigint,full_name:string>" in plan
 
 
+def test_dates_reach_the_scan_of_stays(spark, sample_folder, no_broadcasts):
+    month = physical_plan(queries.daily_occupancy(spark, sample_folder))
+    assert "LessThanOrEqual(check_in_date,2026-08-31)" in month
+    assert "GreaterThan(check_out_date,2026-08-01)" in month
+    searches = physical_plan(queries.room_is_available(spark, sample_folder))
+    assert re.search(r"DataFilters: .*check_out_date#\d+ > Subquery", searches)
+
+
+def test_price_enquiries_read_the_log_once(spark, sample_folder, no_broadcasts):
+    plan = physical_plan(queries.reservation_total(spark, sample_folder))
+    assert plan.count("desk_request.parquet") == 1
+
+
+def test_the_ledger_is_narrowed_before_it_is_summed(spark, sample_folder, no_broadcasts):
+    batch = spark.range(5, 9).toDF("invoice_id")
+    nearby = Hotel.from_folder(spark, sample_folder).within(batch, "invoice_id", "payment")
+    steps = physical_plan(invoice_balances(nearby, batch)).splitlines()
+    scan = next(n for n, step in enumerate(steps) if "payment.parquet" in step)
+    assert "GreaterThanOrEqual(invoice_id,5), LessThanOrEqual(invoice_id,8)" in steps[scan]
+    assert "LeftSemi" in next(step for step in steps[scan::-1] if re.search("Join|Aggregate", step))
+
+
+def test_queries_that_only_read_leave_no_scratch_tables(spark, messy_folder):
+    scratch = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(scratch.glob("**/table-*"))
+    concurrently(spark, lambda query: query(spark, messy_folder), QUERIES.values())
+    assert set(scratch.glob("**/table-*")) == before
+
+
 def test_a_lookup_splits_a_hot_key(spark, configure, no_broadcasts):
     configure(
         {

@@ -72,17 +72,21 @@ def test_replay_equals_serial_processing(
     with_other_cases(check)
 
 
-def test_a_crowded_room_shortens_the_instalments_and_a_restart_goes_on_from_them(
+def test_a_crowded_room_adds_no_commit_and_a_restart_goes_on_from_the_last(
     spark, story, tmp_path, configure, stopping
 ):
-    configure({TASK_ROWS_SETTING: "4"})
+    configure({TASK_ROWS_SETTING: "2"})
     folder, output = write_delivery(tmp_path, **story), tmp_path / "out"
     with stopping(output, version=1, after_commit=True):
-        replay(spark, folder, output)
-    assert 0 < Store(spark, str(output)).latest().hotel[OUTCOME_TABLE].count() < 6
-
-    version = replay(spark, folder, output, calls_per_commit=5)
-    assert version.number == 3
+        replay(spark, folder, output, calls_per_commit=5)
+    first = Store(spark, str(output)).latest()
+    assert first.hotel[OUTCOME_TABLE].count() == 5
+    delivered = Hotel.from_folder(spark, folder).stored
+    changed = {name for name in delivered if first.tables[name] != delivered[name]}
+    assert changed == {"guest", "reservation"}
+
+    version = replay(spark, folder, output)
+    assert version.number == 2
     assert_serial(version, story)
     refusals = {2: "room_unavailable", 3: "blocked", 10: "exceeds_balance"}
     assert by_seq(version.hotel[OUTCOME_TABLE], "reason") == [refusals.get(n) for n in range(11)]

@@ -1,10 +1,12 @@
 """The bulk jobs commit the tables that handling their calls one at a time would leave."""
 
 from datetime import date
+from functools import wraps
 
 import pytest
 
-from innledger import Hotel, Store, run_job
+from innledger import Changes, Hotel, Store, run_job
+from innledger.cli import REQUEST_JOBS
 from innledger.jobs import (
     bills,
     bookings,
@@ -20,7 +22,7 @@ from innledger.jobs import (
 )
 from innledger.plans import billing, quality
 from innledger.schema import BUILT, EXPORTED, TABLES
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, make_hotel, make_requests, tuples, write_delivery
 from tests.support.serial import SerialDesk
 
 KINDS = {
@@ -98,6 +100,40 @@ def test_a_restarted_run_takes_effect_once(spark, hotel, tmp_path, stopping):
     assert again.hotel["payment"].count() == hotel["payment"].count() + accepted
 
 
+@pytest.mark.parametrize("job", [job for job in REQUEST_JOBS.values() if hasattr(job, "kinds")])
+def test_a_grown_log_applies_only_its_new_call(spark, tmp_path, with_other_cases, job):
+    def check(job):
+        seen, output = [], f"{tmp_path}/{job.__name__}"
+
+        @wraps(job)
+        def watched(hotel, requests):
+            seen.append({seq for (seq,) in tuples(requests, "seq")})
+            return Changes()
+
+        log = make_requests(spark, job.kinds[-1], {}, {}, {"kind": "other"}, {})
+        first = run_job(watched, make_hotel(spark), log.where("seq IN (2, 4)"), output)
+        run_job(watched, first.hotel, log.union(log), output)
+        assert seen == [{2, 4}, {1}] and list(job.kinds) == KINDS.get(job, list(job.kinds))
+
+    with_other_cases(check)
+
+
+def test_a_late_copy_pays_nothing_and_other_tables_get_their_own_run(spark, tmp_path):
+    def delivery(name, total):
+        (tmp_path / name).mkdir()
+        folder = write_delivery(tmp_path / name, invoice=[{"total_amount": total}])
+        return Hotel.from_folder(spark, folder)
+
+    def pay(hotel, log):
+        return run_job(payments.record_payments, hotel, log, f"{tmp_path}/out").hotel
+
+    offers = ({"invoice_id": 1, "amount": amount, "method": "Cash"} for amount in (30, 5))
+    log = make_requests(spark, "pay", *offers, {"kind": "probe"})
+    after = pay(pay(delivery("large", 100), log.where("seq = 1")), log.union(log))
+    assert tuples(after["payment"], "payment_id", "amount") == [(1, 30), (2, 5)]
+    assert pay(delivery("small", 10), log.where("seq = 1"))["payment"].isEmpty()
+
+
 def test_deleting_guests_leaves_no_new_orphan(hotel):
     changes = deletes.delete_guests(hotel, hotel["desk_request"])
     after = hotel.apply(changes)

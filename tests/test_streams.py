@@ -2,7 +2,7 @@
 
 import os
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +15,7 @@ from innledger.schema import TABLES
 from innledger.sources.stored import Stored
 from innledger.streaming import desk, ledger, monitors
 from innledger.streaming.runner import current_tables, read_feed
-from tests.support import arrow_table, assert_same_rows, tuples
+from tests.support import arrow_table, assert_same_rows, tuples, write_delivery
 from tests.support.serial import SerialDesk
 
 # For each kind of call: its stream, and the tables that it changes.
@@ -126,19 +126,21 @@ def test_access_denials(spark, hotel, messy_tables, deliver, run_with_failures):
     assert dict(tuples(final[monitors.ACCESS_TABLE].groupBy("account").sum("denied"))) == expected
 
 
-def test_searches_pair_with_bookings_across_batches_and_restarts(spark, deliver, tmp_path):
+def test_searches_pair_with_bookings_across_restarts_however_late(spark, deliver, tmp_path):
     def call(seq, kind, time, **other):
         dates = {"check_in": "2026-09-01", "check_out": "2026-09-03"}
         search = {"customer_id": 1, "room_id": 7, **dates}
         return {"seq": seq, "kind": kind, "requested_at": f"2026-03-08 {time}"} | search | other
 
     search, output = call(1, "probe", "01:50:00"), str(tmp_path / "output")
-    zeroed = {"requested_at": "1970-01-01 00:00"}
+    zeroed, days_later = {"requested_at": "1970-01-01 00:00"}, {"requested_at": "2026-03-15 12:00"}
     deliveries = [
         [call(-2, "probe", "", **zeroed), call(-1, "book", "", **zeroed)],
         [search, call(2, "book", "01:49:59"), call(3, "book", "01:50:00")],
         [search, call(4, "book", "02:00:00", room_id=8), call(5, "probe", "02:10:00.9")],
         [call(6, "book", "02:20:00"), call(7, "book", "02:20:00.000001")],
+        [call(20, "probe", "", **days_later), call(21, "book", "", **days_later)],
+        [call(8, "probe", "02:15:00"), call(9, "book", "02:44:00"), search],
     ]
     for rows in deliveries:
         monitors.stream_search_conversion(deliver("desk_request", rows), output).awaitTermination()
@@ -147,5 +149,65 @@ def test_searches_pair_with_bookings_across_batches_and_restarts(spark, deliver,
         (3, 1, 7, 0),
         (6, 1, 7, 1800),
         (6, 5, 7, 599),
+        (6, 8, 7, 300),
         (7, 5, 7, 599),
+        (7, 8, 7, 300),
+        (9, 8, 7, 1740),
+        (21, 20, 7, 0),
     ]
+
+
+def test_denials_are_counted_by_clock_hour_in_state_on_disk(spark, deliver, tmp_path):
+    def call(seq, time, action):
+        access = {"db_account": "Accounts", "db_action": action, "db_object": "invoice"}
+        return {"seq": seq, "requested_at": f"2026-03-08 {time}", **access}
+
+    first = [call(5, "02:59", "delete"), call(1, "02:00", "select"), call(6, "03:00", "select")]
+    feed = deliver("desk_request", first, [call(3, "02:30", "update"), first[0]])
+    query = monitors.stream_access_denials(feed, Policy.standard(spark), f"{tmp_path}/out")
+    query.awaitTermination()
+    counts = current_tables(spark, f"{tmp_path}/out")[monitors.ACCESS_TABLE]
+    assert tuples(counts) == [("accounts", datetime(2026, 3, 8, 2), 3, 2, 3)]
+    assert list(tmp_path.glob("out/checkpoint/state/**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_what_the_streams_leave_for_their_readers(spark, deliver, tmp_path):
+    dates = {"check_in_date": "2026-08-01", "check_out_date": "2026-08-03", "status": "Confirmed"}
+    folder = write_delivery(
+        tmp_path,
+        room=[{"room_id": n, "status": "Available"} for n in (1, 2)],
+        reservation=[{"reservation_id": n, **dates} for n in (1, 2)],
+        reservation_room=[{"reservation_id": 1, "room_id": 1}],
+        invoice=[{"total_amount": 100}],
+    )
+    calls = [
+        *({"kind": "assign", "reservation_id": 2, "room_id": n, "amount": 9} for n in (1, 2)),
+        *({"kind": "pay", "invoice_id": 1, "amount": 60, "method": "Cash"} for _ in range(2)),
+        {"kind": "status", "reservation_id": 1, "new_status": "Checked_In"},
+    ]
+    feed = deliver("desk_request", [call | {"seq": seq} for seq, call in enumerate(calls)])
+    readers = {
+        desk.stream_booking_guard: desk.assignment_decisions,
+        desk.stream_record_payments: desk.payment_tallies,
+        desk.stream_room_status: desk.room_statuses,
+    }
+    outputs = {stream: f"{tmp_path}/{stream.__name__}" for stream in readers}
+    hotel = Hotel.from_folder(spark, folder)
+    for query in [stream(hotel, feed, output) for stream, output in outputs.items()]:
+        query.awaitTermination()
+    found = [read(current_tables(spark, outputs[stream])) for stream, read in readers.items()]
+    assert list(map(tuples, found)) == [
+        [(0, 2, 1, False, "room_unavailable"), (1, 2, 2, True, None)],
+        [(1, 1, 1, 60, "Partial")],
+        [(1, "Occupied", 4), (2, "Available", None)],
+    ]
+
+
+def test_only_open_orders_count_towards_the_open_charge(spark, deliver, tmp_path):
+    orders = [{"order_id": 1, "order_status": "OPEN"}, {"order_id": 2, "order_status": "Billed"}]
+    hotel = Hotel.from_folder(spark, write_delivery(tmp_path, dining_order=orders))
+    feed = deliver("order_item", [{"order_id": n, "price_charged": 10 * n} for n in (1, 2)])
+    ledger.stream_dining_tabs(hotel, feed, f"{tmp_path}/out").awaitTermination()
+    tabs = current_tables(spark, f"{tmp_path}/out")[ledger.TAB_TABLE]
+    assert tuples(tabs, "order_lines", "dining_charge", "open_charge") == [(2, 30, 10)]

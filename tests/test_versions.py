@@ -58,7 +58,8 @@ def test_the_slower_of_two_writers_fails_and_is_not_taken_for_done(spark, hotel,
 
 def test_patches_and_appended_folders_are_merged_in_time(spark, hotel, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "MAX_FOLDERS", 3)
-    store, layouts = Store(spark, str(tmp_path / "store"), max_patches=2), []
+    monkeypatch.setattr(versions, "MAX_PATCHES", 2)
+    store, layouts = Store(spark, str(tmp_path / "store")), []
     for room_id, status in [(1, "a"), (1, "b"), (3, "c"), (2, "d")]:
         version = store.run(None, store.current(hotel), set_room(room_id, status))
         assert status in statuses(store.latest().hotel)
@@ -67,6 +68,16 @@ def test_patches_and_appended_folders_are_merged_in_time(spark, hotel, tmp_path,
     assert (statuses(version.hotel), version.hotel["guest"].count()) == (["b", "d", "c"], 4)
 
 
+def test_a_deleted_key_can_return_and_an_empty_change_leaves_no_patch(spark, hotel, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    room = {"room": frame(spark, "room", [{"room_id": 1, "status": "rebuilt"}])}
+    nothing = {"room": frame(spark, "room", [])}
+    steps = [Changes(deleted=room), Changes(appended=room), Changes(deleted=nothing)]
+    made = [store.run(None, store.current(hotel), lambda _, step=step: step) for step in steps]
+    assert [statuses(version.hotel)[0] for version in made] == ["Available", "rebuilt", "rebuilt"]
+    assert made[2].tables == made[1].tables
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     [file, *_] = scratch.written(spark.range(3)).inputFiles()
     shared = spark.sparkContext.getCheckpointDir().removeprefix("file:")
