@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from innledger import Hotel, Store
-from innledger.jobs.replay import OUTCOME_TABLE, replay_desk_requests, rooms
+from innledger.jobs.replay import OUTCOME_TABLE, passes, replay_desk_requests, rooms
 from innledger.schema import BUILT, DELIVERED, EXPORTED, TABLES
 from innledger.session import TASK_ROWS_SETTING
 from innledger.sources.hotel import table_path
@@ -91,3 +91,27 @@ def test_a_crowded_room_adds_no_commit_and_a_restart_goes_on_from_the_last(
     refusals = {2: "room_unavailable", 3: "blocked", 10: "exceeds_balance"}
     assert by_seq(version.hotel[OUTCOME_TABLE], "reason") == [refusals.get(n) for n in range(11)]
     assert replay(spark, folder, output).number == version.number
+
+
+def test_whole_stays_take_two_passes_however_many_there_are(spark, story, tmp_path, monkeypatch):
+    nights = {"check_in": "2026-09-01", "check_out": "2026-09-03"}
+    booking = {"kind": "book", "customer_id": 1, "staff_id": 2, "num_guests": 1, **nights}
+    calls = [
+        call
+        for n in range(1, 301)
+        for call in (
+            booking | {"room_id": n},
+            {"kind": "status", "reservation_id": n, "new_status": "Checked_In"},
+            {"kind": "check_out", "reservation_id": n},
+            {"kind": "pay", "invoice_id": n, "amount": 100, "method": "Card"},
+        )
+    ]
+    tables = story | {
+        "room": [{"room_id": n, "status": "Available"} for n in range(1, 301)],
+        "desk_request": [call | {"seq": seq} for seq, call in enumerate(calls)],
+    }
+    made, run_pass = [], passes._run_pass
+    monkeypatch.setattr(passes, "_run_pass", lambda *inputs: made.append(1) or run_pass(*inputs))
+    version = replay(spark, write_delivery(tmp_path, **tables), tmp_path / "out")
+    assert_serial(version, tables)
+    assert len(made) == 2 and version.hotel["invoice"].where("status = 'Paid'").count() == 300
