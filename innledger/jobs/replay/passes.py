@@ -63,13 +63,16 @@ def settle(hotel: Hotel, nearby: Hotel, log: DataFrame) -> History:
     whole = {name: hotel[name] for name in ("guest", "reservation")}
     calls = _prepare(nearby.with_tables(**whole), log)
     assumptions = Stored(StructType.fromDDL(common.ASSUMPTIONS)).read(hotel.spark)
+    same_deletes = None
     while True:
-        history = _run_pass(nearby, calls, assumptions)
+        history = _run_pass(nearby, calls, assumptions, same_deletes)
         found = written(history.findings)
         both = assumptions.unionByName(found)
-        if both.groupBy(*both.columns).count().where("count = 1").isEmpty():
+        disputed = both.groupBy(*both.columns).count().where("count = 1")
+        changed_facts = disputed.agg(F.collect_set("fact")).first()[0]
+        if not changed_facts:
             return history
-        assumptions = found
+        assumptions, same_deletes = found, None if common.NOT_BLOCKED in changed_facts else history
 
 
 def flag_staff_known(calls: DataFrame, removals: DataFrame) -> DataFrame:
@@ -97,19 +100,25 @@ def _prepare(hotel: Hotel, log: DataFrame) -> Calls:
     return Calls(log, *(frame for part in parts for frame in part))
 
 
-def _run_pass(hotel: Hotel, calls: Calls, assumptions: DataFrame) -> History:
+def _run_pass(
+    hotel: Hotel, calls: Calls, assumptions: DataFrame, same_deletes: History | None
+) -> History:
+    """Guests, lists and events are taken over from a pass that assumed the ``same_deletes``."""
     spark, log = hotel.spark, calls.log
-    unblocked = assumed(assumptions, common.NOT_BLOCKED)
-    verdicts, removals = side_by_side(
-        spark,
-        lambda: guests.judge_guest_calls(calls.guest_queues, unblocked),
-        lambda: written(deletes.entry_removals(hotel, log, unblocked)),
-    )
-    lives = guests.guest_lives(hotel, verdicts)
+    if same_deletes:
+        verdicts, removals = same_deletes.guest_verdicts, same_deletes.removals
+    else:
+        unblocked = assumed(assumptions, common.NOT_BLOCKED)
+        verdicts, removals = side_by_side(
+            spark,
+            lambda: guests.judge_guest_calls(calls.guest_queues, unblocked),
+            lambda: written(deletes.entry_removals(hotel, log, unblocked)),
+        )
+    lives = same_deletes.lives if same_deletes else guests.guest_lives(hotel, verdicts)
     (stay_calls, asks, moves), event_calls = side_by_side(
         spark,
         lambda: _judge_stays_and_rooms(hotel, calls, assumptions, lives, removals),
-        lambda: _judge_events(hotel, calls, lives),
+        lambda: same_deletes.event_calls if same_deletes else _judge_events(hotel, calls, lives),
     )
 
     booked = asks.where(f"kind = 'book' AND {ACCEPTED}")

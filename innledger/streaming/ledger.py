@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from innledger.functions.money import TOTAL, count_or_zero
 from innledger.functions.statuses import status_in
 from innledger.jobs.payments import restated_invoices
-from innledger.operators.joins import lookup, named_by
+from innledger.operators.joins import lookup, named_by, not_named_by, stack
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.stored import Stored
@@ -26,13 +26,16 @@ def stream_invoice_status(
 ) -> StreamingQuery:
     """Append arriving payments to the ledger of ``hotel`` and restate the invoices they name.
 
-    The ledger itself tells which payments are repeats, so the stream keeps no state of its own.
+    The ledger itself tells which payments are repeats, so the stream keeps no state of its own. A
+    batch reads only the files whose invoices lie in its own range.
     """
 
     def record(hotel: Hotel, batch: DataFrame) -> Changes:
         hotel = hotel.within(batch, "invoice_id", "invoice", "payment")
         recorded = named_by(hotel["payment"], batch, "invoice_id")
         new = batch.distinct().join(recorded, "payment_id", "left_anti")
+        # Payments of unknown invoices get files of their own, as stray ids would widen the others'.
+        new = stack(part(new, hotel["invoice"], "invoice_id") for part in (named_by, not_named_by))
         # Restating counts each payment once, so it needn't wait for the repeats to be removed.
         with_batch = hotel.with_tables(payment=hotel["payment"].unionByName(batch))
         return Changes(
