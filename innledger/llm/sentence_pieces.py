@@ -2,8 +2,10 @@
 
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from innledger.llm.workers import Memo, per_worker, text_function
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
+_LETTER = r"[^\W\d_]"
 _REMEMBERED_WORDS = 600_000
 
 # Field numbers and enumerations of the model file's protocol buffer.
@@ -96,9 +99,7 @@ class Codec:
         self._surfaces = np.array(surfaces, object)
         self._segmenter = Segmenter(scores, byte_pair=model_type == _BYTE_PAIR)
         self._words = Memo(self._word_ids, _REMEMBERED_WORDS)
-        # If no piece runs on into a space, all paths meet there and words can be remembered.
-        crossing = any(" " in piece.lstrip(" ") for piece in scores)
-        self._word = re.compile("(?s).+" if crossing else " +[^ ]*|[^ ]+")
+        self._word = _word_pattern(scores)
         longest_first = "|".join(map(re.escape, sorted(reserved, key=len, reverse=True)))
         self._reserved = re.compile(f"({longest_first})") if reserved else None
 
@@ -135,6 +136,17 @@ class Codec:
         return _packed(self._unknown_id)
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts text where no piece reaches across. All paths meet there, so words are independent."""
+    joined = {pair for piece in pieces for pair in pairwise(piece)}
+    if any(right == " " != left for left, right in joined):
+        return re.compile("(?s).+")
+    after_letters = {right for left, right in joined if re.match(_LETTER, left)}
+    ends = re.escape("".join(sorted(set(f" \n{punctuation}") - after_letters)))
+    inner = "[^ ]" if any("\n" in pair for pair in joined) else r"[^ \n]"
+    return re.compile(rf" *+{_LETTER}++(?=[{ends}])| +{inner}*|{inner}+|\n")
+
+
 def _packed(number: int) -> bytes:
     return number.to_bytes(4, "little")
 
