@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm.workers import utf8
-from innledger.operators.joins import lookup
+from innledger.operators.joins import lookup, stack
 from innledger.session import shuffle_partitions
+from innledger.sources.scratch import written
+
+# A list of up to this many ids and digests is sent to every executor, so that no text is shuffled.
+BROADCAST_ROWS = 200_000
 
 
 def sha256(column: str) -> Column:
@@ -26,9 +30,20 @@ def salted_lookup(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str)
     return lookup(salted, copies, [key, "_salt"]).drop("_salt")
 
 
-def keep_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``listed`` (doc_id, digest)."""
+def broadcast_if_small(keys: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
+
+
+def apply_decisions(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The rows that stay by their ``decisions`` (doc_id, digest, kept), repeated rows once."""
     key = f"key_{uuid4().hex}"
+    counted = decisions.groupBy(F.struct("doc_id", "digest").alias(key), "kept").count()
+    exceptions = written(counted.where("NOT kept OR count > 1").drop("count"))
+    total, repeated = exceptions.agg(F.count("*"), F.count_if("kept")).first()
+
     keyed = docs.withColumn(key, F.struct("doc_id", sha256("text").alias("digest")))
-    wanted = listed.select(F.struct("doc_id", "digest").alias(key))
-    return keyed.dropDuplicates([key]).join(wanted, key, "left_semi").drop(key)
+    parts = [keyed.join(broadcast_if_small(exceptions, total), key, "left_anti")]
+    if repeated:
+        repeats = broadcast_if_small(exceptions.where("kept"), repeated)
+        parts.append(keyed.join(repeats, key, "left_semi").dropDuplicates([key]))
+    return stack(parts).drop(key)

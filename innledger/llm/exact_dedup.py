@@ -6,7 +6,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.llm.copies import keep_listed, salted_lookup, sha256
+from innledger.llm.copies import apply_decisions, salted_lookup, sha256
 from innledger.session import shuffle_partitions
 from innledger.sources import files
 from innledger.sources.scratch import written
@@ -75,4 +75,4 @@ class DigestIndex:
 
 def drop_exact_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add ``docs`` to the index, and return those that stay: unchanged, and repeated rows once."""
-    return keep_listed(docs, index.add(docs).where("kept"))
+    return apply_decisions(docs, index.add(docs))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.llm.copies import keep_listed, salted_lookup, sha256
+from innledger.llm.copies import apply_decisions, salted_lookup, sha256
 from innledger.llm.workers import text_function
 from innledger.operators.components import connected_components
 from innledger.operators.joins import lookup, stack
@@ -73,7 +73,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each group: unchanged, and repeated rows once."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return keep_listed(docs, groups.where("doc_id <=> component_id"))
+    return apply_decisions(docs, groups.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def close_pairs(

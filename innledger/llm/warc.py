@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from innledger.llm.copies import salted_lookup, sha256
+from innledger.llm.copies import broadcast_if_small, salted_lookup, sha256
 from innledger.llm.warc_records import Entry, digest, member, record, salvage
 from innledger.llm.workers import in_chunks, rows_of, utf8
 from innledger.operators.joins import lookup
@@ -31,7 +31,6 @@ _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-diges
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
-_BROADCAST_REVISITS = 200_000
 _ENTRIES = """archive string, start bigint, end bigint, damage string, headers map<string, string>,
     payload_bytes bigint, payload_digest string, payload binary"""
 
@@ -132,7 +131,7 @@ def _revisits(keyed: DataFrame, min_bytes: int) -> DataFrame:
     )
     matched = salted_lookup(digests, groups.where("n > 1").drop("n"), "content", "page_id")
     revisits = written(matched.where("page_id < original"))
-    return F.broadcast(revisits) if revisits.count() <= _BROADCAST_REVISITS else revisits
+    return broadcast_if_small(revisits, revisits.count())
 
 
 def _page_record(

@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
+import pytest
 
-from innledger.llm import queries
+from innledger.llm import copies, queries
 from innledger.llm.copies import salted_lookup, sha256
 from innledger.llm.exact_dedup import DigestIndex, drop_exact_duplicates
 from tests.llm.support import assert_matches_definition, documents, physical_plan, prose
@@ -34,7 +35,10 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and plan.count("Exchange") == 1
 
 
-def test_odd_rows(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_odd_rows(spark, tmp_path, monkeypatch, configure, broadcast_rows):
+    monkeypatch.setattr(copies, "BROADCAST_ROWS", broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     index, long = DigestIndex(spark, str(tmp_path)), prose(1, 200_000)
     assert drop_exact_duplicates(documents(spark, []), index).count() == 0
     kept = [(None, "alone"), (2, None), (3, "x"), (3, "y"), (4, long), (5, long + ".")]
