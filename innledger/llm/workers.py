@@ -16,14 +16,23 @@ from pyspark.sql.types import DataType
 Item = TypeVar("Item")
 
 CHUNK_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LONGEST_REMEMBERED = 48
+_MISSES_PER_ENTRY = 16
 
 # Functions travel with their tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules["innledger"])
 
 
 def text_function(work: Callable, result_type: str) -> Callable[..., Column]:
-    """A column function that calls ``work`` with each argument as UTF-8 bytes, empty for null."""
+    """A column function that calls ``work`` with each argument as UTF-8 bytes, empty for null.
+
+    Spark's default batch holds tens of megabytes of text, in several copies outside the heap. So
+    a session that has set no limit of its own is given a small one.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, CHUNK_BYTES)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -85,17 +94,19 @@ def tokenizer_file(name: str) -> Path:
 class Memo(dict):
     """The results of ``compute`` for at most ``capacity`` short keys.
 
-    When it is full the newest entries go, since in text the frequent keys are met early.
+    In text the frequent keys are met early, so a full memo takes no more. In case the text has
+    changed, it starts afresh after many more misses.
     """
 
     def __init__(self, compute: Callable, capacity: int):
-        self._compute, self._capacity = compute, capacity
+        self._compute, self._capacity, self._misses = compute, capacity, 0
 
     def __missing__(self, key: Sized):
         value = self._compute(key)
-        if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= self._capacity:
-                for _ in range(1 + self._capacity // 8):
-                    self.popitem()
+        self._misses += 1
+        if self._misses > _MISSES_PER_ENTRY * self._capacity:
+            self.clear()
+            self._misses = 0
+        if len(self) < self._capacity and len(key) <= _LONGEST_REMEMBERED:
             self[key] = value
         return value
