@@ -1,38 +1,42 @@
 """Writing pages to web archives, and reading archives back past any damage.
 
 Files go through Spark's own readers and writers, so they may lie in any store that Spark reaches,
-and a lost executor leaves no half-written archive behind.
+and a lost executor leaves no half-written archive behind. Only archives too large for one task are
+read with Arrow, in byte ranges.
 """
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from datetime import UTC, datetime
 from string import punctuation
 from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from innledger.llm.copies import broadcast_if_small, salted_lookup, sha256
+from innledger.llm.file_bytes import ARROW_SCHEMES, open_bytes
 from innledger.llm.warc_records import Entry, digest, member, record, salvage
 from innledger.llm.workers import in_chunks, rows_of, utf8
-from innledger.operators.joins import lookup
+from innledger.operators.joins import lookup, stack
 from innledger.session import concurrently
 from innledger.sources import files
 from innledger.sources.scratch import written
 
 ARCHIVE_BYTES = 32 << 20
+RANGE_BYTES = 64 << 20
 
 _PAGE_URN = "urn:innledger:page:"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
-_ENTRIES = """archive string, start bigint, end bigint, damage string, headers map<string, string>,
-    payload_bytes bigint, payload_digest string, payload binary"""
+_ENTRIES = """archive string, first bigint, start bigint, end bigint, damage string,
+    headers map<string, string>, payload_bytes bigint, payload_digest string, payload binary"""
 
 
 class Salvaged(NamedTuple):
@@ -81,30 +85,43 @@ def write_archives(
     concurrently(spark, name_as_archive, files.list_names(spark, folder, "part-*.txt"))
 
 
-def read_archives(spark: SparkSession, path: str, keep_payloads: bool = True) -> Salvaged:
-    """Read plain or gzipped archives once. Each file is read by one task, and must fit in it.
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    keep_payloads: bool = True,
+    range_bytes: int | None = RANGE_BYTES,
+) -> Salvaged:
+    """Read plain or gzipped archives once.
 
     Records have archive, start, end, headers, record_id, record_type, url, refers_to,
     payload_bytes, payload_digest and payload (null unless it is kept). A revisit gets the last
     three from the response that it refers to, or nulls if that is lost. Gaps have archive, start,
     end and damage: the check that failed first. An empty file has neither.
+
+    A file over ``range_bytes`` is read in ranges of that size, in parallel and a record at a time.
+    With None, or in a store outside ``ARROW_SCHEMES``, each file must fit in one task.
     """
     schema = StructType.fromDDL(_ENTRIES)
     arrow_schema = to_arrow_schema(schema)
 
-    def as_row(archive: str, entry: Entry) -> tuple:
+    def as_row(entry: Entry) -> tuple:
         start, end, headers, payload, damage = entry
         measures = (None, None) if damage else (len(payload), digest(payload))
-        return archive, start, end, damage, headers, *measures, payload if keep_payloads else None
+        return start, end, damage, headers, *measures, payload if keep_payloads else None
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for archive, content in (row for batch in batches for row in rows_of(batch.columns)):
-            for chunk in in_chunks(salvage(content), lambda e: 1024 + len(e.payload or b"")):
-                columns = zip(*(as_row(archive, entry) for entry in chunk))
-                yield pa.record_batch(list(map(list, columns)), schema=arrow_schema)
-
-    stored = spark.read.format("binaryFile").load(path).select("path", "content")
-    entries = written(stored.mapInArrow(scan, schema))
+        parts = (row for batch in batches for row in rows_of(batch.columns))
+        for name, first, stop, content in parts:
+            with open_bytes(name) if content is None else nullcontext(content) as archive:
+                found = salvage(archive, first, stop)
+                for chunk in in_chunks(found, lambda entry: 1024 + len(entry.payload or b"")):
+                    columns = zip(*((name, first, *as_row(entry)) for entry in chunk))
+                    yield pa.record_batch(list(map(list, columns)), schema=arrow_schema)
+
+    whole, ranges = _parts(spark, path, range_bytes)
+    entries = written(whole.mapInArrow(scan, schema))
+    if ranges is not None:
+        entries = stack([entries, _stitched(written(ranges.mapInArrow(scan, schema)))])
     gaps = entries.where("damage IS NOT NULL").select("archive", "start", "end", "damage")
     fields = {
         "record_id": "warc-record-id",
@@ -112,7 +129,7 @@ def read_archives(spark: SparkSession, path: str, keep_payloads: bool = True) ->
         "url": "warc-target-uri",
         "refers_to": "warc-refers-to",
     }
-    sound = entries.where("damage IS NULL").drop("damage")
+    sound = entries.where("damage IS NULL").drop("first", "damage")
     records = sound.withColumns({name: F.col("headers")[key] for name, key in fields.items()})
     return Salvaged(_resolved(records), gaps)
 
@@ -122,6 +139,30 @@ def page_id(record_id: str) -> Column:
     return F.regexp_extract(record_id, f"^<{_PAGE_URN}(-?[0-9]+)>$", 1).try_cast("long")
 
 
+def _parts(
+    spark: SparkSession, path: str, range_bytes: int | None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The files that are read whole, and the ranges of any others: path, first, stop, content."""
+    stored, ranges = spark.read.format("binaryFile").load(path), None
+    if range_bytes and files.qualified(spark, path).partition(":")[0] in ARROW_SCHEMES:
+        large = F.col("length") > range_bytes
+        firsts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
+        cut = stored.where(large).select("path", firsts.alias("first"))
+        if count := cut.count():
+            rest = f"first + {range_bytes} AS stop", "CAST(NULL AS BINARY) AS content"
+            stored, ranges = stored.where(~large), cut.repartition(count).selectExpr("*", *rest)
+    return stored.selectExpr("path", "0L AS first", "length AS stop", "content"), ranges
+
+
+def _stitched(entries: DataFrame) -> DataFrame:
+    """Drop what a range found inside the last record of an earlier one: an archive in a payload."""
+    earlier = Window.partitionBy("archive").orderBy("first")
+    covered = F.max(F.max("end")).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    handovers = entries.groupBy("archive", "first").agg(F.zeroifnull(covered).alias("covered"))
+    outermost = lookup(entries, handovers, ["archive", "first"], "inner").where("start >= covered")
+    return outermost.drop("covered")
+
+
 def _revisits(keyed: DataFrame, min_bytes: int) -> DataFrame:
     """The pages that repeat the payload of an ``original``. Only digests are shuffled for this."""
     eligible = keyed.where(F.isnotnull("page_id") & (F.length("html") >= min_bytes))

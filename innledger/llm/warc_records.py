@@ -7,6 +7,10 @@ import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+from innledger.llm.file_bytes import FileBytes
+
+Archive = bytes | FileBytes
+
 MAX_MEMBER_BYTES = 1 << 30
 
 _GZIP = zlib.MAX_WBITS | 16
@@ -15,7 +19,9 @@ _COMPRESSION_LEVEL = 4
 _READ_BYTES = 1 << 14
 _MAX_HEADER_BYTES = 1 << 22
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE)
 _VERSION = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
+_LONGEST_MARK = len(b"WARC/0.18\r\n")
 _NEXT_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION.pattern)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _FIELD = re.compile(r"([\w.-]+):(.*)")
@@ -54,35 +60,56 @@ def member(content: bytes) -> bytes:
     return zlib.compress(content, _COMPRESSION_LEVEL, _GZIP)
 
 
-def salvage(archive: bytes, members: bool = True) -> Iterator[Entry]:
+def salvage(
+    archive: Archive, first: int = 0, stop: int | None = None, members: bool = True
+) -> Iterator[Entry]:
     """The sound records of an archive, and the gaps between them.
 
     After a failed check, each later gzip member or version line is tried until one passes. What a
     sound member holds is salvaged in the same way, and reported with the member's range.
+
+    A range of the archive reaches from the first sound record at or after ``first`` to the first
+    at or after ``stop``. So neighbouring ranges share no record and cut no gap in two.
     """
-    position, gap = 0, None
-    while position < len(archive):
+    size = len(archive)
+    position, gap, begun, stop = first, None, first == 0, size if stop is None else stop
+    while position < size:
         try:
-            if members and archive.startswith(_GZIP_MAGIC, position):
+            if members and _stands_at(archive, position, _GZIP_MAGIC):
                 content, end = _inflate(archive, position)
                 entries = salvage(content, members=False)
             else:
                 entries = [_parse(archive, position)]
                 end = entries[0].end
         except _Damage as damage:
-            gap = gap or Entry(position, len(archive), damage=str(damage))
-            found = _NEXT_START.search(archive, position + 1)
-            position = found.start() if found else len(archive)
+            if begun:
+                gap = gap or Entry(position, size, damage=str(damage))
+            position = _find(_NEXT_START, archive, position + 1, size if begun else stop)
             continue
         if gap:
             yield gap._replace(end=position)
+        if position >= stop:
+            return
         yield from (entry._replace(start=position, end=end) for entry in entries)
-        position, gap = end, None
+        position, gap, begun = end, None, True
     if gap:
         yield gap
 
 
-def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
+def _stands_at(archive: Archive, position: int, mark: bytes) -> bool:
+    return archive[position : position + len(mark)] == mark
+
+
+def _find(mark: re.Pattern, archive: Archive, start: int, stop: int) -> int:
+    """Where the first mark between two positions starts; without one, the end of the archive."""
+    for position in range(start, min(stop, len(archive)), _READ_BYTES):
+        found = mark.search(archive[position : position + _READ_BYTES + _LONGEST_MARK])
+        if found and position + found.start() < stop:
+            return position + found.start()
+    return len(archive)
+
+
+def _inflate(archive: Archive, position: int) -> tuple[bytes, int]:
     inflater, content = zlib.decompressobj(_GZIP), bytearray()
     while not inflater.eof:
         more = archive[position : position + _READ_BYTES]
@@ -98,17 +125,17 @@ def _inflate(archive: bytes, position: int) -> tuple[bytes, int]:
     return bytes(content), position - len(inflater.unused_data)
 
 
-def _parse(archive: bytes, start: int) -> Entry:
-    if not (version := _VERSION.match(archive, start)):
+def _parse(archive: Archive, start: int) -> Entry:
+    if not (version := _VERSION.match(archive[start : start + _LONGEST_MARK])):
         raise _Damage("no_version_line")
-    header_end = archive.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
+    header_end = _find(_HEADER_END, archive, start, start + _MAX_HEADER_BYTES)
+    if header_end == len(archive):
         raise _Damage("truncated_header")
-    headers = _headers(archive[version.end() : header_end].decode(errors="replace"))
+    headers = _headers(archive[start + version.end() : header_end].decode(errors="replace"))
 
     block_start = header_end + len(_BLANK_LINE)
     block_end = block_start + int(headers["content-length"])
-    if not archive.startswith(_BLANK_LINE, block_end):
+    if not _stands_at(archive, block_end, _BLANK_LINE):
         raise _Damage("wrong_length")
     payload = archive[block_start:block_end]
     if not _agrees(headers.get("warc-block-digest", ""), payload):

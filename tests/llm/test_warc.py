@@ -4,9 +4,11 @@ import gzip
 import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
 from innledger.llm import queries, warc
+from innledger.llm.file_bytes import FileBytes
 from innledger.llm.warc_records import digest, member, record, salvage
 from tests.llm.support import prose, table
 from tests.support import tuples
@@ -55,6 +57,37 @@ def test_records_are_salvaged_within_one_large_member():
     assert [entry.damage for entry in entries] == [None, "no_version_line", None]
 
 
+def battered(seed, blocks=(None,)):
+    """Plain and gzipped records, some cut short or followed by noise."""
+    chance, parts = random.Random(seed), []
+    for number in range(25):
+        part = chance.choice([bytes, member])(resource(number, chance.choice(blocks)))
+        noise = chance.randbytes(chance.choice([1, 700, 20_000]))
+        parts.append(chance.choice([part, part, part + member(b""), part[:-20], part + noise]))
+    return b"".join(parts)
+
+
+@pytest.mark.parametrize("size", [7, 500, 16_385])
+def test_ranges_add_up_to_the_whole_archive(size):
+    for seed in range(8):
+        content = battered(seed)
+        archive = FileBytes(pa.BufferReader(content), block_bytes=30_000)
+        ranges = (salvage(archive, first, first + size) for first in range(0, len(content), size))
+        assert [entry for part in ranges for entry in part] == list(salvage(content))
+
+
+def test_large_files_are_read_in_ranges_with_the_same_result(spark, tmp_path, configure):
+    nested = b"".join(resource(90 + number) + member(resource(80)) for number in range(60))
+    (tmp_path / "a 100%.warc").write_bytes(battered(1, [None, nested]))
+    (tmp_path / "small.warc.gz").write_bytes(member(resource(50)))
+    whole = warc.read_archives(spark, str(tmp_path), range_bytes=None)
+    configure({"spark.sql.sources.binaryFile.maxLength": "20000"})
+    in_ranges = warc.read_archives(spark, str(tmp_path), range_bytes=20_000)
+    columns = "archive", "start", "end", "record_id", "payload"
+    assert tuples(in_ranges.records, *columns) == tuples(whole.records, *columns)
+    assert tuples(in_ranges.gaps) == tuples(whole.gaps) != []
+
+
 def test_pages_come_back_whole(spark, tmp_path):
     long, tricky = "é" * 9_000_000, "a\r\n\r\nWARC/1.1\r\n\0"
     htmls = {1: "same", 7: "same", -3: "same", 4: None, 5: "", 6: tricky, 8: long}
