@@ -5,8 +5,10 @@ import bz2
 import html
 import lzma
 import re
+import struct
 import unicodedata
 import zlib
+from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -18,12 +20,17 @@ Span = tuple[int, int]
 _ESCAPE = re.compile(
     rb"%[0-9A-Fa-f]{2}|\\x[0-9A-Fa-f]{2}"
     rb"|%u[0-9A-Fa-f]{4}|\\u[0-9A-Fa-f]{4}|\\U000[0-9A-Fa-f]{5}|\\u\{[0-9A-Fa-f]{1,5}\}"
-    rb"""|\\["'/]|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"""
+    rb"""|\\["'/nr]|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});"""
+    # A form's spaces beside an escaped colon or equals sign. Elsewhere, plus is a base64 digit.
+    rb"|\+(?:(?=%3[ADad])|(?<=%3[ADad]\+))"
     # In UTF-8: the full-width forms of ASCII, and then the invisible characters below.
     rb"|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
     rb"|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf"
 )
 _INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_SHORT_ESCAPES = {b"+": b" ", rb"\n": b"\n", rb"\r": b"\r"}
+# ASCII in UTF-16 or UTF-32 of either byte order, long enough for the shortest secret.
+_WIDE = re.compile(rb"[\t-~](?:(?P<utf16>(?:\0[\t-~]){11,}+)|(?:\0\0\0[\t-~]){11,}+)")
 _LINE_BREAK = re.compile(rb"\r?\n")
 # Sixteen digits hold the shortest secret. Long lines may be wrapped, as in mail and PEM files.
 _BASE64 = re.compile(rb"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*")
@@ -31,8 +38,10 @@ _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 # The magic numbers of the compressed formats.
 _COMPRESSED = re.compile(
     rb"(?P<deflate>\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])"
-    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
+    rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)|(?P<zip>PK\x03\x04)"
 )
+# A zip entry's header ends in the lengths of its name and extra field, which the data follows.
+_ZIP_HEADER = "<26xHH"
 _DECOMPRESSOR_MEMORY = 1 << 27
 
 
@@ -54,6 +63,7 @@ class Layer(NamedTuple):
 def unwrap(layer: Layer, limit: int) -> Iterator[Layer]:
     """All that one more step of decoding reveals. Decompression stops at ``limit`` bytes."""
     yield from _unescaped_lines(layer)
+    yield from _wide_runs(layer)
     yield from _base64_runs(layer)
     if layer.parent:
         yield from _decompressed(layer, limit)
@@ -69,6 +79,8 @@ def _unescaped_lines(layer: Layer) -> Iterator[Layer]:
 
 
 def _unescape(escape: bytes) -> bytes:
+    if escape in _SHORT_ESCAPES:
+        return _SHORT_ESCAPES[escape]
     text = escape.decode()
     if text[0] == "&":
         return html.unescape(text).encode()
@@ -83,11 +95,11 @@ def _rewritten(
     layer: Layer, start: int, end: int, pattern: re.Pattern, rewrite: Callable[[bytes], bytes]
 ) -> Layer:
     """A part of a layer with every match rewritten. Its pieces are in turn copied and rewritten."""
-    cuts = [start]
+    cuts = array("q", [start])
     for found in pattern.finditer(layer.content, start, end):
-        cuts += found.span()
+        cuts.extend(found.span())
     cuts.append(end)
-    content, places = bytearray(), []
+    content, places = bytearray(), array("q")
     for number in range(len(cuts) - 1):
         piece = layer.content[cuts[number] : cuts[number + 1]]
         places.append(len(content))
@@ -101,6 +113,19 @@ def _rewritten(
     return Layer(bytes(content), layer, lambda low, high: (source(low)[0], source(high - 1)[1]))
 
 
+def _wide_runs(layer: Layer) -> Iterator[Layer]:
+    if b"\0" in layer.content:
+        for found in _WIDE.finditer(layer.content):
+            yield _narrowed(layer, *found.span(), width=2 if found["utf16"] else 4)
+
+
+def _narrowed(layer: Layer, start: int, end: int, width: int) -> Layer:
+    def locate(low: int, high: int) -> Span:
+        return start + low * width, start + (high - 1) * width + 1
+
+    return Layer(layer.content[start:end:width], layer, locate)
+
+
 def _base64_runs(layer: Layer) -> Iterator[Layer]:
     for found in _BASE64.finditer(layer.content):
         run = found[0]
@@ -125,7 +150,7 @@ def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
     for found in _COMPRESSED.finditer(layer.content):
         try:
             content = _inflate(found.lastgroup, memoryview(layer.content)[found.start() :], limit)
-        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, struct.error, OSError):
             continue
         yield Layer(content, layer, lambda *_, start=found.start(): (start, len(layer.content)))
 
@@ -136,6 +161,9 @@ def _inflate(kind: str, stream: memoryview, limit: int) -> bytes:
         return decompressor.stream_reader(stream).read(limit)
     if kind == "xz":
         return lzma.LZMADecompressor(memlimit=_DECOMPRESSOR_MEMORY).decompress(stream, limit)
+    if kind == "zip":
+        data = stream[struct.calcsize(_ZIP_HEADER) + sum(struct.unpack_from(_ZIP_HEADER, stream)) :]
+        return zlib.decompressobj(-zlib.MAX_WBITS).decompress(data, limit)
     if kind == "bzip2":
         return bz2.BZ2Decompressor().decompress(stream, limit)
     return zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(stream, limit)

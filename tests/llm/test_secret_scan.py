@@ -4,9 +4,12 @@ import base64
 import bz2
 import gzip
 import hashlib
+import io
+import json
 import lzma
 import random
 import re
+import zipfile
 import zlib
 from urllib.parse import quote
 
@@ -46,6 +49,7 @@ def plain_spans(text):
         (r"{\"token\": \"madeup\"}", "madeup"),
         ("token=&quot;made&#x2d;up&quot;", "made&#x2d;up"),
         ("ｔｏ​ｋｅｎ＝ｍａｄｅｕｐ!", "ｍａｄｅｕｐ"),
+        ("a=1&token+%3D+%27made%2Bup%27&b", "made%2Bup"),
         ("see /a/dG9rZW49bWFkZXVw", "bWFkZXVw"),
     ],
 )
@@ -68,6 +72,28 @@ def test_a_secret_across_wrapped_lines():
     assert kind == "decoded_assign" and "\n" in hidden
 
 
+def test_wrapped_lines_within_a_json_string():
+    ((kind, hidden),) = found(json.dumps({"blob": base64.encodebytes(b"." * 51 + SECRET).decode()}))
+    assert kind == "decoded_assign" and base64.b64decode(f"{hidden}==") == b"made-up-value"
+
+
+@pytest.mark.parametrize("encoding", ["utf-16-le", "utf-16-be", "utf-16", "utf-32-le", "utf-32-be"])
+def test_wide_characters_are_narrowed(encoding):
+    blob = base64.b64encode(f"é {ACCESS_KEY}".encode(encoding)).decode()
+    assert [kind for kind, _ in found(f"run -encoded {blob}")] == ["decoded_access"]
+    ((_, hidden),) = found(f"é {ACCESS_KEY} x".encode(encoding).decode("latin-1"))
+    assert hidden.replace("\0", "") == ACCESS_KEY and "\0" not in hidden[0] + hidden[-1]
+
+
+def test_every_entry_of_a_zip_file_is_scanned():
+    with zipfile.ZipFile(packed := io.BytesIO(), "w", zipfile.ZIP_DEFLATED) as archive:
+        for name, content in {"a.txt": b"clean", "b.env": SECRET, "c": ACCESS_KEY.encode()}.items():
+            archive.writestr(name, content + b" " * 99)
+    spans = found(base64.b64encode(packed.getvalue()).decode())
+    assert [kind for kind, _ in spans] == ["decoded_assign", "decoded_access"]
+    assert found(base64.b64encode(packed.getvalue()[:20]).decode()) == []
+
+
 def test_a_plain_secret_is_reported_once_and_clean_text_not_at_all():
     assert found(f"100%25 {ACCESS_KEY}") == [("access", ACCESS_KEY)]
     assert found(f"&nosuch; %zz {base64.b64encode(prose(1, 99).encode())} {prose(2, 999)}") == []
