@@ -68,6 +68,16 @@ class DigestIndex:
             "doc_id", "keep_id", "group_size", kept.alias("kept"), "digest"
         )
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in another ``folder`` with one sorted file per bucket; this index stays as it is.
+
+        Every delivery adds a file to each bucket, and a bucket is joined by one task. So a growing
+        index is copied now and then, into more ``buckets``. A copy that stopped can be repeated.
+        """
+        copy = DigestIndex(self.spark, folder, buckets or self.buckets)
+        copy.unseen(self.entries()).write.insertInto(copy.table)
+        return copy
+
     def _merge(self, digests: DataFrame, how: str) -> DataFrame:
         by_bucket = digests.repartition(self.buckets, "digest")
         return by_bucket.join(self.entries().hint("merge"), "digest", how)

@@ -35,6 +35,20 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize("buckets", [None, 5])
+def test_a_grown_index_is_compacted_to_one_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, f"{tmp_path}/old", buckets=2)
+    for first in (0, 50):
+        index.add(documents(spark, [(number, str(number)) for number in range(first, first + 50)]))
+    for _ in range(2):
+        copy = index.compacted(f"{tmp_path}/new", buckets)
+    files = [pq.read_table(path)["digest"].to_pylist() for path in tmp_path.glob("new/*.parquet")]
+    assert [file == sorted(file) for file in files if file] == [True] * (buckets or 2)
+    assert tuples(copy.entries()) == tuples(index.entries())
+    decided = copy.add(documents(spark, [(200, "7"), (201, "new")]))
+    assert tuples(decided, *DECISION) == [(200, 7, 1, False), (201, 201, 1, True)]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_odd_rows(spark, tmp_path, monkeypatch, configure, broadcast_rows):
     monkeypatch.setattr(copies, "BROADCAST_ROWS", broadcast_rows)
