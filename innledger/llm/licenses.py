@@ -1,13 +1,16 @@
 """Licence detection by the Dice coefficient over word bigrams, in Spark's own functions only.
 
 A notice is a small part of its document, so each line and each paragraph is compared on its own:
-with whole templates, and with each paragraph of long ones. Sets of sizes a and b share at most
+with whole templates, and with each paragraph of long ones. Templates of one sentence are also
+compared with each sentence, since they turn up in running text. Sets of sizes a and b share at most
 min(a, b) bigrams, which rules out most templates for a passage before any bigram is compared.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +21,7 @@ MIN_DICE = 0.8
 
 _WORD = r"[\p{L}\p{N}]+"
 _BLANK_LINES = r"\n[^\p{L}\p{N}]*\n"
+_SENTENCE_END = r"[.!?]\s+"
 _COPYRIGHT_SENTENCE = r"(?m)copyright *(?:\(c\)|©|\d{4}).*?(?:\. |$)"
 _SPELLINGS = {"licence": "license", "https:": "http:"}
 _BAND_RATIO = 1.1
@@ -38,9 +42,11 @@ def scan_licenses(
         raise ValueError(f"min_dice must be above 0 and at most 1, not {min_dice}")
     parts = _template_parts(docs.sparkSession, templates, min_dice)
     sizes = F.col("size") + F.col("part_size")
-    possible = 2 * F.least("size", "part_size") / sizes >= min_dice
+    alike = F.expr("is_notice OR NOT is_sentence")
+    possible = alike & (2 * F.least("size", "part_size") / sizes >= min_dice)
     shared = F.when(possible, F.size(F.array_intersect("bigrams", "part_bigrams"))).otherwise(0)
-    candidates = _passages(docs).join(F.broadcast(parts), "band").withColumn("shared", shared)
+    passages = _passages(docs, _cues(parts, min_dice))
+    candidates = passages.join(F.broadcast(parts), "band").withColumn("shared", shared)
     similar = candidates.withColumn("dice", 2 * F.col("shared") / sizes)
     similar = similar.where(F.coalesce("dice", F.lit(0)) >= min_dice)
 
@@ -66,17 +72,47 @@ def scan_licenses(
     )
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    """The bigrams of every line, and of every paragraph of several lines."""
-    paragraphs = F.split(_normalised(F.col("text")), _BLANK_LINES)
-    words = F.transform(paragraphs, lambda paragraph: F.transform(F.split(paragraph, "\n"), _words))
+def _cues(parts: DataFrame, min_dice: float) -> list[str]:
+    """Words of which a sentence must hold one to match any notice.
+
+    A match misses only so many of a notice's bigrams. Of one more than that, the longer words do.
+    """
+    cues = set()
+    for (words,) in parts.where("is_notice").select("part_words").collect():
+        longer = sorted((max(pair, key=len) for pair in sorted(set(pairwise(words)))), key=len)
+        fewest_shared = math.ceil(round(len(longer) * min_dice / (2 - min_dice), 9))
+        cues.update(longer[max(fewest_shared, 1) - 1 :])
+    return sorted(cue for cue in cues if not any(other in cue for other in cues - {cue}))
+
+
+def _passages(docs: DataFrame, cues: list[str]) -> DataFrame:
+    """The bigrams of every line, every paragraph of several lines and every sentence with a cue."""
+
+    def has_cue(text: Column) -> Column:
+        return F.exists(F.lit(cues).cast("array<string>"), lambda cue: text.contains(cue))
+
+    def cut(paragraph: Column) -> Column:
+        # A line break may end a sentence or only wrap it, so both readings are taken.
+        readings = (F.split(paragraph, end) for end in (_SENTENCE_END, rf"{_SENTENCE_END}|\n"))
+        sentences = F.transform(F.filter(F.array_union(*readings), has_cue), _words)
+        return F.struct(
+            F.transform(F.split(paragraph, "\n"), _words).alias("lines"),
+            F.when(has_cue(paragraph), sentences).otherwise(F.array()).alias("sentences"),
+        )
+
+    def as_sets(passages: Column, is_sentence: bool) -> Column:
+        kind = F.lit(is_sentence).alias("is_sentence")
+        usable = F.filter(passages, lambda words: F.size(words) > 1)
+        return F.transform(usable, lambda words: F.struct(_bigrams(words).alias("bigrams"), kind))
+
+    paragraphs = F.transform(F.split(_normalised(F.col("text")), _BLANK_LINES), cut)
     lines = F.col("lines")
-    passages = F.when(F.size(lines) > 1, F.array_append(lines, F.flatten(lines))).otherwise(lines)
+    blocks = F.when(F.size(lines) > 1, F.array_append(lines, F.flatten(lines))).otherwise(lines)
+    sets = F.concat(as_sets(blocks, False), as_sets(F.col("sentences"), True))
     # As generator output, words and bigrams are computed once however often they are referred to.
-    bigrams = F.explode(F.transform(F.filter(passages, lambda words: F.size(words) > 1), _bigrams))
     return (
-        docs.select(F.struct("doc_id").alias("document"), F.explode(words).alias("lines"))
-        .select("document", bigrams.alias("bigrams"))
+        docs.select(F.struct("doc_id").alias("document"), F.inline(paragraphs))
+        .select("document", F.inline(sets))
         .withColumns({"size": F.size("bigrams"), "passage": F.xxhash64("bigrams")})
         .withColumn("band", _band(F.col("size")))
     )
@@ -89,19 +125,21 @@ def _template_parts(
     forms = []
     for name, text in templates:
         paragraphs = re.split(r"\n\s*\n", text)
+        is_notice = len(paragraphs) == 1 and not re.search(_SENTENCE_END, text.strip())
         for texts in [[text], paragraphs] if len(paragraphs) > 1 else [[text]]:
-            forms.append({"template": len(forms), "license": name, "texts": texts})
-    schema = "array<struct<template: int, license: string, texts: array<string>>>"
+            forms.append(dict(template=len(forms), license=name, is_notice=is_notice, texts=texts))
+    schema = "array<struct<template int, license string, is_notice boolean, texts array<string>>>"
     listed = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(forms)), schema)))
 
     words = F.transform("texts", lambda text: _words(_normalised(text)))
-    sets = F.transform(F.filter(words, lambda words: F.size(words) > 1), _bigrams)
-    parts = listed.withColumn("sets", sets).select(
+    parts = listed.withColumn("words", F.filter(words, lambda words: F.size(words) > 1)).select(
         "template",
         "license",
-        F.size(F.flatten("sets")).alias("template_size"),
-        F.posexplode("sets").alias("part", "part_bigrams"),
+        "is_notice",
+        F.size(F.flatten(F.transform("words", _bigrams))).alias("template_size"),
+        F.posexplode("words").alias("part", "part_words"),
     )
+    parts = parts.withColumn("part_bigrams", _bigrams(F.col("part_words")))
     size, ratio = F.size("part_bigrams"), min_dice / (2 - min_dice)
     bands = F.sequence(_band(F.floor(size * ratio)), _band(F.ceil(size / ratio)))
     return parts.select("*", size.alias("part_size"), F.explode(bands).alias("band"))

@@ -16,8 +16,9 @@ def dice(one, other):
     return 2 * len(one & other) / (len(one) + len(other))
 
 
+@pytest.mark.parametrize("layout", ["{}", f"{prose(900, 600)}. {{}}! {prose(901, 600)}"], ids=len)
 @pytest.mark.parametrize("min_dice", [0.5, 0.8])
-def test_size_bounds_lose_no_match(spark, min_dice):
+def test_size_bounds_and_cues_lose_no_match(spark, min_dice, layout):
     chance = random.Random(1)
     templates = [(f"T{words}", prose(words, words)) for words in (2, 3, 5, 9, 16, 40, 41, 99)]
     texts = []
@@ -30,7 +31,8 @@ def test_size_bounds_lose_no_match(spark, min_dice):
     for number, text in enumerate(texts):
         score, name = max((dice(text, wording), name) for name, wording in templates)
         expected.append((number, name, score) if score >= min_dice else (number, None, None))
-    found = scan_licenses(documents(spark, enumerate(texts)), templates, min_dice)
+    docs = documents(spark, enumerate(map(layout.format, texts)))
+    found = scan_licenses(docs, templates, min_dice)
     assert tuples(found, "doc_id", "license", "dice") == expected
 
 
@@ -40,6 +42,9 @@ def test_licences_are_told_apart_in_any_layout(spark):
         ("CC-BY-NC-4.0", "Copyright (c) 2020 Someone. Licensed under CC BY-NC 4.0."),
         ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
         ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+        ("MIT", "A small tool for big jobs. Released under the MIT License. Write to us for more."),
+        ("ISC", "Licensed under the ISC License. Write to us if you would like to know more."),
+        ("MPL-2.0", "It is free. Licensed under the Mozilla\nPublic License, Version 2.0. Try it."),
         (None, "He was not licensed under the rules of the club, and knew it."),
     ]
     for name, text in FULL_TEXTS.items():
