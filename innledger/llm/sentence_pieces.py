@@ -123,8 +123,10 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> str:
         known = np.where((ids >= 0) & (ids < self._surfaces.size), ids, self._unknown_id)
-        content = b"".join(self._surfaces.take(known).tolist())
-        return content.decode(errors="replace").removeprefix(self._prefix)
+        text = b"".join(self._surfaces.take(known).tolist()).decode(errors="replace")
+        # The space before the unknown piece's sign is its own, and not the one added in encoding.
+        first = next((number for number in known if self._surfaces[number]), None)
+        return text if first == self._unknown_id else text.removeprefix(self._prefix)
 
     def _word_ids(self, word: str) -> bytes:
         ids = self._ids

@@ -1,8 +1,9 @@
 import random
+import struct
 from itertools import count, islice
 
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from innledger.llm import queries, sentence_pieces
 from innledger.llm.viterbi import Segmenter
@@ -29,6 +30,57 @@ def segmentations(text, scores):
             yield from ([piece, *rest] for rest in segmentations(text[len(piece) :], scores))
 
 
+def varint(number):
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+
+
+def field(number, value):
+    """One field of a protocol buffer."""
+    if isinstance(value, bytes):
+        return varint(number << 3 | 2) + varint(len(value)) + value
+    if isinstance(value, float):
+        return varint(number << 3 | 5) + struct.pack("<f", value)
+    return varint(number << 3) + varint(value)
+
+
+def made_up_model(chance, model_type, *options):
+    """A model file with random pieces. Its scores are eighths, so that their sums are exact."""
+    longer = {"".join(chance.choices("abc▁", k=chance.randint(2, 4))) for _ in range(40)}
+    pieces = [("<unk>", 2), ("<s>", 3), ("</s>", 3)]
+    pieces += [(piece, 1) for piece in [*"abc▁.", *sorted(longer)]]
+    if "reserved" in options:
+        pieces += [("<x>", 4), ("<x>>", 4)]
+    if "bytes" in options:
+        pieces += [(f"<0x{byte:02X}>", 6) for byte in range(256)]
+    entries = (
+        field(1, piece.encode()) + field(2, -chance.randint(8, 99) / 8) + field(3, kind)
+        for piece, kind in pieces
+    )
+    trainer = field(3, model_type) + field(24, "suffix" in options) + field(35, "bytes" in options)
+    normaliser = field(3, field(3, "bare" not in options) + field(4, "squeeze" in options))
+    if "nfkc" in options:
+        spacing = dict(add_dummy_prefix=True, escape_whitespaces=True)
+        rules = SentencePieceNormalizer(rule_name="nmt_nfkc", **spacing)
+        normaliser = rules.serialized_model_proto()
+    return b"".join([*(field(1, entry) for entry in entries), field(2, trainer), normaliser])
+
+
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "byte_pair"])
+@pytest.mark.parametrize(
+    "options", ["", "bytes", "reserved", "squeeze", "bare", "bare squeeze", "suffix", "nfkc bytes"]
+)
+def test_other_kinds_of_model_agree_with_the_library(model_type, options):
+    parts = [*"aabbcc  .é漢ａ\n", "<x>", "<x>>"]
+    for chance in map(random.Random, range(5)):
+        model = made_up_model(chance, model_type, *options.split())
+        codec, library = sentence_pieces.Codec(model), SentencePieceProcessor(model_proto=model)
+        for _ in range(100):
+            text = "".join(chance.choices(parts, k=chance.randint(0, 30)))
+            ids = codec.encode(text)
+            assert ids.tolist() == library.encode(text), text
+            assert codec.decode(ids) == library.decode(ids.tolist()), text
+
+
 def test_byte_pair_ids_equal_those_of_the_library(model, library):
     codec, chance = sentence_pieces.Codec(model.read_bytes()), random.Random(1)
     parts = [*"aeinrst-=*.0\n\t▁é漢😀\0", " ", "   ", "the", "tion", "<s>", "----", "international"]
