@@ -1,8 +1,7 @@
 """Licence detection by the Dice coefficient over word bigrams, in Spark's own functions only.
 
-A notice is a small part of its document, so each line and each paragraph is compared on its own:
-with whole templates, and with each paragraph of long ones. Templates of one sentence are also
-compared with each sentence, since they turn up in running text. Sets of sizes a and b share at most
+A notice is a small part of its document, so each paragraph, line and sentence is compared on its
+own: with whole templates, and with each paragraph of long ones. Sets of sizes a and b share at most
 min(a, b) bigrams, which rules out most templates for a passage before any bigram is compared.
 """
 
@@ -42,8 +41,7 @@ def scan_licenses(
         raise ValueError(f"min_dice must be above 0 and at most 1, not {min_dice}")
     parts = _template_parts(docs.sparkSession, templates, min_dice)
     sizes = F.col("size") + F.col("part_size")
-    alike = F.expr("is_notice OR NOT is_sentence")
-    possible = alike & (2 * F.least("size", "part_size") / sizes >= min_dice)
+    possible = 2 * F.least("size", "part_size") / sizes >= min_dice
     shared = F.when(possible, F.size(F.array_intersect("bigrams", "part_bigrams"))).otherwise(0)
     passages = _passages(docs, _cues(parts, min_dice))
     candidates = passages.join(F.broadcast(parts), "band").withColumn("shared", shared)
@@ -72,52 +70,56 @@ def scan_licenses(
     )
 
 
-def _cues(parts: DataFrame, min_dice: float) -> list[str]:
-    """Words of which a sentence must hold one to match any notice.
+def _cues(parts: DataFrame, min_dice: float) -> list[int]:
+    """Bigrams of which a passage must hold at least one to match any template.
 
-    A match misses only so many of a notice's bigrams. Of one more than that, the longer words do.
+    A match can miss only so many of a template's bigrams, so any one more than that will do. The
+    longest are taken, as they tend to be the rarest.
     """
     cues = set()
-    for (words,) in parts.where("is_notice").select("part_words").collect():
-        longer = sorted((max(pair, key=len) for pair in sorted(set(pairwise(words)))), key=len)
-        fewest_shared = math.ceil(round(len(longer) * min_dice / (2 - min_dice), 9))
-        cues.update(longer[max(fewest_shared, 1) - 1 :])
-    return sorted(cue for cue in cues if not any(other in cue for other in cues - {cue}))
-
-
-def _passages(docs: DataFrame, cues: list[str]) -> DataFrame:
-    """The bigrams of every line, every paragraph of several lines and every sentence with a cue."""
-
-    def has_cue(text: Column) -> Column:
-        return F.exists(F.lit(cues).cast("array<string>"), lambda cue: text.contains(cue))
-
-    def cut(paragraph: Column) -> Column:
-        # A line break may end a sentence or only wrap it, so both readings are taken.
-        readings = (F.split(paragraph, end) for end in (_SENTENCE_END, rf"{_SENTENCE_END}|\n"))
-        sentences = F.transform(F.filter(F.array_union(*readings), has_cue), _words)
-        return F.struct(
-            F.transform(F.split(paragraph, "\n"), _words).alias("lines"),
-            F.when(has_cue(paragraph), sentences).otherwise(F.array()).alias("sentences"),
-        )
-
-    def as_sets(passages: Column, is_sentence: bool) -> Column:
-        kind = F.lit(is_sentence).alias("is_sentence")
-        usable = F.filter(passages, lambda words: F.size(words) > 1)
-        return F.transform(usable, lambda words: F.struct(_bigrams(words).alias("bigrams"), kind))
-
-    paragraphs = F.transform(F.split(_normalised(F.col("text")), _BLANK_LINES), cut)
-    lines = F.col("lines")
-    blocks = F.when(F.size(lines) > 1, F.array_append(lines, F.flatten(lines))).otherwise(lines)
-    sets = F.concat(as_sets(blocks, False), as_sets(F.col("sentences"), True))
-    # As generator output, words and bigrams are computed once however often they are referred to.
+    for words, bigrams in parts.select("part_words", "part_bigrams").distinct().collect():
+        lengths = (len(first + second) for first, second in dict.fromkeys(pairwise(words)))
+        fewest_shared = max(1, math.ceil(round(len(bigrams) * min_dice / (2 - min_dice), 9)))
+        cues.update(bigram for _, bigram in sorted(zip(lengths, bigrams))[fewest_shared - 1 :])
+    return sorted(cues)
+
+
+def _passages(docs: DataFrame, cues: list[int]) -> DataFrame:
+    """The bigrams of every line and paragraph that holds a cue, and of each of their sentences."""
+    is_cue = f"bigram IN ({', '.join(map(str, cues))})" if cues else "false"
+    sentences = F.transform(F.split("text", _SENTENCE_END), _words)
+    sets = F.transform(F.filter(sentences, lambda words: F.size(words) > 1), _bigrams)
     return (
-        docs.select(F.struct("doc_id").alias("document"), F.inline(paragraphs))
-        .select("document", F.inline(sets))
+        _blocks(docs)
+        .where(f"exists(bigrams, bigram -> {is_cue})")
+        .select("document", F.explode(F.array_append(sets, F.col("bigrams"))).alias("bigrams"))
         .withColumns({"size": F.size("bigrams"), "passage": F.xxhash64("bigrams")})
         .withColumn("band", _band(F.col("size")))
     )
 
 
+def _blocks(docs: DataFrame) -> DataFrame:
+    """The text and bigrams of every line, and of every paragraph of several lines."""
+
+    def block(text: Column, words: Column) -> Column:
+        return F.struct(text.alias("text"), words.alias("words"))
+
+    def with_lines(paragraph: Column) -> Column:
+        lines = F.transform(F.split(paragraph, "\n"), lambda line: block(line, _words(line)))
+        return F.struct(paragraph.alias("paragraph"), lines.alias("lines"))
+
+    def with_bigrams(block: Column) -> Column:
+        return F.struct(block.text.alias("text"), _bigrams(block.words).alias("bigrams"))
+
+    paragraphs = F.transform(F.split(_normalised(F.col("text")), _BLANK_LINES), with_lines)
+    lines, whole = F.col("lines"), block(F.col("paragraph"), F.flatten("lines.words"))
+    blocks = F.when(F.size(lines) > 1, F.array_append(lines, whole)).otherwise(lines)
+    sets = F.transform(F.filter(blocks, lambda block: F.size(block.words) > 1), with_bigrams)
+    # As generator output, words and bigrams are computed once however often they are referred to.
+    split = docs.select(F.struct("doc_id").alias("document"), F.inline(paragraphs))
+    return split.select("document", F.inline(sets))
+
+
 def _template_parts(
     spark: SparkSession, templates: Iterable[tuple[str, str]], min_dice: float
 ) -> DataFrame:
@@ -125,17 +127,15 @@ def _template_parts(
     forms = []
     for name, text in templates:
         paragraphs = re.split(r"\n\s*\n", text)
-        is_notice = len(paragraphs) == 1 and not re.search(_SENTENCE_END, text.strip())
         for texts in [[text], paragraphs] if len(paragraphs) > 1 else [[text]]:
-            forms.append(dict(template=len(forms), license=name, is_notice=is_notice, texts=texts))
-    schema = "array<struct<template int, license string, is_notice boolean, texts array<string>>>"
+            forms.append({"template": len(forms), "license": name, "texts": texts})
+    schema = "array<struct<template: int, license: string, texts: array<string>>>"
     listed = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(forms)), schema)))
 
     words = F.transform("texts", lambda text: _words(_normalised(text)))
     parts = listed.withColumn("words", F.filter(words, lambda words: F.size(words) > 1)).select(
         "template",
         "license",
-        "is_notice",
         F.size(F.flatten(F.transform("words", _bigrams))).alias("template_size"),
         F.posexplode("words").alias("part", "part_words"),
     )
