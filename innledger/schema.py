@@ -63,7 +63,10 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. A ``feed`` may deliver exact copies of a row, which count once."""
+    """A table. A ``feed`` may deliver exact copies of a row, which count once.
+
+    New rows are stored in the order of the column that batches look them up by, ``looked_up_by``.
+    """
 
     name: str
     key: tuple[str, ...]
@@ -73,6 +76,7 @@ class Table:
     checks: dict[str, str] = field(default_factory=dict)
     derived: dict[str, str] = field(default_factory=dict)
     feed: bool = False
+    looked_up_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -208,6 +212,7 @@ _DECLARED = (
     Table(
         "invoice",
         key=("invoice_id",),
+        looked_up_by="invoice_id",
         fields=(
             Field("invoice_id", ID),
             Field("customer_id", ID),
@@ -227,6 +232,7 @@ _DECLARED = (
     Table(
         "payment",
         key=("payment_id",),
+        looked_up_by="invoice_id",
         fields=(
             Field("payment_id", ID),
             Field("invoice_id", ID),

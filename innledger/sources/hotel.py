@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.joins import named_by, stack
 from innledger.operators.mutations import upsert, without
+from innledger.operators.stretches import in_stretches
 from innledger.schema import BUILT, DELIVERED, TABLES
 from innledger.sources import files
 from innledger.sources.stored import Stored
@@ -115,13 +116,20 @@ class Hotel:
         """
         return self.with_tables(**{name: named_by(self[name], rows, key) for name in tables})
 
-    def within(self, rows: DataFrame, key: str, *tables: str) -> "Hotel":
-        """A view for reading in which ``tables`` keep only the range of ``key`` that rows span.
+    def within(self, rows: DataFrame, key: str, *tables: str, margin: int = 0) -> "Hotel":
+        """A view for reading in which ``tables`` keep only the stretches of ``key`` that rows span.
 
-        The bounds reach the scans, which skip the files and row groups that lie outside them.
+        The bounds reach the scans, which skip the row groups and pages that lie outside them.
         """
-        spanned = F.col(key).between(*map(F.lit, rows.agg(F.min(key), F.max(key)).first()))
-        return self.with_tables(**{name: self[name].where(spanned) for name in tables})
+        spanned = in_stretches(rows, key, margin)
+
+        def near(name: str) -> DataFrame:
+            stored = self.stored.get(name)
+            if stored and stored.patches and key in stored.key:
+                return stored.read_keys(self.spark, spanned)
+            return self[name].where(spanned)
+
+        return self.with_tables(**{name: near(name) for name in tables})
 
     def apply(self, changes: Changes) -> "Hotel":
         """The state after ``changes``, without writing anything."""

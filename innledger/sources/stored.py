@@ -4,7 +4,7 @@ import posixpath
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,6 +34,10 @@ class Stored:
         rows = self._read_paths(spark)
         return self._patched(rows) if self.patches else rows
 
+    def read_keys(self, spark: SparkSession, wanted: Column) -> DataFrame:
+        """The rows whose key meets a condition, which reaches the scans of the patches too."""
+        return self._patched(self._read_paths(spark).where(wanted), wanted)
+
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue()}
 
@@ -58,9 +62,9 @@ class Stored:
             for base, partitions in groupby(sorted(self.paths), posixpath.dirname)
         )
 
-    def _patched(self, rows: DataFrame) -> DataFrame:
+    def _patched(self, rows: DataFrame, wanted: Column | str = "true") -> DataFrame:
         schema = StructType(list(self.schema)).add(PATCH, "integer").add(DELETED, "boolean")
-        newest = patches = rows.sparkSession.read.schema(schema).parquet(*self.patches)
+        newest = patches = rows.sparkSession.read.schema(schema).parquet(*self.patches).where(wanted)
         if len(self.patches) > 1:
             last = patches.groupBy(*self.key).agg(F.max(PATCH).alias("_last"))
             newest = lookup(patches, last, self.key).where(f"_last IS NULL OR _last = {PATCH}")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.operators.joins import stack
+from innledger.schema import TABLES
 from innledger.session import concurrently
 from innledger.sources import files
 from innledger.sources.hotel import Changes, Hotel
@@ -32,6 +33,8 @@ from innledger.sources.stored import DELETED, PATCH, Stored
 # this many patches, is rewritten in one piece.
 MAX_FOLDERS = 256
 MAX_PATCHES = 32
+# Parquet skips whole pages only, so the tables that batches look into get short ones.
+LOOKUP_PAGE_ROWS = 500
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,11 @@ class Draft:
 
     def write(self, name: str, rows: DataFrame) -> Stored:
         path = f"{self.folder}/{name}"
-        rows.write.parquet(path)
+        writer = rows.write
+        if column := name in TABLES and TABLES[name].looked_up_by:
+            writer = rows.sortWithinPartitions(column).write
+            writer = writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
+        writer.parquet(path)
         return Stored(rows.schema, (path,))
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, Stored]:

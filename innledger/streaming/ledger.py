@@ -13,6 +13,7 @@ from innledger.jobs.payments import restated_invoices
 from innledger.operators.joins import lookup, named_by
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
+from innledger.sources.scratch import written
 from innledger.sources.stored import Stored
 from innledger.streaming.runner import commit_batches, thin_copies, upsert_batches
 
@@ -31,10 +32,10 @@ def stream_invoice_status(
 
     def record(hotel: Hotel, batch: DataFrame) -> Changes:
         hotel = hotel.within(batch, "invoice_id", "invoice", "payment")
-        recorded = named_by(hotel["payment"], batch, "invoice_id")
+        recorded = written(named_by(hotel["payment"], batch, "invoice_id"))
         new = batch.distinct().join(recorded, "payment_id", "left_anti")
         # Restating counts each payment once, so it needn't wait for the repeats to be removed.
-        with_batch = hotel.with_tables(payment=hotel["payment"].unionByName(batch))
+        with_batch = hotel.with_tables(payment=recorded.unionByName(batch))
         return Changes(
             appended={"payment": new}, upserted={"invoice": restated_invoices(with_batch, batch)}
         )

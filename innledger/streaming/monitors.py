@@ -63,9 +63,7 @@ def stream_search_conversion(
     )
 
     def match(hotel: Hotel, batch: DataFrame) -> Changes:
-        reach = F.array(F.col("micros") - _WINDOW_MICROS, F.col("micros") + _WINDOW_MICROS)
-        stretch = batch.select(F.explode(reach).alias("micros"))
-        seen = hotel.within(stretch, "micros", SEARCH_TABLE)[SEARCH_TABLE]
+        seen = hotel.within(batch, "micros", SEARCH_TABLE, margin=_WINDOW_MICROS)[SEARCH_TABLE]
         new = written(batch.distinct().join(seen, "seq", "left_anti"))
         both = new.selectExpr("*", "true AS new").union(seen.selectExpr("*", "false"))
         return Changes(appended={SEARCH_TABLE: new, CONVERSION_TABLE: _new_conversions(both)})
