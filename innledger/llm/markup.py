@@ -46,6 +46,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses numbers of thousands of digits, and any of eight is already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -66,6 +68,7 @@ class Node:
 
 def parse(page: str) -> list[Node]:
     """The nodes of a page, the root first. Any input is accepted, and tags may be left open."""
+    page = _LONG_REFERENCE.sub(r"&#\1", page)
     builder, position = _Builder(), 0
     while found := _MARKUP.search(page, position):
         if found.start() > position:

@@ -106,3 +106,8 @@ def test_sample_pages_give_their_articles(spark, sample_folder):
         expected.append((number, text, len(text)))
     found = queries.page_texts(spark, sample_folder)
     assert tuples(found, "page_id", "text", "n_chars") == expected
+
+
+def test_numeric_references_of_any_length_are_decoded():
+    page = f"<p>&#{'0' * 5000}65; &#{'1' * 5000}; &#{'0' * 5000}; &#0000128512;"
+    assert main_text(parse(page), {}) == "A \ufffd \ufffd 😀"
