@@ -1,11 +1,16 @@
 """Fitting a host's equivalence classes to one page, and reading the slots that they leave."""
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
 from innledger.llm.markup import CONTAINERS, PROSE, Node
 
+# A block of up to this many characters can be a byline; a longer one can be a paragraph of a story.
+_BYLINE_CHARS = 60
+_HEADINGS = ("h1", "h2", "h3")
+
 
 class Role(NamedTuple):
     """A token's class and place in it, its least and most count in a page, and its mean text."""
@@ -17,6 +22,11 @@ class Role(NamedTuple):
     most: int
     mean_chars: float
 
+    @property
+    def repeats(self) -> bool:
+        """Whether the template emits the token in a loop, whose length varies between pages."""
+        return self.fewest < self.most
+
 
 def may_be_template(node: Node, nodes: list[Node]) -> bool:
     """All may, but the plain prose of a marked article: that is content however often it runs."""
@@ -61,25 +71,81 @@ def main_text(nodes: list[Node], template: dict[int, Role]) -> str:
     slots = [at for at in texts if at not in template]
     if not slots:
         slots, template = texts, {}
-    regions = _main_regions(nodes, template, _slot_weights(nodes, template))
+    story_end, comments_start = _story_bounds(nodes, template, slots)
+    weights = _slot_weights(nodes, template, story_end, comments_start)
+    regions = _main_regions(nodes, template, weights)
     inside = {at for region in regions for at in range(region, nodes[region].end)}
-    chosen = [at for at in slots if at in inside]
+    chosen = [at for at in slots if at in inside and at < comments_start]
     if chosen and not nodes[regions[0]].has_headline:
-        before = [at for at in slots if at < regions[0] and nodes[nodes[at].parent].tag == "h1"]
-        chosen = before[-1:] + chosen
+        chosen = _headline(nodes, [at for at in slots if at < regions[0]], chosen[0]) + chosen
     return "\n".join(nodes[at].text for at in chosen)
 
 
-def _slot_weights(nodes: list[Node], template: dict[int, Role]) -> list[float]:
-    """The slot text under each node: on the host's average page if known, or else on this one."""
+def _headline(nodes: list[Node], before: list[int], opening: int) -> list[int]:
+    """The last h1 before the article, or else an h2 right before one that opens without heading."""
+    if headlines := [at for at in before if _holder(nodes, at).tag == "h1"]:
+        return headlines[-1:]
+    if _holder(nodes, opening).tag in _HEADINGS:
+        return []
+    return [at for at in before[-1:] if _holder(nodes, at).tag == "h2"]
+
+
+def _story_bounds(
+    nodes: list[Node], template: dict[int, Role], slots: list[int]
+) -> tuple[int, int]:
+    """The story's last paragraph, and where the comments after it start; else the page's end.
+
+    Both are loops of the template: the story one of paragraphs, the comments one of signed records.
+    """
+    signed = set()
+    for at, role in template.items():
+        if role.repeats and at not in signed and _is_signed(nodes, slots, at):
+            signed.update(range(at, nodes[at].end))
+
+    def in_story(at: int) -> bool:
+        role = template.get(nodes[at].parent)
+        looped = role is not None and role.repeats and role.mean_chars > _BYLINE_CHARS
+        return looped and _holder(nodes, at).tag == "p" and at not in signed
+
+    last = next(filter(in_story, reversed(slots)), len(nodes))
+    start = min((at for at in signed if at > last), default=len(nodes))
+    while start < len(nodes) and nodes[start].parent > last:
+        start = nodes[start].parent
+    return last, start
+
+
+def _is_signed(nodes: list[Node], slots: list[int], at: int) -> bool:
+    """Whether an element opens with a byline, and goes on with text in another role."""
+    if nodes[at].tag not in ("div", "li"):
+        return False
+    first = bisect_left(slots, at)
+    if bisect_left(slots, nodes[at].end) - first < 2:
+        return False
+    byline, text = (_holder(nodes, block) for block in slots[first : first + 2])
+    short = nodes[slots[first]].chars <= _BYLINE_CHARS and byline.tag not in _HEADINGS
+    return short and text.tag in ("p", "div") and text.token != byline.token
+
+
+def _holder(nodes: list[Node], block: int) -> Node:
+    return nodes[nodes[block].parent]
+
+
+def _slot_weights(
+    nodes: list[Node], template: dict[int, Role], story_end: int, comments_start: int
+) -> list[float]:
+    """The slot text under each node before the comments.
+
+    Up to the story's end it is that of the host's average page if known, so that a short article
+    still outweighs an advert. Otherwise it is this page's own.
+    """
     weights, fixed = [0.0] * len(nodes), [0] * len(nodes)
-    for at in range(len(nodes) - 1, 0, -1):
+    for at in range(comments_start - 1, 0, -1):
         node, role = nodes[at], template.get(at)
         if node.furniture:
             continue
         if node.text:
             (fixed if role else weights)[at] = node.chars
-        elif role and (role.most == 1 or node.tag in PROSE and weights[at]):
+        elif role and at < story_end and (role.most == 1 or node.tag in PROSE and weights[at]):
             weights[at] = max(role.mean_chars - fixed[at], min(weights[at], 1))
         weights[node.parent] += weights[at]
         fixed[node.parent] += fixed[at]
@@ -101,7 +167,7 @@ def _main_regions(nodes: list[Node], template: dict[int, Role], weights: list[fl
             break
         best = max(children, key=weights.__getitem__)
         if role := template.get(best):
-            one_of_a_list = role.fewest < role.most
+            one_of_a_list = role.repeats
         else:
             one_of_a_list = sum(nodes[at].token == nodes[best].token for at in children) > 1
         dominant = 2 * weights[best] > sum(weights[at] for at in children)

@@ -38,6 +38,47 @@ def test_the_template_alone_separates_articles_from_unlabelled_markup(spark, bro
     assert "Tell your friends" in main_text(parse(unlabelled_page(3).split("\n", 1)[1]), {})
 
 
+def test_signed_records_after_the_story_are_comments_however_long(spark):
+    layouts = [
+        "<div class=a><h1>{title}</h1>{story}</div><div class=b><h3>Your say</h3>{comments}</div>",
+        "<div class=a><h1>{title}</h1>{story}<div class=b><h3>Your say</h3>{comments}</div></div>",
+        "<div class=a><h1>{title}</h1></div><div class=b>{story}</div><div class=c>{comments}</div>",
+        "<h1>Site</h1><div><h2>{title}</h2><div class=a>{story}</div></div><ol>{comments}</ol>",
+        "<article><h1>{title}</h1>{story}<div class=a>{comments}</div></article>",
+    ]
+
+    def page(layout, number):
+        title, *paragraphs = article(number)
+        said = (prose(3000 + number * 10 + n, 80) for n in range(number % 5))
+        comments = "".join(f"<div class=r><b>{text[:20]}</b><p>{text}</p></div>" for text in said)
+        story = "".join(f"<p>{text}</p>" for text in paragraphs)
+        return layout.format(title=title, story=story, comments=comments)
+
+    rows = [(n, f"https://site{n // 20}.example", page(layouts[n // 20], n)) for n in range(100)]
+    found = extract_main_text(table(spark, PAGES, rows))
+    assert tuples(found, "page_id", "text") == [(n, "\n".join(article(n))) for n in range(100)]
+
+
+def test_sections_lists_and_figures_of_the_story_are_not_comments(spark):
+    loops = [
+        ("<div class=r><h3>{}</h3><p>{}</p></div>", []),
+        ("<ul><li>{}<ul><li>{}</ul></ul>", []),
+        ("<div class=r><b>{}</b><p>{}</p></div>", [5000]),
+    ]
+    rows, expected = [], []
+    for number in range(60):
+        (title, *opening), (record, seeds) = article(number), loops[number // 20]
+        closing = [prose(seed + number, 25) for seed in seeds]
+        parts = [(f"Part {number}.{n}", prose(9000 + number * 5 + n, 9)) for n in range(number % 5)]
+        looped = "".join(record.format(*part) for part in parts)
+        before, after = ("".join(f"<p>{text}</p>" for text in side) for side in (opening, closing))
+        page = f"<div><h1>{title}</h1>{before}{looped}{after}</div>"
+        rows.append((number, f"https://site{number // 20}.example", page))
+        blocks = [title, *opening, *(text for part in parts for text in part), *closing]
+        expected.append((number, "\n".join(blocks)))
+    assert tuples(extract_main_text(table(spark, PAGES, rows)), "page_id", "text") == expected
+
+
 def test_tokens_with_equal_vectors_form_a_class(spark):
     rows = [(n, f"https://site.example/{n}", unlabelled_page(n)) for n in range(12)]
     ((host, template),) = tuples(deduce_templates(table(spark, PAGES, rows)))
