@@ -15,7 +15,7 @@ from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
 from innledger.sources.stored import Stored
-from innledger.streaming.runner import commit_batches, thin_copies, upsert_batches
+from innledger.streaming.runner import add_up_batches, commit_batches, first_arrivals
 
 TAKINGS_TABLE = "daily_takings"
 TAB_TABLE = "dining_tab"
@@ -63,23 +63,17 @@ def stream_daily_takings(
     feed: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the receipts and refunds per day and method. A late payment corrects its own day."""
-    payments = feed.selectExpr(
-        "payment_id",
+    payments = feed.select("payment_id", "payment_date", "method", "amount")
+    entries = first_arrivals(payments, "payment_id").selectExpr(
         "to_date(payment_date) AS payment_day",
         "coalesce(lower(method), 'unknown') AS method",
-        "amount",
+        "1 AS payments",
+        "greatest(amount, 0) AS received",
+        "greatest(-amount, 0) AS refunded",
     )
-    takings = (
-        thin_copies(payments, "payment_id")
-        .dropDuplicates(["payment_id"])
-        .groupBy("payment_day", "method")
-        .agg(
-            F.count("*").alias("payments"),
-            F.expr("sum(IF(amount > 0, amount, 0))").cast(TOTAL).alias("received"),
-            F.expr("sum(IF(amount < 0, -amount, 0))").cast(TOTAL).alias("refunded"),
-        )
-    )
-    return upsert_batches(takings, TAKINGS_TABLE, ["payment_day", "method"], output, interval)
+    sums = {"payments": F.sum("payments")}
+    sums |= {name: F.sum(name).cast(TOTAL) for name in ("received", "refunded")}
+    return add_up_batches(entries, TAKINGS_TABLE, ["payment_day", "method"], sums, output, interval)
 
 
 def stream_dining_tabs(

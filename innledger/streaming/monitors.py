@@ -10,9 +10,16 @@ from innledger.plans.access import Policy, flag_allowed
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.scratch import written
 from innledger.sources.stored import Stored
-from innledger.streaming.runner import commit_batches, current_tables, thin_copies, upsert_batches
+from innledger.streaming.runner import (
+    add_up_batches,
+    commit_batches,
+    current_tables,
+    first_arrivals,
+)
 
 ACCESS_TABLE = "hourly_access"
+# The same counts for every account and hour, as a late denial may fall into any of them.
+TRAFFIC_TABLE = "hourly_traffic"
 CONVERSION_TABLE = "search_conversion"
 # The searches and bookings seen so far, with their wall-clock time in microseconds.
 SEARCH_TABLE = "search_or_booking"
@@ -28,24 +35,18 @@ def stream_access_denials(
 ) -> StreamingQuery:
     """Count calls and denials for each account and hour with a denial. No call is too late."""
     log = feed.select("seq", "requested_at", "db_account", "db_action", "db_object")
-    counts = (
-        flag_allowed(thin_copies(log, "seq"), policy)
-        .select(
-            "seq",
-            F.expr("coalesce(lower(db_account), 'unknown') AS account"),
-            hour_start("requested_at").alias("hour_start"),
-            F.expr("IF(allowed, NULL, seq) AS denied_seq"),
-        )
-        .dropDuplicates(["seq"])
-        .groupBy("account", "hour_start")
-        .agg(
-            F.count("*").alias("calls"),
-            F.count("denied_seq").alias("denied"),
-            F.min("denied_seq").alias("first_denied_seq"),
-        )
-        .where("denied > 0")
+    calls = flag_allowed(log, policy).select("seq", "requested_at", "db_account", "allowed")
+    entries = first_arrivals(calls, "seq").select(
+        F.expr("coalesce(lower(db_account), 'unknown') AS account"),
+        hour_start("requested_at").alias("hour_start"),
+        F.expr("1 AS calls"),
+        F.expr("IF(allowed, 0, 1) AS denied"),
+        F.expr("IF(allowed, NULL, seq) AS first_denied_seq"),
     )
-    return upsert_batches(counts, ACCESS_TABLE, ["account", "hour_start"], output, interval)
+    counts = {name: F.sum(name) for name in ("calls", "denied")}
+    counts["first_denied_seq"] = F.min("first_denied_seq")
+    key, with_denials = ["account", "hour_start"], {ACCESS_TABLE: "denied > 0"}
+    return add_up_batches(entries, TRAFFIC_TABLE, key, counts, output, interval, with_denials)
 
 
 def stream_search_conversion(

@@ -1,16 +1,17 @@
 """Reading feeds, and committing each micro-batch exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from innledger.operators.joins import named_by
 from innledger.schema import TABLES
 from innledger.sources.hotel import Changes, Hotel
+from innledger.sources.scratch import checkpointed
 from innledger.sources.stored import Stored
 from innledger.sources.versions import Store
 
@@ -32,18 +33,17 @@ def read_feed(
     return reader.schema(TABLES[table].struct).parquet(folder)
 
 
-def thin_copies(feed: DataFrame, key: str) -> DataFrame:
-    """Drop the copies of a row that lie close together in the feed, without a shuffle.
+def first_arrivals(feed: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, in the batch that first brings it. The output mode must be update.
 
-    A streaming ``dropDuplicates`` has no map-side step, so a flood of copies would all travel to
-    one task. After this, one copy per Arrow batch does.
+    A streaming ``dropDuplicates`` would send a flood of copies to one task, whereas an aggregation
+    merges them before the shuffle. It emits the keys that a batch touched, and such a key is new
+    if all its copies bear the same batch time, which Spark also keeps when it repeats a batch.
     """
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return feed.mapInArrow(first_copies, feed.schema)
+    stamped = feed.select(key, F.struct("*").alias("row"), F.current_timestamp().alias("at"))
+    new = F.min("at") == F.max("at")
+    seen = stamped.groupBy(key).agg(F.first("row").alias("row"), new.alias("new"))
+    return seen.where("new").select("row.*")
 
 
 def start_query(writer: DataStreamWriter, output: str, interval: str | None) -> StreamingQuery:
@@ -84,17 +84,35 @@ def commit_batches(
     return start_query(sink, output, interval)
 
 
-def upsert_batches(
-    totals: DataFrame, table: str, key: Sequence[str], output: str, interval: str | None = None
+def add_up_batches(
+    entries: DataFrame,
+    table: str,
+    key: Sequence[str],
+    measures: Mapping[str, Column],
+    output: str,
+    interval: str | None = None,
+    extracts: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start keeping ``table`` equal to a streaming aggregation."""
-    empty = Hotel(totals.sparkSession, {table: Stored(totals.schema)})
+    """Start keeping in ``table`` the totals of a stream's entries, per ``key`` without nulls.
+
+    Each of the ``measures`` aggregates the column of its own name, so it applies to entries and
+    stored totals alike. ``extracts`` are further tables of the totals that meet a condition, which
+    must stay true once it is.
+    """
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*key).agg(*(value.alias(name) for name, value in measures.items()))
 
-    def upsert(_: Hotel, changed: DataFrame) -> Changes:
-        return Changes(upserted={table: changed}, keys={table: tuple(key)})
+    def add(hotel: Hotel, batch: DataFrame) -> Changes:
+        additions = checkpointed(totals(batch))
+        changed = totals(named_by(hotel[table], additions, *key).unionByName(additions))
+        upserted = {name: changed.where(condition) for name, condition in conditions.items()}
+        return Changes(upserted=upserted, keys=dict.fromkeys(conditions, tuple(key)))
 
-    with _state_on_disk(totals.sparkSession):
-        return commit_batches(totals, empty, output, upsert, interval)
+    conditions = {table: "true", **(extracts or {})}
+    empty = Hotel(entries.sparkSession, dict.fromkeys(conditions, Stored(totals(entries).schema)))
+    with _state_on_disk(entries.sparkSession):
+        return commit_batches(entries, empty, output, add, interval)
 
 
 def current_tables(spark: SparkSession, output: str) -> Hotel:
