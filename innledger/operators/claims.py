@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.operators.diary import Diary
@@ -30,23 +30,38 @@ def flag_blocked(claims: DataFrame, holds: DataFrame) -> DataFrame:
     claims = flag_clashes(claims, holds.where(F.col("check_out") > earliest))
     first_taker = F.when(F.col("takes"), F.col("seq"))
     spans = (
-        claims.where("NOT clashes")
-        .dropna(subset=list(SPAN))
-        .groupBy("room_id", *(F.unix_date(day).alias(day) for day in ("check_in", "check_out")))
+        claims.where(" AND ".join(["NOT clashes", *(f"{name} IS NOT NULL" for name in SPAN)]))
+        .groupBy(*SPAN)
         .agg(
             F.min(first_taker).alias("seq"),
             F.min_by("reservation_id", first_taker).alias("reservation_id"),
         )
     )
-    taken = scan_groups(spans, ["room_id"], [F.asc_nulls_last("seq")], _take_spans, _TAKEN)
     lost = "taken_at < seq AND coalesce(taken_by <> reservation_id, true)"
     return (
-        lookup(claims, taken, SPAN)
+        lookup(claims, _taken_spans(spans), SPAN)
         .withColumn("blocked", F.expr(f"clashes OR coalesce({lost}, false)"))
         .drop("clashes", "taken_at", "taken_by")
     )
 
 
+def _taken_spans(spans: DataFrame) -> DataFrame:
+    """A span that overlaps no other goes to its first claim. Only the rest are walked in order."""
+    by_arrival = Window.partitionBy("room_id").orderBy("check_in", "check_out")
+    last_end = F.max("check_out").over(by_arrival.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("check_in").over(by_arrival)
+    overlapped = (last_end > F.col("check_in")) | (next_start < F.col("check_out"))
+    spans = spans.withColumn("contested", overlapped.eqNullSafe(True))
+
+    alone = spans.where("NOT contested AND check_in < check_out").selectExpr(
+        *SPAN, "seq AS taken_at", "reservation_id AS taken_by"
+    )
+    days = {day: F.unix_date(day) for day in ("check_in", "check_out")}
+    queues = spans.where("contested").drop("contested").withColumns(days)
+    walked = scan_groups(queues, ["room_id"], [F.asc_nulls_last("seq")], _take_spans, _TAKEN)
+    return alone.unionByName(walked)
+
+
 def _take_spans(spans: Iterator) -> Iterator[tuple]:
     """For each span of a room, the earliest admitted claim that overlaps it, if any."""
     admitted = Diary()

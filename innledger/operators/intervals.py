@@ -23,11 +23,9 @@ CLASHES = "IF(latest_holder = reservation_id, second_end, latest_end) > check_in
 DISTANT_PAST = f"date_from_unix_date({-(2**30)})"
 DISTANT_FUTURE = f"date_from_unix_date({2**30})"
 
-# Range joins meet in cells of 8 days. A range of more than 64 cells isn't copied into each, but
-# goes to one extra cell that every day visits too.
+# Range joins meet on a ring of 64 cells of 8 days, around which the calendar is wound.
 _CELL_BITS = 3
-_MAX_CELLS = 64
-_LONG_RANGE_CELL = 2**31 - 1
+_CELLS = 64
 
 
 def overlaps(a: str, b: str) -> Column:
@@ -79,19 +77,20 @@ def join_days_to_ranges(
     """Join each point to the ranges with equal ``keys`` and ``first <= day <= last``.
 
     The three arguments are SQL date expressions. The join is an equi-join on calendar cells, so a
-    key with a long history is spread over many tasks and compared with its neighbours only.
+    busy key is spread over many tasks. A point goes to one cell, where it meets its neighbours in
+    time and those whole turns of the ring away. Even an endless range goes round only once.
     """
     day_cell, first_cell, last_cell = (
         f"shiftright(unix_date({date}), {_CELL_BITS})" for date in (day, first, last)
     )
-    visited = F.expr(f"explode(array({day_cell}, {_LONG_RANGE_CELL}))")
-    covered = F.expr(
-        f"explode(IF({last_cell} - {first_cell} < {_MAX_CELLS},"
-        f" sequence({first_cell}, {last_cell}), array({_LONG_RANGE_CELL})))"
+    covered = f"sequence({first_cell}, least({last_cell}, {first_cell} + {_CELLS - 1}))"
+    cells = (
+        ranges.where(f"{first} <= {last}")
+        .withColumn("_cell", F.explode(F.expr(covered)))
+        .withColumn("_cell", F.expr(f"pmod(_cell, {_CELLS})"))
     )
-    cells = ranges.where(f"{first} <= {last}").withColumn("_cell", covered)
     return (
-        points.withColumn("_cell", visited)
+        points.withColumn("_cell", F.expr(f"pmod({day_cell}, {_CELLS})"))
         .join(cells, [*keys, "_cell"])
         .where(f"{day} BETWEEN {first} AND {last}")
         .drop("_cell")

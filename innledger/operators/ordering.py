@@ -88,38 +88,37 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> Da
 
 
 def with_positions(rows: DataFrame, name: str, order: Sequence[Column | str]) -> DataFrame:
-    """Number all rows from 0 without gaps. The result is materialised, in that order."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return _numbered(_placed(ranged), name, F.lit(True), first=0)
-
-
-def with_new_ids(rows: DataFrame, name: str, existing: DataFrame, chosen: Column) -> DataFrame:
-    """Number the ``chosen`` rows by ``seq`` without gaps, after the highest id in ``existing``.
+    """Number all rows from 0 without gaps. The result is materialised, in that order.
 
-    Other rows get null. The result is materialised: all its readers see the same ids.
+    One row per slice is collected.
     """
-    ranged = rows.repartitionByRange("seq").sortWithinPartitions(chosen.desc(), "seq")
-    placed, highest = side_by_side(
-        rows.sparkSession, lambda: _placed(ranged), lambda: existing.agg(F.max(name)).first()[0]
-    )
-    return _numbered(placed, name, chosen, first=(highest or 0) + 1)
-
-
-def _placed(ranged: DataFrame) -> DataFrame:
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     places = {_SLICE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return written(ranged.withColumns(places))
+    placed = written(ranged.withColumns(places))
 
-
-def _numbered(placed: DataFrame, name: str, chosen: Column, first: int) -> DataFrame:
-    """Number the ``chosen`` rows, which lead their slices. One row per slice is collected."""
-    per_slice = placed.where(chosen).groupBy(_SLICE).agg(F.count("*"), F.min("_position"))
-    shifts = [0]
+    per_slice = placed.groupBy(_SLICE).agg(F.count("*"), F.min("_position"))
+    shifts, first = [0], 0
     for number, count, first_position in sorted(per_slice.collect()):
         shifts += [0] * (number + 1 - len(shifts))
         shifts[number] = first - first_position
         first += count
     position = F.expr(f"_position + array({', '.join(map(str, shifts))})[{_SLICE}]")
-    return placed.withColumn(name, F.when(chosen, position)).drop(_SLICE, "_position")
+    return placed.withColumn(name, position).drop(_SLICE, "_position")
+
+
+def with_new_ids(rows: DataFrame, name: str, existing: DataFrame, chosen: Column) -> DataFrame:
+    """Number the ``chosen`` rows by ``seq`` without gaps, after the highest id in ``existing``.
+
+    Other rows get null and aren't shuffled. The result is materialised: all its readers see the
+    same ids.
+    """
+    flagged = rows.withColumn("_chosen", chosen.eqNullSafe(True))
+    stored, highest = side_by_side(
+        rows.sparkSession, lambda: written(flagged), lambda: existing.agg(F.max(name)).first()[0]
+    )
+    numbered = with_positions(stored.where("_chosen"), name, ["seq"])
+    numbered = numbered.withColumn(name, F.col(name) + (highest or 0) + 1)
+    return stack([numbered, stored.where("NOT _chosen").drop(name)]).drop("_chosen")
 
 
 def _carry_over(sliced: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:

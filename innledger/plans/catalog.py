@@ -48,13 +48,22 @@ _ROOM_IS_AVAILABLE = f"""
           AND (IF(latest_holder = own_stay, second_end, latest_end) > arrival) IS NOT TRUE)
 """
 
+# A stay is priced once, before it meets its rooms. As in ``joins.lookup``, its id passes through an
+# identity expression so that adaptive execution can split the join on a stay with very many rooms.
 _ASSIGNMENTS_PRICED_AND_CHECKED = """
+    WITH priced AS (
+        SELECT
+            greatest(stay.reservation_id, stay.reservation_id) AS reservation_id,
+            check_in_date,
+            check_out_date,
+            reservation_total(stay.reservation_id) AS total
+        FROM {stays} AS stay)
     SELECT
         reservation_id,
         room_id,
-        reservation_total(reservation_id) AS total,
+        total,
         room_is_available(room_id, check_in_date, check_out_date, reservation_id) AS available
-    FROM {assignments} JOIN {stays} USING (reservation_id)
+    FROM {assignments} JOIN priced USING (reservation_id)
 """
 
 

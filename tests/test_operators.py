@@ -7,10 +7,11 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from innledger.operators import claims
 from innledger.operators.balances import flag_fitting
 from innledger.operators.components import connected_components
 from innledger.operators.first_come import first_come_winners
-from innledger.operators.intervals import flag_clashes, overlapping_pairs
+from innledger.operators.intervals import flag_clashes, join_days_to_ranges, overlapping_pairs
 from innledger.operators.mutations import new_rows
 from innledger.operators.ordering import (
     preceding_max,
@@ -109,6 +110,32 @@ def test_overlaps_with_empty_reversed_and_endless_ranges(spark):
     assert {stay for (stay,) in clashing} == {stay for pair in expected for stay in pair}
 
 
+def test_days_meet_their_ranges_once_over_many_years(spark):
+    days = range(-1500, 1500, 16)
+    ranges = [(first, first + more) for first in (-1400, -3, 4) for more in (-1, 0, 511, 512, 2000)]
+    points = spark.createDataFrame([(1, day) for day in days], "key int, day int")
+    spans = spark.createDataFrame([(1, *span) for span in ranges], "key int, low int, high int")
+    day, low, high = (f"date_from_unix_date({name})" for name in ("day", "low", "high"))
+    met = join_days_to_ranges(points, day, spans, low, high, ["key"])
+    expected = [(day, low, high) for day in days for low, high in ranges if low <= day <= high]
+    assert tuples(met, "day", "low", "high") == expected
+
+
+def test_only_claims_that_overlap_other_dates_are_walked(spark, monkeypatch):
+    asked = [(1, 1, 3), (1, 1, 3), (1, 3, 5), (2, 1, 4), (2, 3, 6), (2, 5, 8), (2, 20, 22)]
+    rows = [
+        (room, None, date(2026, 9, first), date(2026, 9, last), seq, True)
+        for seq, (room, first, last) in enumerate(asked)
+    ]
+    hold = "room_id bigint, reservation_id bigint, check_in date, check_out date"
+    frame = spark.createDataFrame(rows, f"{hold}, seq bigint, takes boolean")
+    walked, scan = [], claims.scan_groups
+    monkeypatch.setattr(claims, "scan_groups", lambda *given: walked.extend(given) or scan(*given))
+    flagged = claims.flag_blocked(frame, spark.createDataFrame([], hold))
+    assert by_seq(flagged, "blocked") == [False, True, False, False, True, False, False]
+    assert tuples(walked[0], "seq") == [(3,), (4,), (5,)]
+
+
 def test_omitted_columns_get_defaults_but_nulls_stay(spark):
     source = spark.createDataFrame([(5, None)], "invoice_id bigint, status string")
     row = new_rows(TABLES["invoice"], source, customer_id=F.lit(1)).first()
