@@ -5,7 +5,7 @@ parallel by guest, by stay, by room and by invoice. Most effects flow one way th
 The few that flow back, such as a booking that blocks a later delete of its guest, are *assumed* at
 the start of a pass and derived at its end, and passes repeat until the two agree. A call depends
 on earlier calls only, so every pass extends the prefix of the log that is right, and agreement
-means that all of it is.
+means that all of it is. Later passes judge only the stays and rooms whose assumptions changed.
 """
 
 from functools import partial

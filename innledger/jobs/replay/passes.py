@@ -11,6 +11,7 @@ from innledger.jobs.events import read_event_forms
 from innledger.jobs.intake import UNKNOWN_PARENT
 from innledger.jobs.replay import common, deletes, guests, rooms, stays
 from innledger.jobs.replay.common import as_assumptions, assumed, number_accepted
+from innledger.jobs.replay.revision import Scope, affected_rooms, affected_stays, differing
 from innledger.operators.joins import flag_known, lookup, named_by, stack
 from innledger.plans.billing import dining_charges
 from innledger.session import side_by_side
@@ -55,6 +56,15 @@ class History:
     findings: DataFrame
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The ``earlier`` pass, and the assumptions that have been added or withdrawn since."""
+
+    earlier: History
+    disputed: DataFrame
+    same_deletes: bool
+
+
 def settle(hotel: Hotel, nearby: Hotel, log: DataFrame) -> History:
     """The true history of an instalment. The first pass assumes nothing, so no delete succeeds.
 
@@ -63,16 +73,16 @@ def settle(hotel: Hotel, nearby: Hotel, log: DataFrame) -> History:
     whole = {name: hotel[name] for name in ("guest", "reservation")}
     calls = _prepare(nearby.with_tables(**whole), log)
     assumptions = Stored(StructType.fromDDL(common.ASSUMPTIONS)).read(hotel.spark)
-    same_deletes = None
+    revision = None
     while True:
-        history = _run_pass(nearby, calls, assumptions, same_deletes)
+        history = _run_pass(nearby, calls, assumptions, revision)
         found = written(history.findings)
-        both = assumptions.unionByName(found)
-        disputed = both.groupBy(*both.columns).count().where("count = 1")
+        disputed = written(differing(assumptions, found))
         changed_facts = disputed.agg(F.collect_set("fact")).first()[0]
         if not changed_facts:
             return history
-        assumptions, same_deletes = found, None if common.NOT_BLOCKED in changed_facts else history
+        assumptions = found
+        revision = Revision(history, disputed, common.NOT_BLOCKED not in changed_facts)
 
 
 def flag_staff_known(calls: DataFrame, removals: DataFrame) -> DataFrame:
@@ -101,10 +111,11 @@ def _prepare(hotel: Hotel, log: DataFrame) -> Calls:
 
 
 def _run_pass(
-    hotel: Hotel, calls: Calls, assumptions: DataFrame, same_deletes: History | None
+    hotel: Hotel, calls: Calls, assumptions: DataFrame, revision: Revision | None
 ) -> History:
-    """Guests, lists and events are taken over from a pass that assumed the ``same_deletes``."""
+    """Guests, lists and events are taken over from a pass that assumed the same deletes."""
     spark, log = hotel.spark, calls.log
+    same_deletes = revision.earlier if revision and revision.same_deletes else None
     if same_deletes:
         verdicts, removals = same_deletes.guest_verdicts, same_deletes.removals
     else:
@@ -117,7 +128,7 @@ def _run_pass(
     lives = same_deletes.lives if same_deletes else guests.guest_lives(hotel, verdicts)
     (stay_calls, asks, moves), event_calls = side_by_side(
         spark,
-        lambda: _judge_stays_and_rooms(hotel, calls, assumptions, lives, removals),
+        lambda: _judge_stays_and_rooms(hotel, calls, assumptions, lives, removals, revision),
         lambda: same_deletes.event_calls if same_deletes else _judge_events(hotel, calls, lives),
     )
 
@@ -153,26 +164,59 @@ def _run_pass(
 
 
 def _judge_stays_and_rooms(
-    hotel: Hotel, calls: Calls, assumptions: DataFrame, lives: DataFrame, removals: DataFrame
+    hotel: Hotel,
+    calls: Calls,
+    assumptions: DataFrame,
+    lives: DataFrame,
+    removals: DataFrame,
+    revision: Revision | None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """A later pass judges only the stays and rooms that its ``revision`` affects."""
     sellable = rooms.sellable_periods(hotel, assumed(assumptions, common.OPENS_ROOM), removals)
-    new_ids = assumed(assumptions, common.CREATES_STAY, "new_id")
-    owned = guests.owned_by_current_life(calls.room_asks.join(new_ids, "seq", "left"), lives)
+    asks = calls.room_asks.join(assumed(assumptions, common.CREATES_STAY, "new_id"), "seq", "left")
+    named = asks.where("new_id IS NOT NULL").withColumn("reservation_id", F.col("new_id"))
+    new_stays = written(guests.owned_by_current_life(named, lives))
+    earlier, of_stays, of_rooms = None, Scope(), Scope()
+    if revision:
+        earlier = revision.earlier
+        of_stays, of_rooms = _scopes(hotel, calls, lives, new_stays, revision)
 
     def follow_stays() -> tuple[DataFrame, DataFrame]:
-        named = owned.where("new_id IS NOT NULL").withColumn("reservation_id", F.col("new_id"))
-        new_stays, too_large = written(named), assumed(assumptions, common.TOO_LARGE)
-        judged = stays.judge_stay_calls(calls.log, _all_stays(hotel, lives, new_stays), too_large)
-        stored = calls.stored_assignments
-        return judged, rooms.room_events(calls.log, stored, judged, new_stays, sellable)
-
-    (stay_calls, events), screened = side_by_side(
+        known = of_stays.narrow(_all_stays(hotel, lives, new_stays))
+        too_large = assumed(assumptions, common.TOO_LARGE)
+        judged = stays.judge_stay_calls(of_stays.narrow(calls.log), known, too_large)
+        judged = written(of_stays.splice(judged, earlier and earlier.stay_calls))
+        log, stored = map(of_rooms.narrow, (calls.log, calls.stored_assignments))
+        events = rooms.room_events(log, stored, judged, new_stays, sellable)
+        return judged, written(of_rooms.narrow(events))
+
+    def screen() -> DataFrame:
+        owned = guests.owned_by_current_life(of_rooms.narrow(asks), lives)
+        return written(rooms.screen_asks(flag_staff_known(owned, removals), sellable))
+
+    (stay_calls, events), screened = side_by_side(hotel.spark, follow_stays, screen)
+    answered, moves = rooms.judge_rooms(screened, events)
+    answered = of_rooms.splice(answered, earlier and earlier.room_asks)
+    return stay_calls, *side_by_side(
         hotel.spark,
-        follow_stays,
-        lambda: written(rooms.screen_asks(flag_staff_known(owned, removals), sellable)),
+        lambda: number_accepted(hotel, answered, "reservation", only="kind = 'book'"),
+        lambda: written(of_rooms.splice(moves, earlier and earlier.room_moves)),
     )
-    asks, moves = rooms.judge_rooms(screened, events)
-    return stay_calls, number_accepted(hotel, asks, "reservation", only="kind = 'book'"), moves
+
+
+def _scopes(
+    hotel: Hotel, calls: Calls, lives: DataFrame, new_stays: DataFrame, revision: Revision
+) -> tuple[Scope, Scope]:
+    disputed = revision.disputed
+    if revision.same_deletes:
+        owners = lives.where("false")
+    else:
+        owners = written(differing(revision.earlier.lives, lives))
+    of_stays = affected_stays(disputed, owners, stack([hotel["reservation"], new_stays]))
+    naming = (calls.stored_assignments, new_stays, calls.log.where("kind = 'assign'"))
+    pairs = of_stays.narrow(stack(rows.select("reservation_id", "room_id") for rows in naming))
+    bookings = calls.room_asks.where("kind = 'book'")
+    return of_stays, affected_rooms(disputed, owners, hotel["room"], bookings, pairs)
 
 
 def _judge_events(hotel: Hotel, calls: Calls, lives: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ def room_events(
     changes = stack([changed, new_stays.withColumn("live", F.lit(True))]).selectExpr(
         "seq", "'change' AS kind", *hold
     )
-    return written(stack([opening, assigns, unassigns, _to_rooms(changes, possible, log)]))
+    return stack([opening, assigns, unassigns, _to_rooms(changes, possible, log)])
 
 
 def screen_asks(asks: DataFrame, sellable: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from innledger.jobs.statuses import room_effect
 from innledger.operators.joins import flag_known, lookup, named_by
 from innledger.operators.ordering import preceding_max, running_sum, with_earlier, with_running
 from innledger.schema import STAY_STATUSES
-from innledger.sources.scratch import written
 
 STAY_KINDS = ("status", "redate", "check_out", "assign", "quote")
 
@@ -57,7 +56,7 @@ def judge_stay_calls(log: DataFrame, stays: DataFrame, too_large: DataFrame) ->
         set_dates=last("redate", "struct(seq, new_check_in, new_check_out)"),
         billable_check_out=last("check_out", "IF(billable, seq, NULL)"),
     )
-    return written(_apply_calls(calls))
+    return _apply_calls(calls)
 
 
 def stay_totals_at(calls: DataFrame, assignments: DataFrame, dining: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from innledger import Hotel, Store
-from innledger.jobs.replay import OUTCOME_TABLE, passes, replay_desk_requests, rooms
+from innledger.jobs.replay import OUTCOME_TABLE, passes, replay_desk_requests, rooms, stays
 from innledger.schema import BUILT, DELIVERED, EXPORTED, TABLES
 from innledger.session import TASK_ROWS_SETTING
 from innledger.sources.hotel import table_path
@@ -115,3 +115,34 @@ def test_whole_stays_take_two_passes_however_many_there_are(spark, story, tmp_pa
     version = replay(spark, write_delivery(tmp_path, **tables), tmp_path / "out")
     assert_serial(version, tables)
     assert len(made) == 2 and version.hotel["invoice"].where("status = 'Paid'").count() == 300
+
+
+def test_a_later_pass_judges_only_what_its_assumptions_affect(spark, story, tmp_path, monkeypatch):
+    nights = {"check_in": "2026-09-01", "check_out": "2026-09-03"}
+    booking = {"kind": "book", "customer_id": 1, "staff_id": 2, "num_guests": 1, **nights}
+    calls = [
+        *(booking | {"room_id": n} for n in range(1, 21)),
+        *({"kind": "quote", "reservation_id": n} for n in range(100, 110)),
+        {"kind": "status", "reservation_id": 7, "new_status": "Cancelled"},
+        booking | {"room_id": 7},
+    ]
+    tables = story | {
+        "room": [{"room_id": n, "status": "Available"} for n in range(1, 21)],
+        "desk_request": [call | {"seq": seq} for seq, call in enumerate(calls)],
+    }
+
+    def keys_given_to(module, name, key):
+        given, step = [], getattr(module, name)
+
+        def record(rows, *others):
+            given.append({value for (value,) in tuples(rows.select(key).dropna())})
+            return step(rows, *others)
+
+        monkeypatch.setattr(module, name, record)
+        return given
+
+    stay_ids = keys_given_to(stays, "judge_stay_calls", "reservation_id")
+    room_ids = keys_given_to(rooms, "judge_rooms", "room_id")
+    assert_serial(replay(spark, write_delivery(tmp_path, **tables), tmp_path / "out"), tables)
+    assert stay_ids == [{7, *range(100, 110)}, {7}]
+    assert room_ids == [set(range(1, 21)), {7}]
