@@ -129,7 +129,8 @@ class Draft:
     def write(self, name: str, rows: DataFrame) -> Stored:
         path = f"{self.folder}/{name}"
         writer = rows.write
-        if column := name in TABLES and TABLES[name].looked_up_by:
+        # A patch that only deletes has just the key's columns.
+        if name in TABLES and (column := TABLES[name].looked_up_by) in rows.columns:
             writer = rows.sortWithinPartitions(column).write
             writer = writer.option("parquet.page.row.count.limit", LOOKUP_PAGE_ROWS)
         writer.parquet(path)

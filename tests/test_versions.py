@@ -103,3 +103,11 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.shared_folder(spark)
+
+
+def test_payments_can_be_deleted_by_their_key_alone(spark, tmp_path):
+    ledger = [{"payment_id": n, "invoice_id": 10 - n} for n in (1, 2)]
+    hotel = Hotel.from_folder(spark, write_delivery(tmp_path, payment=ledger))
+    gone = Changes(deleted={"payment": hotel.ids("payment").where("payment_id = 1")})
+    version = Store(spark, str(tmp_path / "store")).run("delete", hotel, lambda _: gone)
+    assert tuples(version.hotel["payment"], "payment_id", "invoice_id") == [(2, 8)]
