@@ -3,9 +3,12 @@ from innledger.sources.scratch import written
 from tests.llm.support import documents, prose, table
 from tests.support import tuples
 
+# Names that the stages use for columns of their own.
+CLASHING = "score label digest keep_id kept count fingerprint component_id _salt start ids".split()
+
 
 def write_corpus(spark, folder, rows, labels):
-    docs = documents(spark, rows, ["score"]).selectExpr(
+    docs = documents(spark, rows, CLASHING).selectExpr(
         "*", "CAST(NULL AS string) AS lang", "CAST(length(text) AS long) AS n_chars"
     )
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -43,3 +46,9 @@ def test_blank_documents_without_labels(spark, tmp_path):
 def test_an_empty_corpus(spark, tmp_path):
     write_corpus(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_every_stage_accepts_an_empty_table(spark, tmp_path):
+    write_corpus(spark, tmp_path, [], [(1, 1), (None, None)])
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert tuples(pieces, "doc_id", "start", "length", "sequence_id") == []
