@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from innledger.jobs import loading
+from innledger.operators import suspects
 from innledger.plans import quality
 from innledger.schema import EXPORTED, STAY_STATUSES
 from tests.support import arrow_table, frame, make_hotel, tuples, write_delivery
@@ -48,6 +49,32 @@ def test_refused_rows_keep_all_their_reasons_and_take_their_children(spark, tmp_
     assert refused_payments == [(2, "unknown_parent:invoice_id")]
 
 
+@pytest.mark.parametrize("words, joined", [(suspects.BITMAP_WORDS, 3), (1, 500)])
+def test_only_suspect_rows_are_joined_and_false_alarms_change_nothing(
+    spark, tmp_path, monkeypatch, words, joined
+):
+    payments = [{"payment_id": number} for number in range(1000)]
+    payments += [{"payment_id": 1}, {"payment_id": 1000, "invoice_id": 2}]
+    payments += [{"payment_id": None}] * 2
+    sizes, flag_known = [], loading.flag_known
+
+    def record(rows, *others):
+        if "payment_id" in rows.columns:
+            sizes.append(rows.count())
+        return flag_known(rows, *others)
+
+    monkeypatch.setattr(loading, "flag_known", record)
+    monkeypatch.setattr(suspects, "BITMAP_WORDS", words)
+    hotel = make_hotel(spark, guest=[{}], invoice=[{}], payment=payments)
+    version = loading.load_tables(hotel, str(tmp_path))
+    assert ("payment", 1004, 2, 2, 1000) in tuples(version.results)
+    assert tuples(version.output("refused_payment"), "payment_id", "copies", "reasons") == [
+        (None, 2, "missing_value:payment_id"),
+        (1000, 1, "unknown_parent:invoice_id"),
+    ]
+    assert max(sizes) <= joined
+
+
 def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path):
     folder = write_delivery(tmp_path)
     rooms = arrow_table("room", [{}]).drop_columns(["status", "floor_no"])
