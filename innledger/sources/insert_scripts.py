@@ -11,17 +11,18 @@ part of the format.
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType
+from pyspark.sql.types import BooleanType, NumericType, StringType
 
 from innledger.functions.statuses import first_reason
 from innledger.operators.joins import lookup, named_by, not_named_by, stack
 from innledger.operators.ordering import preceding_max, with_running
+from innledger.operators.suspects import split_suspects
 from innledger.schema import Field, Table
-from innledger.sources.scratch import checkpointed, written
-
-_CONTROL_CHARACTERS = {"n": "\n", "r": "\r", "t": "\t", "0": "\0"}
+from innledger.sources.row_values import explode_rows
+from innledger.sources.scratch import written
 
 # All quantifiers are possessive: matching is linear and needs no stack, however long a text is.
 _INSIDE = r"(?:[^'\\]++|''|\\['\"\\nrt0])*+"
@@ -56,17 +57,15 @@ def write_insert_scripts(
     header = f"{heading}INSERT INTO {table.name} ({', '.join(table.columns)}) VALUES\n"
     literals = F.concat_ws(", ", *(_literal(field) for field in table.fields))
 
-    def statements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tuples = batch.column(0).to_pylist()
-            texts = [
-                header + ",\n".join(tuples[start : start + rows_per_statement]) + ";"
-                for start in range(0, len(tuples), rows_per_statement)
-            ]
-            yield pa.record_batch([pa.array(texts, pa.string())], names=["value"])
+            bounds = [*range(0, len(batch), rows_per_statement), len(batch)]
+            groups = pa.ListArray.from_arrays(bounds, batch.column(0).cast(pa.string()))
+            yield pa.record_batch([pc.binary_join(groups, ",\n")], names=["value"])
 
     tuples = rows.select(F.concat(F.lit("("), literals, F.lit(")")).alias("value"))
-    tuples.mapInArrow(statements, "value string").write.text(folder)
+    statement = F.concat(F.lit(header), "value", F.lit(";"))
+    tuples.mapInArrow(bodies, "value string").select(statement).write.text(folder)
 
 
 def read_statements(spark: SparkSession, scripts: str) -> DataFrame:
@@ -75,28 +74,22 @@ def read_statements(spark: SparkSession, scripts: str) -> DataFrame:
     Spark cuts the text at every semicolon. Pieces count as one statement only if each is what the
     grammar allows in its place, so a stray quote spoils no other statement. A statement that was
     ``cut`` stays in parts with the same ``start``; only its single rows are put together again.
-    A part has its ``file``, its ``target`` table, its ``header``, a ``body`` of whole rows, and a
-    ``fault`` unless it is a well-formed INSERT.
+    A part has its number ``part``, its ``file``, its ``target`` table, its ``header``, a ``body``
+    of whole rows, and a ``fault`` unless it is a well-formed INSERT.
+
+    Pieces are put in order without their text. That is shuffled only where it may have been cut.
     """
     pieces = written(_pieces(spark, scripts))
-    cuts = written(_cut_statements(pieces))
-    inside = lookup(pieces, cuts, "run")
-    later = inside.where("place > start")
-    others = inside.where("start IS NULL OR place <= start").drop("start", "header")
-    marked = lookup(others, cuts.selectExpr("start AS place", "start", "header"), "place")
+    dependent = written(_dependent(written(_outline(pieces))))
+    suspects, alone = split_suspects(pieces, [dependent.select("place")])
 
-    whole = marked.where("start IS NULL AND statement <> ''").select(
-        F.col("place").alias("start"),
-        F.regexp_extract("statement", _HEADER, 0).alias("header"),
-        F.regexp_replace("statement", _HEADER, "").alias("body"),
-        F.lit(False).alias("cut"),
-        first_reason(
-            no_data=F.col("statement").rlike(_USE), syntax=~F.col("statement").rlike(_STATEMENT)
-        ).alias("fault"),
-    )
-    parts = stack([whole, _parts(marked.where("start IS NOT NULL"), later)])
-    target = F.lower(F.regexp_extract("header", _TARGET, 1))
-    return written(parts.withColumns({"file": F.col("start.file"), "target": target}))
+    texts = suspects.selectExpr("place", "middle", "guess", "preamble || header || body AS value")
+    statement = _uncommented(F.expr("IF(coalesce(in_comment, guess), '--' || value, value)"))
+    marked = written(texts.join(dependent, "place", "left")).withColumn("statement", statement)
+    whole = _whole(_with_syntax(marked.where("start IS NULL")))
+    cut = _parts(marked.where("place = start"), marked.where("place > start"))
+    parts = stack([_whole(alone), written(stack([whole, cut]))])
+    return parts.withColumn("file", F.col("start.file"))
 
 
 def inserted_rows(
@@ -114,27 +107,31 @@ def inserted_rows(
     """
     names = ("", table.name, (script_table or table.name).lower())
     relevant = statements.where(F.col("target").isin(*names)).where("NOT fault <=> 'no_data'")
-    parsed = _tokenised(relevant, script_columns or {name: name for name in table.columns})
-    typed = parsed.withColumn("rows", F.transform("tokens", lambda row: _typed_row(row, table)))
-    judged = checkpointed(
-        typed.withColumn("reason", _refusal(table)).selectExpr(
-            "file",
-            "start",
-            "cut",
-            "reason",
-            "IF(reason IS NULL, NULL, header || body) AS statement",
-            "IF(reason IS NULL, rows, NULL) AS rows",
-        )
+    columns = _columns(script_columns or {name: name for name in table.columns})
+    known_columns = F.size(F.array_intersect("columns", F.lit(table.columns)))
+    reason = first_reason(
+        syntax=F.isnotnull("fault"), column_names=known_columns != F.size("columns")
     )
-    refused = judged.where("reason IS NOT NULL")
-    sound = [judged.where("NOT cut"), not_named_by(judged.where("cut"), refused, "start")]
-    return stack(sound).selectExpr("inline(rows)"), refused.select("file", "reason", "statement")
+    parts = relevant.withColumn("columns", columns).withColumn("reason", reason)
+    rows = written(_typed_rows(parts, table))
+
+    faulty = rows.where("_reason IS NOT NULL")
+    # A wrong value_count sorts before a wrong value_type, which it may be the cause of.
+    refused = faulty.groupBy(F.col("_part").alias("part")).agg(F.min("_reason").alias("reason"))
+    if faulty.isEmpty():
+        refused = refused.limit(0)
+    else:
+        suspects, others = split_suspects(rows, [faulty.select("_start")])
+        rows, refused = stack([others, not_named_by(suspects, faulty, "_start")]), written(refused)
+    unreadable = relevant.join(refused, "part").withColumn("statement", F.concat("header", "body"))
+    return rows.select(*table.columns), unreadable.select("file", "reason", "statement")
 
 
 def _pieces(spark: SparkSession, scripts: str) -> DataFrame:
-    """The pieces between semicolons, each with what it could be if a text began before it.
+    """The pieces between semicolons, each read as a statement after a ``preamble`` of comments.
 
-    A ``run`` is the pieces after the last one that no text could pass through, up to the next such.
+    A piece also has what it could be if a text or a comment began before it. Until that is known,
+    it is read by the ``guess`` that it begins in a comment if only then it has a header.
     """
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
@@ -142,50 +139,119 @@ def _pieces(spark: SparkSession, scripts: str) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
     )
     text = F.col("value")
-    pieces = spark.read.text(scripts, lineSep=";", recursiveFileLookup=True).select(
+    raw = spark.read.text(scripts, lineSep=";", recursiveFileLookup=True)
+    pieces = raw.select(place.alias("place"), F.make_valid_utf8(text).alias("value")).select(
+        "place",
         "value",
-        F.col("_metadata.file_path").alias("file"),
-        place.alias("place"),
         text.rlike(_ROW_MIDDLE).alias("middle"),
         text.rlike(_BRIDGES).alias("bridges"),
         text.rlike(_CLOSES).alias("closes"),
         text.rlike(_OPEN_COMMENT).alias("comments"),
+        text.contains("\n").alias("ends_line"),
+        _uncommented(text).alias("alone"),
+        _uncommented(F.concat(F.lit("--"), text)).alias("after_comment"),
     )
-    ends_comment = "comments OR closes OR contains(value, '\\n')"
-    pieces = with_running(
-        pieces,
+    guess = ~F.col("alone").rlike(_HEADER) & F.col("after_comment").rlike(_HEADER)
+    statement = F.expr("IF(guess, after_comment, alone)")
+    pieces = _with_syntax(pieces.withColumn("guess", guess).withColumn("statement", statement))
+
+    def opened(name: str) -> Column:
+        sound = F.isnull("fault") & (F.col(name) == F.col("statement"))
+        return F.when(~sound & F.col(name).rlike(_OPENS), F.regexp_extract(name, _HEADER, 0))
+
+    skipped = F.octet_length(text) - F.octet_length("statement")
+    columns = {
+        "preamble": F.substr(text.cast("binary"), F.lit(1), skipped).cast("string"),
+        "opens": opened("alone"),
+        "opens_after_comment": opened("after_comment"),
+    }
+    return pieces.withColumns(columns).drop("value", "alone", "after_comment", "statement")
+
+
+def _uncommented(text: Column) -> Column:
+    return _after(text, F.regexp_extract(text, _COMMENTS, 0))
+
+
+def _after(text: Column, prefix: Column) -> Column:
+    """The rest of a text, cut as bytes so that its characters needn't be counted."""
+    return F.substr(text.cast("binary"), F.octet_length(prefix) + 1).cast("string")
+
+
+def _with_syntax(pieces: DataFrame) -> DataFrame:
+    """Add the ``header``, ``body``, ``fault`` and ``target`` of an uncut ``statement``."""
+    statement = F.col("statement")
+    fault = first_reason(no_data=statement.rlike(_USE), syntax=~statement.rlike(_STATEMENT))
+    return pieces.withColumn("header", F.regexp_extract(statement, _HEADER, 0)).withColumns(
+        {"body": _after(statement, F.col("header")), "fault": fault, "target": _target()}
+    )
+
+
+def _target() -> Column:
+    return F.lower(F.regexp_extract("header", _TARGET, 1))
+
+
+def _outline(pieces: DataFrame) -> DataFrame:
+    """The pieces without their text, each with what came before it and the header it ``opens``.
+
+    A ``run`` is the pieces after the last one that no text could pass through, up to the next such.
+    """
+    ends_comment = "comments OR closes OR ends_line"
+    flags = pieces.drop("preamble", "header", "body", "fault", "target")
+    flags = with_running(
+        flags.withColumn("file", F.col("place.file")),
         ["file"],
         ["place"],
         last_stop=preceding_max(F.expr("IF(middle OR bridges, NULL, place)")),
         last_bridge=preceding_max(F.expr("IF(bridges, place, NULL)")),
         line=preceding_max(F.expr(f"IF({ends_comment}, struct(place, comments), NULL)")),
     )
-    uncut = F.when(F.col("line.comments"), F.concat(F.lit("--"), text)).otherwise(text)
-    own_stop = "IF(middle OR bridges, last_stop, place)"
-    return pieces.select(
-        "value",
+    return flags.selectExpr(
         "place",
-        "middle",
         "closes",
         "last_bridge",
-        F.regexp_replace(uncut, _COMMENTS, "").alias("statement"),
-        F.expr("struct(file, last_stop AS stop) AS run"),
-        F.expr(f"struct(file, {own_stop} AS stop) AS next_run"),
+        "line.comments IS TRUE AS in_comment",
+        "(line.comments IS TRUE) <> guess AS misread",
+        "IF(line.comments, opens_after_comment, opens) AS opens",
+        "struct(file, last_stop AS stop) AS run",
+        "struct(file, IF(middle OR bridges, last_stop, place) AS stop) AS next_run",
     )
 
 
-def _cut_statements(pieces: DataFrame) -> DataFrame:
+def _dependent(outline: DataFrame) -> DataFrame:
+    """The pieces that were misread on their own, or belong to a cut statement from ``start`` on."""
+    cuts = written(_cut_statements(outline))
+    inside = lookup(outline, cuts, "run")
+    others = inside.where("start IS NULL OR place <= start").drop("start", "header")
+    others = others.where("misread OR opens IS NOT NULL")
+    marked = lookup(others, cuts.selectExpr("start AS place", "start", "header"), "place")
+    found = stack([inside.where("place > start"), marked.where("misread OR start IS NOT NULL")])
+    return found.select("place", "in_comment", "last_bridge", "start", "header")
+
+
+def _cut_statements(outline: DataFrame) -> DataFrame:
     """The ``start`` and ``header`` of the statement in each run that opens one and closes it."""
-    openers, closers = pieces.where(F.col("statement").rlike(_OPENS)), pieces.where("closes")
+    openers, closers = outline.where("opens IS NOT NULL"), outline.where("closes")
     opened = openers.selectExpr("next_run AS run")
     # A piece that could do either belongs to the statement before it.
     openers = not_named_by(openers, named_by(closers, opened, "run"), "place")
-    header = F.regexp_extract("statement", _HEADER, 0)
-    first = F.struct(F.col("place").alias("start"), header.alias("header"))
+    first = F.struct(F.col("place").alias("start"), F.col("opens").alias("header"))
     earliest = openers.groupBy(F.col("next_run").alias("run")).agg(F.min(first).alias("first"))
     return named_by(earliest, closers, "run").select("run", "first.*")
 
 
+def _whole(pieces: DataFrame) -> DataFrame:
+    """The pieces that aren't blank, each as the only part of its statement."""
+    return pieces.where("header <> '' OR body <> ''").selectExpr(
+        "place AS start",
+        "place.position * 2 AS part",
+        "header",
+        "body",
+        "false AS cut",
+        "fault",
+        "target",
+    )
+
+
 def _parts(first: DataFrame, later: DataFrame) -> DataFrame:
     """The whole rows in each piece of a cut statement, and each row that spans several pieces."""
 
@@ -200,73 +266,60 @@ def _parts(first: DataFrame, later: DataFrame) -> DataFrame:
         of(later, head, carried),
     ]
     in_order = F.sort_array(F.collect_list(F.struct("place", "body")))["body"]
+    within = F.expr("place.position * 2").alias("part")
     parts = [
-        of(first, F.regexp_extract("statement", _OPENS, 3)),
-        of(later, F.regexp_extract("value", f"{_ROW_END}({_MORE_ROWS})", 1)),
+        of(first, F.regexp_extract("statement", _OPENS, 3), within),
+        of(later, F.regexp_extract("value", f"{_ROW_END}({_MORE_ROWS})", 1), within),
         stack(scraps)
-        .groupBy("start", "header", "row")
+        .groupBy("start", "header", F.expr("row.position * 2 + 1").alias("part"))
         .agg(F.array_join(in_order, ";").alias("body")),
     ]
-    return stack(parts).where("body <> ''").selectExpr("start", "header", "body", "true AS cut")
-
+    filled = stack(parts).where("body <> ''").select("start", "part", "header", "body")
+    return filled.withColumns({"cut": F.lit(True), "target": _target()})
 
-def _tokenised(statements: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Add the ``columns`` that a statement fills and, if well formed, its rows' ``tokens``."""
-
-    def matches(text: Column, pattern: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(pattern), 0)
 
+def _columns(columns: Mapping[str, str]) -> Column:
+    """The columns that a statement fills, in the order of its values."""
     renamed = F.create_map(*(F.lit(name) for pair in columns.items() for name in pair))
-    listed = matches(F.lower(F.regexp_extract("header", _HEADER, 2)), r"\w+")
+    listed = F.regexp_extract_all(F.lower(F.regexp_extract("header", _HEADER, 2)), F.lit(r"\w+"), 0)
     named = F.transform(listed, lambda name: F.coalesce(F.try_element_at(renamed, name), name))
-    tokens = F.transform(matches(F.col("body"), _ROW), lambda row: matches(row, _VALUE))
-    return statements.withColumns(
-        {
-            "columns": F.when(F.size(listed) > 0, named).otherwise(F.lit(list(columns.values()))),
-            "tokens": F.when(F.isnull("fault"), tokens),
-        }
-    )
+    return F.when(F.size(listed) > 0, named).otherwise(F.lit(list(columns.values())))
 
 
-def _refusal(table: Table) -> Column:
-    known_columns = F.size(F.array_intersect("columns", F.lit(table.columns)))
-    # A token that isn't NULL and still gave null is no value of its column.
-    nulls_written = "size(filter(row, token -> length(token) = 4 AND upper(token) = 'NULL'))"
-    nulls_read = " + ".join(
-        f"int(array_contains(columns, '{name}') AND row.{name} IS NULL)" for name in table.columns
-    )
-    return first_reason(
-        syntax=F.isnull("tokens"),
-        column_names=known_columns != F.size("columns"),
-        value_count=F.expr("exists(tokens, row -> size(row) <> size(columns))"),
-        value_type=F.expr(
-            f"transform(rows, row -> {nulls_read}) <> transform(tokens, row -> {nulls_written})"
-        ),
+def _typed_rows(parts: DataFrame, table: Table) -> DataFrame:
+    """The rows of the parts, each with its ``_start``, ``_part`` and any ``_reason`` against it.
+
+    A part that has a ``reason`` already gives one row, which only carries that reason.
+    """
+    names = table.columns
+    bodies = parts.select(
+        F.col("start.position").alias("_start"),
+        F.col("part").alias("_part"),
+        F.col("reason").alias("_reason"),
+        F.size("columns").alias("_width"),
+        *(F.array_contains("columns", name).alias(f"_has_{name}") for name in names),
+        F.array(*(F.array_position("columns", name) for name in names)).alias("places"),
+        F.expr("IF(reason IS NULL, body, '(NULL)') AS body"),
     )
+    texts = explode_rows(bodies, [f"_text_{name}" for name in names])
+    typed = texts.withColumns({field.name: _value(field) for field in table.fields})
+    # A token that isn't NULL and still gave null is no value of its column.
+    mistyped = " OR ".join(f"_text_{name} IS NOT NULL AND {name} IS NULL" for name in names)
+    fault = first_reason(value_count=F.expr("value_count <> _width"), value_type=F.expr(mistyped))
+    return typed.select(*names, "_start", "_part", F.coalesce("_reason", fault).alias("_reason"))
 
 
 def _literal(field: Field) -> Column:
     text = F.col(field.name).cast("string")
+    if isinstance(field.type, StringType):
+        for character in "'\\":
+            text = F.replace(text, F.lit(character), F.lit(character * 2))
     if not isinstance(field.type, (NumericType, BooleanType)):
-        text = F.concat(F.lit("'"), F.regexp_replace(text, r"['\\]", "$0$0"), F.lit("'"))
+        text = F.concat(F.lit("'"), text, F.lit("'"))
     return F.coalesce(text, F.lit("NULL"))
 
 
-def _typed_row(tokens: Column, table: Table) -> Column:
-    def value(field: Field) -> Column:
-        place = F.array_position("columns", field.name).cast("int")
-        token = F.get(tokens, place - 1)
-        inner = F.substr(token, F.lit(2), F.length(token) - 2)
-        unquoted = F.array_join(F.transform(F.split(inner, r"\\\\"), _unescaped), "\\")
-        text = F.when(token.startswith("'"), unquoted).when(F.upper(token) != "NULL", token)
-        default = F.expr(field.default or "NULL").cast(field.type)
-        return F.when(place > 0, text.try_cast(field.type)).otherwise(default).alias(field.name)
-
-    return F.struct(*(value(field) for field in table.fields))
-
-
-def _unescaped(text: Column) -> Column:
-    """A stretch of text between escaped backslashes."""
-    for letter, character in _CONTROL_CHARACTERS.items():
-        text = F.replace(text, F.lit(f"\\{letter}"), F.lit(character))
-    return F.regexp_replace(text, r"['\\](['\"])", "$1")
+def _value(field: Field) -> Column:
+    given = F.col(f"_text_{field.name}").try_cast(field.type)
+    default = F.expr(field.default or "NULL").cast(field.type)
+    return F.when(F.col(f"_has_{field.name}"), given).otherwise(default)

@@ -6,6 +6,7 @@ import pytest
 
 from innledger import Hotel
 from innledger.schema import EXPORTED, TABLES
+from innledger.sources import insert_scripts, row_values
 from innledger.sources.insert_scripts import inserted_rows, read_statements, write_insert_scripts
 from tests.support import frame, tuples
 
@@ -126,3 +127,35 @@ def test_comments_and_control_characters(spark, tmp_path):
     rows, unreadable = inserted_rows(statements_of(spark, tmp_path, script), ROOM)
     assert tuples(rows, "room_id", "status") == [(1, "a\n\\n"), (2, "; -- b;"), (3, "3")]
     assert unreadable.isEmpty()
+
+
+def test_pieces_are_put_in_order_without_their_text(spark, tmp_path, monkeypatch):
+    ordered, with_running = [], insert_scripts.with_running
+
+    def record(rows, *others, **measures):
+        ordered.extend(rows.collect())
+        return with_running(rows, *others, **measures)
+
+    monkeypatch.setattr(insert_scripts, "with_running", record)
+    script = """-- one; it's whole
+        INSERT INTO room (room_id, status) VALUES (1, 'payload');
+        INSERT INTO room (room_id, status) VALUES (2, 'payload;cut'); no comment
+        INSERT INTO room (room_id, status) VALUES (3, 'payload');"""
+    rows, unreadable = inserted_rows(statements_of(spark, tmp_path, script), ROOM)
+    assert tuples(rows, "room_id", "status") == [(1, "payload"), (2, "payload;cut")]
+    assert tuples(unreadable, "reason") == [("syntax",)]
+    assert ordered and "payload" not in str(ordered)
+
+
+def test_values_are_split_alike_in_every_chunk(spark, monkeypatch):
+    monkeypatch.setattr(row_values, "CHUNK_BYTES", 100)
+    body = r"""( 'é(\\', -1.5e3 ,nUll),('''', 'NULL'), ('\',)\n', '', TRUE, 4)"""
+    parts = [(number, body, [3, 0, 1, 2]) for number in range(7)]
+    parts = spark.createDataFrame(parts, "part long, body string, places array<long>").coalesce(1)
+    expected = [
+        (2, None, None, "'", "NULL"),
+        (3, None, None, "é(\\", "-1.5e3"),
+        (4, "TRUE", None, "',)\n", ""),
+    ]
+    rows = row_values.explode_rows(parts, ["a", "b", "c", "d"])
+    assert tuples(rows) == [(number, *row) for number in range(7) for row in expected]
