@@ -24,6 +24,7 @@ _RULES = {
 PLAIN_KINDS = tuple(_RULES)
 KINDS = (*PLAIN_KINDS, *(f"decoded_{kind}" for kind in PLAIN_KINDS), "unscanned")
 
+_WHOLE_MATCH, _VALUE = 0, 1
 _EXPANSION = 16
 _ALLOWANCE = 1 << 20
 
@@ -31,8 +32,9 @@ _ALLOWANCE = 1 << 20
 def secret_spans(text: str = "text") -> Column:
     """The secrets of a whole text, as (kind, start, end) in code points, by start and then kind.
 
-    Matches are leftmost and don't overlap within a kind. One that shows only after decoding is of
-    kind ``decoded_<kind>`` and spans the characters that encode it. A text may unfold to sixteen
+    Matches are leftmost and don't overlap within a kind. One in plain sight is spanned whole, so an
+    assignment starts at its keyword. A secret that shows only after decoding is of kind
+    ``decoded_<kind>`` and spans the characters that encode its value. A text may unfold to sixteen
     times its size plus 16 MiB; what lies beyond, as in a compression bomb, is reported as
     ``unscanned``. A null or empty text has no spans.
     """
@@ -40,9 +42,10 @@ def secret_spans(text: str = "text") -> Column:
 
 
 def redact(docs: DataFrame) -> DataFrame:
-    """Put ``MASK`` in the place of every span in ``text``, and bring ``n_chars`` up to date if any.
+    """Put ``MASK`` in the place of every secret in ``text``, and update ``n_chars`` if any.
 
-    Spans that touch are masked as one. All rows stay, and those without secrets are unchanged.
+    An assignment keeps its keyword, and secrets that touch are masked as one. All rows stay, and
+    those without secrets are unchanged.
     """
     masked = text_function(_masked, "string")("text")
     changes = {"text": F.coalesce(masked, "text")}
@@ -52,7 +55,7 @@ def redact(docs: DataFrame) -> DataFrame:
 
 
 def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
-    spans = _byte_spans(text)
+    spans = _byte_spans(text, _WHOLE_MATCH)
     if not spans or text.isascii():
         return spans
     continuations = np.flatnonzero(np.frombuffer(text, np.uint8) & 0xC0 == 0x80)
@@ -61,20 +64,21 @@ def find_secrets(text: bytes) -> list[tuple[str, int, int]]:
 
 def _masked(text: bytes) -> str | None:
     parts, done = [], 0
-    for _, start, end in _byte_spans(text):
+    for _, start, end in _byte_spans(text, _VALUE):
         if start > done or not parts:
             parts += [text[done:start], MASK.encode()]
         done = max(done, end)
     return b"".join([*parts, text[done:]]).decode(errors="replace") if parts else None
 
 
-def _byte_spans(text: bytes) -> list[tuple[str, int, int]]:
-    """Scan and unwrap layers until no new one turns up.
+def _byte_spans(text: bytes, group: int) -> list[tuple[str, int, int]]:
+    """Scan and unwrap layers until no new one turns up. Plain matches span their ``group``.
 
     A layer is known by its content and its place in the text. So a decoding that changes nothing,
     or leads back to an earlier layer, ends there, and equal blobs in two places are both reported.
     """
-    spans = set(_matches(text))
+    plain = {(kind, *match.span(_VALUE)): match.span(group) for kind, match in _matches(text)}
+    spans = {(kind, *span) for (kind, *_), span in plain.items()}
     worklist, seen = deque([Layer(text)]), set()
     room = _EXPANSION * (len(text) + _ALLOWANCE)
     while worklist:
@@ -91,15 +95,15 @@ def _byte_spans(text: bytes) -> list[tuple[str, int, int]]:
                 continue
             room -= len(layer.content)
             worklist.append(layer)
-            for kind, *span in _matches(layer.content):
-                origin = layer.origin(*span)
-                if (kind, *origin) not in spans:
+            for kind, match in _matches(layer.content):
+                origin = layer.origin(*match.span(_VALUE))
+                if (kind, *origin) not in plain:
                     spans.add((f"decoded_{kind}", *origin))
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
-def _matches(content: bytes) -> Iterator[tuple[str, int, int]]:
+def _matches(content: bytes) -> Iterator[tuple[str, re.Match]]:
     for kind, (pattern, least) in _RULES.items():
         if kind != "assign" or b"=" in content or b":" in content:
             found = pattern.finditer(content)
-            yield from ((kind, *match.span(1)) for match in found if len(match[1]) >= least)
+            yield from ((kind, match) for match in found if len(match[_VALUE]) >= least)

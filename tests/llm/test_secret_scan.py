@@ -32,7 +32,7 @@ def plain_spans(text):
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -99,6 +99,14 @@ def test_a_plain_secret_is_reported_once_and_clean_text_not_at_all():
     assert found(f"&nosuch; %zz {base64.b64encode(prose(1, 99).encode())} {prose(2, 999)}") == []
 
 
+def test_a_plain_assignment_is_spanned_from_its_keyword():
+    value = "0f" * 12
+    assert found(f'é%20 my_Token = "{value}" secret=short') == [
+        ("assign", f'Token = "{value}'),
+        ("hex", value),
+    ]
+
+
 def test_a_stream_that_unpacks_to_itself_ends(monkeypatch):
     monkeypatch.setattr(layers, "_inflate", lambda kind, stream, limit: bytes(stream))
     assert found(base64.b64encode(gzip.compress(b"loop")).decode()) == []
