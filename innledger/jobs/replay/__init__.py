@@ -36,7 +36,8 @@ def replay_desk_requests(
     store = Store(hotel.spark, output)
     hotel = store.current(hotel)
     with temporary_tables(hotel.spark):
-        pending = written(unhandled(hotel, requests).distinct())
+        # Each step reads a few kinds of call. In this order it can skip the pages of all others.
+        pending = written(unhandled(hotel, requests).distinct().sortWithinPartitions("kind"))
         total = pending.count()
         if calls_per_commit and calls_per_commit < total:
             placed = with_positions(pending, "place", ["seq"])

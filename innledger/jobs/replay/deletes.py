@@ -41,14 +41,13 @@ def entry_removals(hotel: Hotel, log: DataFrame, unblocked: DataFrame) -> DataFr
 
 def unblocked_deletes(
     hotel: Hotel,
-    log: DataFrame,
+    deletes: DataFrame,
     lives: DataFrame,
     stays: DataFrame,
     events: DataFrame,
     assignments: DataFrame,
 ) -> DataFrame:
     """As assumptions, the deletes that fall into no period in which a row restricts them."""
-    deletes = delete_calls(log)
     on_guests = _guest_restrictions(hotel, lives, stays, events, assignments, deletes)
     on_staff = stack(
         [

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.jobs.replay.common import COUNTER_TABLE, NUMBERED_TABLES
-from innledger.operators.joins import flag_known, named_by, stack
+from innledger.jobs.replay.deletes import delete_calls
+from innledger.operators.joins import flag_known, named_by, not_named_by, stack
 from innledger.session import concurrently, side_by_side
 from innledger.sources.hotel import Hotel
 from innledger.sources.scratch import written
@@ -16,45 +17,89 @@ def within_reach(hotel: Hotel, log: DataFrame) -> Hotel:
     A reference above the highest id also stays, as a call may yet create the row that it names.
     ``COUNTER_TABLE`` has the highest ids of the whole tables.
     """
-
-    def reached(table: str, unborn: str = "false", **naming: DataFrame) -> DataFrame:
-        rows = hotel[table]
-        for column, others in naming.items():
-            rows = flag_known(rows, others.select(column).distinct(), f"_by_{column}")
-        wanted = " OR ".join([unborn, *(f"_by_{column}" for column in naming)])
-        return rows.where(wanted).select(*hotel[table].columns)
-
     guests, staff, types = (log.where(f"kind = 'drop_{of}'") for of in ("guest", "staff", "type"))
-    stays = reached("reservation", reservation_id=log, customer_id=guests, staff_id=staff)
+    stays = _reached(hotel["reservation"], reservation_id=log, customer_id=guests, staff_id=staff)
     counter, stays, events = side_by_side(
         hotel.spark,
         lambda: written(_highest_ids(hotel)),
         lambda: written(stays),
-        lambda: written(reached("hall_event", event_id=log, customer_id=guests)),
+        lambda: written(_reached(hotel["hall_event"], event_id=log, customer_id=guests)),
     )
-    highest = counter.first()
-    later_stay = f"reservation_id > {highest.reservation_id or 0}"
-    later_event = f"event_id > {highest.event_id or 0}"
+    later_stay, later_event = unborn_ids(counter)
+    later = f"{later_stay} OR {later_event}"
     ids = stack(rows.select("reservation_id", "customer_id") for rows in (log, stays))
     retiring = named_by(hotel["room"], types.selectExpr("entry_id AS room_type_id"), "room_type_id")
     rooms = stack(rows.select("room_id") for rows in (log, retiring))
     at_stake = {"customer_id": guests, "reservation_id": named_by(stays, guests, "customer_id")}
     narrowed = {
-        "guest": reached("guest", customer_id=ids),
-        "reservation_room": reached(
-            "reservation_room", later_stay, reservation_id=ids, room_id=rooms
+        "guest": _reached(hotel["guest"], customer_id=ids),
+        "reservation_room": _reached(
+            hotel["reservation_room"], later_stay, reservation_id=ids, room_id=rooms
         ),
-        "dining_order": reached("dining_order", later_stay, reservation_id=ids, staff_id=staff),
-        "guest_feedback": reached("guest_feedback", later_stay, **at_stake),
-        "invoice": reached(
-            "invoice", f"{later_stay} OR {later_event}", invoice_id=log, event_id=events, **at_stake
+        "dining_order": _reached(
+            hotel["dining_order"], later_stay, reservation_id=ids, staff_id=staff
         ),
+        "guest_feedback": _reached(hotel["guest_feedback"], later_stay, **at_stake),
+        "invoice": _reached(hotel["invoice"], later, invoice_id=log, event_id=events, **at_stake),
     }
     tables = concurrently(hotel.spark, lambda name: written(narrowed[name]), narrowed)
     tables |= {"reservation": stays, "hall_event": events, COUNTER_TABLE: counter}
     return hotel.with_tables(**tables)
 
 
+def open_deletes(nearby: Hotel, log: DataFrame, lasting: DataFrame) -> tuple[DataFrame, Hotel]:
+    """The deletes that may succeed, and the tables narrowed to the rows that may block those.
+
+    All other deletes run into a row that outlives the log: an order, a ``lasting`` assignment, or
+    the stay of a guest whom no call deletes.
+    """
+    orders, stays = nearby["dining_order"], nearby["reservation"]
+    asked = log.where("kind = 'drop_guest'")
+    pinning = stack(rows.select("reservation_id") for rows in (orders, lasting))
+    pinned = named_by(named_by(stays, asked, "customer_id"), pinning, "reservation_id")
+    blockers = [
+        ("guest", "customer_id", pinned),
+        ("staff", "staff_id", orders),
+        ("staff", "staff_id", not_named_by(stays, asked, "customer_id")),
+        ("room_type", "room_type_id", named_by(nearby["room"], lasting, "room_id")),
+    ]
+    blocked = (rows.selectExpr(f"'{kind}' AS kind", f"{key} AS id") for kind, key, rows in blockers)
+    deletes = written(not_named_by(delete_calls(log), stack(blocked), "kind", "id"))
+
+    guests = deletes.where("kind = 'guest'").selectExpr("id AS customer_id")
+    staff = deletes.where("kind = 'staff'").selectExpr("id AS staff_id")
+    stays, events = side_by_side(
+        nearby.spark,
+        lambda: written(_reached(nearby["reservation"], customer_id=guests, staff_id=staff)),
+        lambda: written(named_by(nearby["hall_event"], guests, "customer_id")),
+    )
+    later_stay, later_event = unborn_ids(nearby[COUNTER_TABLE])
+    invoices = _reached(
+        nearby["invoice"], f"{later_stay} OR {later_event}", reservation_id=stays, event_id=events
+    )
+    return deletes, nearby.with_tables(
+        reservation=stays,
+        hall_event=events,
+        dining_order=orders.where(later_stay),
+        invoice=written(invoices),
+    )
+
+
+def unborn_ids(counter: DataFrame) -> tuple[str, str]:
+    """The conditions that a row names a stay, or an event, that a call may yet create."""
+    highest = counter.first()
+    return f"reservation_id > {highest.reservation_id or 0}", f"event_id > {highest.event_id or 0}"
+
+
+def _reached(rows: DataFrame, unborn: str = "false", **naming: DataFrame) -> DataFrame:
+    """The rows that meet ``unborn``, or have a value in some column that is named for it."""
+    flagged = rows
+    for column, others in naming.items():
+        flagged = flag_known(flagged, others.select(column).distinct(), f"_by_{column}")
+    wanted = " OR ".join([unborn, *(f"_by_{column}" for column in naming)])
+    return flagged.where(wanted).select(*rows.columns)
+
+
 def _highest_ids(hotel: Hotel) -> DataFrame:
     earlier = [hotel[COUNTER_TABLE]] if COUNTER_TABLE in hotel else []
     ids = stack([*map(hotel.ids, NUMBERED_TABLES), *earlier])

@@ -1,4 +1,4 @@
-"""Which stays and rooms a pass must judge anew, given what changed since the pass before."""
+"""Which guests, stays and rooms a pass must judge anew, given what changed since the last."""
 
 from typing import NamedTuple
 
@@ -34,6 +34,18 @@ def differing(before: DataFrame, after: DataFrame) -> DataFrame:
     return both.groupBy(*both.columns).count().where("count = 1").drop("count")
 
 
+def affected_guests(disputed: DataFrame, queues: DataFrame) -> Scope:
+    """The guests of every family that has a ``disputed`` delete in its queue."""
+    deletes = named_by(queues.dropna(subset="seq"), assumed(disputed, common.NOT_BLOCKED), "seq")
+    return _scope("customer_id", named_by(queues, deletes, "family"))
+
+
+def affected_totals(stays: Scope, before: DataFrame, after: DataFrame, unborn: DataFrame) -> Scope:
+    """The affected ``stays``, those whose room moves went otherwise, and those yet to be booked."""
+    moves = (rows.select("reservation_id", "seq", "reason") for rows in (before, after))
+    return _scope("reservation_id", stays.keys, differing(*moves), unborn)
+
+
 def affected_stays(disputed: DataFrame, guests: DataFrame, stays: DataFrame) -> Scope:
     """The stays that ``disputed`` assumptions name, and those of ``guests`` whose life changed."""
     named = disputed.where(F.col("fact").isin(common.CREATES_STAY, common.TOO_LARGE))

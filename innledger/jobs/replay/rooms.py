@@ -34,12 +34,18 @@ _ANSWERS = (
 
 
 def stored_assignments(hotel: Hotel, log: DataFrame) -> DataFrame:
-    """The stored pairs with their dates, and whether they are ``lasting``: no call affects them."""
-    stays = flag_known(
-        hotel["reservation"],
-        log.where("kind IN ('status', 'redate')").select("reservation_id").distinct(),
-        "stay_named",
+    """The stored pairs with their dates, and whether they are ``lasting``: no call affects them.
+
+    A pair is ``priced`` if a call asks for the total of its stay.
+    """
+    changes, prices = "kind IN ('status', 'redate')", "kind IN ('check_out', 'quote')"
+    named = (
+        log.where(f"{changes} OR {prices}")
+        .groupBy("reservation_id")
+        .agg(F.expr(f"bool_or({changes}) AS changed"), F.expr(f"bool_or({prices}) AS priced"))
     )
+    stays = lookup(hotel["reservation"], named, "reservation_id")
+    stays = stays.withColumn("stay_named", F.expr("changed IS TRUE"))
     pairs = flag_known(
         hotel["reservation_room"],
         log.where("kind IN ('assign', 'unassign')").select(*PAIR).distinct(),
@@ -57,13 +63,19 @@ def stored_assignments(hotel: Hotel, log: DataFrame) -> DataFrame:
             F.col("check_in_date").alias("check_in"),
             F.col("check_out_date").alias("check_out"),
             is_live().alias("live"),
+            "priced",
             F.expr(f"NOT pair_named AND NOT coalesce(stay_named, {unborn}) AS lasting"),
         )
     )
 
 
-def room_asks(hotel: Hotel, log: DataFrame, stored: DataFrame) -> DataFrame:
-    """The bookings and searches, with all about them that no other call's outcome affects."""
+def room_asks(
+    hotel: Hotel, log: DataFrame, stored: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The open bookings, the open searches, and the asks that clash with a lasting pair.
+
+    The last have their ``reason``; the others have all that no other call's outcome affects.
+    """
     asks = log.where("kind IN ('book', 'probe')").selectExpr(
         "seq",
         "kind",
@@ -75,17 +87,22 @@ def room_asks(hotel: Hotel, log: DataFrame, stored: DataFrame) -> DataFrame:
         "num_guests",
         "IF(kind = 'probe', reservation_id, NULL) AS reservation_id",
     )
+    asks = written(flag_clashes(asks, stored.where("lasting AND live")))
     types = hotel["room"].join(hotel.room_types, "room_type_id")
-    asks = lookup(
-        flag_clashes(asks, stored.where("lasting AND live")),
+    books = lookup(
+        asks.where("kind = 'book' AND NOT clashes"),
         types.select("room_id", "room_type_id", "base_rate", "max_occupancy"),
         "room_id",
     )
     prices = log.where("kind = 'reprice'").dropna(subset=["entry_id", "amount"])
     prices = prices.selectExpr("entry_id AS room_type_id", "seq", "struct(seq, amount) AS price")
-    priced = with_earlier(asks, prices, ["room_type_id"], repriced=preceding_max(F.col("price")))
+    priced = with_earlier(books, prices, ["room_type_id"], repriced=preceding_max(F.col("price")))
     rate = F.coalesce("repriced.amount", "base_rate")
-    return written(priced.withColumn("rate_applied", rate).drop("repriced", "base_rate"))
+    return (
+        written(priced.withColumn("rate_applied", rate).drop("repriced", "base_rate")),
+        asks.where("kind = 'probe' AND NOT clashes"),
+        asks.where("clashes").withColumn("reason", F.lit(UNAVAILABLE)),
+    )
 
 
 def sellable_periods(hotel: Hotel, opened: DataFrame, removals: DataFrame) -> DataFrame:
@@ -183,7 +200,8 @@ def judge_rooms(asks: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def assignment_periods(stored: DataFrame, booked: DataFrame, moves: DataFrame) -> DataFrame:
-    """Every assignment that exists at some time, ``since`` one call and ``until`` another."""
+    """Every assignment that a call changes or prices, ``since`` one call and ``until`` another."""
+    stored = stored.where("priced OR NOT lasting")
     opening = stored.selectExpr(*PAIR, "rate_applied", f"{BEFORE_LOG} AS since", "lasting")
     steps = stack(
         [

@@ -106,7 +106,7 @@ def _stays(hotel: Hotel, history: History) -> Part:
 
 
 def _rooms(hotel: Hotel, history: History) -> Part:
-    asks = history.room_asks
+    asks = stack([history.room_asks, history.calls.clashing_asks])
     verdicts = [
         asks.where("kind = 'book'").selectExpr("seq", "reason", "reservation_id AS new_id"),
         asks.where("kind = 'probe'").selectExpr("seq", f"{ACCEPTED} AS available"),

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from innledger import Hotel, Store
-from innledger.jobs.replay import OUTCOME_TABLE, passes, replay_desk_requests, rooms, stays
+from innledger.jobs.replay import OUTCOME_TABLE, guests, passes, replay_desk_requests, rooms, stays
 from innledger.schema import BUILT, DELIVERED, EXPORTED, TABLES
 from innledger.session import TASK_ROWS_SETTING
 from innledger.sources.hotel import table_path
@@ -146,3 +146,43 @@ def test_a_later_pass_judges_only_what_its_assumptions_affect(spark, story, tmp_
     assert_serial(replay(spark, write_delivery(tmp_path, **tables), tmp_path / "out"), tables)
     assert stay_ids == [{7, *range(100, 110)}, {7}]
     assert room_ids == [set(range(1, 21)), {7}]
+
+
+def test_passes_leave_out_hopeless_calls_and_settled_guests(spark, story, tmp_path, monkeypatch):
+    nights = {"check_in": "2026-09-01", "check_out": "2026-09-03"}
+    dates = {f"{name}_date": day for name, day in nights.items()}
+    stay = {"staff_id": 2, "status": "Confirmed", **dates}
+    booking = {"kind": "book", "customer_id": 1, "staff_id": 2, "num_guests": 1, **nights}
+    calls = [
+        booking | {"room_id": 1},
+        {"kind": "probe", "room_id": 1, **nights},
+        booking | {"room_id": 2},
+        *({"kind": "drop_guest", "customer_id": n} for n in (1, 5)),
+        *({"kind": "quote", "reservation_id": n} for n in (1, 5)),
+        {"kind": "drop_staff", "staff_id": 2},
+        {"kind": "drop_type", "entry_id": 1},
+    ]
+    tables = story | {
+        "guest": [{"customer_id": n, "email": str(n)} for n in (1, 5)],
+        "room": [{"room_id": n, "status": "Available"} for n in (1, 2)],
+        "reservation": [stay | {"reservation_id": n, "customer_id": n} for n in (1, 5)],
+        "reservation_room": [{"reservation_id": 1, "room_id": 1, "rate_applied": 50}],
+        "desk_request": [call | {"seq": seq} for seq, call in enumerate(calls)],
+    }
+    given = {}
+
+    def watch(module, name, key):
+        step = getattr(module, name)
+
+        def record(rows, *others):
+            given.setdefault(key, []).append({value for (value,) in tuples(rows, key)})
+            return step(rows, *others)
+
+        monkeypatch.setattr(module, name, record)
+
+    watch(rooms, "judge_rooms", "seq")
+    watch(guests, "judge_guest_calls", "customer_id")
+    watch(stays, "stay_totals_at", "reservation_id")
+    assert_serial(replay(spark, write_delivery(tmp_path, **tables), tmp_path / "out"), tables)
+    assert given["seq"] == [{2}, set()]
+    assert given["customer_id"] == given["reservation_id"] == [{1, 5}, {5}]
