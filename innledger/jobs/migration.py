migrate_database: stop rescanning statements and parents

Symptom: The migration read about ten times as many rows as it loads.
Evidence: Each of the sixteen tables scanned the text of all statements, since its filter also matched the USE lines in every row group, and each of the twenty references scanned its table and its parent anew.
Fix: A table's scan names only its own statements, and the references of tables that load together are checked in one aggregation that reads each table and parent once; load_database shares it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2582 -> 2524 s, shuffle 2.11 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 38.42 -> 15.85 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 825 -> 846 MB; at 6 GB of input CPU 11380 -> 10295 s, shuffle 14.67 -> 14.74 GB, spill 1.09 -> 1.11 GB, read 250.32 -> 111.04 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 1124 -> 1208 MB; with hot keys, at 1 GB of input CPU 2630 -> 2384 s, shuffle 2.10 -> 2.07 GB, spill 0.00 -> 0.00 GB, read 38.01 -> 15.75 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 817 -> 844 MB.

@@ -100,8 +100,10 @@ def migrate_database(
         wanted = F.col("target").isin(*MIGRATED, *OPERATIONAL_NAMES.values())
 
         def read(name: str) -> tuple[DataFrame, DataFrame]:
-            aliases = OPERATIONAL_NAMES.get(name), OPERATIONAL_COLUMNS.get(name)
-            rows, unreadable = inserted_rows(statements.where(wanted), MIGRATED[name], *aliases)
+            alias, columns = OPERATIONAL_NAMES.get(name, name), OPERATIONAL_COLUMNS.get(name)
+            # Naming only this table lets the scan skip the row groups with the others' text.
+            own = statements.where(F.col("target").isin(name, alias))
+            rows, unreadable = inserted_rows(own, MIGRATED[name], alias, columns)
             return _renumbered(rows, MIGRATED[name]) if renumber_lists else rows, unreadable
 
         found = concurrently(spark, read, MIGRATED)

@@ -8,7 +8,7 @@ from innledger.jobs import loading
 from innledger.operators import suspects
 from innledger.plans import quality
 from innledger.schema import EXPORTED, STAY_STATUSES
-from tests.support import arrow_table, frame, make_hotel, tuples, write_delivery
+from tests.support import arrow_table, frame, make_hotel, physical_plan, tuples, write_delivery
 
 
 def test_loaded_tables_are_clean(spark, messy_folder, tmp_path):
@@ -75,6 +75,53 @@ def test_only_suspect_rows_are_joined_and_false_alarms_change_nothing(
     assert max(sizes) <= joined
 
 
+def test_all_references_of_a_table_are_checked_in_one_scan(
+    spark, messy_folder, tmp_path, monkeypatch, configure
+):
+    plans, written = [], loading.written
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return written(rows)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.maxMetadataStringLength": "999"})
+    monkeypatch.setattr(loading, "written", record)
+    loading.load_database(spark, messy_folder, str(tmp_path))
+    checks = "".join(plan for plan in plans if "verdict=loaded" in plan)
+    for name in ("reservation", "order_item", "invoice"):
+        assert checks.count(f"/{name}.parquet") == 1
+    # Four tables name stays, and share one scan of them.
+    assert checks.count("/reservation/verdict=loaded") == 1
+
+
+def test_an_id_counts_only_for_its_own_parent_and_null_names_none(spark, tmp_path):
+    stay, event = {"check_out_date": "2026-08-02"}, {"end_time": "2026-08-01 14:00"}
+    hotel = make_hotel(
+        spark,
+        master_list=[{"kind": "staff", "category": "Desk"}, {"entry_id": 2, "kind": "hall"}],
+        guest=[{"email": "a"}, {"customer_id": 3, "email": "b"}],
+        reservation=[stay, stay | {"reservation_id": 2, "staff_id": 2}],
+        hall_event=[event, event | {"event_id": 2, "hall_id": 2}],
+        invoice=[
+            {},
+            {"invoice_id": 2, "customer_id": 3, "reservation_id": 1, "event_id": 2},
+            *[{"invoice_id": 3, "customer_id": 2, "reservation_id": 2, "event_id": 1}] * 2,
+            {"invoice_id": 4, "customer_id": None},
+        ],
+        guest_feedback=[{"reservation_id": 3}, {"feedback_id": 2}],
+    )
+    version = loading.load_tables(hotel, str(tmp_path))
+    assert tuples(version.hotel["reservation"], "reservation_id") == [(1,)]
+    assert tuples(version.hotel["hall_event"], "event_id") == [(2,)]
+    assert tuples(version.hotel["guest_feedback"], "feedback_id") == [(2,)]
+    assert tuples(version.output("refused_invoice"), "invoice_id", "copies", "reasons") == [
+        (3, 2, "unknown_parent:customer_id,unknown_parent:reservation_id,unknown_parent:event_id"),
+        (4, 1, "missing_value:customer_id"),
+    ]
+    assert ("payment", 0, 0, 0, 0) in tuples(version.results)
+
+
 def test_a_missing_or_mistyped_column_stops_the_load(spark, tmp_path):
     folder = write_delivery(tmp_path)
     rooms = arrow_table("room", [{}]).drop_columns(["status", "floor_no"])

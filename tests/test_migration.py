@@ -2,9 +2,10 @@
 
 from innledger import open_tables
 from innledger.cli import main
+from innledger.jobs import migration
 from innledger.plans.billing import invoice_reconciliation
 from innledger.sources.versions import Store
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 SCRIPT = """
 USE operations;
@@ -59,3 +60,18 @@ def test_all_tables_load_and_stay_linked(spark, tmp_path):
         ("syntax", "TRUNCATE Payment"),
         ("unknown_table", "INSERT INTO Spa_Visit VALUES (1)"),
     ]
+
+
+def test_a_table_reads_only_its_own_statements(spark, tmp_path, monkeypatch, configure):
+    plans, inserted_rows = {}, migration.inserted_rows
+
+    def record(statements, table, *aliases):
+        plans[table.name] = physical_plan(statements)
+        return inserted_rows(statements, table, *aliases)
+
+    configure({"spark.sql.maxMetadataStringLength": "999"})
+    monkeypatch.setattr(migration, "inserted_rows", record)
+    (tmp_path / "data.sql").write_text(SCRIPT)
+    migration.migrate_database(spark, str(tmp_path / "data.sql"), str(tmp_path / "database"))
+    assert "EqualTo(target,room)" in plans["room"]
+    assert "In(target, [customer,guest])" in plans["guest"]

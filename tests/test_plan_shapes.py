@@ -15,6 +15,7 @@ from innledger.plans import queries
 from innledger.plans.receivables import invoice_balances
 from innledger.session import concurrently
 from innledger.sources.scratch import shared_folder
+from tests.support import physical_plan
 
 QUERIES = folder_queries(queries)
 
@@ -40,10 +41,6 @@ def no_broadcasts(configure):
     configure({"spark.sql.maxMetadataStringLength": "999"})
 
 
-def physical_plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def assert_sorted(rows, order):
     values = [row[order.lstrip("-")] for row in rows]
     present = sorted((value for value in values if value is not None), reverse=order[0] == "-")
