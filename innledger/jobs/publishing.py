@@ -16,7 +16,7 @@ from innledger.plans import access, availability, billing, clashes, guests, occu
 from innledger.plans.catalog import business_views
 from innledger.plans.receivables import invoice_status_drift
 from innledger.schema import DELIVERED, ENTRY_KINDS, EXPORTED
-from innledger.session import concurrently
+from innledger.session import concurrently, session_with
 from innledger.sources import files
 from innledger.sources.hotel import Changes, Hotel
 from innledger.sources.stored import Stored
@@ -24,6 +24,13 @@ from innledger.sources.versions import Draft, Store, Version
 
 VERIFIED_TABLES = tuple(name for name in DELIVERED if name != "guest_feedback")
 
+# Only Spark's newer Parquet reader takes counts from footers. Such a plan has nothing to adapt.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.adaptive.enabled": "false",
+}
+
 
 def report_pack(
     hotel: Hotel,
@@ -119,8 +126,13 @@ def role_extract(
 
 
 def output_sizes(version: Version, label: str) -> DataFrame:
-    """The ``row_count`` found in each written output of a version, named in column ``label``."""
-    return row_counts(concurrently(version.spark, version.output, version.outputs), label)
+    """The ``row_count`` found in each written output of a version, named in column ``label``.
+
+    Executors read the footer of every file and none of its rows. One row per output is collected.
+    """
+    footers = replace(version, spark=session_with(version.spark, _COUNT_FROM_FOOTERS))
+    sizes = row_counts(concurrently(footers.spark, footers.output, version.outputs), label)
+    return version.spark.createDataFrame(sizes.toArrow(), sizes.schema)
 
 
 def _exchange_role_folders(draft: Draft, output: str, roles: set[str]) -> None:

@@ -49,8 +49,9 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per named frame, empty ones included: its name as ``label``, and ``row_count``."""
     spark = next(iter(frames.values())).sparkSession
     names = spark.range(1).select(F.explode(F.lit(list(frames))).alias(label), F.lit(0).alias("n"))
-    rows = (
-        frame.select(F.lit(name).alias(label), F.lit(1).alias("n"))
+    # A source can answer a bare count itself, but Parquet then gives null for files without rows.
+    counts = (
+        frame.agg(F.count("*").alias("n")).withColumn(label, F.lit(name))
         for name, frame in frames.items()
     )
-    return stack([names, *rows]).groupBy(label).agg(F.sum("n").alias("row_count"))
+    return stack([names, *counts]).groupBy(label).agg(F.max("n").alias("row_count"))

@@ -37,6 +37,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A sibling session with the same settings but for ``settings``; ``spark`` stays as it is."""
+    sibling = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def task_rows(spark: SparkSession) -> int:
     """The most rows of one group that a sequential step may hand to a single task."""
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

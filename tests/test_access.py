@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from innledger import Hotel
-from innledger.jobs.publishing import role_extract
+from innledger.jobs import publishing
+from innledger.jobs.publishing import output_sizes, role_extract
 from innledger.plans.access import Policy, access_audit, grant_usage
-from tests.support import by_seq, make_requests, tuples
+from tests.support import by_seq, make_hotel, make_requests, physical_plan, tuples
 
 
 @pytest.fixture
@@ -66,6 +67,32 @@ def test_an_extract_holds_only_what_its_role_may_select(spark, messy_folder, pol
     assert os.listdir(tmp_path) == ["_history"]
 
 
+def test_each_extract_is_counted_from_its_own_footers(spark, policy, tmp_path, monkeypatch):
+    plans, row_counts = [], publishing.row_counts
+
+    def record(frames, label):
+        plans.append(physical_plan(row_counts(frames, label)))
+        return row_counts(frames, label)
+
+    grants = [(role, "select", name) for role in ("Day", "Night") for name in ("payment", "room")]
+    policy = replace(policy, role_grants=spark.createDataFrame(grants, policy.role_grants.schema))
+    hotel = make_hotel(spark, payment=[{}, {}, {"payment_id": None, "method": None}])
+    version = role_extract(hotel, str(tmp_path), date(2026, 8, 7), policy)
+    hotel["payment"].write.mode("append").parquet(f"{tmp_path}/Night/payment")
+
+    monkeypatch.setattr(publishing, "row_counts", record)
+    settings = spark.conf.getAll
+    sizes = output_sizes(version, "name")
+    assert tuples(sizes) == [
+        ("Day/payment", 2),
+        ("Day/room", 0),
+        ("Night/payment", 5),
+        ("Night/room", 0),
+    ]
+    assert sizes.sparkSession is spark and spark.conf.getAll == settings
+    assert plans[0].count("PushedAggregation: [COUNT(*)]") == 4
+
+
 def test_a_folder_that_is_no_extract_is_left_alone(spark, empty_folder, policy, tmp_path):
     (tmp_path / "Porter" / "notes").mkdir(parents=True)
     with pytest.raises(FileExistsError):
