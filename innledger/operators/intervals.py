alternative_rooms: shuffle only what a search can meet

Symptom: On 0.05 GB of input the query wrote and read 243 MB of shuffle.
Evidence: All 703,806 holds went through two clash sweeps, the gap sweep and two joins on the own stay, although only 110,751 lie in the period searched for their room type; their gaps became 2,676,578 calendar cells.
Fix: Holds and gaps are cut to the period that their type's searches span, one clash sweep serves searches and own stays, and only searches that name a stay are joined on it; no broadcast is forced.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 711 -> 482 s, shuffle 2.80 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 319 -> 134 MB; at 6 GB of input CPU 2213 -> 1285 s, shuffle 17.10 -> 7.63 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.41 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 739 -> 503 MB; with hot keys, at 1 GB of input CPU 589 -> 466 s, shuffle 2.57 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 281 -> 134 MB.

@@ -33,9 +33,14 @@ def overlaps(a: str, b: str) -> Column:
     return F.expr(f"{a}.check_in < {b}.check_out AND {b}.check_in < {a}.check_out")
 
 
-def flag_clashes(asks: DataFrame, holds: DataFrame) -> DataFrame:
-    """Add ``clashes``: whether a hold other than the ask's own reservation_id overlaps it."""
-    swept = lookup(asks, latest_ends(asks, holds), ["room_id", "check_out"])
+def flag_clashes(asks: DataFrame, holds: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Add ``clashes``: whether a hold other than the ask's own reservation_id overlaps it.
+
+    Where one plan has several sets of asks, each can give them all as ``among``. Adaptive execution
+    then sweeps the holds once for all of them.
+    """
+    ends = latest_ends(asks if among is None else among, holds)
+    swept = lookup(asks, ends, ["room_id", "check_out"])
     return swept.selectExpr(*asks.columns, f"coalesce({CLASHES}, false) AS clashes")
 
 

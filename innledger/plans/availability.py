@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.money import count_or_zero
@@ -155,18 +155,28 @@ def alternative_rooms(hotel: Hotel, searches: DataFrame) -> DataFrame:
     The offer is the requested room if that is free, else the lowest free room_id.
     """
     rooms = hotel["room"].select("room_id", "room_type_id", is_sellable().alias("sellable"))
-    sellable = sellable_rooms(hotel, "room_type_id")
-    asked, held = side_by_side(
+    asked, all_holds = side_by_side(
         hotel.spark,
         lambda: checkpointed(searches.where("check_out > check_in").join(rooms, "room_id")),
-        lambda: checkpointed(holds(hotel).drop("rate_applied").join(sellable, "room_id")),
+        lambda: checkpointed(holds(hotel).drop("rate_applied")),
     )
+    sellable = checkpointed(_with_searched_period(sellable_rooms(hotel, "room_type_id"), asked))
+    held = checkpointed(
+        lookup(all_holds, sellable, "room_id", "inner")
+        .where("(check_out <= searched_from OR check_in > searched_until) IS NOT TRUE")
+        .drop("searched_from", "searched_until")
+    )
+
     question = ["room_type_id", "check_in", "check_out"]
     own_question = ["reservation_id", *question]
     free = _free_rooms_of_type(asked.select(*question).distinct(), sellable, held)
-    freed = _rooms_freed_by_own_stay(asked.select(*own_question).distinct(), held)
+    edits = asked.where("reservation_id IS NOT NULL")
+    in_own_way = checkpointed(_rooms_held_by_own_stay(edits.select(*own_question).distinct(), held))
+    asks = stack([asked, in_own_way])
+    freed = _rooms_freed_by_own_stay(in_own_way, held, asks)
 
-    answered = lookup(lookup(flag_clashes(asked, held), free, question), freed, own_question)
+    with_freed = stack([lookup(edits, freed, own_question), asked.where("reservation_id IS NULL")])
+    answered = lookup(flag_clashes(with_freed, held, among=asks), free, question)
     return answered.selectExpr(
         "seq",
         "room_id",
@@ -223,11 +233,39 @@ def _live_status(in_use: Column) -> Column:
     return F.when(in_maintenance, "Maintenance").when(in_use, "Occupied").otherwise("Available")
 
 
+def _with_searched_period(rooms: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rooms of the types searched for, each with the period that its type's searches span."""
+    # In a struct, a missing type matches itself.
+    of_type = F.struct("room_type_id").alias("_type")
+    periods = asked.groupBy(of_type).agg(
+        F.min("check_in").alias("check_in"), F.max("check_out").alias("check_out")
+    )
+    # A room that is listed under several types has the same holds in all of them.
+    listings = Window.partitionBy("room_id")
+    return (
+        lookup(rooms.select("*", of_type), periods, "_type")
+        .select(
+            *rooms.columns,
+            F.min("check_in").over(listings).alias("searched_from"),
+            F.max("check_out").over(listings).alias("searched_until"),
+        )
+        .where("searched_from IS NOT NULL")
+    )
+
+
 def _free_rooms_of_type(questions: DataFrame, rooms: DataFrame, held: DataFrame) -> DataFrame:
-    """Count free rooms by gap, not by room: rooms of a type with the same gap are one row."""
+    """Count free rooms by gap, not by room: rooms of a type with the same gap are one row.
+
+    Gaps are cut to the period searched, as the join copies each to every calendar cell it covers.
+    """
     gaps = (
         free_periods(rooms, held)
-        .groupBy("room_type_id", "free_from", "ends_after", "free_until")
+        .groupBy(
+            "room_type_id",
+            F.greatest("free_from", "searched_from").alias("free_from"),
+            F.greatest("ends_after", "searched_from").alias("ends_after"),
+            F.least("free_until", "searched_until").alias("free_until"),
+        )
         .agg(F.count("*").alias("rooms"), F.min("room_id").alias("lowest"))
     )
     ending_in_gap = join_days_to_ranges(
@@ -240,17 +278,21 @@ def _free_rooms_of_type(questions: DataFrame, rooms: DataFrame, held: DataFrame)
     )
 
 
-def _rooms_freed_by_own_stay(questions: DataFrame, held: DataFrame) -> DataFrame:
-    """Count the rooms in which the stay that a search leaves out is the only one in the way."""
+def _rooms_held_by_own_stay(questions: DataFrame, held: DataFrame) -> DataFrame:
+    """Each question with every room of its type in which the stay it leaves out is in the way."""
     own_holds = held.withColumnsRenamed({"check_in": "own_in", "check_out": "own_out"})
-    in_own_way = (
+    return (
         questions.join(own_holds, ["reservation_id", "room_type_id"])
         .where("own_in < check_out AND check_in < own_out")
         .select(*questions.columns, "room_id")
     )
+
+
+def _rooms_freed_by_own_stay(in_own_way: DataFrame, held: DataFrame, asks: DataFrame) -> DataFrame:
+    """Count the rooms in which the stay that a search leaves out is the only one in the way."""
     return (
-        flag_clashes(in_own_way, held)
+        flag_clashes(in_own_way, held, among=asks)
         .where("NOT clashes")
-        .groupBy(*questions.columns)
+        .groupBy(*in_own_way.drop("room_id").columns)
         .agg(F.count("*").alias("freed"), F.min("room_id").alias("lowest_freed"))
     )
